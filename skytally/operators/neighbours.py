@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skytally.functions.vectors import DISTANCE_PLACES, has_direction, rounded_distance, unit_matrix
@@ -161,14 +161,12 @@ def _scan_lists(visits: DataFrame, listed: ListedMembers, count: int, block_rows
     tiles = F.broadcast(visits.sparkSession.createDataFrame(pa.table(tiling)))
     tile = ["list_id", "query_block", "member_block"]
 
-    def tiled(rows: DataFrame, own: str, other: str):
-        return (
-            rows.join(tiles, "list_id")
-            .withColumn(f"{own}_block", F.pmod(F.hash("key"), f"{own}_blocks"))
-            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-            .repartition(shuffle_partitions(rows), *tile)
-            .groupBy(*tile)
-        )
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        own_block = F.pmod(F.hash("key"), f"{own}_blocks").alias(f"{own}_block")
+        other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
+        placed = rows.join(tiles, "list_id").select(*rows.columns, own_block, other_blocks)
+        # Both sides may stem from one table. Naming the columns afresh keeps Spark from confusing them.
+        return placed.toDF(*placed.columns).repartition(shuffle_partitions(rows), *tile).groupBy(*tile)
 
     def search(queries: pa.Table, members: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_best_members(queries, members, count), _best_members_schema())

@@ -11,11 +11,11 @@ from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.payloads import MEASURE_KEYS
-from skytally.schemas import RESPONSES, ddl
+from skytally.schemas import POLL_POINTS, RESPONSES, ddl
 
 ANSWER_COLUMNS = {name: RESPONSES.columns[name] for name in ("transport_error", "http_status", "body", "fetched_at")}
 
@@ -28,6 +28,13 @@ class WeatherService(Protocol):
         """Try each row `(run_time, attempt, location_name, lat, lon, ...)` once and add the `ANSWER_COLUMNS`."""
 
 
+def read_poll_points(spark: SparkSession, path: str) -> DataFrame:
+    """A hand-kept polling list: CSV with a header, JSON lines or Parquet, by its extension."""
+    file_format = next((name for name in ("csv", "json") if path.endswith(f".{name}")), "parquet")
+    reader = spark.read.schema(ddl(POLL_POINTS.columns)).options(header=True, enforceSchema=False, escape='"')
+    return reader.load(path, file_format)
+
+
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     try:
         reply = urlopen(url, timeout=timeout)
@@ -54,16 +61,22 @@ class LiveService:
 
         @F.arrow_udf(ddl(ANSWER_COLUMNS))
         def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            pause = 0
             for points in batches:
-                yield pa.array([(*self._ask(**point), datetime.now(UTC)) for point in points.to_pylist()], answer_type)
+                answers = []
+                for point in points.to_pylist():
+                    self.sleep(self.retry_delay_seconds if point["attempt"] > 1 else pause)
+                    answers.append((*self._ask(point["lat"], point["lon"]), datetime.now(UTC)))
+                    pause = self.pause_seconds
+                yield pa.array(answers, answer_type)
 
         answer = ask.asNondeterministic()(F.struct("lat", "lon", "attempt"))
         spread = requests.repartition(self.connections, "request_id")
         return spread.withColumn("answer", answer).select(*requests.columns, "answer.*")
 
-    def _ask(self, lat: float | None, lon: float | None, attempt: int) -> tuple[str | None, int | None, str | None]:
-        self.sleep(self.retry_delay_seconds if attempt > 1 else self.pause_seconds)
-        query = urlencode({"latitude": lat, "longitude": lon, "current": ",".join(MEASURE_KEYS.values()), "timezone": "UTC"})
+    def _ask(self, lat: float | None, lon: float | None) -> tuple[str | None, int | None, str | None]:
+        measures = ",".join(MEASURE_KEYS.values())
+        query = urlencode({"latitude": lat, "longitude": lon, "current": measures, "timezone": "UTC"})
         try:
             return None, *self.transport(f"{self.url}{'&' if '?' in self.url else '?'}{query}", self.timeout_seconds)
         except (OSError, HTTPException) as failure:

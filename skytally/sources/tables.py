@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.times import instant, utc_date
 from skytally.schemas import TableSpec, ddl
+from skytally.settings import MissingSetting
 from skytally.sources.files import FileSystem, new_work_folder
 
 
@@ -210,7 +211,9 @@ class Store:
     """A folder of tables. A plain `<name>.parquet` file or folder in it counts as a table's first rows."""
 
     def __init__(self, spark: SparkSession, root: str, copy_of: "Store | None" = None):
-        self.spark, self.root = spark, root.rstrip("/")
+        if not root:
+            raise MissingSetting("a store needs the path of its folder")
+        self.spark, self.root = spark, str(root).rstrip("/")
         self._copy_of = copy_of
 
     def table(self, spec: TableSpec) -> Table:
