@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.stats import in_sample
 from skytally.functions.vectors import from_matrix, to_matrix, unit_matrix, unit_rows
 
 # Every task holds all centroids, so their number is bounded: 8,192 of 384 doubles are 25 MB.
@@ -131,8 +132,8 @@ def _seed_lists(vectors: DataFrame, rows: int, count: int) -> CosineLists:
     """Pick seeds from a bounded sample, and from further ones for as long as the samples show too few directions."""
     size, seeds, uncovered = count * _SEED_CANDIDATES_PER_LIST, [], vectors
     while rows:
-        in_sample = F.xxhash64(F.lit(len(seeds)), "embedding") / 2.0**64 + 0.5 <= size / rows
-        sample = uncovered.where(in_sample).limit(2 * size).toArrow() or uncovered.limit(size).toArrow()
+        drawn = uncovered.where(in_sample("embedding", size / rows, seed=len(seeds)))
+        sample = drawn.limit(2 * size).toArrow() or uncovered.limit(size).toArrow()
         seeds += _spread_out(unit_matrix(sample["embedding"]), sample["weight"].to_numpy(), count - len(seeds))
         lists = CosineLists(vectors.sparkSession, np.array(seeds))
         if len(seeds) == count or rows <= size:

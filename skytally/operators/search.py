@@ -10,7 +10,8 @@ from skytally.functions.wording import Describer, banded_sentence
 from skytally.operators import neighbours
 from skytally.operators.embeddings import encoded
 from skytally.operators.flatten import with_location
-from skytally.schemas import EMBEDDING_DIMENSION, MEASURES
+from skytally.operators.recall import probes_for_recall
+from skytally.schemas import MEASURES
 from skytally.sources.encoders import Encoder
 from skytally.sources.files import checkpointed
 
@@ -96,16 +97,22 @@ def exact_neighbours(wanted: DataFrame, members: DataFrame, limit: int = LIMIT)
     return neighbours.rank_neighbours(wanted, neighbours.exact_matches(queries, members, limit + 1), limit)
 
 
-def neighbour_graph(embeddings: DataFrame, limit: int = LIMIT, probes: int = 10) -> DataFrame:
-    """Link every usable vector to `limit` others that are nearly always its nearest, searching only nearby lists."""
+def neighbour_graph(
+    embeddings: DataFrame, limit: int = LIMIT, recall: float = 0.97, block_rows: int = neighbours.BLOCK_ROWS
+) -> DataFrame:
+    """Link every usable vector to `limit` others, of which about the share `recall` are truly among its nearest.
+
+    Only each vector's nearest lists are searched; how many is measured on the data. Few vectors are searched exactly.
+    """
     vectors = usable(embeddings)
     members = checkpointed(neighbours.distinct_members(vectors, limit + 1))
     size = members.count()
-    if size <= neighbours.BLOCK_ROWS:
-        matches = neighbours.exact_matches(members, members, limit + 1)
+    if size <= block_rows:
+        matches = neighbours.exact_matches(members, members, limit + 1, block_rows)
     else:
         listed = neighbours.ListedMembers.learn(members, size)
-        matches = neighbours.probed_matches(members, listed, max(probes, limit + 1), limit + 1)
+        probes = probes_for_recall(listed, limit, recall)
+        matches = neighbours.probed_matches(members, listed, probes, limit + 1, block_rows)
     links = neighbours.rank_neighbours(vectors.select(F.col("id").alias("anchor_id"), "key"), matches, limit)
     return links.select("anchor_id", "position", "id", "distance").toDF("id", "position", "neighbor_id", "distance")
 

@@ -9,8 +9,11 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from skytally.schemas import LOCATIONS, READINGS, TableSpec, ddl
 from skytally.sources.files import FileSystem
@@ -35,11 +38,8 @@ def frame(spark: SparkSession, spec: TableSpec, records: Iterable[dict]) -> Data
             return Decimal(str(value))
         return float(value) if value is not None and data_type == "double" else value
 
-    data = []
-    for record in records:
-        assert record.keys() <= spec.columns.keys()
-        data.append([typed(record.get(name), data_type) for name, data_type in spec.columns.items()])
-    return spark.createDataFrame(data, ddl(spec.columns))
+    data = [{name: typed(value, spec.columns[name]) for name, value in record.items()} for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(data, to_arrow_schema(StructType.fromDDL(ddl(spec.columns)))))
 
 
 def readings_of(spark: SparkSession, series: dict[int, Iterable[tuple]], first_id: int = 1) -> DataFrame:
