@@ -18,7 +18,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("skytally-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
