@@ -15,7 +15,8 @@ from skytally.session import build_session
 from skytally.sources.database import Database
 from skytally.sources.encoders import Encoder, HashingEncoder, SentenceTransformerEncoder
 from skytally.sources.service import LiveService, read_poll_points
-from skytally.sources.tables import Source, Store, Table, from_day_of
+from skytally.sources.store import Source, Store
+from skytally.sources.tables import Table, from_day_of
 from skytally.streaming import alerts, loading, summaries
 from skytally.streaming.feed import Feed
 
@@ -137,7 +138,7 @@ def _embed(spark: SparkSession, options: Namespace) -> str:
 def _search(spark: SparkSession, options: Namespace) -> DataFrame:
     """Find the readings most like a location's latest embedded one."""
     store = Store(spark, options.store)
-    tables = embed.current_embeddings(store), store.read(READINGS), store.read(LOCATIONS)
+    tables = embed.stored_vectors(store), store.read(READINGS), store.read(LOCATIONS)
     return search.similar_to_location(*tables, options.location, options.limit)
 
 
@@ -152,8 +153,8 @@ def _index(spark: SparkSession, options: Namespace) -> str:
     """Build the vector index, or with --append add new vectors to it."""
     store = Store(spark, options.store)
     if options.append:
-        return f"added {index.VectorIndex.open(store).append(embed.current_embeddings(store))} vectors"
-    built = index.VectorIndex.build(store, embed.current_embeddings(store), options.lists)
+        return f"added {index.VectorIndex.open(store).append(embed.stored_vectors(store))} vectors"
+    built = index.VectorIndex.build(store, embed.stored_vectors(store), options.lists)
     return f"built {len(built.lists or ())} lists"
 
 

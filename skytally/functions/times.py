@@ -11,9 +11,9 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
-# An ISO date and time. Group 1 is the date with hours and minutes, group 2 the optional seconds.
+# An ISO date and time with optional seconds, fraction and offset. Group 1 is all but the offset.
 _HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_ISO_TIME = rf"\A((?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOURS_MINUTES})(:[0-5]\d(?:\.\d+)?)?(?:Z|[+-]{_HOURS_MINUTES})?\z"
+_ISO_TIME = rf"\A((?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOURS_MINUTES}(?::[0-5]\d(?:\.\d+)?)?)(?:Z|[+-]{_HOURS_MINUTES})?\z"
 
 
 def micros(span: timedelta) -> int:
@@ -75,11 +75,7 @@ def count_hours_of_day(time: Column | str) -> Column:
 
 def wall_clock(time: Column | str, zone: str) -> Column:
     """What a clock in `zone` shows at the given instant, as a timestamp without zone."""
-    return F.timestamp_add(
-        "MICROSECOND",
-        F.unix_micros(F.from_utc_timestamp(time, zone)),
-        F.lit("1970-01-01").cast("timestamp_ntz"),
-    )
+    return F.timestamp_add("MICROSECOND", F.unix_micros(F.from_utc_timestamp(time, zone)), _zoneless_epoch())
 
 
 def parse_as_utc(text: Column) -> Column:
@@ -87,6 +83,9 @@ def parse_as_utc(text: Column) -> Column:
 
     The service is always asked for UTC, so an offset in its answer is discarded, not applied.
     """
-    to_the_minute = F.nullif(F.regexp_extract(text, _ISO_TIME, 1), F.lit(""))
-    seconds = F.coalesce(F.nullif(F.regexp_extract(text, _ISO_TIME, 2), F.lit("")), F.lit(":00"))
-    return F.concat(to_the_minute, seconds, F.lit("Z")).try_cast("timestamp")
+    written = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _zoneless_epoch(), written))
+
+
+def _zoneless_epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

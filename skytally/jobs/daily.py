@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from skytally.jobs.ingest import ingest
 from skytally.jobs.sync import sync
 from skytally.operators.warehouse_reports import daily_means
-from skytally.sources.tables import Store, Table
+from skytally.sources.store import Store
+from skytally.sources.tables import Table
 
 
 def ingest_sync_report(store: Store, warehouse: Table, responses: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators import views
 from skytally.schemas import LOCATIONS, READINGS
-from skytally.sources.tables import Source
+from skytally.sources.store import Source
 
 
 class Dashboard:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from skytally.functions.wording import Describer, banded_sentence
 from skytally.operators.embeddings import described, distinct_sentences, is_complete, pending, with_vectors
 from skytally.operators.frames import cached
-from skytally.schemas import EMBEDDING_COLUMNS, EMBEDDING_DIMENSION, EMBEDDINGS, READINGS, TableSpec
+from skytally.schemas import EMBEDDINGS, EMBEDDING_COLUMNS, EMBEDDING_DIMENSION, READINGS, TableSpec
 from skytally.sources.encoders import Encoder
-from skytally.sources.tables import Store
+from skytally.sources.store import Store
 
 DESCRIPTIONS = TableSpec(
     "reading_descriptions",
@@ -23,6 +23,11 @@ def embedded_ids(store: Store, where: Column | None = None) -> DataFrame:
     return store.read(EMBEDDINGS, has_vector if where is None else has_vector & where).select("id")
 
 
+def stored_vectors(store: Store) -> DataFrame:
+    """The rows that have a vector, which is what searches work on."""
+    return store.read(EMBEDDINGS, F.col("has_vector"))
+
+
 def current_embeddings(store: Store, with_load: bool = False) -> DataFrame:
     """One row per id. A vector is only ever set once, so it simply supersedes an earlier row that had none."""
     table = store.table(EMBEDDINGS)

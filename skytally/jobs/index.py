@@ -12,7 +12,8 @@ from skytally.operators.frames import cached
 from skytally.operators.recall import recall_by_probes
 from skytally.operators.search import LIMIT, neighbour_graph, usable
 from skytally.schemas import TableSpec
-from skytally.sources.tables import Store, Table
+from skytally.sources.store import Store
+from skytally.sources.tables import Table
 
 CENTROIDS = TableSpec("index_centroids", {"list_id": "int", "centroid": "array<float>"})
 LISTS = TableSpec(
@@ -55,7 +56,7 @@ class VectorIndex:
 
     def vectors(self, where: Column | None = None) -> DataFrame:
         """The filed vectors. `appended` marks those added since the lists were trained."""
-        return self._table().read(where, with_load=True).withColumn("appended", F.col("load") > 0).drop("load")
+        return self._table().read_marking_appended("appended", where)
 
     def with_centroids(self) -> DataFrame:
         return self.vectors().join(F.broadcast(self.store.read(CENTROIDS)), "list_id", "left")

@@ -8,7 +8,7 @@ from skytally.operators.embeddings import attach
 from skytally.operators.frames import cached
 from skytally.operators.locations import fill_location_ids, legacy_locations
 from skytally.schemas import EMBEDDING_COLUMNS, LOCATIONS, READINGS
-from skytally.sources.tables import Store
+from skytally.sources.store import Store
 
 EMBEDDED_READINGS = READINGS.with_columns(**EMBEDDING_COLUMNS)
 

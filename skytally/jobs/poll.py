@@ -13,7 +13,8 @@ from skytally.operators.keys import assign_ids
 from skytally.schemas import RESPONSES
 from skytally.sources.files import checkpointed
 from skytally.sources.service import ANSWER_COLUMNS, WeatherService
-from skytally.sources.tables import Store, Table
+from skytally.sources.store import Store
+from skytally.sources.tables import Table
 
 LANDED_RESPONSES = RESPONSES.with_columns(lat="double", lon="double")
 

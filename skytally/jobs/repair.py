@@ -10,7 +10,7 @@ from skytally.jobs.insert import append_unseen
 from skytally.operators.frames import add_missing_columns
 from skytally.operators.locations import fill_countries, fill_location_ids
 from skytally.schemas import LEGACY_READINGS, LOCATIONS, STAGED_READINGS, TableSpec
-from skytally.sources.tables import Store
+from skytally.sources.store import Store
 
 FILLED_STAGED_READINGS = STAGED_READINGS.with_columns(was_filled="boolean")
 REPAIRED_LEGACY_READINGS = LEGACY_READINGS.with_columns(repaired="boolean")

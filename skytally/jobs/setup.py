@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.schemas import LEGACY_READINGS, LOCATIONS, READINGS, TableSpec
-from skytally.sources.tables import Store, Table
+from skytally.sources.store import Store
+from skytally.sources.tables import Table
 
 STORE_TABLES = (LEGACY_READINGS, LOCATIONS, READINGS)
 
@@ -30,7 +31,7 @@ def describe_tables(store: Store, specs: Sequence[TableSpec] = STORE_TABLES) ->
 
 
 def _describe(table: Table) -> DataFrame:
-    stored = table.stored_schema()
+    stored = table.description()
     columns = (
         F.struct(
             F.lit(table.spec.name).alias("table_name"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.operators import models
 from skytally.schemas import READINGS, TableSpec
 from skytally.sources.files import checkpointed
-from skytally.sources.tables import Store
+from skytally.sources.store import Store
 
 _COEFFICIENTS = dict.fromkeys("abc", "double")
 DAILY_CYCLES = TableSpec("daily_cycles", {"location_id": "bigint", **_COEFFICIENTS, "typical_error": "double"})

@@ -23,6 +23,20 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(together)))
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal freshly read rows out to all cores if their files are too small to, ahead of costly work on each row.
+
+    Answers compress so well that a few megabytes are seconds of parsing. A large input is never shuffled for this.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned
+
+
+def broadcast_if_few(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast materialised rows if a count shows them to be few. Otherwise the join shuffles."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+
+
 def as_lookup(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined back to rows among which one key may be hot.
 

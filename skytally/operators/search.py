@@ -1,4 +1,7 @@
-"""Finding readings with similar weather. `embeddings` are rows `(id, weather_description, embedding)`."""
+"""Finding readings with similar weather.
+
+`embeddings` are rows `(id, weather_description, embedding)` whose vector is not null.
+"""
 
 from collections.abc import Sequence
 
@@ -10,18 +13,19 @@ from skytally.functions.wording import Describer, banded_sentence
 from skytally.operators import neighbours
 from skytally.operators.embeddings import encoded
 from skytally.operators.flatten import with_location
+from skytally.operators.frames import broadcast_if_few
 from skytally.operators.recall import probes_for_recall
 from skytally.schemas import MEASURES
 from skytally.sources.encoders import Encoder
 from skytally.sources.files import checkpointed
 
 LIMIT = 5
+_BROADCAST_IDS = 2_000_000
 
 
 def keyed(embeddings: DataFrame) -> DataFrame:
-    """Rows `(id, key, embedding)` of the non-null vectors; equal vectors have equal keys."""
-    present = embeddings.where(F.col("embedding").isNotNull())
-    return present.select("id", fingerprint("embedding").alias("key"), "embedding")
+    """Rows `(id, key, embedding)` in which equal vectors have equal keys."""
+    return embeddings.select("id", fingerprint("embedding").alias("key"), "embedding")
 
 
 def usable(embeddings: DataFrame) -> DataFrame:
@@ -48,10 +52,10 @@ def queries_of(wanted: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def nearest_to_reading(embeddings: DataFrame, reading_id: int | None, limit: int = LIMIT) -> DataFrame:
     """The `limit` other rows nearest to one reading's vector: one scan that keeps the best few of each task."""
-    present, anchor_id = embeddings.where(F.col("embedding").isNotNull()), F.lit(reading_id).cast("bigint")
-    anchor = present.where(F.col("id") == anchor_id).first()
+    anchor_id = F.lit(reading_id).cast("bigint")
+    anchor = embeddings.where(F.col("id") == anchor_id).first()
     distance = distance_to("embedding", anchor.embedding) if anchor else F.lit(None).cast("double")
-    scored = present.where(F.col("id") != anchor_id).select(distance.alias("distance"), "id", "weather_description")
+    scored = embeddings.where(F.col("id") != anchor_id).select(distance.alias("distance"), "id", "weather_description")
     best = scored.orderBy(F.asc_nulls_last("distance"), "id").limit(limit if anchor else 0)
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("distance").alias("unknown"), *best.columns)))
     return (
@@ -67,10 +71,10 @@ def similar_to_location(
 ) -> DataFrame:
     """The readings most like the named location's latest embedded one. Without such a reading there are none."""
     own = readings.where(F.col("location_id") == locations.where(F.col("name") == name).select("id").scalar())
-    embedded_ids = embeddings.where(F.col("embedding").isNotNull()).select("id")
-    anchor_id = own.join(embedded_ids, "id").agg(F.max_by("id", "reading_time")).first()[0]
+    anchor_id = own.join(embeddings.select("id"), "id").agg(F.max_by("id", "reading_time")).first()[0]
+    best = F.broadcast(nearest_to_reading(embeddings, anchor_id, limit))
     return (
-        with_details(F.broadcast(nearest_to_reading(embeddings, anchor_id, limit)), readings, locations)
+        with_location(best.join(readings.select("id", "location_id", "reading_time"), "id"), locations)
         .select("position", "anchor_id", "id", "location_name", "reading_time", "weather_description", "distance")
         .orderBy("position")
     )
@@ -87,8 +91,10 @@ def similar_by_description(descriptions: DataFrame, sentences: DataFrame, limit:
     """`similar_per_location` for readings that carry only their sentence, with one vector per sentence beside them."""
     texts = descriptions.withColumnRenamed("weather_description", "key")
     vectors = sentences.withColumnRenamed("weather_description", "key")
-    members = neighbours.distinct_members(texts.select("id", "key"), limit + 1).join(vectors, "key")
-    return exact_neighbours(checkpointed(latest_anchors(texts)), checkpointed(members), limit)
+    members = checkpointed(neighbours.distinct_members(texts.select("id", "key"), limit + 1).join(vectors, "key"))
+    found = exact_neighbours(checkpointed(latest_anchors(texts)), members, limit)
+    wording = members.select(F.explode("ids").alias("id"), F.col("key").alias("weather_description"))
+    return found.withColumnRenamed("key", "anchor_description").join(wording, "id")
 
 
 def exact_neighbours(wanted: DataFrame, members: DataFrame, limit: int = LIMIT) -> DataFrame:
@@ -147,9 +153,15 @@ def search_phrases(
 
 
 def with_details(found: DataFrame, readings: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add the location name, time and measures of the reading that each row's `id` names."""
-    details = readings.select("id", "location_id", "reading_time", *MEASURES)
-    return with_location(found.join(details, "id"), locations.select("id", "name"))
+    """Add the location name, time and measures of the reading that each row's `id` names.
+
+    Ties go to the lowest ids, so even very many results tend to name few readings. Those are then picked out of the
+    reading table as it is scanned.
+    """
+    found = checkpointed(found)
+    named = broadcast_if_few(found.select("id").distinct(), _BROADCAST_IDS)
+    details = readings.select("id", "location_id", "reading_time", *MEASURES).join(named, "id", "left_semi")
+    return found.join(with_location(details, locations.select("id", "name")), "id")
 
 
 def with_anchor_location(found: DataFrame, locations: DataFrame) -> DataFrame:

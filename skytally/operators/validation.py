@@ -39,8 +39,12 @@ def rules(limits: Limits = EARTH) -> dict[str, Column]:
 
 def error_list(reasons: dict[str, Column]) -> Column:
     """The non-null reasons as an array of `(field, reason)`."""
-    entries = [F.struct(F.lit(field).alias("field"), reason.alias("reason")) for field, reason in reasons.items()]
-    return F.concat(*(F.when(entry["reason"].isNotNull(), F.array(entry)).otherwise(F.array()) for entry in entries))
+
+    def listed(field: str, reason: Column) -> Column:
+        error = F.struct(F.lit(field).alias("field"), reason.alias("reason"))
+        return F.when(reason.isNull(), F.array()).otherwise(F.array(error))
+
+    return F.concat(*(listed(field, reason) for field, reason in reasons.items()))
 
 
 def with_errors(records: DataFrame, limits: Limits = EARTH) -> DataFrame:

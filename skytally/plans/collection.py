@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from skytally.functions.times import from_micros
 from skytally.jobs.poll import LANDED_RESPONSES, poll, poll_results
 from skytally.operators import fetching, locations, parsing
+from skytally.operators.frames import spread
 from skytally.schemas import LOCATIONS, POLL_POINTS, READINGS, RESPONSES
 from skytally.sources.service import RecordedService
-from skytally.sources.tables import Store, empty_store
+from skytally.sources.store import Store, empty_store
 
 _RUNS_PER_POLL = 24 * 31
 
@@ -39,7 +40,7 @@ def http_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result per request, under the rule that only a timeout is retried, once."""
-    return fetching.request_outcomes(Store(spark, data_dir).read(RESPONSES))
+    return fetching.request_outcomes(spread(Store(spark, data_dir).read(RESPONSES)))
 
 
 def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,22 +50,22 @@ def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's answers as flat, typed records with UTC times."""
-    return parsing.parsed_payloads(Store(spark, data_dir).read(RESPONSES))
+    return parsing.parsed_payloads(spread(Store(spark, data_dir).read(RESPONSES)))
 
 
 def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that cannot be parsed, each with its first fault."""
-    return parsing.rejected_payloads(Store(spark, data_dir).read(RESPONSES))
+    return parsing.rejected_payloads(spread(Store(spark, data_dir).read(RESPONSES)))
 
 
 def utc_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answer's time as written, and the UTC instant it is read as."""
-    return parsing.answered_times(Store(spark, data_dir).read(RESPONSES))
+    return parsing.answered_times(spread(Store(spark, data_dir).read(RESPONSES)))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types in each run's answers, to notice when the service changes its format."""
-    return parsing.key_census(Store(spark, data_dir).read(RESPONSES))
+    return parsing.key_census(spread(Store(spark, data_dir).read(RESPONSES)))
 
 
 def _replay_runs(recorded: Store) -> Store:

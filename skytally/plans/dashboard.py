@@ -10,7 +10,7 @@ from skytally.operators.flatten import flatten, with_location
 from skytally.plans.inputs import readings_and_locations
 from skytally.schemas import MEASURES
 from skytally.sources.files import checkpointed
-from skytally.sources.tables import Store
+from skytally.sources.store import Store
 
 DEFAULT_COUNTRY = "Velmorrath"
 DEFAULT_LOCATION = "Port Ozrevane"

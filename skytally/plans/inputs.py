@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.schemas import LOCATIONS, READINGS
-from skytally.sources.tables import Store
+from skytally.sources.store import Store
 
 
 def readings_and_locations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -7,9 +7,10 @@ from skytally.jobs import insert, setup
 from skytally.jobs.ingest import REJECTED_RESPONSES, ingest
 from skytally.operators import keys, screening
 from skytally.operators.flatten import with_location
+from skytally.operators.frames import spread
 from skytally.schemas import LOCATIONS, PARSED_RECORDS, READINGS, RESPONSES, STAGED_READINGS, WAREHOUSE
 from skytally.sources.files import checkpointed
-from skytally.sources.tables import Store, empty_store
+from skytally.sources.store import Store, empty_store
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed response, whether ingest saves it or at which stage it fails."""
     store = Store(spark, data_dir)
-    screened = checkpointed(screening.screen(store.read(RESPONSES)))
+    screened = checkpointed(screening.screen(spread(store.read(RESPONSES))))
     decided = screening.admit_known_locations(screened, store.read(LOCATIONS))
     return decided.select("request_id", "attempt", "run_time", "location_name", "outcome")
 

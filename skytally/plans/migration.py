@@ -10,7 +10,7 @@ from skytally.operators import locations
 from skytally.operators.flatten import with_location
 from skytally.operators.frames import add_missing_columns
 from skytally.schemas import LEGACY_READINGS, LOCATIONS, POLL_POINTS, READINGS, STAGED_READINGS, WAREHOUSE
-from skytally.sources.tables import Store, empty_store
+from skytally.sources.store import Store, empty_store
 
 
 def normalize_legacy(spark: SparkSession, data_dir: str) -> DataFrame:

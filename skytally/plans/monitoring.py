@@ -6,7 +6,7 @@ from skytally.jobs.train import find_cycle_anomalies
 from skytally.operators import coverage, sensors
 from skytally.operators.flatten import with_location
 from skytally.plans.inputs import readings_and_locations
-from skytally.sources.tables import Store
+from skytally.sources.store import Store
 
 
 def reading_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

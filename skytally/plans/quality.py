@@ -7,7 +7,7 @@ from skytally.jobs.ingest import QUARANTINED_RECORDS, VALID_RECORDS, quarantine_
 from skytally.operators import constraints, validation
 from skytally.operators.conforming import conform
 from skytally.schemas import LEGACY_READINGS, LOCATIONS, PARSED_RECORDS, READINGS, STAGED_READINGS
-from skytally.sources.tables import Store, empty_store
+from skytally.sources.store import Store, empty_store
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:

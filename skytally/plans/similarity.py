@@ -10,14 +10,14 @@ from skytally.functions.times import instant
 from skytally.functions.vectors import has_direction
 from skytally.functions.wording import Describer, banded_sentence
 from skytally.jobs import embed
-from skytally.jobs.embed import current_embeddings
+from skytally.jobs.embed import current_embeddings, stored_vectors
 from skytally.jobs.index import NEIGHBOURS, VectorIndex, link_neighbours
 from skytally.operators import embeddings, search
 from skytally.plans.dashboard import DEFAULT_LOCATION
-from skytally.schemas import EMBEDDING_DIMENSION, EMBEDDINGS, LOCATIONS, MEASURES, READINGS
+from skytally.schemas import EMBEDDINGS, EMBEDDING_DIMENSION, LOCATIONS, MEASURES, READINGS
 from skytally.sources.encoders import Encoder, HashingEncoder
 from skytally.sources.files import checkpointed
-from skytally.sources.tables import Store, empty_store
+from skytally.sources.store import Store, empty_store
 
 OFFLINE_ENCODER = HashingEncoder()
 EXAMPLE_PHRASES = (
@@ -73,13 +73,13 @@ def embed_descriptions(
 def search_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's latest embedded reading, which is where a search for that location starts."""
     store = Store(spark, data_dir)
-    anchors = search.anchors(search.keyed(current_embeddings(store)), store.read(READINGS))
+    anchors = search.anchors(search.keyed(stored_vectors(store)), store.read(READINGS))
     return search.with_anchor_location(anchors, store.read(LOCATIONS)).select("anchor_location", "anchor_id", "anchor_time")
 
 
 def cosine_topk(spark: SparkSession, data_dir: str, limit: int = search.LIMIT) -> DataFrame:
     """The embedded readings nearest to one vector: that of the highest id which is not all zero."""
-    stored = current_embeddings(Store(spark, data_dir))
+    stored = stored_vectors(Store(spark, data_dir))
     newest = stored.where(has_direction("embedding")).agg(F.max("id")).first()[0]
     return search.nearest_to_reading(stored, newest, limit)
 
@@ -89,14 +89,14 @@ def similar_readings(
 ) -> DataFrame:
     """The readings whose weather is most like the named location's latest embedded reading."""
     store = Store(spark, data_dir)
-    return search.similar_to_location(current_embeddings(store), store.read(READINGS), store.read(LOCATIONS), name, limit)
+    return search.similar_to_location(stored_vectors(store), store.read(READINGS), store.read(LOCATIONS), name, limit)
 
 
 def similar_readings_all_locations(spark: SparkSession, data_dir: str, limit: int = search.LIMIT) -> DataFrame:
     """The exact result of that search for every location at once."""
     store = Store(spark, data_dir)
     readings, locations = store.read(READINGS), store.read(LOCATIONS)
-    found = search.similar_per_location(current_embeddings(store), readings, limit)
+    found = search.similar_per_location(stored_vectors(store), readings, limit)
     return search.with_details(search.with_anchor_location(found, locations), readings, locations).select(
         "anchor_location", "position", "anchor_id", "id", "location_name", "reading_time", "distance"
     )
@@ -108,13 +108,9 @@ def embed_and_search(
     """From bare readings to similar weather in one go: describe, embed, then search for every location."""
     store = Store(spark, data_dir).working_copy()
     embed.describe_all(store, encoder, describer)
-    descriptions = store.read(embed.DESCRIPTIONS)
-    found = search.similar_by_description(descriptions, store.read(embed.SENTENCE_VECTORS))
-    return (
-        search.with_anchor_location(found, store.read(LOCATIONS))
-        .withColumnRenamed("key", "anchor_description")
-        .join(descriptions, "id")
-        .select("anchor_location", "position", "anchor_id", "anchor_description", "id", "weather_description", "distance")
+    found = search.similar_by_description(store.read(embed.DESCRIPTIONS), store.read(embed.SENTENCE_VECTORS))
+    return search.with_anchor_location(found, store.read(LOCATIONS)).select(
+        "anchor_location", "position", "anchor_id", "anchor_description", "id", "weather_description", "distance"
     )
 
 
@@ -128,14 +124,14 @@ def semantic_text_search(
 
 def ivf_build(spark: SparkSession, data_dir: str, lists: int = 100) -> DataFrame:
     """Cluster the stored vectors into cosine lists, and return each with its list, centroid and distance."""
-    index = VectorIndex.build(empty_store(spark), current_embeddings(Store(spark, data_dir)), lists)
+    index = VectorIndex.build(empty_store(spark), stored_vectors(Store(spark, data_dir)), lists)
     return index.with_centroids().select("id", "list_id", "centroid", "distance")
 
 
 def ivf_append(spark: SparkSession, data_dir: str, cut: datetime = datetime(2026, 1, 5, tzinfo=UTC)) -> DataFrame:
     """Learn the lists from the readings before `cut`, then add the later ones without training again."""
     source, output = Store(spark, data_dir), empty_store(spark)
-    stored, earlier = current_embeddings(source), source.read(READINGS, F.col("reading_time") < instant(cut))
+    stored, earlier = stored_vectors(source), source.read(READINGS, F.col("reading_time") < instant(cut))
     VectorIndex.build(output, stored.join(earlier, "id", "left_semi"))
     index = VectorIndex.open(output)
     index.append(stored)
@@ -159,11 +155,11 @@ def ivf_recall(spark: SparkSession, data_dir: str, probe_counts: Sequence[int] =
 def approx_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table that links every embedded reading to about its five most similar ones."""
     output = empty_store(spark)
-    link_neighbours(output, current_embeddings(Store(spark, data_dir)))
+    link_neighbours(output, stored_vectors(Store(spark, data_dir)))
     return output.read(NEIGHBOURS)
 
 
 def _index_with_anchors(store: Store) -> tuple[VectorIndex, DataFrame, DataFrame]:
-    stored = current_embeddings(store)
+    stored = stored_vectors(store)
     anchors = checkpointed(search.anchors(search.usable(stored), store.read(READINGS)))
     return VectorIndex.build(empty_store(store.spark), stored), anchors, search.queries_of(anchors, stored)

@@ -7,7 +7,7 @@ from skytally.operators.flatten import flatten
 from skytally.plans.similarity import OFFLINE_ENCODER
 from skytally.schemas import EMBEDDINGS, LOCATIONS, READINGS, WAREHOUSE
 from skytally.sources.encoders import Encoder
-from skytally.sources.tables import Store, empty_store
+from skytally.sources.store import Store, empty_store
 from skytally.streaming import alerts, loading, summaries
 from skytally.streaming.feed import Feed
 

@@ -11,7 +11,7 @@ from skytally.operators.flatten import flatten
 from skytally.operators.frames import add_missing_columns
 from skytally.operators.reconciling import WAREHOUSE_KEY, has_key
 from skytally.schemas import LEGACY_READINGS, LOCATIONS, READINGS, RESPONSES, WAREHOUSE
-from skytally.sources.tables import Store, empty_store
+from skytally.sources.store import Store, empty_store
 
 NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
 

@@ -91,20 +91,23 @@ class RecordedService:
     responses: DataFrame
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        # Structs compare their fields null-safely, so a request without a name finds the answers without one.
-        occasion = F.struct("run_time", "location_name", "attempt").alias("occasion")
-        recorded = self.responses.groupBy("run_time", "location_name", "attempt").agg(
+        recorded = self.responses.groupBy("run_time", "attempt", F.col("location_name").alias("recorded_name")).agg(
             F.min_by(F.struct(*ANSWER_COLUMNS), "request_id").alias("answer")
         )
+        same_occasion = (
+            (F.col("asked.run_time") == F.col("recorded.run_time"))
+            & (F.col("asked.attempt") == F.col("recorded.attempt"))
+            & F.col("location_name").eqNullSafe(F.col("recorded_name"))
+        )
         unanswered = F.struct(
             F.lit("connection").alias("transport_error"),
             F.lit(None).cast("int").alias("http_status"),
             F.lit(None).cast("string").alias("body"),
-            F.col("run_time").alias("fetched_at"),
+            F.col("asked.run_time").alias("fetched_at"),
         )
         return (
-            requests.select("*", occasion)
-            .join(recorded.select(occasion, "answer"), "occasion", "left")
+            requests.alias("asked")
+            .join(recorded.alias("recorded"), same_occasion, "left")
             .withColumn("answer", F.coalesce("answer", unanswered))
-            .select(*requests.columns, "answer.*")
+            .select("asked.*", "answer.*")
         )

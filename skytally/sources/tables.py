@@ -1,12 +1,12 @@
 """Parquet tables whose changes appear whole or not at all.
 
-    <table>/version=<v>/_schema.json
+    <table>/version=<v>/_table.json
     <table>/version=<v>/load=<n>/[day=<date>/]part-*.parquet
 
 The highest version is the table, and is an ordinary partitioned Parquet folder that any engine can read. Spark writes
-each change into a hidden staging folder, and one rename publishes it: an append as the next load, a rewrite as the
-next version. Published files are never changed or removed, so a DataFrame keeps showing the table as it was when it
-was read. Each table may have one writer at a time.
+each change into a hidden staging folder, and one rename publishes it: an append as the next load, a rewrite as load 0
+of the next version. Published files are never changed or removed, so a DataFrame keeps showing the table as it was
+when it was read. Each table may have one writer at a time.
 """
 
 import json
@@ -14,15 +14,13 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.times import instant, utc_date
 from skytally.schemas import TableSpec, ddl
-from skytally.settings import MissingSetting
-from skytally.sources.files import FileSystem, new_work_folder
+from skytally.sources.files import FileSystem
 
 
 class MissingTable(LookupError):
@@ -33,17 +31,8 @@ class SchemaMismatch(TypeError):
     """A stored table has other column types than those declared for it."""
 
 
-class Source(Protocol):
-    """Anything that readings and locations can be read from: a `Store` or a `Database`."""
-
-    def read(self, spec: TableSpec) -> DataFrame: ...
-
-    def read_after(self, spec: TableSpec, since: datetime | None) -> DataFrame:
-        """The rows whose `reading_time` is strictly after `since`, or all without it."""
-
-
 class Table:
-    """One stored table. With an `origin` it starts as a copy of those rows, without rewriting them."""
+    """One stored table. With an `origin`, those rows are load 0 of its first version, without being rewritten."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, origin: DataFrame | None = None):
         self.spark, self.path, self.spec = spark, path, spec
@@ -51,34 +40,36 @@ class Table:
         self._files = FileSystem(spark, path)
 
     def exists(self) -> bool:
-        return self._origin is not None or self._version() is not None
+        return self._origin is not None or self.version() is not None
 
-    def create(self) -> "Table":
-        """Make the table with its declared schema, unless it exists."""
-        if self._version() is None:
-            with self._staging() as staged:
-                self._publish_version(staged, 0, self.spec.columns)
-        return self
+    def version(self) -> int | None:
+        """The current version, or None if nothing has been stored yet."""
+        return max(map(int, self._folder_values(f"{self.path}/version=*")), default=None)
 
     def folder(self) -> str:
         """The Parquet folder of the current version."""
-        return f"{self.path}/version={self._version() or 0}"
+        return f"{self.path}/version={self.version() or 0}"
+
+    def loads(self) -> list[int]:
+        """The appends to the current version, oldest first."""
+        return sorted(map(int, self._folder_values(f"{self.folder()}/load=[1-9]*")))
 
     def last_load(self) -> int:
-        """The number of the latest load. Appends count from 1."""
-        return max(map(int, self._values(f"{self.folder()}/load=*")), default=0)
+        """The number of the latest append. Numbers start at 1 and run on across versions."""
+        return max(self.loads(), default=0) or self.description().get("last_load", 0)
 
     def newest_day(self) -> date | None:
         """The latest day that has a folder, found without opening a file."""
-        return max(map(date.fromisoformat, self._values(f"{self.folder()}/load=*/day=????-??-??")), default=None)
+        days = self._folder_values(f"{self.folder()}/load=*/day=????-??-??")
+        return max(map(date.fromisoformat, days), default=None)
 
-    def stored_schema(self) -> dict:
-        """The `columns` and `required` names that the current version was created with."""
-        return json.loads(self._files.read_text(f"{self.folder()}/_schema.json"))
+    def description(self) -> dict:
+        """The `columns`, `required` names and `last_load` that the current version was created with."""
+        return {} if self.version() is None else json.loads(self._files.read_text(f"{self.folder()}/_table.json"))
 
     def columns(self) -> dict[str, str]:
         """The declared columns, followed by any that a migration has added to the stored table."""
-        stored = {} if self._version() is None else self.stored_schema()["columns"]
+        stored = self.description().get("columns", {})
         for name, declared in self.spec.columns.items():
             if stored.get(name, declared) != declared:
                 raise SchemaMismatch(f"{self.path} stores {name} as {stored[name]}, not as {declared}")
@@ -86,51 +77,58 @@ class Table:
 
     def read(self, where: Column | None = None, with_load: bool = False) -> DataFrame:
         """The table's rows. `where` may also test `load` and the derived columns, and skips whole folders by them."""
-        if not self.exists():
-            raise MissingTable(f"there is no table at {self.path}")
-        columns, version = self.columns(), self._version()
-        rows = None
+        columns, version, rows = self.columns(), self.version(), None
         if version is not None:
             hidden = {name: derived.data_type for name, derived in self.spec.derived.items()} | {"load": "bigint"}
             rows = self.spark.read.schema(ddl(columns | hidden)).parquet(f"{self.path}/version={version}")
+        elif self._origin is None:
+            raise MissingTable(f"there is no table at {self.path}")
+        elif where is None and not with_load:
+            return self._origin
         if self._origin is not None and not version:
-            copied = self._with_derived(self._origin).withColumn("load", F.lit(0).cast("bigint"))
-            rows = copied if rows is None else copied.unionByName(rows)
+            first_rows = self._with_derived(self._origin).withColumn("load", F.lit(0).cast("bigint"))
+            rows = first_rows if rows is None else first_rows.unionByName(rows)
         return (rows if where is None else rows.where(where)).select(*columns, *(["load"] if with_load else []))
 
-    def read_marking_appended(self, flag: str) -> DataFrame:
-        """All rows, with the column `flag` true on those appended to the table's origin."""
-        return self.read(with_load=True).withColumn(flag, F.col("load") > 0).drop("load")
-
     def read_after(self, since: datetime | None) -> DataFrame:
         """The rows whose `reading_time` is strictly after `since`, or all without it. Earlier days are not opened."""
         return self.read(None if since is None else from_day_of(since) & (F.col("reading_time") > instant(since)))
 
+    def read_marking_appended(self, flag: str, where: Column | None = None) -> DataFrame:
+        """The rows, with the column `flag` true on those appended since the current version began."""
+        return self.read(where, with_load=True).withColumn(flag, F.col("load") > 0).drop("load")
+
+    def create(self) -> "Table":
+        """Make the table with its declared schema, unless it exists."""
+        if self.version() is None:
+            with self._staging() as staged:
+                self._publish_version(staged, 0)
+        return self
+
     def append(self, rows: DataFrame, load: int | None = None) -> int:
         """Add rows and return how many. No rows leave the table as it is, apart from creating it.
 
         A caller that may repeat itself passes its own rising `load` number: a load that has landed is skipped.
         """
-        last = self.last_load()
+        last, stored = self.last_load(), self.columns()
         if load is not None and load <= last:
             return 0
-        name, columns = f"load={load or last + 1}", self.columns()
+        folder = f"load={load or last + 1}"
         with self._staging() as staged:
-            count = self._write(rows, self.spec.columns, f"{staged}/{name}")
+            count = self._write(rows, {name: stored[name] for name in self.spec.columns}, f"{staged}/{folder}")
             if count == 0:
-                self._files.discard(f"{staged}/{name}")
-            if self._version() is None:
-                self._publish_version(staged, 0, columns)
+                self._files.discard(f"{staged}/{folder}")
+            if self.version() is None:
+                self._publish_version(staged, 0)
             elif count:
-                self._files.publish(f"{staged}/{name}", f"{self.folder()}/{name}")
+                self._files.publish(f"{staged}/{folder}", f"{self.folder()}/{folder}")
         return count
 
     def replace(self, rows: DataFrame) -> int:
         """Publish the rows as the table's next version and return how many there are. They may read this table."""
-        columns = self.columns()
         with self._staging() as staged:
-            count = self._write(rows, columns, f"{staged}/load={self.last_load()}")
-            self._publish_version(staged, (self._version() or 0) + 1, columns)
+            count = self._write(rows, self.columns(), f"{staged}/load=0")
+            self._publish_version(staged, (self.version() or 0) + 1)
         return count
 
     def compact(self) -> int:
@@ -156,9 +154,9 @@ class Table:
     def _with_derived(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: derived.expression() for name, derived in self.spec.derived.items()})
 
-    def _publish_version(self, staged: str, version: int, columns: Mapping[str, str]) -> None:
-        schema = {"columns": dict(columns), "required": self.spec.required}
-        self._files.write_text(f"{staged}/_schema.json", json.dumps(schema, indent=2))
+    def _publish_version(self, staged: str, version: int) -> None:
+        description = {"columns": self.columns(), "required": self.spec.required, "last_load": self.last_load()}
+        self._files.write_text(f"{staged}/_table.json", json.dumps(description, indent=2))
         self._files.publish(staged, f"{self.path}/version={version}")
 
     @contextmanager
@@ -169,10 +167,7 @@ class Table:
         finally:
             self._files.discard(staged)
 
-    def _version(self) -> int | None:
-        return max(map(int, self._values(f"{self.path}/version=*")), default=None)
-
-    def _values(self, pattern: str) -> list[str]:
+    def _folder_values(self, pattern: str) -> list[str]:
         return [name.partition("=")[2] for name in self._files.names(pattern)]
 
 
@@ -187,13 +182,10 @@ class KeyedTable:
         self.key = list(spec.key)
         self._changes = Table(spark, path, spec.with_columns(deleted="boolean")).create()
 
-    def last_load(self) -> int:
-        return self._changes.last_load()
-
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. `where` may test only the key and the partition column."""
         changes = self._changes.read(where, with_load=True)
-        if self.last_load() > 1:
+        if self._changes.last_load() > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("load")))
             changes = changes.withColumn("age", age).where(F.col("age") == 1)
         return changes.where(~F.col("deleted")).drop("load", "age", "deleted")
@@ -207,52 +199,6 @@ class KeyedTable:
         return self._changes.replace(self.read().withColumn("deleted", F.lit(False)))
 
 
-class Store:
-    """A folder of tables. A plain `<name>.parquet` file or folder in it counts as a table's first rows."""
-
-    def __init__(self, spark: SparkSession, root: str, copy_of: "Store | None" = None):
-        if not root:
-            raise MissingSetting("a store needs the path of its folder")
-        self.spark, self.root = spark, str(root).rstrip("/")
-        self._copy_of = copy_of
-
-    def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{spec.name}", spec, self._origin(spec))
-
-    def keyed_table(self, spec: TableSpec) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{spec.name}", spec)
-
-    def read(self, spec: TableSpec, where: Column | None = None) -> DataFrame:
-        return self.table(spec).read(where)
-
-    def read_after(self, spec: TableSpec, since: datetime | None) -> DataFrame:
-        return self.table(spec).read_after(since)
-
-    def file_pattern(self, spec: TableSpec) -> str:
-        """A glob for the table's files in this folder, those of future loads included."""
-        version = self.table(spec).folder().removeprefix(f"{self.root}/")
-        first_rows = f"{spec.name}.parquet," if version.endswith("=0") else ""
-        return f"{self.root}/{{{first_rows}{version}/load=*}}"
-
-    def working_copy(self) -> "Store":
-        """A store in the shared work folder that starts with this one's rows. Changing it leaves this one alone."""
-        return Store(self.spark, new_work_folder(self.spark), copy_of=self)
-
-    def _origin(self, spec: TableSpec) -> DataFrame | None:
-        if self._copy_of is not None:
-            original = self._copy_of.table(spec)
-            return original.read() if original.exists() else None
-        plain = f"{self.root}/{spec.name}.parquet"
-        if FileSystem(self.spark, plain).exists(plain):
-            return self.spark.read.schema(ddl(spec.columns)).parquet(plain)
-        return None
-
-
-def empty_store(spark: SparkSession) -> Store:
-    """A new store without tables in the shared work folder."""
-    return Store(spark, new_work_folder(spark))
-
-
 def from_day_of(moment: datetime) -> Column:
     """A read condition for the day of `moment` and all later days."""
     return F.col("day") >= moment.astimezone(UTC).date()

@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.functions.times import from_micros
 from skytally.operators.coverage import MAX_GAP, merge_sessions, session_pieces
 from skytally.operators.flatten import with_location
-from skytally.operators.frames import cached
+from skytally.operators.frames import as_lookup
 from skytally.operators.sensors import JUMP_DEGREES
 from skytally.operators.sequences import with_neighbours
 from skytally.schemas import READINGS, TableSpec
-from skytally.sources.tables import Store, from_day_of
+from skytally.sources.files import checkpointed
+from skytally.sources.store import Store
+from skytally.sources.tables import from_day_of
 from skytally.streaming.feed import Feed
 
 _POINT = {"location_id": "bigint", "reading_time": "timestamp", "temperature_c": "decimal(4,1)"}
@@ -50,12 +52,12 @@ def start_temperature_alerts(feed: Feed, output: Store, threshold: Decimal = JUM
         if oldest is None:
             return
         new, recent = readings.select(*_POINT), from_day_of(oldest)
-        with cached(_changed_links(new, links.read(recent), last.read())) as changed:
-            judged = changed.withColumn("temp_diff", F.col("temperature_c") - F.col("previous_temp"))
-            is_alert = (F.abs("temp_diff") >= threshold).eqNullSafe(True)
-            withdrawn = judged.where(~is_alert).join(alerts.read(recent), alerts.key, "left_semi")
-            alerts.upsert(judged.where(is_alert).unionByName(withdrawn), delete_if=~is_alert, load=load)
-            links.append(changed, load)
+        changed = checkpointed(_changed_links(new, links.read(recent), last.read()))
+        judged = changed.withColumn("temp_diff", F.col("temperature_c") - F.col("previous_temp"))
+        is_alert = (F.abs("temp_diff") >= threshold).eqNullSafe(True)
+        withdrawn = judged.where(~is_alert).join(alerts.read(recent), alerts.key, "left_semi")
+        alerts.upsert(judged.where(is_alert).unionByName(withdrawn), delete_if=~is_alert, load=load)
+        links.append(changed, load)
         newest = (F.max_by(name, "reading_time").alias(name) for name in ("reading_time", "temperature_c"))
         last.replace(new.unionByName(last.read()).groupBy("location_id").agg(*newest))
 
@@ -103,13 +105,19 @@ def _oldest_time(readings: DataFrame) -> datetime | None:
 
 def _changed_links(new: DataFrame, links: DataFrame, last: DataFrame) -> DataFrame:
     """Each new reading, and each known one that now follows a new one, with its predecessor."""
-    predecessors = links.select("location_id", "previous_time", "previous_temp").dropna(subset="previous_time")
-    known = links.select(*_POINT).union(predecessors).unionByName(last)
+    earliest = new.groupBy("location_id").agg(F.min("reading_time").alias("earliest"))
+    both_ends = F.stack(F.lit(2), "reading_time", "temperature_c", "previous_time", "previous_temp")
+    linked = (
+        links.join(as_lookup(earliest), "location_id")
+        .where(F.col("reading_time") >= F.col("earliest"))
+        .select("location_id", both_ends.alias("reading_time", "temperature_c"))
+        .dropna(subset="reading_time")
+    )
     points = (
         new.withColumn("is_new", F.lit(True))
-        .unionByName(known.withColumn("is_new", F.lit(False)))
+        .unionByName(linked.unionByName(last).withColumn("is_new", F.lit(False)))
         .groupBy(*_POINT)
         .agg(F.bool_or("is_new").alias("is_new"))
     )
     before = {"previous_time": "reading_time", "previous_temp": "temperature_c", "follows_new": "is_new"}
-    return with_neighbours(points, before).where(F.col("is_new") | F.col("follows_new"))
+    return with_neighbours(checkpointed(points), before).where(F.col("is_new") | F.col("follows_new"))

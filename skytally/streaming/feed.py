@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.schemas import TableSpec, ddl
 from skytally.sources.files import FileSystem
-from skytally.sources.tables import Store
+from skytally.sources.store import Store
 
 BatchHandler = Callable[[DataFrame, int], object]
 """Gets a batch and its load number. After a stop, the last batch may come again under the same number."""
@@ -39,12 +39,8 @@ class Feed:
 
         Progress is kept beside the output tables, since neither means anything without the other.
         """
-        pattern, checkpoint = self.source.file_pattern(spec), f"{output.root}/_streams/{name}"
-        self._require_same_files(pattern, f"{checkpoint}/follows")
-        reader = self.source.spark.readStream.schema(ddl(spec.columns)).option("recursiveFileLookup", True)
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        rows = (reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader).parquet(pattern)
+        checkpoint = f"{output.root}/_streams/{name}"
+        rows = self._rows(spec, self._first_version(spec, checkpoint))
         trigger = {"processingTime": f"{self.every.total_seconds()} seconds"} if self.every else {"availableNow": True}
         return (
             (aggregate(rows) if aggregate else rows)
@@ -55,10 +51,29 @@ class Feed:
             .start()
         )
 
-    def _require_same_files(self, pattern: str, record: str) -> None:
-        """A rewritten table has all its rows in new files, and resuming on those would count them twice."""
-        files = FileSystem(self.source.spark, record)
-        if not files.exists(record):
-            files.write_text(record, pattern)
-        elif files.read_text(record) != pattern:
-            raise ValueError(f"this stream followed {files.read_text(record)}; give it a new output to follow {pattern}")
+    def _rows(self, spec: TableSpec, first_version: int) -> DataFrame:
+        """All rows of one version and every append since. A later rewrite repeats known rows, so it is passed over."""
+        # By default Spark would ignore a file that is a week older than the newest one it has seen.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        if self.max_files:
+            options["maxFilesPerTrigger"] = self.max_files
+        reader = self.source.spark.readStream.schema(ddl(spec.columns)).options(**options)
+        appends = f"/version={glob_from(first_version)}/load=[1-9]*"
+        first_rows = f"/version={first_version}/load=0" if first_version else ".parquet"
+        return reader.parquet(f"{self.source.root}/{spec.name}{{{first_rows},{appends}}}")
+
+    def _first_version(self, spec: TableSpec, checkpoint: str) -> int:
+        """The version that the table had when this stream first ran. An empty file's name remembers it."""
+        files = FileSystem(self.source.spark, checkpoint)
+        for marker in files.names(f"{checkpoint}/first-version=*"):
+            return int(marker.partition("=")[2])
+        version = self.source.table(spec).version() or 0
+        files.write_text(f"{checkpoint}/first-version={version}", "")
+        return version
+
+
+def glob_from(number: int) -> str:
+    """A glob for this whole number and all greater ones: the longer ones, and those that first differ upwards."""
+    digits = str(number)
+    greater = (f"{digits[:place]}[!0-{digit}]{'?' * (len(digits) - place - 1)}" for place, digit in enumerate(digits))
+    return "{" + ",".join([digits, *greater, "?" * len(digits) + "?*"]) + "}"

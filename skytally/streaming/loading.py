@@ -14,7 +14,8 @@ from skytally.operators.flatten import warehouse_rows
 from skytally.operators.reconciling import not_yet_in
 from skytally.schemas import LOCATIONS, READINGS, RESPONSES, WAREHOUSE, TableSpec
 from skytally.sources.encoders import Encoder
-from skytally.sources.tables import Store, on_days_of
+from skytally.sources.store import Store
+from skytally.sources.tables import on_days_of
 from skytally.streaming.feed import Feed
 
 

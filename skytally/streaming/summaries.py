@@ -16,7 +16,8 @@ from skytally.operators.keys import without_keys
 from skytally.operators.validation import rules
 from skytally.operators.views import latest_conditions, named_conditions
 from skytally.schemas import PARSED_RECORDS, READINGS, STORED_MEASURES, TableSpec
-from skytally.sources.tables import KeyedTable, Store, on_days_of
+from skytally.sources.store import Store
+from skytally.sources.tables import KeyedTable, on_days_of
 from skytally.streaming.feed import Feed
 
 _FAILURE_COUNTERS = {

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from skytally.session import build_session
-from skytally.sources.tables import Store
+from skytally.sources.store import Store
 
 pytest.register_assert_rewrite("tests.helpers")
 

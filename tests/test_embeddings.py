@@ -2,7 +2,6 @@
 
 import itertools
 import sys
-from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skytally.jobs import embed
 from skytally.operators import embeddings
-from skytally.schemas import EMBEDDINGS, READINGS
+from skytally.schemas import EMBEDDINGS
 from skytally.sources.encoders import HashingEncoder, SentenceTransformerEncoder
 from tests.helpers import by_key, frame, plan_of, readings_of, stop_at_publishing, values
 

@@ -13,7 +13,7 @@ from skytally.operators.flatten import flatten
 from skytally.operators.parsing import parse_responses
 from skytally.plans import loading, migration
 from skytally.schemas import LOCATIONS, PARSED_RECORDS, READINGS, RESPONSES, STAGED_READINGS, WAREHOUSE
-from skytally.sources.tables import Store
+from skytally.sources.store import Store
 from tests.helpers import at, body, by_key, frame, locations_of, readings_of, response, rows, stop_at_publishing, values
 
 RUN = [

@@ -11,7 +11,7 @@ from skytally.operators.models import CLIMATE_FEATURES
 from skytally.plans.monitoring import daily_cycle_anomalies
 from skytally.plans.reports import next_day_temp_forecast
 from skytally.schemas import READINGS
-from skytally.sources.tables import Store
+from skytally.sources.store import Store
 from tests.helpers import assert_same_rows, by_key, database_over, readings_of, rows, values
 
 CUT = date(2026, 1, 7)

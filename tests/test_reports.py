@@ -7,7 +7,7 @@ import pytest
 
 from skytally.operators import coverage, sensors, trends
 from skytally.plans import dashboard, monitoring, reports, warehouse
-from tests.helpers import at, by_key, database_over, locations_of, readings_of, rows, values
+from tests.helpers import at, by_key, database_over, locations_of, readings_of, rows
 
 
 @pytest.fixture(scope="module")

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skytally.jobs.embed import stored_vectors
 from skytally.jobs.index import CENTROIDS, VectorIndex
 from skytally.operators import neighbours, search
 from skytally.operators.embeddings import described
@@ -11,7 +12,7 @@ from skytally.plans import similarity
 from skytally.schemas import EMBEDDINGS, LOCATIONS, READINGS
 from skytally.sources.encoders import HashingEncoder
 from skytally.sources.files import checkpointed
-from skytally.sources.tables import Store
+from skytally.sources.store import Store
 from tests.helpers import (
     assert_same_rows,
     at,
@@ -22,7 +23,6 @@ from tests.helpers import (
     readings_of,
     rows,
     stop_at_publishing,
-    values,
 )
 
 
@@ -99,10 +99,11 @@ def test_every_way_of_exact_search_equals_all_pairs(spark, awkward, block_rows,
     assert_same_rows(found, [row for anchor in awkward if anchor < anchors for row in truth.nearest(anchor)])
 
 
-def test_the_anchor_is_the_latest_embedded_reading_and_zero_vectors_rank_last(spark):
+def test_the_anchor_is_the_latest_embedded_reading_and_zero_vectors_rank_last(spark, store):
     readings = readings_of(spark, {1: [(0,), (1,), (2,), (3,)], 2: [(0,), (1,)], 3: [(0,)]})
     locations = locations_of(spark, "Aldmoor", "Brackwell", "Corrin")
-    vectors = embeddings_of(spark, {1: [0, 3], 2: [1, 0], 3: None, 5: [7, 0], 6: [0, 0]})
+    store.table(EMBEDDINGS).append(embeddings_of(spark, {1: [0, 3], 2: [1, 0], 3: None, 5: [7, 0], 6: [0, 0]}))
+    vectors = stored_vectors(store)
 
     def similar(name):
         return rows(search.similar_to_location(vectors, readings, locations, name), "anchor_id", "id", "distance")

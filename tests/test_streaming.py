@@ -11,9 +11,10 @@ from skytally.operators.flatten import flatten
 from skytally.plans import sql_of
 from skytally.schemas import EMBEDDINGS, LOCATIONS, PARSED_RECORDS, READINGS, RESPONSES, WAREHOUSE
 from skytally.sources.encoders import HashingEncoder
-from skytally.sources.tables import Store
+from skytally.sources.files import FileSystem
+from skytally.sources.store import Store
 from skytally.streaming import alerts, loading, summaries
-from skytally.streaming.feed import Feed
+from skytally.streaming.feed import Feed, glob_from
 from tests.helpers import (
     assert_same_rows,
     at,
@@ -133,9 +134,19 @@ def test_a_running_sync_sees_locations_created_after_it_started(spark, store, ou
     assert values(output.read(WAREHOUSE), "location_name") == ["Aldmoor"]
 
 
-def test_a_stream_refuses_to_resume_on_a_rewritten_table(spark, store, output):
-    store.table(READINGS).append(readings_of(spark, {1: [(0, 10)]}))
-    summaries.start_daily_stats(Feed(store), output).awaitTermination()
-    store.table(READINGS).compact()
-    with pytest.raises(ValueError, match="new output"):
-        summaries.start_daily_stats(Feed(store), output)
+@pytest.mark.parametrize("first", [0, 9, 42, 109])
+def test_a_stream_follows_exactly_the_versions_from_its_first(spark, tmp_path, first):
+    for version in range(125):
+        (tmp_path / str(version)).mkdir()
+    matched = FileSystem(spark, str(tmp_path)).names(f"{tmp_path}/{glob_from(first)}")
+    assert sorted(map(int, matched)) == list(range(first, 125))
+
+
+def test_compacting_the_followed_table_neither_loses_nor_repeats_readings(spark, store, output):
+    table = store.table(READINGS)
+    for hour in range(3):
+        table.append(readings_of(spark, {1: [(hour, 10)]}))
+        table.compact()
+        table.append(readings_of(spark, {1: [(hour + 0.5, 20)]}))
+        summaries.start_daily_stats(Feed(store), output).awaitTermination()
+    assert rows(summaries.daily_stats(output, locations_of(spark, "Aldmoor")), "reading_count", "avg_temp") == [(6, 15)]

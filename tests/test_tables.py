@@ -11,7 +11,8 @@ from skytally.plans.loading import create_tables
 from skytally.schemas import LOCATIONS, READINGS, WAREHOUSE, TableSpec
 from skytally.settings import MissingSetting
 from skytally.sources.files import new_work_folder
-from skytally.sources.tables import MissingTable, SchemaMismatch, Store
+from skytally.sources.store import Store
+from skytally.sources.tables import MissingTable, SchemaMismatch
 from tests.helpers import (
     at,
     by_key,

@@ -101,6 +101,13 @@ def test_a_merge_survives_a_stop_and_a_second_one_writes_nothing(spark, source,
     assert sorted(values(warehouse.read(), "temperature_c")) == [1, 2, 7, 7, 8, 8, 9, 9]
 
 
+def test_a_merge_that_only_adds_rows_does_not_rewrite_the_table(spark, source, warehouse, output):
+    warehouse.append(frame(spark, WAREHOUSE, [loaded(hours=100, temperature=2)]))
+    sync.merge(source, warehouse, output)
+    assert (warehouse.version(), warehouse.loads()) == (0, [1, 2])
+    assert sync.reconcile(source, warehouse).isEmpty()
+
+
 def test_deduplicating_keeps_the_first_write_and_quarantines_keyless_rows_once(spark, warehouse, output):
     by_arrival = [loaded(temperature=1), loaded(temperature=2, fetched_at=at(2)), loaded(temperature=3, fetched_at=at(1))]
     by_value = [loaded(hours=1, temperature=value) for value in (None, math.nan, math.inf, math.inf)]
