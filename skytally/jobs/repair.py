@@ -43,6 +43,7 @@ def repair_timezone_shift(store: Store, shift: timedelta = timedelta(hours=7)) -
     dropped = store.table(DROPPED_LEGACY_READINGS)
     count = append_unseen(dropped, shifted.join(taken, ["location_name", "true_time"], "left_semi"), "id")
 
-    moved = shifted.join(dropped.read(), "id", "left_anti").withColumns({"reading_time": true_time, "repaired": F.lit(True)})
+    kept = shifted.join(dropped.read(), "id", "left_anti")
+    moved = kept.withColumns({"reading_time": true_time, "repaired": F.lit(True)})
     store.table(REPAIRED_LEGACY_READINGS).replace(sound.unionByName(moved.drop("true_time")))
     return count

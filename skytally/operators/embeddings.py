@@ -62,7 +62,8 @@ def with_vectors(texts: DataFrame, sentences: DataFrame) -> DataFrame:
     """
     if sentences.count() > _BROADCAST_SENTENCES:
         return texts.join(as_lookup(sentences).hint("merge"), "weather_description", "left")
-    return texts.repartition(shuffle_partitions(texts), "id").join(F.broadcast(sentences), "weather_description", "left")
+    dealt = texts.repartition(shuffle_partitions(texts), "id")
+    return dealt.join(F.broadcast(sentences), "weather_description", "left")
 
 
 def attach(readings: DataFrame, embeddings: DataFrame, dimension: int = EMBEDDING_DIMENSION) -> DataFrame:
@@ -87,4 +88,5 @@ def coverage(readings: DataFrame, locations: DataFrame, embedded_ids: DataFrame)
         )
     )
     names = locations.select(F.col("id").alias("location_id"), F.col("name").alias("location_name"))
-    return names.join(counts, "location_id", "left").drop("location_id").fillna(0, ["embedded", "pending", "incomplete"])
+    everywhere = names.join(counts, "location_id", "left").drop("location_id")
+    return everywhere.fillna(0, ["embedded", "pending", "incomplete"])

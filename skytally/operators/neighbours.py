@@ -188,7 +188,7 @@ def _best_members(queries: pa.Table, members: pa.Table, count: int) -> Iterator[
         best = np.argpartition(steps * len(members) + np.arange(len(members)), keep - 1, axis=1)[:, :keep].ravel()
         asker = np.repeat(np.arange(len(batch)), keep)
         found = [members["ids"].take(best).combine_chunks(), pa.array(distances[asker, best], from_pandas=True)]
-        yield pa.record_batch([batch["key"].take(asker), batch["rank"].take(asker), *found], schema=_best_members_schema())
+        yield pa.record_batch([*batch.select(["key", "rank"]).take(asker).columns, *found], _best_members_schema())
 
 
 def _best_members_schema() -> pa.Schema:

@@ -47,8 +47,9 @@ def recall_by_probes(
     tallies = queries.select("anchors", *(F.lit(None).cast("bigint").alias(name) for name in ("rank", "hits", "read")))
     if listed is not None:
         sizes = F.broadcast(vectors.groupBy("list_id").count())
-        visits = queries.select("anchors", F.posexplode(listed.lists.nearest(len(listed.lists))).alias("rank", "list_id"))
-        reads = visits.join(sizes, "list_id").select("rank", (F.col("anchors").cast("double") * F.col("count")).alias("read"))
+        all_lists = F.posexplode(listed.lists.nearest(len(listed.lists))).alias("rank", "list_id")
+        visits = queries.select("anchors", all_lists).join(sizes, "list_id")
+        reads = visits.select("rank", (F.col("anchors").cast("double") * F.col("count")).alias("read"))
         for part in (reads, hits_by_rank(queries, listed, limit)):
             tallies = tallies.unionByName(part, allowMissingColumns=True)
 

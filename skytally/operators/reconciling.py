@@ -41,7 +41,8 @@ def disagreements(store_rows: DataFrame, warehouse: DataFrame, mark: datetime |
     )
     return (
         stored.join(loaded, WAREHOUSE_KEY, "full")
-        .select(*WAREHOUSE_KEY, finding.alias("finding"), F.coalesce("warehouse_rows", F.lit(0)).alias("warehouse_rows"))
+        .select(*WAREHOUSE_KEY, finding.alias("finding"), "warehouse_rows")
+        .fillna(0, "warehouse_rows")
         .where(F.col("finding").isNotNull())
     )
 

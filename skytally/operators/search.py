@@ -41,7 +41,7 @@ def anchors(vectors: DataFrame, readings: DataFrame) -> DataFrame:
 def latest_anchors(rows: DataFrame) -> DataFrame:
     """`anchors` for readings that already carry their `key`."""
     latest = rows.groupBy("location_id").agg(F.max(F.struct("reading_time", "id", "key")).alias("latest"))
-    return latest.select("location_id", "latest.*").withColumnsRenamed({"id": "anchor_id", "reading_time": "anchor_time"})
+    return latest.select("location_id", "latest.*").toDF("location_id", "anchor_time", "anchor_id", "key")
 
 
 def queries_of(wanted: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -140,14 +140,17 @@ def search_phrases(
     texts = embeddings.select("id", "weather_description").dropna()
     wording = F.concat_ws("; ", texts["weather_description"], describer(*map(F.col, MEASURES)))
     members = neighbours.distinct_members(texts.join(readings, "id").select("id", wording.alias("key")), limit)
-    asked = readings.sparkSession.createDataFrame([(text, None) for text in set(phrases)], "key string, anchor_id bigint")
+    typed = [(phrase, None) for phrase in sorted(set(phrases))]
+    asked = readings.sparkSession.createDataFrame(typed, "key string, anchor_id bigint")
 
     vector = encoded("key", encoder, encoder.dimension)
     queries, members = (checkpointed(rows.withColumn("embedding", vector)) for rows in (asked, members))
     ranked = neighbours.rank_neighbours(asked, neighbours.exact_matches(queries, members, limit), limit)
     return (
         with_details(ranked.withColumnRenamed("key", "phrase").join(texts, "id"), readings, locations)
-        .select("phrase", "position", "id", "location_name", "reading_time", *MEASURES, "weather_description", "distance")
+        .select(
+            "phrase", "position", "id", "location_name", "reading_time", *MEASURES, "weather_description", "distance"
+        )
         .orderBy("phrase", "position")
     )
 

@@ -28,7 +28,7 @@ def top_jumps(readings: DataFrame, locations: DataFrame, limit: int = 10, unknow
 
 def spikes(readings: DataFrame, locations: DataFrame, threshold: Decimal = JUMP_DEGREES) -> DataFrame:
     """Temperatures at least `threshold` above, or below, both neighbouring temperatures."""
-    known = readings.where(F.col("temperature_c").isNotNull()).select("id", "location_id", "reading_time", "temperature_c")
+    known = readings.select("id", "location_id", "reading_time", "temperature_c").where(F.isnotnull("temperature_c"))
     rows = with_neighbours(known, {"previous_temp": "temperature_c"}, {"next_temp": "temperature_c"})
     above = F.col("temperature_c") - F.greatest("previous_temp", "next_temp") >= threshold
     below = F.least("previous_temp", "next_temp") - F.col("temperature_c") >= threshold

@@ -44,7 +44,7 @@ def chosen(rows: DataFrame, name: str, country: str | None = None) -> DataFrame:
 
 def history_of(readings: DataFrame, locations: DataFrame, name: str, country: str | None = None) -> DataFrame:
     """One location's readings, newest first. Its id is looked up first, so that the filter reaches the scan."""
-    location = chosen(locations.withColumn("location_name", F.col("name")), name, country).drop("location_name").limit(1)
+    location = chosen(locations.withColumnRenamed("name", "location_name"), name, country).limit(1)
     own = readings.where(F.col("location_id") == location.select("id").scalar())
     return history(own, F.broadcast(location)).orderBy(F.desc("reading_time"))
 

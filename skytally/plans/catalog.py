@@ -18,9 +18,11 @@ from skytally.plans import (
     warehouse,
 )
 
+_MODULES = collection, quality, loading, migration, warehouse, reports, monitoring, dashboard, similarity, streams
+
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: plan
-    for module in (collection, quality, loading, migration, warehouse, reports, monitoring, dashboard, similarity, streams)
+    for module in _MODULES
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -49,7 +49,8 @@ def get_or_create_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir).working_copy()
     records = store.read(PARSED_RECORDS)
     insert.register_locations(store, records)
-    counts = records.groupBy(F.col("location_name").alias("name")).agg(F.count_distinct("record_id").alias("record_count"))
+    by_name = records.groupBy(F.col("location_name").alias("name"))
+    counts = by_name.agg(F.count_distinct("record_id").alias("record_count"))
     dimension = store.table(LOCATIONS).read_marking_appended("created")
     return dimension.join(counts, "name", "left").select(*dimension.columns, "record_count").fillna(0, "record_count")
 

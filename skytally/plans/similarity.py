@@ -74,7 +74,8 @@ def search_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's latest embedded reading, which is where a search for that location starts."""
     store = Store(spark, data_dir)
     anchors = search.anchors(search.keyed(stored_vectors(store)), store.read(READINGS))
-    return search.with_anchor_location(anchors, store.read(LOCATIONS)).select("anchor_location", "anchor_id", "anchor_time")
+    named = search.with_anchor_location(anchors, store.read(LOCATIONS))
+    return named.select("anchor_location", "anchor_id", "anchor_time")
 
 
 def cosine_topk(spark: SparkSession, data_dir: str, limit: int = search.LIMIT) -> DataFrame:
@@ -119,7 +120,8 @@ def semantic_text_search(
 ) -> DataFrame:
     """For each typed phrase, the five described readings that are closest to it, with their place and measures."""
     store = Store(spark, data_dir)
-    return search.search_phrases(phrases, current_embeddings(store), store.read(READINGS), store.read(LOCATIONS), encoder)
+    readings, locations = store.read(READINGS), store.read(LOCATIONS)
+    return search.search_phrases(phrases, current_embeddings(store), readings, locations, encoder)
 
 
 def ivf_build(spark: SparkSession, data_dir: str, lists: int = 100) -> DataFrame:

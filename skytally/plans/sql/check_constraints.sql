@@ -9,7 +9,8 @@ reading_rules AS (
            count(source) - count(location_id) AS location_id_not_null,
            count(source) - count(reading_time) AS reading_time_not_null,
            count(*) FILTER (location_id IS NOT NULL AND reading_time IS NOT NULL)
-               - count(DISTINCT (location_id, reading_time)) FILTER (location_id IS NOT NULL AND reading_time IS NOT NULL)
+               - count(DISTINCT (location_id, reading_time))
+                 FILTER (location_id IS NOT NULL AND reading_time IS NOT NULL)
                AS location_time_unique,
            count(location_id) FILTER (location_id NOT IN (SELECT id FROM locations)) AS location_exists
     FROM (VALUES ('staged_readings'), ('weather_readings')) names(table_name)

@@ -3,7 +3,8 @@ WITH rounded AS (
            try_cast(round(try_cast(latitude::VARCHAR AS DECIMAL(38, 30)), 6) AS DECIMAL(9, 6)) AS lat,
            try_cast(round(try_cast(longitude::VARCHAR AS DECIMAL(38, 30)), 6) AS DECIMAL(9, 6)) AS lon,
            try_cast(round(try_cast(temperature_c::VARCHAR AS DECIMAL(38, 30)), 1) AS DECIMAL(4, 1)) AS temperature,
-           CASE WHEN isfinite(humidity_percent) THEN try_cast(round_even(humidity_percent, 0) AS INTEGER) END AS humidity,
+           CASE WHEN isfinite(humidity_percent)
+                THEN try_cast(round_even(humidity_percent, 0) AS INTEGER) END AS humidity,
            try_cast(round(try_cast(wind_speed_kmh::VARCHAR AS DECIMAL(38, 30)), 1) AS DECIMAL(4, 1)) AS wind
     FROM parsed_records
 )

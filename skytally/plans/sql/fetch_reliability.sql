@@ -1,6 +1,7 @@
 WITH requests AS (
     SELECT location_name, transport_error IS NOT DISTINCT FROM 'timeout' AS timed_out,
-           count(*) FILTER (transport_error IS NULL AND http_status < 400) OVER (PARTITION BY request_id) > 0 AS answered
+           count(*) FILTER (transport_error IS NULL AND http_status < 400) OVER (PARTITION BY request_id) > 0
+               AS answered
     FROM api_responses
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt) = 1
 )

@@ -1,7 +1,11 @@
 WITH
 -- include: fetched
 ,
-bodies AS (SELECT request_id, attempt, run_time, doc, count(*) OVER (PARTITION BY run_time) AS total FROM fetched WHERE status = 'ok'),
+bodies AS (
+    SELECT request_id, attempt, run_time, doc, count(*) OVER (PARTITION BY run_time) AS total
+    FROM fetched
+    WHERE status = 'ok'
+),
 sections AS (
     SELECT *, 'top' AS section, doc AS content FROM bodies
     UNION ALL

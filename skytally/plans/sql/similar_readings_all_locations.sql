@@ -6,7 +6,8 @@ scored AS (
            round(1 - list_cosine_similarity(a.direction, c.direction), 6) AS distance
     FROM anchors a JOIN embedded c ON c.id <> a.id
 )
-SELECT anchor_location, row_number() OVER (PARTITION BY anchor_id ORDER BY distance NULLS LAST, id)::INTEGER AS position,
+SELECT anchor_location,
+       row_number() OVER (PARTITION BY anchor_id ORDER BY distance NULLS LAST, id)::INTEGER AS position,
        * EXCLUDE anchor_location
 FROM scored
 QUALIFY position <= 5

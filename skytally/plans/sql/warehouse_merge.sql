@@ -2,7 +2,9 @@ WITH
 -- include: store_rows
 ,
 loaded AS (
-    SELECT location_name, reading_time, count(*) AS copies, any_value(w) AS content FROM warehouse_readings w GROUP BY ALL
+    SELECT location_name, reading_time, count(*) AS copies, any_value(w) AS content
+    FROM warehouse_readings w
+    GROUP BY ALL
 )
 SELECT s.*,
        CASE WHEN copies IS NULL THEN 'inserted'

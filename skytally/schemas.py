@@ -122,7 +122,13 @@ LOCATIONS = TableSpec(
 
 READINGS = TableSpec(
     "weather_readings",
-    {"id": "bigint", "location_id": "bigint", "reading_time": "timestamp", **STORED_MEASURES, "fetched_at": "timestamp"},
+    {
+        "id": "bigint",
+        "location_id": "bigint",
+        "reading_time": "timestamp",
+        **STORED_MEASURES,
+        "fetched_at": "timestamp",
+    },
     required=("id", "location_id", "reading_time"),
     sorted_by=("location_id", "reading_time"),
 ).by_day_of("reading_time")

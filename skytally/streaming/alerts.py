@@ -84,7 +84,8 @@ def start_sessions(feed: Feed, output: Store, max_gap: timedelta = MAX_GAP) -> S
         pieces = session_pieces(readings, max_gap)
         stored = table.read(from_day_of(oldest - max_gap)).join(pieces.select("location_id").distinct(), "location_id")
         merged = merge_sessions(pieces.unionByName(stored), max_gap)
-        before, after = (rows.select(*table.key, F.struct("session_start", "reading_count")) for rows in (stored, merged))
+        extent = F.struct("session_start", "reading_count")
+        before, after = stored.select(*table.key, extent), merged.select(*table.key, extent)
         changes = after.toDF(*table.key, "after").join(before.toDF(*table.key, "before"), table.key, "full")
         changed = changes.where(~F.col("after").eqNullSafe(F.col("before"))).select(*table.key, "after.*")
         table.upsert(changed, delete_if=F.col("session_start").isNull(), load=load)

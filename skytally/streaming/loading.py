@@ -35,6 +35,8 @@ def start_sync(feed: Feed, output: Store, spec: TableSpec = WAREHOUSE) -> Stream
     return feed.start(READINGS, spec.name, output, copy)
 
 
-def start_embedding(feed: Feed, store: Store, encoder: Encoder, describer: Describer = banded_sentence) -> StreamingQuery:
+def start_embedding(
+    feed: Feed, store: Store, encoder: Encoder, describer: Describer = banded_sentence
+) -> StreamingQuery:
     """Describe and embed complete readings as they are stored."""
     return feed.start(READINGS, "embed", store, lambda readings, _: embed_pending(store, readings, encoder, describer))

@@ -47,7 +47,8 @@ def readings_of(spark: SparkSession, series: dict[int, Iterable[tuple]], first_i
     flat = [(location, *values) for location, entries in series.items() for values in entries]
     names = ("id", "location_id", "reading_time", "temperature_c", "humidity_percent", "wind_speed_kmh")
     numbered = enumerate(flat, start=first_id)
-    return frame(spark, READINGS, (dict(zip(names, (n, place, at(hours), *rest))) for n, (place, hours, *rest) in numbered))
+    records = (dict(zip(names, (n, place, at(hours), *rest))) for n, (place, hours, *rest) in numbered)
+    return frame(spark, READINGS, records)
 
 
 def locations_of(spark: SparkSession, *names: str, country: str | None = None) -> DataFrame:

@@ -30,7 +30,8 @@ def run(spark, capsys, monkeypatch, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("command", "variable"), [("ingest", "SKYTALLY_LANDING"), ("ingest", "SKYTALLY_STORE"), ("sync", "SKYTALLY_WAREHOUSE")]
+    ("command", "variable"),
+    [("ingest", "SKYTALLY_LANDING"), ("ingest", "SKYTALLY_STORE"), ("sync", "SKYTALLY_WAREHOUSE")],
 )
 def test_a_missing_setting_stops_the_command(run, capsys, monkeypatch, tmp_path, command, variable):
     monkeypatch.delenv(variable)
@@ -54,7 +55,8 @@ def test_from_polling_to_search(run, tmp_path, monkeypatch):
     assert "mild weather" in run("search-text", "mild")
 
     run("plan", "daily_avg_temp", "--store", tmp_path / "warehouse", "--output", tmp_path / "report", "--format", "csv")
-    lines = (line for part in (tmp_path / "report").glob("*.csv") for line in csv.DictReader(part.read_text().splitlines()))
+    parts = (part.read_text().splitlines() for part in (tmp_path / "report").glob("*.csv"))
+    lines = (line for part in parts for line in csv.DictReader(part))
     assert {line["location_name"]: line["avg_temp"] for line in lines} == {"Aldmoor": "20.0", "Brackwell": "20.0"}
 
 

@@ -14,9 +14,10 @@ from tests.helpers import at, by_key, frame, readings_of, rows, values
 @pytest.fixture
 def stocked(spark, store):
     places = [("b", "Verland"), ("Z", "Verland"), ("é", None), ("a", ""), ("silent", "Ostrel")]
-    records = (dict(id=n, name=name, country=country, latitude=0, longitude=0) for n, (name, country) in enumerate(places))
+    records = (dict(zip(LOCATIONS.columns, (number, *place, 0, 0))) for number, place in enumerate(places))
     store.table(LOCATIONS).append(frame(spark, LOCATIONS, records))
-    store.table(READINGS).append(readings_of(spark, {0: [(0, 10, 50), (1, None, 60)], 1: [(0, 1)], 2: [(0, 2)], 3: [(20, 3)]}))
+    series = {0: [(0, 10, 50), (1, None, 60)], 1: [(0, 1)], 2: [(0, 2)], 3: [(20, 3)]}
+    store.table(READINGS).append(readings_of(spark, series))
     return store
 
 

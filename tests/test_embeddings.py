@@ -46,8 +46,8 @@ def test_all_eighty_sentences_and_odd_texts_get_clearly_different_vectors(spark)
 
 
 def test_backfill_embeds_each_pending_reading_once(spark, store):
-    readings = readings_of(spark, {1: [(0, 31, 71, 9.2), (1, 31, 71, 9.2), (2, 0, 0, 0), (3, 5, None, 5), (4, 0, 0, 0)]})
-    earlier = [dict(id=2, weather_description="stale"), dict(id=3, embedding=ZEROS), dict(id=4, weather_description="kept")]
+    readings = readings_of(spark, {1: [(0, 31, 71, 9), (1, 31, 71, 9), (2, 0, 0, 0), (3, 5, None, 5), (4, 0, 0, 0)]})
+    earlier = (dict(zip(EMBEDDINGS.columns, row)) for row in [(2, "stale", None), (3, None, ZEROS), (4, "kept", None)])
     store.table(EMBEDDINGS).append(frame(spark, EMBEDDINGS, earlier))
     with stop_at_publishing(EMBEDDINGS.name):
         embed.embed_pending(store, readings, ENCODER)
@@ -65,7 +65,10 @@ def test_backfill_embeds_each_pending_reading_once(spark, store):
 
 
 def test_the_describer_is_replaceable(spark, store):
-    embed.embed_pending(store, readings_of(spark, {1: [(0, 31, 71, 9)]}), ENCODER, lambda t, h, w: F.concat(t, F.lit(" degrees")))
+    def in_degrees(temperature, humidity, wind):
+        return F.concat(temperature, F.lit(" degrees"))
+
+    embed.embed_pending(store, readings_of(spark, {1: [(0, 31, 71, 9)]}), ENCODER, in_degrees)
     assert values(store.read(EMBEDDINGS), "weather_description") == ["31.0 degrees"]
 
 

@@ -44,8 +44,10 @@ def stocked(spark, store):
 
 def assert_ingested(store):
     readings, locations = store.read(READINGS), store.read(LOCATIONS)
-    constraints.enforce({"r": constraints.reading_checks(readings, locations), "l": constraints.location_checks(locations)})
-    assert set(rows(flatten(readings, locations).drop("longitude", "wind_speed_kmh", "fetched_at"))) == STORED_AFTERWARDS
+    constraints.enforce({"readings": constraints.reading_checks(readings, locations)})
+    constraints.enforce({"locations": constraints.location_checks(locations)})
+    stored = flatten(readings, locations).drop("longitude", "wind_speed_kmh", "fetched_at")
+    assert set(rows(stored)) == STORED_AFTERWARDS
     assert min(values(readings, "id")) == 500
     assert locations.count() == 2
     assert sorted(values(store.read(REJECTED_RESPONSES), "request_id")) == [4, 7, 8, 9]
@@ -86,7 +88,8 @@ def test_known_names_use_up_no_ids_and_never_change(spark, stocked):
     def sightings(*entries):
         fixed = dict(longitude=0, fetched_at=at(0), country="Verland")
         numbered = enumerate(entries)
-        return frame(spark, PARSED_RECORDS, (dict(record_id=n, location_name=name, latitude=lat, **fixed) for n, (name, lat) in numbered))
+        records = (dict(record_id=n, location_name=name, latitude=lat, **fixed) for n, (name, lat) in numbered)
+        return frame(spark, PARSED_RECORDS, records)
 
     batch = sightings(("Aldmoor", 50), ("aldmoor", None), ("aldmoor", 7), ("aldmoor", 8), ("\t", 1), (None, 1))
     assert insert.register_locations(stocked, batch) == 1

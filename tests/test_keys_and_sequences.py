@@ -44,7 +44,8 @@ def test_ids_are_unique_nearly_dense_and_the_same_for_any_partitioning(spark):
 
 
 def test_positions_run_on_across_partitions_and_null_is_a_group(spark):
-    source = spark.range(3000).select(F.when(F.col("id") > 2000, F.col("id") % 3).alias("group"), F.hex("id").alias("name"))
+    mostly_null = F.when(F.col("id") > 2000, F.col("id") % 3)
+    source = spark.range(3000).select(mostly_null.alias("group"), F.hex("id").alias("name"))
     expected = source.withColumn("position", F.row_number().over(Window.partitionBy("group").orderBy("name")))
     with session_settings(spark, MANY_PARTITIONS):
         assert_same_rows(rows(keys.number_in_order(source, ["name"], ["group"])), rows(expected))

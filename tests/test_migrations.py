@@ -14,7 +14,8 @@ from tests.helpers import at, by_key, frame, locations_of, readings_of, rows, st
 def legacy_of(spark, *entries):
     """Flat rows from `(id, name, latitude, hours measured, hours fetched)`."""
     records = (
-        dict(id=n, location_name=name, latitude=lat, longitude=0, reading_time=at(hours), fetched_at=fetched and at(fetched))
+        dict(id=n, location_name=name, latitude=lat, longitude=0, reading_time=at(hours))
+        | dict(fetched_at=None if fetched is None else at(fetched))
         for n, name, lat, hours, fetched in entries
     )
     return frame(spark, LEGACY_READINGS, records)
@@ -90,7 +91,8 @@ def test_only_null_location_ids_are_filled(spark, store):
 def test_a_country_is_filled_only_if_the_list_agrees_on_one(spark, store):
     store.table(LOCATIONS).append(locations_of(spark, "agreed", "disputed", "unlisted"))
     listed = {"agreed": ["Verland", "Verland", None, "x" * 101], "disputed": ["Verland", "verland"], "new": ["Verland"]}
-    points = frame(spark, POLL_POINTS, (dict(name=name, country=country) for name in listed for country in listed[name]))
+    entries = (dict(name=name, country=country) for name in listed for country in listed[name])
+    points = frame(spark, POLL_POINTS, entries)
     repair.fill_missing_countries(store, points)
     repair.fill_missing_countries(store, frame(spark, POLL_POINTS, [dict(name="agreed", country="Other")]))
     assert by_key(store.read(LOCATIONS), "name", "country") == {"agreed": "Verland", "disputed": None, "unlisted": None}

@@ -37,7 +37,8 @@ def test_daily_cycles_are_the_least_squares_fit(spark, data_root):
 
 
 def test_a_cycle_needs_twelve_hours_and_a_constant_one_has_no_anomalies(spark, store):
-    series = {1: [(hour, 33.3) for hour in range(12)], 2: [(day * 24 + hour, 5) for day in (0, 1) for hour in range(11)]}
+    eleven_hours = [(day * 24 + hour, 5) for day in (0, 1) for hour in range(11)]
+    series = {1: [(hour, 33.3) for hour in range(12)], 2: eleven_hours}
     store.table(READINGS).append(readings_of(spark, series))
     scored = rows(train.find_cycle_anomalies(store), "location_id", "expected_temp", "typical_error", "is_anomaly")
     assert_same_rows(scored, [(1, 33.3, 0, False)] * 12)
@@ -69,7 +70,8 @@ def test_the_stored_forecast_error_beats_repeating_yesterday_on_a_trend(spark, s
 
 @pytest.mark.parametrize("slope", [0, 0.1])
 def test_examples_that_determine_no_unique_fit_give_no_forecast(spark, store, slope):
-    store.table(READINGS).append(readings_of(spark, {1: [(day * 24, round(20.3 + day * slope, 1)) for day in range(-9, 5)]}))
+    straight_line = [(day * 24, round(20.3 + day * slope, 1)) for day in range(-9, 5)]
+    store.table(READINGS).append(readings_of(spark, {1: straight_line}))
     assert values(train.backtest_forecast(store, CUT), "predicted_temp") == [None] * 3
 
 

@@ -80,6 +80,7 @@ def test_a_hot_location_is_split_in_joins_to_the_dimension_and_to_its_own_aggreg
     dimension = spark.range(5000).select(F.col("id").cast("string").alias("name"), (4999 - F.col("id")).alias("id"))
     wandering = skewed.select("id", F.hex("location_id").alias("location_name"), F.sin("id").alias("latitude"))
     with session_settings(spark, NO_BROADCASTS | TINY_PARTITIONS):
-        for joined in with_location(skewed, dimension), locations.coordinate_drift(wandering.withColumn("longitude", F.lit(0))):
+        drift = locations.coordinate_drift(wandering.withColumn("longitude", F.lit(0)))
+        for joined in with_location(skewed, dimension), drift:
             joined.toArrow()
             assert "skew=true" in plan_of(joined)

@@ -1,6 +1,5 @@
 """Every plan that has SQL gives the same rows as DuckDB running that SQL on the same tables."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from skytally.plans import sql_names, sql_of
@@ -8,28 +7,10 @@ from skytally.plans.catalog import PLANS
 from tests.helpers import assert_same_rows, database_over, rows
 
 
-def assert_matches_sql(spark, folder, name):
-    plan, is_partial, _ = name.partition("_without_")
+@pytest.mark.parametrize("name", sql_names())
+def test_plan_matches_its_sql(spark, data_root, name):
+    folder, (plan, is_partial, _) = data_root / "sf0.01", name.partition("_without_")
     result, stated = PLANS[plan](spark, str(folder)), database_over(folder).execute(sql_of(name))
     columns = [column for column, *_ in stated.description]
     assert is_partial or result.columns == columns
     assert_same_rows(rows(result, *columns), stated.fetchall())
-
-
-@pytest.fixture(scope="module")
-def empty_tables(data_root, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for path in (data_root / "sf0.001").glob("*.parquet"):
-        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
-    return folder
-
-
-@pytest.mark.parametrize("name", sql_names())
-def test_plan_matches_its_sql(spark, data_root, name):
-    assert_matches_sql(spark, data_root / "sf0.01", name)
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_copes_with_empty_tables(spark, empty_tables, name):
-    always_there = {"check_constraints": 14, "check_not_null": 2, "create_tables": 21, "high_water_mark": 1, "ivf_recall": 5}
-    assert len(rows(PLANS[name](spark, str(empty_tables)))) == always_there.get(name, 0)

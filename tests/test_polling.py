@@ -101,5 +101,6 @@ def test_an_error_status_is_an_answer_and_not_a_transport_failure(monkeypatch):
 def test_a_polling_list_is_read_in_its_declared_types(spark, tmp_path):
     (tmp_path / "points.csv").write_text('name,country,lat,lon\n"Aldmoor, ""Old""",,1,-2.5\n007,12,north,3\n')
     (tmp_path / "points.json").write_text('{"lon": 3, "name": "Corrin", "lat": 1.25}\n')
-    assert rows(read_poll_points(spark, f"{tmp_path}/points.csv")) == [('Aldmoor, "Old"', None, 1, -2.5), ("007", "12", None, 3)]
+    listed = rows(read_poll_points(spark, f"{tmp_path}/points.csv"))
+    assert listed == [('Aldmoor, "Old"', None, 1, -2.5), ("007", "12", None, 3)]
     assert rows(read_poll_points(spark, f"{tmp_path}/points.json")) == [("Corrin", None, 1.25, 3)]

@@ -25,7 +25,7 @@ def groups_by_all_pairs(points: np.ndarray) -> dict[int, tuple[int, int]]:
 
 
 def found_groups(spark, points: np.ndarray, **options) -> dict[int, tuple[int, int]]:
-    records = (dict(id=n, name=str(n), latitude=f"{lat:.6f}", longitude=f"{lon:.6f}") for n, (lat, lon) in enumerate(points))
+    records = (dict(id=n, name=str(n), latitude=north, longitude=east) for n, (north, east) in enumerate(points))
     return by_key(nearby_groups(frame(spark, LOCATIONS, records), **options), "id", "group_id", "group_size")
 
 

@@ -72,7 +72,8 @@ def awkward():
     draw = np.random.default_rng(5)
     clustered = np.repeat(draw.normal(size=(8, 12)), 20, axis=0) + draw.normal(size=(160, 12)) * 0.2
     scaled = [clustered[0] * factor for factor in (0.5, 2, 4, 1e-20)]
-    vectors = np.vstack([clustered, draw.normal(size=(40, 12)), [clustered[5]] * 120, scaled, np.eye(12), np.zeros((3, 12))])
+    noise, common = draw.normal(size=(40, 12)), [clustered[5]] * 120
+    vectors = np.vstack([clustered, noise, common, scaled, np.eye(12), np.zeros((3, 12))])
     return dict(zip(draw.permutation(len(vectors)).tolist(), vectors.tolist()))
 
 
@@ -193,7 +194,8 @@ def test_an_index_takes_vectors_once_and_outlives_a_stopped_rebuild(spark, store
     index, usable = VectorIndex.open(store), {number: vector for number, vector in awkward.items() if any(vector)}
     assert [index.append(vectors) for _ in range(2)] == [sum(number >= 200 for number in usable), 0]
     assert len(index.lists) == 8
-    assert_filed_under_nearest_centroid(rows(index.with_centroids(), "id", "list_id", "centroid", "distance"), AllPairs(usable))
+    filed = rows(index.with_centroids(), "id", "list_id", "centroid", "distance")
+    assert_filed_under_nearest_centroid(filed, AllPairs(usable))
     assert "= 3)]" in plan_of(index.vectors(F.col("list_id") == 3)).partition("PartitionFilters")[2]
 
 

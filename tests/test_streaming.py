@@ -56,7 +56,12 @@ def replay(given: Store, spec, inbox: Store, start, stop_after, order=None) -> N
 @pytest.mark.parametrize(
     ("name", "start", "result", "stop_after"),
     [
-        ("stream_latest_conditions", summaries.start_latest_conditions, summaries.current_conditions, summaries.LATEST_CONDITIONS),
+        (
+            "stream_latest_conditions",
+            summaries.start_latest_conditions,
+            summaries.current_conditions,
+            summaries.LATEST_CONDITIONS,
+        ),
         ("stream_daily_stats", summaries.start_daily_stats, summaries.daily_stats, summaries.DAILY_TOTALS),
         ("stream_coverage_sessions", alerts.start_sessions, alerts.sessions, alerts.SESSIONS),
         ("stream_temp_jumps", alerts.start_temperature_alerts, alerts.temperature_alerts, alerts.TEMPERATURE_ALERTS),

@@ -102,7 +102,8 @@ def test_a_working_copy_lies_in_the_shared_folder_and_leaves_the_original_alone(
     locations_of(spark, "Aldmoor").write.parquet(f"{store.root}/locations.parquet")
     before, copy = files_of(store), store.working_copy()
     copy.table(LOCATIONS).append(locations_of(spark, "Brackwell"))
-    assert by_key(copy.table(LOCATIONS).read_marking_appended("new"), "name", "new") == {"Aldmoor": False, "Brackwell": True}
+    marked = copy.table(LOCATIONS).read_marking_appended("new")
+    assert by_key(marked, "name", "new") == {"Aldmoor": False, "Brackwell": True}
     copy.table(LOCATIONS).replace(locations_of(spark, "Corrin"))
     assert values(copy.read(LOCATIONS), "name") == ["Corrin"]
     assert files_of(store) == before
@@ -128,7 +129,8 @@ def test_repeating_the_set_up_and_load_changes_nothing(spark, store, data_root):
     setup.create_tables(store)
     setup.load_tables(store, source)
     assert files_of(store) == before
-    assert spark.read.parquet(store.table(READINGS).folder()).drop("load", "day").dtypes == list(READINGS.columns.items())
+    in_files = spark.read.parquet(store.table(READINGS).folder()).drop("load", "day")
+    assert in_files.dtypes == list(READINGS.columns.items())
 
 
 def test_the_described_tables_match_the_loaded_ones(spark, data_root):

@@ -81,7 +81,8 @@ def test_an_unreadable_warehouse_stops_the_sync(source, warehouse):
 
 
 def test_a_value_that_moved_to_another_column_is_a_difference(spark, source, warehouse):
-    warehouse.append(frame(spark, WAREHOUSE, [loaded(temperature=None, wind_speed_kmh=1), *[loaded(hours=100, temperature=2)] * 2]))
+    moved, repeated = loaded(temperature=None, wind_speed_kmh=1), loaded(hours=100, temperature=2)
+    warehouse.append(frame(spark, WAREHOUSE, [moved, repeated, repeated]))
     assert by_key(sync.reconcile(source, warehouse), "reading_time", "finding", "warehouse_rows") == {
         at(0): ("differs", 1),
         at(100): ("repeated", 2),
@@ -109,7 +110,7 @@ def test_a_merge_that_only_adds_rows_does_not_rewrite_the_table(spark, source, w
 
 
 def test_deduplicating_keeps_the_first_write_and_quarantines_keyless_rows_once(spark, warehouse, output):
-    by_arrival = [loaded(temperature=1), loaded(temperature=2, fetched_at=at(2)), loaded(temperature=3, fetched_at=at(1))]
+    by_arrival = [loaded(), loaded(temperature=2, fetched_at=at(2)), loaded(temperature=3, fetched_at=at(1))]
     by_value = [loaded(hours=1, temperature=value) for value in (None, math.nan, math.inf, math.inf)]
     warehouse.append(frame(spark, WAREHOUSE, [*by_arrival, *by_value, loaded(None), loaded(None), loaded(hours=None)]))
     with stop_at_publishing(WAREHOUSE.name):
@@ -152,7 +153,9 @@ def test_the_median_is_a_member_and_nan_ranks_above_infinity(spark):
 def test_approximate_medians_are_within_one_percent_of_rank(spark, data_root):
     folder = data_root / "sf0.1"
     medians = by_key(plans.approx_median_temp(spark, str(folder)), "location_name", "median_temp")
-    groups = "SELECT location_name, list(temperature_c) FILTER (temperature_c IS NOT NULL) FROM warehouse_readings GROUP BY 1"
+    groups = """
+        SELECT location_name, list(temperature_c) FILTER (temperature_c IS NOT NULL) FROM warehouse_readings GROUP BY 1
+    """
     for name, members in database_over(folder).execute(groups).fetchall():
         median = medians.pop(name)
         assert median in (members or [None])
@@ -178,4 +181,5 @@ def test_approximate_location_counts_are_within_five_percent(spark, data_root):
 
 def test_an_empty_name_counts_as_a_location(spark):
     table = frame(spark, WAREHOUSE, [loaded(""), loaded(" "), loaded(" ")])
-    assert set(rows(warehouse_reports.approx_reporting_locations(table), "reading_count", "approx_locations")) == {(3, 2)}
+    counts = rows(warehouse_reports.approx_reporting_locations(table), "reading_count", "approx_locations")
+    assert set(counts) == {(3, 2)}
