@@ -24,6 +24,11 @@ def from_micros(value: int) -> datetime:
     return EPOCH + timedelta(microseconds=value)
 
 
+def before(moment: datetime, span: timedelta) -> datetime:
+    """`moment - span`, stopping at the beginning of the calendar."""
+    return moment - min(span, moment - datetime.min.replace(tzinfo=UTC))
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A moment without a zone is refused, since its meaning would depend on the machine."""
     if moment.tzinfo is None:

@@ -1,7 +1,7 @@
 """Asking the weather service about every listed point and landing whatever comes back."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from skytally.schemas import RESPONSES
 from skytally.sources.files import checkpointed
 from skytally.sources.service import ANSWER_COLUMNS, WeatherService
 from skytally.sources.store import Store
-from skytally.sources.tables import Table
+from skytally.sources.tables import Table, from_day_of
 
 LANDED_RESPONSES = RESPONSES.with_columns(lat="double", lon="double")
 
@@ -62,8 +62,7 @@ def poll_results(landing: Store, max_retries: int = MAX_RETRIES) -> DataFrame:
 
 
 def _in_runs(run_times: Sequence[datetime]) -> Column:
-    days = sorted({moment.astimezone(UTC).date() for moment in run_times})
-    return F.col("day").isin(days) & F.col("run_time").isin([instant(moment) for moment in run_times])
+    return from_day_of(min(run_times)) & F.col("run_time").isin([instant(moment) for moment in run_times])
 
 
 def _first_requests(table: Table, points: DataFrame, run_times: Sequence[datetime]) -> DataFrame:

@@ -13,12 +13,12 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.times import instant, utc_date
+from skytally.functions.times import DAY, instant, period_number, utc_date
 from skytally.schemas import TableSpec, ddl
 from skytally.sources.files import FileSystem
 
@@ -201,10 +201,13 @@ class KeyedTable:
 
 def from_day_of(moment: datetime) -> Column:
     """A read condition for the day of `moment` and all later days."""
-    return F.col("day") >= moment.astimezone(UTC).date()
+    return F.col("day") >= utc_date(instant(moment))
 
 
 def on_days_of(rows: DataFrame, time: str) -> Column:
-    """A read condition for the days on which the rows fall. The calendar bounds that list, not the row count."""
-    days = rows.select(utc_date(time).alias("day")).distinct().collect()
-    return F.col("day").isin([row.day for row in days])
+    """A read condition for the days on which the rows fall. The calendar bounds that list, not the row count.
+
+    Days travel as numbers, because a faulty answer may name a year that PySpark's date literals cannot express.
+    """
+    days = rows.select(period_number(time, DAY).alias("number")).distinct().collect()
+    return F.unix_date("day").isin([day.number for day in days])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.times import from_micros
+from skytally.functions.times import before, from_micros
 from skytally.operators.coverage import MAX_GAP, merge_sessions, session_pieces
 from skytally.operators.flatten import with_location
 from skytally.operators.frames import as_lookup
@@ -82,12 +82,9 @@ def start_sessions(feed: Feed, output: Store, max_gap: timedelta = MAX_GAP) -> S
         if oldest is None:
             return
         pieces = session_pieces(readings, max_gap)
-        stored = table.read(from_day_of(oldest - max_gap)).join(pieces.select("location_id").distinct(), "location_id")
-        merged = merge_sessions(pieces.unionByName(stored), max_gap)
-        extent = F.struct("session_start", "reading_count")
-        before, after = stored.select(*table.key, extent), merged.select(*table.key, extent)
-        changes = after.toDF(*table.key, "after").join(before.toDF(*table.key, "before"), table.key, "full")
-        changed = changes.where(~F.col("after").eqNullSafe(F.col("before"))).select(*table.key, "after.*")
+        in_reach = table.read(from_day_of(before(oldest, max_gap)))
+        stored = in_reach.join(pieces.select("location_id").distinct(), "location_id")
+        changed = _changed_sessions(stored, merge_sessions(pieces.unionByName(stored), max_gap))
         table.upsert(changed, delete_if=F.col("session_start").isNull(), load=load)
 
     return feed.start(READINGS, SESSIONS.name, output, extend)
@@ -104,6 +101,13 @@ def _oldest_time(readings: DataFrame) -> datetime | None:
     return None if oldest is None else from_micros(oldest)
 
 
+def _changed_sessions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The sessions that are new or have grown, and with a null start those whose end is now inside another."""
+    key, extent = list(SESSIONS.key), F.struct("session_start", "reading_count")
+    both = new.select(*key, extent.alias("new")).join(old.select(*key, extent.alias("old")), key, "full")
+    return both.where(~F.col("new").eqNullSafe(F.col("old"))).select(*key, "new.*")
+
+
 def _changed_links(new: DataFrame, links: DataFrame, last: DataFrame) -> DataFrame:
     """Each new reading, and each known one that now follows a new one, with its predecessor."""
     earliest = new.groupBy("location_id").agg(F.min("reading_time").alias("earliest"))
@@ -120,5 +124,5 @@ def _changed_links(new: DataFrame, links: DataFrame, last: DataFrame) -> DataFra
         .groupBy(*_POINT)
         .agg(F.bool_or("is_new").alias("is_new"))
     )
-    before = {"previous_time": "reading_time", "previous_temp": "temperature_c", "follows_new": "is_new"}
-    return with_neighbours(checkpointed(points), before).where(F.col("is_new") | F.col("follows_new"))
+    previous = {"previous_time": "reading_time", "previous_temp": "temperature_c", "follows_new": "is_new"}
+    return with_neighbours(checkpointed(points), previous).where(F.col("is_new") | F.col("follows_new"))

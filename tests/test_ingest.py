@@ -76,6 +76,11 @@ def test_the_daily_flow_ends_the_same_after_a_stop_at_any_write(spark, stocked,
     assert_ingested(stocked)
 
 
+def test_readings_from_the_dawn_of_the_calendar_are_stored_once_like_any_other(spark, store):
+    ancient = [response(1, text=body("0001-01-01T00:00")), response(2, text=body("1582-10-10T12:00"))]
+    assert [ingest(store, frame(spark, RESPONSES, ancient)).new_readings for _ in range(2)] == [2, 0]
+
+
 def test_another_service_needs_only_another_parser(spark, store):
     def fahrenheit_parser(responses):
         return parse_responses(responses).withColumn("temperature_c", (F.col("temperature_c") - 32) / 1.8)
