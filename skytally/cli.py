@@ -6,11 +6,11 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally import schemas, settings
-from skytally.jobs import daily, embed, index, ingest, migrate, poll, repair, setup, sync
+from skytally import settings
+from skytally.jobs import daily, embed, index, ingest, migrate, poll, repair, setup, similar, sync
 from skytally.operators import search
 from skytally.plans.catalog import PLANS
-from skytally.schemas import LEGACY_READINGS, LOCATIONS, READINGS, RESPONSES, WAREHOUSE
+from skytally.schemas import EMBEDDINGS, LEGACY_READINGS, LOCATIONS, READINGS, RESPONSES, WAREHOUSE
 from skytally.session import build_session
 from skytally.sources.database import Database
 from skytally.sources.encoders import Encoder, HashingEncoder, SentenceTransformerEncoder
@@ -30,14 +30,18 @@ _SETTINGS = {
     "service_url": "address of the weather service",
     "model": "name of a sentence-transformers model, or 'hashing' for the offline encoder",
 }
-_SUMMARY_STREAMS = {
-    "latest-conditions": summaries.start_latest_conditions,
-    "daily-stats": summaries.start_daily_stats,
-    "validation-counts": summaries.start_validation_counts,
-    "temperature-alerts": alerts.start_temperature_alerts,
-    "sessions": alerts.start_sessions,
+# How each summary is kept current, and how it is read.
+_SUMMARIES = {
+    "latest-conditions": (summaries.start_latest_conditions, summaries.current_conditions),
+    "daily-stats": (summaries.start_daily_stats, summaries.daily_stats),
+    "temperature-alerts": (alerts.start_temperature_alerts, alerts.temperature_alerts),
+    "sessions": (alerts.start_sessions, alerts.sessions),
 }
-_COMPACTABLE = {spec.name: spec for spec in (RESPONSES, LOCATIONS, READINGS, WAREHOUSE, schemas.EMBEDDINGS)}
+_GROWING_TABLES = (
+    *(RESPONSES, LOCATIONS, READINGS, WAREHOUSE, EMBEDDINGS, ingest.REJECTED_RESPONSES),
+    *(summaries.DAILY_TOTALS, summaries.VALIDATION_COUNTS, summaries.SEEN_RECORDS),
+    *(alerts.TEMPERATURE_ALERTS, alerts.READING_LINKS, alerts.SESSIONS),
+)
 
 Command = Callable[[SparkSession, Namespace], DataFrame | str]
 
@@ -137,9 +141,7 @@ def _embed(spark: SparkSession, options: Namespace) -> str:
 
 def _search(spark: SparkSession, options: Namespace) -> DataFrame:
     """Find the readings most like a location's latest embedded one."""
-    store = Store(spark, options.store)
-    tables = embed.stored_vectors(store), store.read(READINGS), store.read(LOCATIONS)
-    return search.similar_to_location(*tables, options.location, options.limit)
+    return similar.find_similar(Store(spark, options.store), options.location, options.limit, options.probes)
 
 
 def _search_text(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -178,16 +180,26 @@ def _stream_embed(spark: SparkSession, options: Namespace) -> str:
     return "caught up"
 
 
-def _stream_summary(spark: SparkSession, options: Namespace) -> str:
-    """Keep a summary or alert table current."""
-    start = _SUMMARY_STREAMS[options.summary]
-    start(_feed(spark, options.store, options), Store(spark, options.results)).awaitTermination()
-    return "caught up"
+def _stream_summary(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep a summary or alert table of the readings current."""
+    (start, read), results = _SUMMARIES[options.summary], Store(spark, options.results)
+    feed = _feed(spark, options.store, options)
+    start(feed, results).awaitTermination()
+    return read(results, feed.source.read(LOCATIONS))
+
+
+def _stream_validation(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep the hourly counts of validation failures current."""
+    results = Store(spark, options.results)
+    summaries.start_validation_counts(_feed(spark, options.store, options), results).awaitTermination()
+    return summaries.validation_counts(results)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> str:
-    """Rewrite a table's many small loads as one."""
-    return f"rewrote {Store(spark, options.store).table(_COMPACTABLE[options.name]).compact()} rows"
+    """Rewrite the many small loads of a table in the given folder as one."""
+    store, spec = Store(spark, options.store), next(spec for spec in _GROWING_TABLES if spec.name == options.name)
+    table = store.keyed_table(spec) if spec.key else store.table(spec)
+    return f"rewrote {table.compact()} rows"
 
 
 def _plan(spark: SparkSession, options: Namespace) -> DataFrame | str:
@@ -255,6 +267,7 @@ def _parser() -> ArgumentParser:
     searching = command("search", _search, ["store"], shown)
     searching.add_argument("location")
     searching.add_argument("--limit", type=int, default=search.LIMIT)
+    searching.add_argument("--probes", type=int, help="read only this many lists of the index")
     phrasing = command("search-text", _search_text, ["store", "model"], shown)
     phrasing.add_argument("phrases", nargs="+")
     phrasing.add_argument("--limit", type=int, default=search.LIMIT)
@@ -264,9 +277,10 @@ def _parser() -> ArgumentParser:
     command("stream-ingest", _stream_ingest, ["landing", "store"], streamed)
     command("stream-sync", _stream_sync, ["store", "warehouse"], table, streamed)
     command("stream-embed", _stream_embed, ["store", "model"], streamed)
-    summarising = command("stream-summary", _stream_summary, ["store", "results"], streamed)
-    summarising.add_argument("summary", choices=_SUMMARY_STREAMS)
-    command("compact", _compact, ["store"]).add_argument("name", choices=_COMPACTABLE)
+    summarising = command("stream-summary", _stream_summary, ["store", "results"], streamed, shown)
+    summarising.add_argument("summary", choices=_SUMMARIES)
+    command("stream-validation", _stream_validation, ["store", "results"], streamed, shown)
+    command("compact", _compact, ["store"]).add_argument("name", choices=[spec.name for spec in _GROWING_TABLES])
     planning = command("plan", _plan, [], shown)
     planning.add_argument("name", nargs="?", choices=PLANS, metavar="name")
     planning.add_argument("--store", help="folder of the tables")

@@ -1,11 +1,12 @@
 """Giving readings their sentence and vector."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.wording import Describer, banded_sentence
 from skytally.operators.embeddings import described, distinct_sentences, is_complete, pending, with_vectors
 from skytally.operators.frames import cached
+from skytally.operators.keys import in_range_of
 from skytally.schemas import EMBEDDINGS, EMBEDDING_COLUMNS, EMBEDDING_DIMENSION, READINGS, TableSpec
 from skytally.sources.encoders import Encoder
 from skytally.sources.store import Store
@@ -17,17 +18,16 @@ DESCRIPTIONS = TableSpec(
 SENTENCE_VECTORS = TableSpec("sentence_vectors", EMBEDDING_COLUMNS)
 
 
-def embedded_ids(store: Store, where: Column | None = None) -> DataFrame:
-    """The ids of the readings that have a vector, found without reading the vectors."""
-    has_vector = F.col("has_vector")
-    return store.read(EMBEDDINGS, has_vector if where is None else has_vector & where).select("id")
-
-
 def stored_vectors(store: Store) -> DataFrame:
     """The rows that have a vector, which is what searches work on."""
     return store.read(EMBEDDINGS, F.col("has_vector"))
 
 
+def embedded_ids(store: Store) -> DataFrame:
+    """The ids of those rows, found without decoding the vectors."""
+    return stored_vectors(store).select("id")
+
+
 def current_embeddings(store: Store, with_load: bool = False) -> DataFrame:
     """One row per id. A vector is only ever set once, so it simply supersedes an earlier row that had none."""
     table = store.table(EMBEDDINGS)
@@ -35,14 +35,19 @@ def current_embeddings(store: Store, with_load: bool = False) -> DataFrame:
     return table.read(F.col("has_vector"), with_load).unionByName(bare.join(embedded_ids(store), "id", "left_anti"))
 
 
-def embed_pending(store: Store, readings: DataFrame, encoder: Encoder, describer: Describer = banded_sentence) -> int:
+def embed_pending(
+    store: Store,
+    readings: DataFrame,
+    encoder: Encoder,
+    describer: Describer = banded_sentence,
+    dimension: int = EMBEDDING_DIMENSION,
+) -> int:
     """Describe and embed those of the readings that are complete and have no vector yet, and return how many."""
     table = store.table(EMBEDDINGS).create()
-    lowest, highest = readings.agg(F.min("id"), F.max("id")).first()
-    waiting = pending(readings, embedded_ids(store, F.col("id").between(lowest, highest)))
+    waiting = pending(readings, embedded_ids(store).where(in_range_of(readings, "id")))
     with (
         cached(described(waiting, describer).select("id", "weather_description").dropna()) as texts,
-        cached(distinct_sentences(texts, encoder)) as sentences,
+        cached(distinct_sentences(texts, encoder, dimension)) as sentences,
     ):
         return table.append(with_vectors(texts, sentences))
 

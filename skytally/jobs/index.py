@@ -9,22 +9,21 @@ from pyspark.sql import functions as F
 from skytally.operators import neighbours
 from skytally.operators.cosine_lists import CosineLists, train_lists
 from skytally.operators.frames import cached
+from skytally.operators.keys import having_ids
 from skytally.operators.recall import recall_by_probes
-from skytally.operators.search import LIMIT, neighbour_graph, usable
-from skytally.schemas import TableSpec
+from skytally.operators.search import LIMIT, usable
+from skytally.schemas import EMBEDDINGS, TableSpec
+from skytally.sources.files import checkpointed
 from skytally.sources.store import Store
 from skytally.sources.tables import Table
 
 CENTROIDS = TableSpec("index_centroids", {"list_id": "int", "centroid": "array<float>"})
 LISTS = TableSpec(
     "index_lists",
-    {"id": "bigint", "key": "string", "embedding": "array<float>", "distance": "double", "list_id": "int"},
+    {**EMBEDDINGS.columns, "key": "string", "distance": "double", "list_id": "int"},
     partitioned_by="list_id",
     sorted_by=("key", "id"),
 )
-NEIGHBOURS = TableSpec(
-    "reading_neighbours", {"id": "bigint", "position": "int", "neighbor_id": "bigint", "distance": "double"}
-)
 
 
 class VectorIndex:
@@ -52,7 +51,8 @@ class VectorIndex:
     def append(self, embeddings: DataFrame) -> int:
         """File the usable vectors that the index lacks under the existing centroids, and return how many."""
         table = self._table()
-        return table.append(self._assigned(usable(embeddings).join(table.read(), "id", "left_anti")))
+        missing = checkpointed(embeddings.select("id").join(table.read(), "id", "left_anti"))
+        return table.append(self._assigned(usable(having_ids(embeddings, missing))))
 
     def vectors(self, where: Column | None = None) -> DataFrame:
         """The filed vectors. `appended` marks those added since the lists were trained."""
@@ -61,6 +61,10 @@ class VectorIndex:
     def with_centroids(self) -> DataFrame:
         return self.vectors().join(F.broadcast(self.store.read(CENTROIDS)), "list_id", "left")
 
+    def near(self, vector: Sequence[float], probes: int) -> DataFrame:
+        """The vectors in the `probes` lists nearest to one vector."""
+        return self.vectors(F.col("list_id").isin(self.lists.nearest_to(vector)[:probes]) if self.lists else None)
+
     def search(self, wanted: DataFrame, queries: DataFrame, probes: int = 10, limit: int = LIMIT) -> DataFrame:
         """For rows `(anchor_id, key, ...)` and their `(key, embedding)`, the nearest others in the nearest lists.
 
@@ -78,7 +82,8 @@ class VectorIndex:
         return recall_by_probes(queries, listed, self.vectors(), probe_counts, limit)
 
     def _listed(self, limit: int, where: Column | None = None) -> neighbours.ListedMembers:
-        return neighbours.ListedMembers.of(self.lists, neighbours.distinct_members(self.vectors(where), limit + 1))
+        filed = self.vectors(where).select("id", "key", "embedding", "list_id", "distance")
+        return neighbours.ListedMembers.of(self.lists, neighbours.distinct_members(filed, limit + 1))
 
     def _assigned(self, vectors: DataFrame) -> DataFrame:
         if self.lists is None:
@@ -89,8 +94,3 @@ class VectorIndex:
         """The lists are named after their centroids, so a stopped rebuild cannot pair one with the other's."""
         digest = hashlib.sha256(self.lists.centroids.tobytes() if self.lists else b"").hexdigest()[:16]
         return self.store.table(LISTS.named(f"{LISTS.name}_{digest}"))
-
-
-def link_neighbours(store: Store, embeddings: DataFrame, limit: int = LIMIT) -> int:
-    """Write each embedded reading's most similar ones to `reading_neighbours`, for later look-ups."""
-    return store.table(NEIGHBOURS).replace(neighbour_graph(embeddings, limit))

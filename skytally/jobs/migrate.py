@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from skytally.jobs.insert import add_locations
 from skytally.operators.constraints import enforce, location_checks, reading_checks
 from skytally.operators.embeddings import attach
-from skytally.operators.frames import cached
 from skytally.operators.locations import fill_location_ids, legacy_locations
 from skytally.schemas import EMBEDDING_COLUMNS, LOCATIONS, READINGS
 from skytally.sources.store import Store
@@ -21,13 +20,16 @@ def normalize_legacy(store: Store, legacy: DataFrame) -> int:
     """
     add_locations(store, legacy_locations(legacy))
     locations, table = store.read(LOCATIONS), store.table(READINGS)
-    with cached(fill_location_ids(legacy, locations).select(*READINGS.columns)) as facts:
-        if table.exists() and not table.read().isEmpty():
-            if facts.subtract(table.read().select(facts.columns)).isEmpty():
-                return 0
-            raise ValueError(f"{table.path} already holds other readings; migrate into a store without any")
-        enforce({LOCATIONS.name: location_checks(locations), READINGS.name: reading_checks(facts, locations)})
-        return table.append(facts)
+    facts = fill_location_ids(legacy, locations).select(*READINGS.columns)
+    if table.exists() and not table.read().isEmpty():
+        if facts.subtract(table.read().select(facts.columns)).isEmpty():
+            return 0
+        raise ValueError(f"{table.path} already holds other readings; migrate into a store without any")
+
+    def audit(written: DataFrame) -> None:
+        enforce({LOCATIONS.name: location_checks(locations), READINGS.name: reading_checks(written, locations)})
+
+    return table.append(facts, audit=audit)
 
 
 def add_embedding_columns(store: Store, embeddings: DataFrame) -> int:

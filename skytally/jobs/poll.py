@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.times import from_micros, instant
@@ -31,12 +31,13 @@ def poll(
     Asking is a side effect that Spark must not repeat, so each wave of attempts is written before anything looks at
     it. A failure is a row like any other. A rerun asks only what has not been landed.
     """
-    table, in_runs = landing.table(LANDED_RESPONSES).create(), _in_runs(run_times)
-    done = {from_micros(row[0]) for row in table.read(in_runs).select(F.unix_micros("run_time")).distinct().collect()}
+    table = landing.table(LANDED_RESPONSES).create()
+    landed_runs = _attempts_in(table, run_times).select(F.unix_micros("run_time")).distinct()
+    done = {from_micros(run_time) for (run_time,) in landed_runs.collect()}
     due = sorted(set(run_times) - done)
     landed = table.append(service.answer(_first_requests(table, points, due))) if due else 0
     for attempt in range(2, max_retries + 2):
-        attempts = table.read(in_runs)
+        attempts = _attempts_in(table, run_times)
         retries = (
             attempts.where((F.col("attempt") == attempt - 1) & timed_out())
             .join(attempts.where(F.col("attempt") == attempt), "request_id", "left_anti")
@@ -61,8 +62,8 @@ def poll_results(landing: Store, max_retries: int = MAX_RETRIES) -> DataFrame:
     )
 
 
-def _in_runs(run_times: Sequence[datetime]) -> Column:
-    return from_day_of(min(run_times)) & F.col("run_time").isin([instant(moment) for moment in run_times])
+def _attempts_in(table: Table, run_times: Sequence[datetime]) -> DataFrame:
+    return table.read(from_day_of(min(run_times))).where(F.col("run_time").isin(*map(instant, run_times)))
 
 
 def _first_requests(table: Table, points: DataFrame, run_times: Sequence[datetime]) -> DataFrame:

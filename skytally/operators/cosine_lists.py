@@ -3,7 +3,7 @@
 All functions here expect an `embedding` column whose vectors are neither null nor all zero.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,10 @@ class CosineLists:
 
         return nearest_lists("embedding")
 
+    def nearest_to(self, vector: Sequence[float]) -> list[int]:
+        """All list ids, the nearest to one given vector first."""
+        return _nearest_first(np.array([vector]) @ self.centroids.T)[0].tolist()
+
     def within(self, distance: Column, radii: np.ndarray) -> Column:
         """The lists that may hold a vector within `distance` of `embedding`, each as `(rank, list_id)`.
 

@@ -32,11 +32,6 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned
 
 
-def broadcast_if_few(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast materialised rows if a count shows them to be few. Otherwise the join shuffles."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
-
-
 def as_lookup(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined back to rows among which one key may be hot.
 

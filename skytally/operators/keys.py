@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from skytally.operators.frames import shuffle_partitions
 from skytally.sources.files import checkpointed
 
+_BROADCAST_IDS = 2_000_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first whole row in ascending `order`, nulls last. Every task sends at most one row per key."""
@@ -32,6 +34,20 @@ def without_keys(rows: DataFrame, taken: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(marked, list(key), "left").where(F.col("_taken").isNull()).select(rows.columns)
 
 
+def having_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose `id` occurs in the materialised `wanted`.
+
+    If a count shows those ids to be few, they are broadcast and picked out during the scan. Otherwise both shuffle.
+    """
+    ids = wanted.select("id").distinct()
+    return rows.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids.hint("merge"), "id", "left_semi")
+
+
+def in_range_of(rows: DataFrame, key: str) -> Column:
+    """Whether `key` lies between the rows' least and greatest. Parquet statistics can skip whole files by that."""
+    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+
+
 def assign_ids(rows: DataFrame, key: Sequence[str], after: int) -> DataFrame:
     """Give rows with a unique `key` a unique `id` above `after`.
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.stats import in_sample
+from skytally.operators.keys import top_per_key
 from skytally.operators.neighbours import ListedMembers, nearest_per_key, pruned_matches
 from skytally.sources.files import checkpointed
 
@@ -22,9 +23,10 @@ def hits_by_rank(queries: DataFrame, listed: ListedMembers, limit: int) -> DataF
     matches = checkpointed(pruned_matches(queries, listed, limit + 1))
     bounds = nearest_per_key(matches, limit + 1).select("key", F.element_at("nearest", -1)["distance"].alias("bound"))
     near_enough = matches.join(bounds, "key").where(F.col("distance") <= F.col("bound"))
-    earliest = nearest_per_key(near_enough.withColumn("distance", F.col("rank")), limit + 1)
+    earliest = top_per_key(near_enough, ["key"], ["rank"], limit + 1)
+    ranks = earliest.groupBy("key").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
     # The first find stands for the anchor itself.
-    finds = earliest.select("key", F.explode(F.slice("nearest.distance", 2, limit)).alias("rank"))
+    finds = ranks.select("key", F.explode(F.slice("ranks", 2, limit)).alias("rank"))
     return finds.join(queries.select("key", "anchors"), "key").groupBy("rank").agg(F.sum("anchors").alias("hits"))
 
 

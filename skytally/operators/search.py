@@ -5,7 +5,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from skytally.functions.vectors import distance_to, fingerprint, has_direction
@@ -13,19 +13,18 @@ from skytally.functions.wording import Describer, banded_sentence
 from skytally.operators import neighbours
 from skytally.operators.embeddings import encoded
 from skytally.operators.flatten import with_location
-from skytally.operators.frames import broadcast_if_few
+from skytally.operators.keys import having_ids
 from skytally.operators.recall import probes_for_recall
 from skytally.schemas import MEASURES
 from skytally.sources.encoders import Encoder
 from skytally.sources.files import checkpointed
 
 LIMIT = 5
-_BROADCAST_IDS = 2_000_000
 
 
 def keyed(embeddings: DataFrame) -> DataFrame:
-    """Rows `(id, key, embedding)` in which equal vectors have equal keys."""
-    return embeddings.select("id", fingerprint("embedding").alias("key"), "embedding")
+    """Add a `key` that is equal for equal vectors."""
+    return embeddings.withColumn("key", fingerprint("embedding"))
 
 
 def usable(embeddings: DataFrame) -> DataFrame:
@@ -47,16 +46,22 @@ def latest_anchors(rows: DataFrame) -> DataFrame:
 def queries_of(wanted: DataFrame, vectors: DataFrame) -> DataFrame:
     """Rows `(key, embedding, anchors)`: each distinct vector of the anchors, and how many of them have it."""
     keys = wanted.groupBy("key").agg(F.min("anchor_id").alias("id"), F.count("*").alias("anchors"))
-    return checkpointed(keys.join(vectors.select("id", "embedding"), "id").drop("id"))
+    return checkpointed(keys.join(having_ids(vectors.select("id", "embedding"), keys), "id").drop("id"))
 
 
-def nearest_to_reading(embeddings: DataFrame, reading_id: int | None, limit: int = LIMIT) -> DataFrame:
-    """The `limit` other rows nearest to one reading's vector: one scan that keeps the best few of each task."""
-    anchor_id = F.lit(reading_id).cast("bigint")
-    anchor = embeddings.where(F.col("id") == anchor_id).first()
+def anchor_of(embeddings: DataFrame, readings: DataFrame, locations: DataFrame, name: str) -> Row | None:
+    """The embedding row of the named location's latest reading that has one."""
+    own = readings.where(F.col("location_id") == locations.where(F.col("name") == name).select("id").scalar())
+    anchor_id = own.join(embeddings.select("id"), "id").agg(F.max_by("id", "reading_time")).first()[0]
+    return embeddings.where(F.col("id") == anchor_id).first()
+
+
+def nearest_to(anchor: Row | None, embeddings: DataFrame, limit: int = LIMIT) -> DataFrame:
+    """The `limit` other rows nearest to one, or none without it: a single scan that keeps the best of each task."""
+    anchor_id = F.lit(anchor.id if anchor else None).cast("bigint")
     distance = distance_to("embedding", anchor.embedding) if anchor else F.lit(None).cast("double")
     scored = embeddings.where(F.col("id") != anchor_id).select(distance.alias("distance"), "id", "weather_description")
-    best = scored.orderBy(F.asc_nulls_last("distance"), "id").limit(limit if anchor else 0)
+    best = scored.orderBy(F.asc_nulls_last("distance"), "id").limit(limit)
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("distance").alias("unknown"), *best.columns)))
     return (
         best.agg(in_order.alias("best"))
@@ -66,13 +71,11 @@ def nearest_to_reading(embeddings: DataFrame, reading_id: int | None, limit: int
     )
 
 
-def similar_to_location(
-    embeddings: DataFrame, readings: DataFrame, locations: DataFrame, name: str, limit: int = LIMIT
+def similar_to(
+    anchor: Row | None, embeddings: DataFrame, readings: DataFrame, locations: DataFrame, limit: int = LIMIT
 ) -> DataFrame:
-    """The readings most like the named location's latest embedded one. Without such a reading there are none."""
-    own = readings.where(F.col("location_id") == locations.where(F.col("name") == name).select("id").scalar())
-    anchor_id = own.join(embeddings.select("id"), "id").agg(F.max_by("id", "reading_time")).first()[0]
-    best = F.broadcast(nearest_to_reading(embeddings, anchor_id, limit))
+    """`nearest_to` with each reading's location and time, nearest first."""
+    best = F.broadcast(nearest_to(anchor, embeddings, limit))
     return (
         with_location(best.join(readings.select("id", "location_id", "reading_time"), "id"), locations)
         .select("position", "anchor_id", "id", "location_name", "reading_time", "weather_description", "distance")
@@ -83,7 +86,7 @@ def similar_to_location(
 def similar_per_location(embeddings: DataFrame, readings: DataFrame, limit: int = LIMIT) -> DataFrame:
     """For every location's latest embedded reading, exactly the `limit` nearest other embedded readings."""
     vectors = keyed(embeddings)
-    members = checkpointed(neighbours.distinct_members(vectors, limit + 1))
+    members = checkpointed(neighbours.distinct_members(vectors.select("id", "key", "embedding"), limit + 1))
     return exact_neighbours(checkpointed(anchors(vectors, readings)), members, limit)
 
 
@@ -111,7 +114,7 @@ def neighbour_graph(
     Only each vector's nearest lists are searched; how many is measured on the data. Few vectors are searched exactly.
     """
     vectors = usable(embeddings)
-    members = checkpointed(neighbours.distinct_members(vectors, limit + 1))
+    members = checkpointed(neighbours.distinct_members(vectors.select("id", "key", "embedding"), limit + 1))
     size = members.count()
     if size <= block_rows:
         matches = neighbours.exact_matches(members, members, limit + 1, block_rows)
@@ -162,8 +165,7 @@ def with_details(found: DataFrame, readings: DataFrame, locations: DataFrame) ->
     reading table as it is scanned.
     """
     found = checkpointed(found)
-    named = broadcast_if_few(found.select("id").distinct(), _BROADCAST_IDS)
-    details = readings.select("id", "location_id", "reading_time", *MEASURES).join(named, "id", "left_semi")
+    details = having_ids(readings.select("id", "location_id", "reading_time", *MEASURES), found)
     return found.join(with_location(details, locations.select("id", "name")), "id")
 
 

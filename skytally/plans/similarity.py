@@ -11,7 +11,8 @@ from skytally.functions.vectors import has_direction
 from skytally.functions.wording import Describer, banded_sentence
 from skytally.jobs import embed
 from skytally.jobs.embed import current_embeddings, stored_vectors
-from skytally.jobs.index import NEIGHBOURS, VectorIndex, link_neighbours
+from skytally.jobs.index import VectorIndex
+from skytally.jobs.similar import NEIGHBOURS, find_similar, link_neighbours
 from skytally.operators import embeddings, search
 from skytally.plans.dashboard import DEFAULT_LOCATION
 from skytally.schemas import EMBEDDINGS, EMBEDDING_DIMENSION, LOCATIONS, MEASURES, READINGS
@@ -82,15 +83,14 @@ def cosine_topk(spark: SparkSession, data_dir: str, limit: int = search.LIMIT) -
     """The embedded readings nearest to one vector: that of the highest id which is not all zero."""
     stored = stored_vectors(Store(spark, data_dir))
     newest = stored.where(has_direction("embedding")).agg(F.max("id")).first()[0]
-    return search.nearest_to_reading(stored, newest, limit)
+    return search.nearest_to(stored.where(F.col("id") == newest).first(), stored, limit)
 
 
 def similar_readings(
     spark: SparkSession, data_dir: str, name: str = DEFAULT_LOCATION, limit: int = search.LIMIT
 ) -> DataFrame:
     """The readings whose weather is most like the named location's latest embedded reading."""
-    store = Store(spark, data_dir)
-    return search.similar_to_location(stored_vectors(store), store.read(READINGS), store.read(LOCATIONS), name, limit)
+    return find_similar(Store(spark, data_dir), name, limit)
 
 
 def similar_readings_all_locations(spark: SparkSession, data_dir: str, limit: int = search.LIMIT) -> DataFrame:
@@ -156,9 +156,9 @@ def ivf_recall(spark: SparkSession, data_dir: str, probe_counts: Sequence[int] =
 
 def approx_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table that links every embedded reading to about its five most similar ones."""
-    output = empty_store(spark)
-    link_neighbours(output, stored_vectors(Store(spark, data_dir)))
-    return output.read(NEIGHBOURS)
+    store = Store(spark, data_dir).working_copy()
+    link_neighbours(store)
+    return store.read(NEIGHBOURS)
 
 
 def _index_with_anchors(store: Store) -> tuple[VectorIndex, DataFrame, DataFrame]:

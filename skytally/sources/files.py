@@ -10,15 +10,18 @@ class FileSystem:
     """The few Hadoop file system calls that PySpark has no wrapper for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path segment of everything that matches a glob pattern."""
-        return [status.getPath().getName() for status in self._fs.globStatus(self._path(pattern)) or ()]
+    def glob(self, pattern: str) -> list[str]:
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]
+
+    def folder_values(self, pattern: str) -> list[str]:
+        """What follows the last `=` in each path that matches a pattern."""
+        return [path.rpartition("=")[2] for path in self.glob(pattern)]
 
     def publish(self, staged: str, target: str) -> None:
         """Rename a finished folder to its final name, which must still be free."""
@@ -44,6 +47,16 @@ class FileSystem:
             stream.close()
 
 
+def glob_from(lowest: str) -> str:
+    """A glob for a whole number or ISO date and all greater ones: those that first differ upwards, or are longer."""
+    greater = (
+        f"{lowest[:place]}[!0-{digit}]{'?' * (len(lowest) - place - 1)}"
+        for place, digit in enumerate(lowest)
+        if digit.isdigit()
+    )
+    return "{" + ",".join([lowest, *greater, f"[+1-9]{'?' * len(lowest)}*"]) + "}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext

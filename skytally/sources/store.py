@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from skytally.schemas import TableSpec, ddl
 from skytally.settings import MissingSetting
 from skytally.sources.files import FileSystem, new_work_folder
-from skytally.sources.tables import KeyedTable, Table
+from skytally.sources.tables import KeyedTable, Part, Table
 
 
 class Source(Protocol):
@@ -36,7 +36,7 @@ class Store:
     def keyed_table(self, spec: TableSpec) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{spec.name}", spec)
 
-    def read(self, spec: TableSpec, where: Column | None = None) -> DataFrame:
+    def read(self, spec: TableSpec, where: Column | Part | None = None) -> DataFrame:
         return self.table(spec).read(where)
 
     def read_after(self, spec: TableSpec, since: datetime | None) -> DataFrame:

@@ -11,16 +11,18 @@ when it was read. Each table may have one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date, datetime
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.times import DAY, instant, period_number, utc_date
+from skytally.functions.times import instant, utc_date
 from skytally.schemas import TableSpec, ddl
-from skytally.sources.files import FileSystem
+from skytally.sources.files import FileSystem, glob_from
 
 
 class MissingTable(LookupError):
@@ -31,6 +33,14 @@ class SchemaMismatch(TypeError):
     """A stored table has other column types than those declared for it."""
 
 
+@dataclass(frozen=True)
+class Part:
+    """Some of a table's folders: a pattern, so that no others are even listed, and the same as a condition on rows."""
+
+    folders: str
+    condition: Column
+
+
 class Table:
     """One stored table. With an `origin`, those rows are load 0 of its first version, without being rewritten."""
 
@@ -44,7 +54,7 @@ class Table:
 
     def version(self) -> int | None:
         """The current version, or None if nothing has been stored yet."""
-        return max(map(int, self._folder_values(f"{self.path}/version=*")), default=None)
+        return max(map(int, self._files.folder_values(f"{self.path}/version=*")), default=None)
 
     def folder(self) -> str:
         """The Parquet folder of the current version."""
@@ -52,7 +62,7 @@ class Table:
 
     def loads(self) -> list[int]:
         """The appends to the current version, oldest first."""
-        return sorted(map(int, self._folder_values(f"{self.folder()}/load=[1-9]*")))
+        return sorted(map(int, self._files.folder_values(f"{self.folder()}/load=[1-9]*")))
 
     def last_load(self) -> int:
         """The number of the latest append. Numbers start at 1 and run on across versions."""
@@ -60,7 +70,7 @@ class Table:
 
     def newest_day(self) -> date | None:
         """The latest day that has a folder, found without opening a file."""
-        days = self._folder_values(f"{self.folder()}/load=*/day=????-??-??")
+        days = self._files.folder_values(f"{self.folder()}/load=*/day=????-??-??")
         return max(map(date.fromisoformat, days), default=None)
 
     def description(self) -> dict:
@@ -75,26 +85,30 @@ class Table:
                 raise SchemaMismatch(f"{self.path} stores {name} as {stored[name]}, not as {declared}")
         return {**self.spec.columns, **stored}
 
-    def read(self, where: Column | None = None, with_load: bool = False) -> DataFrame:
-        """The table's rows. `where` may also test `load` and the derived columns, and skips whole folders by them."""
-        columns, version, rows = self.columns(), self.version(), None
-        if version is not None:
-            hidden = {name: derived.data_type for name, derived in self.spec.derived.items()} | {"load": "bigint"}
-            rows = self.spark.read.schema(ddl(columns | hidden)).parquet(f"{self.path}/version={version}")
-        elif self._origin is None:
+    def read(self, where: Column | Part | None = None, with_load: bool = False) -> DataFrame:
+        """The table's rows, or some of them. A condition may also test `load` and the derived columns."""
+        columns, version, pieces = self.columns(), self.version(), []
+        if version is None and self._origin is None:
             raise MissingTable(f"there is no table at {self.path}")
-        elif where is None and not with_load:
+        if version is None and where is None and not with_load:
             return self._origin
+
         if self._origin is not None and not version:
-            first_rows = self._with_derived(self._origin).withColumn("load", F.lit(0).cast("bigint"))
-            rows = first_rows if rows is None else first_rows.unionByName(rows)
-        return (rows if where is None else rows.where(where)).select(*columns, *(["load"] if with_load else []))
+            pieces.append(self._with_derived(self._origin).withColumn("load", F.lit(0).cast("bigint")))
+        if version is not None:
+            pieces.append(self._scan(columns, where.folders if isinstance(where, Part) else None))
+        rows = reduce(DataFrame.unionByName, pieces)
+        if where is not None:
+            rows = rows.where(where.condition if isinstance(where, Part) else where)
+        return rows.select(*columns, *(["load"] if with_load else []))
 
     def read_after(self, since: datetime | None) -> DataFrame:
-        """The rows whose `reading_time` is strictly after `since`, or all without it. Earlier days are not opened."""
-        return self.read(None if since is None else from_day_of(since) & (F.col("reading_time") > instant(since)))
+        """The rows whose `reading_time` is strictly after `since`, or all without it."""
+        if since is None:
+            return self.read()
+        return self.read(from_day_of(since)).where(F.col("reading_time") > instant(since))
 
-    def read_marking_appended(self, flag: str, where: Column | None = None) -> DataFrame:
+    def read_marking_appended(self, flag: str, where: Column | Part | None = None) -> DataFrame:
         """The rows, with the column `flag` true on those appended since the current version began."""
         return self.read(where, with_load=True).withColumn(flag, F.col("load") > 0).drop("load")
 
@@ -105,17 +119,20 @@ class Table:
                 self._publish_version(staged, 0)
         return self
 
-    def append(self, rows: DataFrame, load: int | None = None) -> int:
+    def append(self, rows: DataFrame, load: int | None = None, audit: Callable[[DataFrame], None] | None = None) -> int:
         """Add rows and return how many. No rows leave the table as it is, apart from creating it.
 
         A caller that may repeat itself passes its own rising `load` number: a load that has landed is skipped.
+        `audit` sees the written rows before they are published, and prevents that by raising.
         """
         last, stored = self.last_load(), self.columns()
         if load is not None and load <= last:
             return 0
-        folder = f"load={load or last + 1}"
+        folder, columns = f"load={load or last + 1}", {name: stored[name] for name in self.spec.columns}
         with self._staging() as staged:
-            count = self._write(rows, {name: stored[name] for name in self.spec.columns}, f"{staged}/{folder}")
+            count = self._write(rows, columns, f"{staged}/{folder}")
+            if audit:
+                audit(self.spark.read.schema(ddl(columns)).parquet(f"{staged}/{folder}"))
             if count == 0:
                 self._files.discard(f"{staged}/{folder}")
             if self.version() is None:
@@ -135,6 +152,14 @@ class Table:
         """Rewrite many small loads as one."""
         return self.replace(self.read())
 
+    def _scan(self, columns: Mapping[str, str], folders: str | None) -> DataFrame:
+        hidden = {name: derived.data_type for name, derived in self.spec.derived.items()} | {"load": "bigint"}
+        schema, root = ddl({**columns, **hidden}), self.folder()
+        paths = self._files.glob(f"{root}/{folders}") if folders else [root]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+
     def _write(self, rows: DataFrame, columns: Mapping[str, str], folder: str) -> int:
         typed = rows.select([self._checked(name).cast(data_type).alias(name) for name, data_type in columns.items()])
         laid_out = self._with_derived(typed)
@@ -167,9 +192,6 @@ class Table:
         finally:
             self._files.discard(staged)
 
-    def _folder_values(self, pattern: str) -> list[str]:
-        return [name.partition("=")[2] for name in self._files.names(pattern)]
-
 
 class KeyedTable:
     """A table that is changed by key. A load holds only the changed rows, and readers get each key's latest.
@@ -182,7 +204,7 @@ class KeyedTable:
         self.key = list(spec.key)
         self._changes = Table(spark, path, spec.with_columns(deleted="boolean")).create()
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, where: Column | Part | None = None) -> DataFrame:
         """The current rows. `where` may test only the key and the partition column."""
         changes = self._changes.read(where, with_load=True)
         if self._changes.last_load() > 1:
@@ -199,15 +221,21 @@ class KeyedTable:
         return self._changes.replace(self.read().withColumn("deleted", F.lit(False)))
 
 
-def from_day_of(moment: datetime) -> Column:
-    """A read condition for the day of `moment` and all later days."""
-    return F.col("day") >= utc_date(instant(moment))
+def of_load(number: int) -> Part:
+    return Part(f"load={number}", F.col("load") == number)
+
+
+def from_day_of(moment: datetime) -> Part:
+    """The UTC day of `moment` and all later days."""
+    day = moment.astimezone(UTC).date().isoformat()
+    return Part(f"load=*/day={glob_from(day)}", F.col("day") >= F.lit(day).cast("date"))
 
 
-def on_days_of(rows: DataFrame, time: str) -> Column:
-    """A read condition for the days on which the rows fall. The calendar bounds that list, not the row count.
+def on_days_of(rows: DataFrame, time: str) -> Part:
+    """The UTC days on which the rows' non-null times fall. The calendar bounds that list, not the row count.
 
-    Days travel as numbers, because a faulty answer may name a year that PySpark's date literals cannot express.
+    Days travel as text and numbers, because a faulty answer may name a year that PySpark has no date literal for.
     """
-    days = rows.select(period_number(time, DAY).alias("number")).distinct().collect()
-    return F.unix_date("day").isin([day.number for day in days])
+    distinct = rows.select(utc_date(time).alias("day")).dropna().distinct()
+    days = dict(distinct.select(F.col("day").cast("string"), F.unix_date("day")).collect())
+    return Part(f"load=*/day={{{','.join(days)}}}", F.unix_date("day").isin(list(days.values())))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.schemas import TableSpec, ddl
-from skytally.sources.files import FileSystem
+from skytally.sources.files import FileSystem, glob_from
 from skytally.sources.store import Store
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -58,22 +58,16 @@ class Feed:
         if self.max_files:
             options["maxFilesPerTrigger"] = self.max_files
         reader = self.source.spark.readStream.schema(ddl(spec.columns)).options(**options)
-        appends = f"/version={glob_from(first_version)}/load=[1-9]*"
+        appends = f"/version={glob_from(str(first_version))}/load=[1-9]*"
         first_rows = f"/version={first_version}/load=0" if first_version else ".parquet"
         return reader.parquet(f"{self.source.root}/{spec.name}{{{first_rows},{appends}}}")
 
     def _first_version(self, spec: TableSpec, checkpoint: str) -> int:
         """The version that the table had when this stream first ran. An empty file's name remembers it."""
         files = FileSystem(self.source.spark, checkpoint)
-        for marker in files.names(f"{checkpoint}/first-version=*"):
-            return int(marker.partition("=")[2])
+        recorded = files.folder_values(f"{checkpoint}/first-version=*")
+        if recorded:
+            return int(recorded[0])
         version = self.source.table(spec).version() or 0
         files.write_text(f"{checkpoint}/first-version={version}", "")
         return version
-
-
-def glob_from(number: int) -> str:
-    """A glob for this whole number and all greater ones: the longer ones, and those that first differ upwards."""
-    digits = str(number)
-    greater = (f"{digits[:place]}[!0-{digit}]{'?' * (len(digits) - place - 1)}" for place, digit in enumerate(digits))
-    return "{" + ",".join([digits, *greater, "?" * len(digits) + "?*"]) + "}"

@@ -17,7 +17,7 @@ from skytally.operators.validation import rules
 from skytally.operators.views import latest_conditions, named_conditions
 from skytally.schemas import PARSED_RECORDS, READINGS, STORED_MEASURES, TableSpec
 from skytally.sources.store import Store
-from skytally.sources.tables import KeyedTable, on_days_of
+from skytally.sources.tables import KeyedTable, of_load, on_days_of
 from skytally.streaming.feed import Feed
 
 _FAILURE_COUNTERS = {
@@ -114,7 +114,7 @@ def start_validation_counts(feed: Feed, output: Store) -> StreamingQuery:
         earlier = seen.read(on_days_of(records, "fetched_at"))
         seen.append(without_keys(verdicts.distinct(), earlier, ["record_id"]), load)
         totals = (
-            seen.read(F.col("load") == load)
+            seen.read(of_load(load))
             .groupBy("hour_start")
             .agg(
                 F.count("*").alias("records"),

@@ -68,7 +68,8 @@ def test_from_a_legacy_table_to_streams(spark, run, store, tmp_path, data_root):
     run("repair", "countries", "--points", data_root / "sf0.001" / "poll_points.parquet")
     run("compact", READINGS.name)
     assert "decimal(9,6)" in run("setup")
-    assert run("stream-sync", "--table", "flat") == run("stream-summary", "latest-conditions") == "caught up"
+    assert run("stream-sync", "--table", "flat") == "caught up"
+    assert "reading_count" in run("stream-summary", "latest-conditions")
 
     flat = Store(spark, str(tmp_path / "warehouse")).read(WAREHOUSE.named("flat"))
     conditions = current_conditions(Store(spark, str(tmp_path / "results")), store.read(LOCATIONS))

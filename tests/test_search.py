@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from skytally.jobs.embed import stored_vectors
 from skytally.jobs.index import CENTROIDS, VectorIndex
+from skytally.jobs.similar import find_similar
 from skytally.operators import neighbours, search
 from skytally.operators.embeddings import described
 from skytally.plans import similarity
@@ -104,16 +105,20 @@ def test_the_anchor_is_the_latest_embedded_reading_and_zero_vectors_rank_last(sp
     readings = readings_of(spark, {1: [(0,), (1,), (2,), (3,)], 2: [(0,), (1,)], 3: [(0,)]})
     locations = locations_of(spark, "Aldmoor", "Brackwell", "Corrin")
     store.table(EMBEDDINGS).append(embeddings_of(spark, {1: [0, 3], 2: [1, 0], 3: None, 5: [7, 0], 6: [0, 0]}))
+    store.table(READINGS).append(readings)
+    store.table(LOCATIONS).append(locations)
     vectors = stored_vectors(store)
 
-    def similar(name):
-        return rows(search.similar_to_location(vectors, readings, locations, name), "anchor_id", "id", "distance")
+    def similar(name, probes=None):
+        return rows(find_similar(store, name, probes=probes), "anchor_id", "id", "distance")
 
     assert similar("Aldmoor") == [(2, 5, 0), (2, 1, 1), (2, 6, None)]
     assert similar("Brackwell") == [(6, 1, None), (6, 2, None), (6, 5, None)]
     assert similar("Corrin") == similar("Nowhere") == []
     everywhere = rows(search.similar_per_location(vectors, readings), "anchor_id", "id", "distance")
     assert_same_rows(everywhere, similar("Aldmoor") + similar("Brackwell"))
+    VectorIndex.build(store, vectors)
+    assert [similar("Aldmoor", probes) for probes in (1, 2)] == [[(2, 5, 0)], [(2, 5, 0), (2, 1, 1)]]
 
 
 def test_searching_from_bare_readings_equals_all_pairs(spark, data_root):

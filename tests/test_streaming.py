@@ -142,8 +142,8 @@ def test_a_running_sync_sees_locations_created_after_it_started(spark, store, ou
 @pytest.mark.parametrize("first", [0, 9, 42, 109])
 def test_a_stream_follows_exactly_the_versions_from_its_first(spark, tmp_path, first):
     for version in range(125):
-        (tmp_path / str(version)).mkdir()
-    matched = FileSystem(spark, str(tmp_path)).names(f"{tmp_path}/{glob_from(first)}")
+        (tmp_path / f"version={version}").mkdir()
+    matched = FileSystem(spark, str(tmp_path)).folder_values(f"{tmp_path}/version={glob_from(str(first))}")
     assert sorted(map(int, matched)) == list(range(first, 125))
 
 

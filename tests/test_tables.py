@@ -12,19 +12,8 @@ from skytally.schemas import LOCATIONS, READINGS, WAREHOUSE, TableSpec
 from skytally.settings import MissingSetting
 from skytally.sources.files import new_work_folder
 from skytally.sources.store import Store
-from skytally.sources.tables import MissingTable, SchemaMismatch
-from tests.helpers import (
-    at,
-    by_key,
-    database_over,
-    frame,
-    locations_of,
-    plan_of,
-    readings_of,
-    rows,
-    stop_at_publishing,
-    values,
-)
+from skytally.sources.tables import MissingTable, SchemaMismatch, on_days_of
+from tests.helpers import at, by_key, database_over, frame, locations_of, readings_of, rows, stop_at_publishing, values
 
 SCORES = TableSpec("scores", {"name": "string", "score": "int"}, key=("name",))
 
@@ -89,13 +78,18 @@ def test_a_wrongly_typed_table_is_refused(store):
         store.read(WAREHOUSE)
 
 
-def test_reading_after_a_time_skips_the_folders_of_earlier_days(spark, store):
+def test_reading_some_days_does_not_even_list_the_others(spark, store):
     table = store.table(READINGS)
-    table.append(readings_of(spark, {1: [(0, 1), (24, 2), (25, 3), (50, 4)]}))
-    later = table.read_after(at(24))
-    assert sorted(values(later, "temperature_c")) == [3, 4]
-    assert ">= 2026-01-06)]" in plan_of(later).partition("PartitionFilters")[2]
-    assert table.newest_day() == date(2026, 1, 7)
+    table.append(readings_of(spark, {1: [(-9000, 0), (0, 1), (24, 2), (25, 3), (9000, 4)]}))
+
+    def days_listed(rows):
+        return sorted(Path(file).parent.name.removeprefix("day=") for file in rows.inputFiles())
+
+    assert sorted(values(table.read_after(at(24)), "temperature_c")) == [3, 4]
+    assert days_listed(table.read_after(at(24))) == ["2026-01-06", "2027-01-15"]
+    assert days_listed(table.read(on_days_of(readings_of(spark, {1: [(5,), (99,)]}), "reading_time"))) == ["2026-01-05"]
+    assert table.read_after(at(10_000)).isEmpty()
+    assert table.newest_day() == date(2027, 1, 15)
 
 
 def test_a_working_copy_lies_in_the_shared_folder_and_leaves_the_original_alone(spark, store):
