@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes = []
     while not links.isEmpty():
         passes.append(checkpointed(_merges(links, seed=len(passes))))
-        links = checkpointed(_contract(links, passes[-1]))
+        links = checkpointed(_relink(links, passes[-1]))
 
     components = passes.pop() if passes else links.toDF("node", "component")
     for merges in reversed(passes):
@@ -33,7 +33,7 @@ def _merges(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["end"].alias("component"))
 
 
-def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+def _relink(links: DataFrame, merges: DataFrame) -> DataFrame:
     return (
         links.join(merges.toDF("a", "new_a"), "a")
         .join(merges.toDF("b", "new_b"), "b")

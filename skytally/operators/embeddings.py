@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from skytally.functions.vectors import from_matrix, require_size, unit_rows
 from skytally.functions.wording import Describer, banded_sentence
-from skytally.operators.frames import add_missing_columns, as_lookup, shuffle_partitions
+from skytally.operators.frames import add_missing_columns, as_lookup, broadcast_if_few, shuffle_partitions
 from skytally.schemas import EMBEDDING_COLUMNS, EMBEDDING_DIMENSION, MEASURES
 from skytally.sources.encoders import Encoder
 
 # About 30 MB of vectors.
-_BROADCAST_SENTENCES = 20_000
+_BROADCAST_VECTORS = 20_000
 
 
 def is_complete() -> Column:
@@ -60,7 +60,7 @@ def with_vectors(texts: DataFrame, sentences: DataFrame) -> DataFrame:
 
     A vector makes a row a hundred times wider, so rows are spread over tasks while they are still narrow.
     """
-    if sentences.count() > _BROADCAST_SENTENCES:
+    if sentences.count() > _BROADCAST_VECTORS:
         return texts.join(as_lookup(sentences).hint("merge"), "weather_description", "left")
     dealt = texts.repartition(shuffle_partitions(texts), "id")
     return dealt.join(F.broadcast(sentences), "weather_description", "left")
@@ -71,7 +71,8 @@ def attach(readings: DataFrame, embeddings: DataFrame, dimension: int = EMBEDDIN
     new = F.struct("weather_description", require_size(F.col("embedding"), dimension).alias("embedding"))
     widened = add_missing_columns(readings, EMBEDDING_COLUMNS)
     changes = {name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col("new")[name]) for name in EMBEDDING_COLUMNS}
-    return widened.join(embeddings.select("id", new.alias("new")), "id", "left").withColumns(changes).drop("new")
+    updates = broadcast_if_few(embeddings.select("id", new.alias("new")), _BROADCAST_VECTORS)
+    return widened.join(updates, "id", "left").withColumns(changes).drop("new")
 
 
 def coverage(readings: DataFrame, locations: DataFrame, embedded_ids: DataFrame) -> DataFrame:

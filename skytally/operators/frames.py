@@ -32,6 +32,14 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast the rows if a count shows them to be few, and otherwise make sure that the join shuffles.
+
+    Spark's own estimate goes by compressed file size, which can be a fortieth of what vectors take in memory.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+
+
 def as_lookup(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined back to rows among which one key may be hot.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.frames import shuffle_partitions
+from skytally.operators.frames import broadcast_if_few, shuffle_partitions
 from skytally.sources.files import checkpointed
 
 _BROADCAST_IDS = 2_000_000
@@ -35,12 +35,8 @@ def without_keys(rows: DataFrame, taken: DataFrame, key: Sequence[str]) -> DataF
 
 
 def having_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose `id` occurs in the materialised `wanted`.
-
-    If a count shows those ids to be few, they are broadcast and picked out during the scan. Otherwise both shuffle.
-    """
-    ids = wanted.select("id").distinct()
-    return rows.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids.hint("merge"), "id", "left_semi")
+    """The rows whose `id` occurs in the materialised `wanted`. Few ids are picked out during the scan."""
+    return rows.join(broadcast_if_few(wanted.select("id").distinct(), _BROADCAST_IDS), "id", "left_semi")
 
 
 def in_range_of(rows: DataFrame, key: str) -> Column:

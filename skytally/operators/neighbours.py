@@ -69,14 +69,12 @@ def distinct_members(vectors: DataFrame, count: int) -> DataFrame:
 def exact_matches(queries: DataFrame, members: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Matches that hold each query's true `count` nearest ids. Both inputs should be materialised.
 
-    A side that fits one block is broadcast. Otherwise members are divided into lists: a query's nearest lists bound
-    its distances, and then only the lists that reach within that bound are searched.
+    The smaller side is broadcast if it fits one block. Otherwise members are divided into lists: a query's nearest
+    lists bound its distances, and then only the lists that reach within that bound are searched.
     """
-    size = members.count()
-    if size <= block_rows:
-        return _against_few_members(queries, members, count)
-    if queries.count() <= block_rows:
-        return _against_few_queries(queries, members, count)
+    size, asked = members.count(), queries.count()
+    if min(size, asked) <= block_rows:
+        return (_against_few_queries if asked < size else _against_few_members)(queries, members, count)
 
     directed, usable = queries.where(has_direction("embedding")), members.where(has_direction("embedding"))
     listed = ListedMembers.learn(usable, size)

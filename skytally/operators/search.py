@@ -5,6 +5,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from skytally.functions.wording import Describer, banded_sentence
 from skytally.operators import neighbours
 from skytally.operators.embeddings import encoded
 from skytally.operators.flatten import with_location
+from skytally.operators.frames import as_lookup
 from skytally.operators.keys import having_ids
 from skytally.operators.recall import probes_for_recall
 from skytally.schemas import MEASURES
@@ -143,19 +145,15 @@ def search_phrases(
     texts = embeddings.select("id", "weather_description").dropna()
     wording = F.concat_ws("; ", texts["weather_description"], describer(*map(F.col, MEASURES)))
     members = neighbours.distinct_members(texts.join(readings, "id").select("id", wording.alias("key")), limit)
-    typed = [(phrase, None) for phrase in sorted(set(phrases))]
-    asked = readings.sparkSession.createDataFrame(typed, "key string, anchor_id bigint")
+    typed = pa.table({"key": pa.array(sorted(set(phrases)), pa.string())})
+    asked = readings.sparkSession.createDataFrame(typed).withColumn("anchor_id", F.lit(None))
 
     vector = encoded("key", encoder, encoder.dimension)
     queries, members = (checkpointed(rows.withColumn("embedding", vector)) for rows in (asked, members))
-    ranked = neighbours.rank_neighbours(asked, neighbours.exact_matches(queries, members, limit), limit)
-    return (
-        with_details(ranked.withColumnRenamed("key", "phrase").join(texts, "id"), readings, locations)
-        .select(
-            "phrase", "position", "id", "location_name", "reading_time", *MEASURES, "weather_description", "distance"
-        )
-        .orderBy("phrase", "position")
-    )
+    ranked = checkpointed(neighbours.rank_neighbours(asked, neighbours.exact_matches(queries, members, limit), limit))
+    found = with_details(ranked.join(having_ids(texts, ranked), "id"), readings, locations)
+    shown = ["position", "id", "location_name", "reading_time", *MEASURES, "weather_description", "distance"]
+    return found.select(F.col("key").alias("phrase"), *shown).orderBy("phrase", "position")
 
 
 def with_details(found: DataFrame, readings: DataFrame, locations: DataFrame) -> DataFrame:
@@ -166,7 +164,7 @@ def with_details(found: DataFrame, readings: DataFrame, locations: DataFrame) ->
     """
     found = checkpointed(found)
     details = having_ids(readings.select("id", "location_id", "reading_time", *MEASURES), found)
-    return found.join(with_location(details, locations.select("id", "name")), "id")
+    return found.join(as_lookup(with_location(details, locations.select("id", "name"))), "id")
 
 
 def with_anchor_location(found: DataFrame, locations: DataFrame) -> DataFrame:

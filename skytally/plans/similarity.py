@@ -163,5 +163,6 @@ def approx_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _index_with_anchors(store: Store) -> tuple[VectorIndex, DataFrame, DataFrame]:
     stored = stored_vectors(store)
-    anchors = checkpointed(search.anchors(search.usable(stored), store.read(READINGS)))
-    return VectorIndex.build(empty_store(store.spark), stored), anchors, search.queries_of(anchors, stored)
+    index = VectorIndex.build(empty_store(store.spark), stored)
+    anchors = checkpointed(search.anchors(index.vectors(), store.read(READINGS)))
+    return index, anchors, search.queries_of(anchors, stored)

@@ -24,7 +24,8 @@ def denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_since(spark: SparkSession, data_dir: str, since: datetime | None = NEW_YEAR) -> DataFrame:
     """The flattened readings strictly after a given time, oldest first."""
-    return sync.extract(Store(spark, data_dir), since)
+    store = Store(spark, data_dir)
+    return flatten(store.read_after(READINGS, since), store.read(LOCATIONS)).orderBy("reading_time")
 
 
 def warehouse_scan(spark: SparkSession, data_dir: str, table: str = WAREHOUSE.name) -> DataFrame:

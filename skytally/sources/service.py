@@ -105,9 +105,10 @@ class RecordedService:
             F.lit(None).cast("string").alias("body"),
             F.col("asked.run_time").alias("fetched_at"),
         )
+        # Bodies compress so well that Spark would take far too many of them for few enough to broadcast.
         return (
             requests.alias("asked")
-            .join(recorded.alias("recorded"), same_occasion, "left")
+            .join(recorded.alias("recorded").hint("merge"), same_occasion, "left")
             .withColumn("answer", F.coalesce("answer", unanswered))
             .select("asked.*", "answer.*")
         )

@@ -17,6 +17,9 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("skytally-tests", "local[*]", settings)

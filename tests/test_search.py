@@ -204,6 +204,13 @@ def test_an_index_takes_vectors_once_and_outlives_a_stopped_rebuild(spark, store
     assert "= 3)]" in plan_of(index.vectors(F.col("list_id") == 3)).partition("PartitionFilters")[2]
 
 
+def test_vectors_appended_to_an_index_without_lists_belong_to_none(spark, store):
+    VectorIndex.build(store, embeddings_of(spark, {1: [0, 0]}))
+    index = VectorIndex.open(store)
+    index.append(embeddings_of(spark, {1: [0, 0], 2: [1, 0]}))
+    assert rows(index.with_centroids(), "id", "list_id", "centroid", "distance") == [(2, None, None, None)]
+
+
 def test_rare_directions_get_lists_among_many_scaled_copies_of_one(spark, store):
     vectors = [[scale] + [0] * 9 for scale in range(1, 3000)] + np.eye(10).tolist()
     assert len(VectorIndex.build(store, embeddings_of(spark, dict(enumerate(vectors))), lists=20).lists) == 10
