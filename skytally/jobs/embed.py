@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from skytally.functions.wording import Describer, banded_sentence
 from skytally.operators.embeddings import described, distinct_sentences, is_complete, pending, with_vectors
-from skytally.operators.frames import cached
 from skytally.operators.keys import in_range_of
 from skytally.schemas import EMBEDDINGS, EMBEDDING_COLUMNS, EMBEDDING_DIMENSION, READINGS, TableSpec
 from skytally.sources.encoders import Encoder
+from skytally.sources.files import checkpointed
 from skytally.sources.store import Store
 
 DESCRIPTIONS = TableSpec(
@@ -45,18 +45,14 @@ def embed_pending(
     """Describe and embed those of the readings that are complete and have no vector yet, and return how many."""
     table = store.table(EMBEDDINGS).create()
     waiting = pending(readings, embedded_ids(store).where(in_range_of(readings, "id")))
-    with (
-        cached(described(waiting, describer).select("id", "weather_description").dropna()) as texts,
-        cached(distinct_sentences(texts, encoder, dimension)) as sentences,
-    ):
-        return table.append(with_vectors(texts, sentences))
+    texts = checkpointed(described(waiting, describer).select("id", "weather_description").dropna())
+    return table.append(with_vectors(texts, encoder, dimension))
 
 
 def embed_again(store: Store, encoder: Encoder, dimension: int = EMBEDDING_DIMENSION) -> int:
     """Encode all stored texts with another model into a new version, so that two models' vectors never mix."""
-    texts = current_embeddings(store).select("id", "weather_description")
-    with cached(distinct_sentences(texts, encoder, dimension)) as sentences:
-        return store.table(EMBEDDINGS).replace(with_vectors(texts, sentences))
+    texts = checkpointed(current_embeddings(store).select("id", "weather_description"))
+    return store.table(EMBEDDINGS).replace(with_vectors(texts, encoder, dimension))
 
 
 def describe_all(store: Store, encoder: Encoder, describer: Describer = banded_sentence) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from skytally.operators import neighbours
 from skytally.operators.cosine_lists import CosineLists, train_lists
-from skytally.operators.frames import cached
 from skytally.operators.keys import having_ids
 from skytally.operators.recall import recall_by_probes
 from skytally.operators.search import LIMIT, usable
@@ -41,8 +40,7 @@ class VectorIndex:
         """Learn the lists and file every usable vector. Readers switch over only when the centroids are written."""
         vectors = usable(embeddings)
         distinct = vectors.groupBy("key").agg(F.first("embedding").alias("embedding"), F.count("*").alias("weight"))
-        with cached(distinct) as weighted:
-            index = cls(store, train_lists(weighted, lists))
+        index = cls(store, train_lists(checkpointed(distinct), lists))
         index._table().replace(index._assigned(vectors))
         centroids = store.table(CENTROIDS).create()
         centroids.replace(index.lists.to_frame() if index.lists else centroids.read().limit(0))

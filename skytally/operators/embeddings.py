@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from skytally.functions.vectors import from_matrix, require_size, unit_rows
 from skytally.functions.wording import Describer, banded_sentence
-from skytally.operators.frames import add_missing_columns, as_lookup, broadcast_if_few, shuffle_partitions
+from skytally.operators.frames import add_missing_columns, broadcast_if_few, task_count
 from skytally.schemas import EMBEDDING_COLUMNS, EMBEDDING_DIMENSION, MEASURES
 from skytally.sources.encoders import Encoder
+from skytally.sources.files import checkpointed
 
 # About 30 MB of vectors.
 _BROADCAST_VECTORS = 20_000
+_VECTORS_PER_TASK = 1_000_000
 
 
 def is_complete() -> Column:
@@ -50,20 +52,22 @@ def encoded(text: Column | str, encoder: Encoder, dimension: int = EMBEDDING_DIM
 
 
 def distinct_sentences(rows: DataFrame, encoder: Encoder, dimension: int = EMBEDDING_DIMENSION) -> DataFrame:
-    """Each different `weather_description` with its `embedding`. However many rows share one, it is encoded once."""
-    texts = rows.select("weather_description").dropna().distinct()
+    """Each different `weather_description` with its number of `rows` and its `embedding`, which is computed once."""
+    texts = rows.dropna(subset="weather_description").groupBy("weather_description").agg(F.count("*").alias("rows"))
     return texts.withColumn("embedding", encoded("weather_description", encoder, dimension))
 
 
-def with_vectors(texts: DataFrame, sentences: DataFrame) -> DataFrame:
-    """Give rows `(id, weather_description)` the vector of their text, from materialised `distinct_sentences`.
+def with_vectors(texts: DataFrame, encoder: Encoder, dimension: int = EMBEDDING_DIMENSION) -> DataFrame:
+    """Give materialised rows `(id, weather_description)` the vector of their text, or null for a null text.
 
     A vector makes a row a hundred times wider, so rows are spread over tasks while they are still narrow.
     """
-    if sentences.count() > _BROADCAST_VECTORS:
-        return texts.join(as_lookup(sentences).hint("merge"), "weather_description", "left")
-    dealt = texts.repartition(shuffle_partitions(texts), "id")
-    return dealt.join(F.broadcast(sentences), "weather_description", "left")
+    sentences = checkpointed(distinct_sentences(texts, encoder, dimension))
+    distinct, rows = sentences.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    if distinct > _BROADCAST_VECTORS:
+        return texts.join(sentences.drop("rows").hint("merge"), "weather_description", "left")
+    dealt = texts.repartition(task_count(texts.sparkSession, rows, _VECTORS_PER_TASK), "id")
+    return dealt.join(F.broadcast(sentences.drop("rows")), "weather_description", "left")
 
 
 def attach(readings: DataFrame, embeddings: DataFrame, dimension: int = EMBEDDING_DIMENSION) -> DataFrame:

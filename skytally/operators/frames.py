@@ -1,22 +1,12 @@
 """Small general helpers on DataFrames."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import math
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for the several actions of one job, and no longer."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through a generator, so that a later filter on them does not get its own copy of the work."""
     together = F.struct(*(column.alias(name) for name, column in columns.items()))
@@ -55,5 +45,9 @@ def add_missing_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFram
     return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in absent.items()})
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, rows: float, rows_per_task: int) -> int:
+    """Enough tasks to use every core and to keep each below `rows_per_task`.
+
+    It is for work that is heavy for its bytes, which adaptive execution would pack into too few tasks.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.frames import broadcast_if_few, shuffle_partitions
+from skytally.operators.frames import broadcast_if_few
 from skytally.sources.files import checkpointed
 
 _BROADCAST_IDS = 2_000_000
@@ -50,7 +50,7 @@ def assign_ids(rows: DataFrame, key: Sequence[str], after: int) -> DataFrame:
     Rows are hashed into lanes, and the lanes take turns in handing out ids. That needs no global order, gives the
     same ids when a task is retried, and leaves gaps only where lanes are unevenly filled.
     """
-    lanes = 4 * shuffle_partitions(rows)
+    lanes = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(lanes)))
     return laned.select((turn * lanes + F.col("_lane") + (after + 1)).alias("id"), *rows.columns)

@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from skytally.functions.vectors import DISTANCE_PLACES, has_direction, rounded_distance, unit_matrix
 from skytally.operators.cosine_lists import MAX_LISTS, CosineLists, train_lists
-from skytally.operators.frames import as_lookup, shuffle_partitions
+from skytally.operators.frames import as_lookup, task_count
 from skytally.operators.keys import top_per_key
 from skytally.sources.files import checkpointed
 
 # The most vectors that are broadcast, or that meet in a task from either side: 6 MB at 384 floats.
 BLOCK_ROWS = 4096
+_BLOCKS_PER_TASK = 64
 _ROWS_PER_PRODUCT = 512
 _FIRST_PROBES = 3
 # Covers the rounding of distances, and the error of an angle computed from a cosine near 1.
@@ -150,13 +151,12 @@ def _against_few_queries(queries: DataFrame, members: DataFrame, count: int) ->
 def _scan_lists(visits: DataFrame, listed: ListedMembers, count: int, block_rows: int) -> DataFrame:
     """Search each visited list. A list with many members or visitors is cut into tiles of one block from each."""
     (visitors,) = _per_list(visits, len(listed.lists), F.count("*"))
-    active = np.flatnonzero(visitors * listed.sizes)
-    tiling = {
-        "list_id": active.astype(np.int32),
-        "query_blocks": np.ceil(visitors[active] / block_rows).astype(np.int32),
-        "member_blocks": np.ceil(listed.sizes[active] / block_rows).astype(np.int32),
-    }
+    query_blocks, member_blocks = (np.ceil(rows / block_rows).astype(np.int32) for rows in (visitors, listed.sizes))
+    active = np.flatnonzero(visitors * listed.sizes).astype(np.int32)
+    tiling = {"list_id": active, "query_blocks": query_blocks[active], "member_blocks": member_blocks[active]}
     tiles = F.broadcast(visits.sparkSession.createDataFrame(pa.table(tiling)))
+    shuffled_rows = visitors @ member_blocks + listed.sizes @ query_blocks
+    tasks = task_count(visits.sparkSession, shuffled_rows, _BLOCKS_PER_TASK * block_rows)
     tile = ["list_id", "query_block", "member_block"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
@@ -164,7 +164,7 @@ def _scan_lists(visits: DataFrame, listed: ListedMembers, count: int, block_rows
         other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
         placed = rows.join(tiles, "list_id").select(*rows.columns, own_block, other_blocks)
         # Both sides may stem from one table. Naming the columns afresh keeps Spark from confusing them.
-        return placed.toDF(*placed.columns).repartition(shuffle_partitions(rows), *tile).groupBy(*tile)
+        return placed.toDF(*placed.columns).repartition(tasks, *tile).groupBy(*tile)
 
     def search(queries: pa.Table, members: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_best_members(queries, members, count), _best_members_schema())

@@ -94,7 +94,7 @@ def test_a_new_model_gets_a_new_version_and_must_match_the_dimension(spark, stor
 def test_too_many_sentences_are_joined_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "_BROADCAST_VECTORS", 1)
     texts = spark.range(6).select("id", F.when(F.col("id") > 0, F.hex(F.col("id") % 2)).alias("weather_description"))
-    joined = embeddings.with_vectors(texts, embeddings.distinct_sentences(texts, ENCODER))
+    joined = embeddings.with_vectors(texts, ENCODER)
     assert "Broadcast" not in plan_of(joined)
     vectors = by_key(joined, "id", "embedding")
     assert vectors[0] is None and vectors[1] == vectors[3] != vectors[2] == vectors[4]
