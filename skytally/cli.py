@@ -1,5 +1,6 @@
 """Run a job: `python -m skytally <command>`. Settings come from options or from SKYTALLY_* variables."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -10,7 +11,7 @@ from skytally import settings
 from skytally.jobs import daily, embed, index, ingest, migrate, poll, repair, setup, similar, sync
 from skytally.operators import search
 from skytally.plans.catalog import PLANS
-from skytally.schemas import EMBEDDINGS, LEGACY_READINGS, LOCATIONS, READINGS, RESPONSES, WAREHOUSE
+from skytally.schemas import EMBEDDINGS, EMBEDDING_DIMENSION, LEGACY_READINGS, LOCATIONS, READINGS, RESPONSES, WAREHOUSE
 from skytally.session import build_session
 from skytally.sources.database import Database
 from skytally.sources.encoders import Encoder, HashingEncoder, SentenceTransformerEncoder
@@ -56,6 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except settings.MissingSetting as missing:
         parser.error(str(missing))
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("skytally").setLevel(logging.INFO)
     result = options.run(SparkSession.getActiveSession() or build_session(f"skytally {options.command}"), options)
     if isinstance(result, str):
         print(result)
@@ -135,8 +138,8 @@ def _embed(spark: SparkSession, options: Namespace) -> str:
     """Describe and embed the pending readings, or with --again all stored texts after a change of model."""
     store, encoder = Store(spark, options.store), _encoder(options)
     if options.again:
-        return f"embedded {embed.embed_again(store, encoder)} readings again"
-    return f"embedded {embed.embed_pending(store, store.read(READINGS), encoder)} readings"
+        return f"embedded {embed.embed_again(store, encoder, options.dimension)} readings again"
+    return f"embedded {embed.embed_pending(store, store.read(READINGS), encoder, dimension=options.dimension)} readings"
 
 
 def _search(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -176,7 +179,7 @@ def _stream_sync(spark: SparkSession, options: Namespace) -> str:
 def _stream_embed(spark: SparkSession, options: Namespace) -> str:
     """Describe and embed readings as they are stored."""
     feed = _feed(spark, options.store, options)
-    loading.start_embedding(feed, feed.source, _encoder(options)).awaitTermination()
+    loading.start_embedding(feed, feed.source, _encoder(options), dimension=options.dimension).awaitTermination()
     return "caught up"
 
 
@@ -224,7 +227,9 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Table:
 
 
 def _encoder(options: Namespace) -> Encoder:
-    return HashingEncoder() if options.model == "hashing" else SentenceTransformerEncoder(options.model)
+    if options.model == "hashing":
+        return HashingEncoder(options.dimension)
+    return SentenceTransformerEncoder(options.model, options.dimension)
 
 
 def _feed(spark: SparkSession, folder: str, options: Namespace) -> Feed:
@@ -232,7 +237,7 @@ def _feed(spark: SparkSession, folder: str, options: Namespace) -> Feed:
 
 
 def _parser() -> ArgumentParser:
-    shown, table, recent, streamed = (ArgumentParser(add_help=False) for _ in range(4))
+    shown, table, recent, streamed, encoding = (ArgumentParser(add_help=False) for _ in range(5))
     shown.add_argument("--output", help="write the whole result to this new folder instead of showing its first rows")
     shown.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     shown.add_argument("--show", type=int, default=40, help="rows to show")
@@ -240,6 +245,7 @@ def _parser() -> ArgumentParser:
     recent.add_argument("--days", type=int, help="read only the runs of today and this many days before")
     streamed.add_argument("--every", type=float, help="seconds between batches; without it, catch up and end")
     streamed.add_argument("--max-files", type=int, help="the most files in one batch")
+    encoding.add_argument("--dimension", type=int, default=EMBEDDING_DIMENSION, help="values in the model's vectors")
 
     parser = ArgumentParser(prog="skytally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -263,12 +269,12 @@ def _parser() -> ArgumentParser:
     repairing = command("repair", _repair, ["store"])
     repairing.add_argument("what", choices=["location-ids", "countries", "time-shift"])
     repairing.add_argument("--points", help=_SETTINGS["points"])
-    command("embed", _embed, ["store", "model"]).add_argument("--again", action="store_true")
+    command("embed", _embed, ["store", "model"], encoding).add_argument("--again", action="store_true")
     searching = command("search", _search, ["store"], shown)
     searching.add_argument("location")
     searching.add_argument("--limit", type=int, default=search.LIMIT)
     searching.add_argument("--probes", type=int, help="read only this many lists of the index")
-    phrasing = command("search-text", _search_text, ["store", "model"], shown)
+    phrasing = command("search-text", _search_text, ["store", "model"], encoding, shown)
     phrasing.add_argument("phrases", nargs="+")
     phrasing.add_argument("--limit", type=int, default=search.LIMIT)
     indexing = command("index", _index, ["store"])
@@ -276,7 +282,7 @@ def _parser() -> ArgumentParser:
     indexing.add_argument("--lists", type=int, default=100)
     command("stream-ingest", _stream_ingest, ["landing", "store"], streamed)
     command("stream-sync", _stream_sync, ["store", "warehouse"], table, streamed)
-    command("stream-embed", _stream_embed, ["store", "model"], streamed)
+    command("stream-embed", _stream_embed, ["store", "model"], encoding, streamed)
     summarising = command("stream-summary", _stream_summary, ["store", "results"], streamed, shown)
     summarising.add_argument("summary", choices=_SUMMARIES)
     command("stream-validation", _stream_validation, ["store", "results"], streamed, shown)

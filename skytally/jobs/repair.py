@@ -1,5 +1,6 @@
 """One-off corrections of stored tables. Each publishes a new version, and a second run changes no value."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from skytally.operators.locations import fill_countries, fill_location_ids
 from skytally.schemas import LEGACY_READINGS, LOCATIONS, STAGED_READINGS, TableSpec
 from skytally.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 FILLED_STAGED_READINGS = STAGED_READINGS.with_columns(was_filled="boolean")
 REPAIRED_LEGACY_READINGS = LEGACY_READINGS.with_columns(repaired="boolean")
 DROPPED_LEGACY_READINGS = TableSpec("dropped_legacy_readings", LEGACY_READINGS.columns)
@@ -20,7 +23,10 @@ DROPPED_LEGACY_READINGS = TableSpec("dropped_legacy_readings", LEGACY_READINGS.c
 def backfill_location_ids(store: Store) -> int:
     """Fill in the staged rows' missing location ids by name, and return how many rows still lack one."""
     store.table(FILLED_STAGED_READINGS).replace(fill_location_ids(store.read(STAGED_READINGS), store.read(LOCATIONS)))
-    return store.read(STAGED_READINGS, F.col("location_id").isNull()).count()
+    lacking = store.read(STAGED_READINGS, F.col("location_id").isNull()).count()
+    if lacking:
+        log.warning("%d staged rows still lack a location id and cannot be inserted", lacking)
+    return lacking
 
 
 def fill_missing_countries(store: Store, points: DataFrame) -> None:

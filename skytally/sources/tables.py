@@ -10,6 +10,7 @@ when it was read. Each table may have one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from skytally.functions.times import instant, utc_date
 from skytally.schemas import TableSpec, ddl
 from skytally.sources.files import FileSystem, glob_from
 
+log = logging.getLogger(__name__)
+
 
 class MissingTable(LookupError):
     """A table that a job reads does not exist."""
@@ -139,6 +142,7 @@ class Table:
                 self._publish_version(staged, 0)
             elif count:
                 self._files.publish(f"{staged}/{folder}", f"{self.folder()}/{folder}")
+        log.info("appended %d rows to %s", count, self.path)
         return count
 
     def replace(self, rows: DataFrame) -> int:
@@ -146,6 +150,7 @@ class Table:
         with self._staging() as staged:
             count = self._write(rows, self.columns(), f"{staged}/load=0")
             self._publish_version(staged, (self.version() or 0) + 1)
+        log.info("published a new version of %s with %d rows", self.path, count)
         return count
 
     def compact(self) -> int:

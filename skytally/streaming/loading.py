@@ -12,7 +12,7 @@ from skytally.jobs.embed import embed_pending
 from skytally.jobs.ingest import ingest
 from skytally.operators.flatten import warehouse_rows
 from skytally.operators.reconciling import not_yet_in
-from skytally.schemas import LOCATIONS, READINGS, RESPONSES, WAREHOUSE, TableSpec
+from skytally.schemas import EMBEDDING_DIMENSION, LOCATIONS, READINGS, RESPONSES, WAREHOUSE, TableSpec
 from skytally.sources.encoders import Encoder
 from skytally.sources.store import Store
 from skytally.sources.tables import on_days_of
@@ -36,7 +36,15 @@ def start_sync(feed: Feed, output: Store, spec: TableSpec = WAREHOUSE) -> Stream
 
 
 def start_embedding(
-    feed: Feed, store: Store, encoder: Encoder, describer: Describer = banded_sentence
+    feed: Feed,
+    store: Store,
+    encoder: Encoder,
+    describer: Describer = banded_sentence,
+    dimension: int = EMBEDDING_DIMENSION,
 ) -> StreamingQuery:
     """Describe and embed complete readings as they are stored."""
-    return feed.start(READINGS, "embed", store, lambda readings, _: embed_pending(store, readings, encoder, describer))
+
+    def embed(readings: DataFrame, _: int) -> None:
+        embed_pending(store, readings, encoder, describer, dimension)
+
+    return feed.start(READINGS, "embed", store, embed)

@@ -1,5 +1,7 @@
 """Every plan that has SQL gives the same rows as DuckDB running that SQL on the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skytally.plans import sql_names, sql_of
@@ -7,10 +9,23 @@ from skytally.plans.catalog import PLANS
 from tests.helpers import assert_same_rows, database_over, rows
 
 
-@pytest.mark.parametrize("name", sql_names())
-def test_plan_matches_its_sql(spark, data_root, name):
-    folder, (plan, is_partial, _) = data_root / "sf0.01", name.partition("_without_")
+def compare(spark, folder, name):
+    plan, is_partial, _ = name.partition("_without_")
     result, stated = PLANS[plan](spark, str(folder)), database_over(folder).execute(sql_of(name))
     columns = [column for column, *_ in stated.description]
     assert is_partial or result.columns == columns
     assert_same_rows(rows(result, *columns), stated.fetchall())
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root):
+    """The selected comparisons, run a few at a time, since one small plan leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, spark, data_root / "sf0.01", name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sql_names())
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()
