@@ -130,7 +130,7 @@ def neighbour_graph(
 
 def search_phrases(
     phrases: Sequence[str],
-    embeddings: DataFrame,
+    descriptions: DataFrame,
     readings: DataFrame,
     locations: DataFrame,
     encoder: Encoder,
@@ -142,7 +142,7 @@ def search_phrases(
     Stored vectors may stem from any earlier model, so the texts are encoded again by the one that encodes the
     phrases. Each is read together with the describer's sentence, which finds a 'scorching' day under 'very hot' too.
     """
-    texts = embeddings.select("id", "weather_description").dropna()
+    texts = descriptions.select("id", "weather_description").dropna()
     wording = F.concat_ws("; ", texts["weather_description"], describer(*map(F.col, MEASURES)))
     members = neighbours.distinct_members(texts.join(readings, "id").select("id", wording.alias("key")), limit)
     typed = pa.table({"key": pa.array(sorted(set(phrases)), pa.string())})

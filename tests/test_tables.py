@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,12 @@ def test_a_working_copy_lies_in_the_shared_folder_and_leaves_the_original_alone(
     assert copy.root.startswith(spark.conf.get("spark.checkpoint.dir", ""))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_work_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_keyed_table_shows_the_latest_state_of_each_key(spark, store):
     table = store.keyed_table(SCORES)
     for batch in ({"a": 1, "b": 1, "c": 1}, {"a": 2, "b": None, "c": None}, {"c": 3}):
