@@ -1,36 +1,42 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020).
+"""Connected components by contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 
-In each pass every node merges into the lowest-hashed of itself and its neighbours. The graph shrinks by a constant
+In each pass every node merges into the lowest of itself and its neighbours. The first passes go by the nodes' own
+order, which folds stars and cliques at once. Later ones go by a fresh hash each, which shrinks any graph by a constant
 share per pass, so even a very long chain takes a logarithmic number of passes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.operators.frames import salted_join
 from skytally.sources.files import checkpointed
 
+_ORDERED_PASSES = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For undirected links `(a, b)`, every linked `node` with its `component`, which is named after one member."""
+    """For materialised, undirected links `(a, b)`, every linked `node` with its `component`: the least node in it."""
     links = links.where(F.col("a") != F.col("b"))
     passes = []
     while not links.isEmpty():
-        passes.append(checkpointed(_merges(links, seed=len(passes))))
+        passes.append(checkpointed(_merges(links, number=len(passes))))
         links = checkpointed(_relink(links, passes[-1]))
 
-    components = passes.pop() if passes else links.toDF("node", "component")
-    for merges in reversed(passes):
-        components = merges.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return components
+    ordered, hashed = passes[:_ORDERED_PASSES], passes[_ORDERED_PASSES:]
+    if hashed:
+        ordered.append(_named_after_least(checkpointed(_composed(hashed))))
+    return _composed(ordered) if passes else links.toDF("node", "component")
+
 
+def _merges(links: DataFrame, number: int) -> DataFrame:
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+    if number < _ORDERED_PASSES:
+        return ends.groupBy("node").agg(F.min(F.least("a", "b")).alias("component"))
 
-def _merges(links: DataFrame, seed: int) -> DataFrame:
-    lower = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in "ab"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["end"].alias("component"))
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(number), end).alias("hash"), F.col(end).alias("end"))
+
+    return ends.groupBy("node").agg(F.min(F.least(ranked("a"), ranked("b")))["end"].alias("component"))
 
 
 def _relink(links: DataFrame, merges: DataFrame) -> DataFrame:
@@ -41,3 +47,17 @@ def _relink(links: DataFrame, merges: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
+
+
+def _composed(passes: list[DataFrame]) -> DataFrame:
+    components = passes[-1]
+    for merges in reversed(passes[:-1]):
+        components = merges.join(components.toDF("component", "final"), "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return components
+
+
+def _named_after_least(components: DataFrame) -> DataFrame:
+    names = components.groupBy("component").agg(F.min("node").alias("least"))
+    return salted_join(components, names, "component", "node").select("node", F.col("least").alias("component"))

@@ -39,6 +39,18 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join a `lookup` to rows among which one key may be hot, whatever the session's settings.
+
+    A key's rows are dealt over all tasks by `spread_by`, and its lookup row is copied only to those that need it.
+    The rows are read twice, so they should be materialised.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * salts)))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def add_missing_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add each absent column as nulls of its SQL type. Columns that exist keep their values."""
     absent = {name: data_type for name, data_type in columns.items() if name not in rows.columns}
