@@ -6,23 +6,43 @@ Each returns a compact report, in which digests stand for the texts and token id
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.llm.chat import format_conversations, parsed_turns, text_under_loss
 from skytally.llm.decontamination import find_contamination
+from skytally.llm.language import fit_languages, identify_languages
+from skytally.llm.likelihood import fit_subword_model, score_likelihood
+from skytally.llm.near_duplicates import group_near_duplicates
 from skytally.llm.packing import pack_documents
+from skytally.llm.quality import apply_cascade, plan_cascade
 from skytally.llm.substrings import remove_repeats
+from skytally.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
+VOCABULARY_FILE = "piece_bpe_32k.model"
+# For each model, the number of folds and the one that it does not learn from.
+_LIKELIHOOD_FOLD, _TOXICITY_FOLD, _LANGUAGE_FOLD = (7, 2), (4, 2), (3, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> Path:
-    """The production tokenizer's file, in `folder` or else in the one that `TOKENIZER_DIR` names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A tokenizer's file in `folder`, or else in the one that `TOKENIZER_DIR` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is in that fold, by the CRC-32 of its id. Its text has no part in that."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier learnt from the labelled documents, but for the quarter that is held out to judge it."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels.where(~in_fold(*_TOXICITY_FOLD)))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +60,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's pieces lie in sequences of 4,096 tokens, with a checksum of their ids."""
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(), END_ID)
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER_FILE), END_ID)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
@@ -49,3 +69,66 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def subword_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under subword and whole-word models learnt from six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), in_fold(*_LIKELIHOOD_FOLD)
+    model = fit_subword_model(docs.where(~held_out), tokenizer_file(VOCABULARY_FILE))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return score_likelihood(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that is at least 0.3."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", in_fold(*_TOXICITY_FOLD).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where documents are linked from a similarity of 0.85 on."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), similarity=0.85).drop("n_rows")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main measures, whether it is too short or repetitive, and whether all rules let it pass."""
+    docs = read_table(spark, data_dir, "documents")
+    report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base_failed = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
+    judged = apply_cascade(docs, plan_cascade(docs), report)
+    return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models learnt from two thirds of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*_LANGUAGE_FOLD)
+    identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def formatting_audit(turns: DataFrame) -> DataFrame:
+    """Format conversations, and report per conversation what can be read back from the text and its loss mask."""
+    parts = format_conversations(turns).withColumn("turns", parsed_turns(F.col("text")))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    read_back = F.struct(
+        F.isnull("part"),
+        "part",
+        F.array_join(lines, "").alias("said"),
+        text_under_loss(F.col("text"), F.col("loss_spans")).alias("learnt"),
+    )
+    conversations = parts.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(read_back)).alias("parts"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
+    learnt = F.array_join("parts.learnt", "")
+    return conversations.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.said", ""), 256).alias("turns_sha256"),
+        F.length(learnt).cast("bigint").alias("loss_chars"),
+        F.sha2(learnt, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,11 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
 
 
+def bucket_column(hashes: str, buckets: int) -> Column:
+    """`bucket_of` for hashes that Spark holds as signed numbers."""
+    return F.shiftrightunsigned(F.shiftrightunsigned(hashes, 32) * buckets, 32)
+
+
 def short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Hashes cut down to their bucket and, below that, the 32 bits that a packet carries.
 
@@ -71,16 +76,21 @@ def packet_schema(**element_types: str) -> str:
     return f"target bigint, origin bigint, {arrays}"
 
 
-def packets(origin: int, targets: np.ndarray, **values: np.ndarray) -> pa.Table:
+def packets(origin: int, targets: np.ndarray, **values: np.ndarray | pa.Array) -> pa.Table:
     """One packet for each distinct target, with its values in their given order."""
-    order = stable_order(targets) if np.any(targets[1:] < targets[:-1]) else slice(None)
-    targets = targets[order]
+    if np.any(targets[1:] < targets[:-1]):
+        order = stable_order(targets)
+        targets, values = targets[order], {name: array.take(order) for name, array in values.items()}
     offsets = run_offsets(targets)
     header = {"target": targets[offsets[:-1]], "origin": np.full(len(offsets) - 1, origin)}
-    return pa.table(header | {name: as_lists(array[order], offsets) for name, array in values.items()})
+    return pa.table(header | {name: as_lists(array, offsets) for name, array in values.items()})
+
+
+def origins(received: pa.Table, name: str) -> np.ndarray:
+    """Where each value in the packets' arrays of that name comes from."""
+    return np.repeat(received["origin"].to_numpy(), pc.list_value_length(received[name]).to_numpy())
 
 
 def unpacked(received: pa.Table, names: Sequence[str]) -> list[np.ndarray]:
-    """The origin of every value in the packets, followed by the named arrays laid end to end."""
-    origins = np.repeat(received["origin"].to_numpy(), pc.list_value_length(received[names[0]]).to_numpy())
-    return [origins, *(pc.list_flatten(received[name]).to_numpy() for name in names)]
+    """The `origins`, followed by the packets' named arrays laid end to end."""
+    return [origins(received, names[0]), *(pc.list_flatten(received[name]).to_numpy() for name in names)]

@@ -37,13 +37,28 @@ class Words:
         # The padding lets eight bytes be read at once from any position.
         self._written = b"".join([memoryview(joined.buffers()[2] or b"")[: self.byte_offsets[-1]], b"\n" * 8])
         self.data = self._written.lower() if fold_case else self._written
-        inside = self.marks(word_bytes)
-        self.starts, self.ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T.copy()
-        self.offsets = np.searchsorted(self.starts, self.byte_offsets)
+        self._word_bytes = word_bytes
 
     def __len__(self) -> int:
         return len(self.starts)
 
+    @cached_property
+    def _bounds(self) -> np.ndarray:
+        inside = self.marks(self._word_bytes)
+        return (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T.copy()
+
+    @property
+    def starts(self) -> np.ndarray:
+        return self._bounds[0]
+
+    @property
+    def ends(self) -> np.ndarray:
+        return self._bounds[1]
+
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        return np.searchsorted(self.starts, self.byte_offsets)
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
