@@ -66,14 +66,15 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     learner: Ftrl = Ftrl(),
-    passes: int = 2,
-    epochs: int = 4,
+    passes: int = 4,
+    epochs: int = 2,
     max_examples: int = 40_000,
     max_weights: int = 200_000,
     task_bytes: int = 8 << 20,
 ) -> ToxicityModel:
     """Learn from the texts of the documents that `labels` (`doc_id`, `label`) mark as 0 or 1.
 
+    The tasks' states are mixed after each of the `passes`, in which every task goes `epochs` times over its examples.
     Of more than `max_examples` labels, that many are drawn by the hash of their id. Labels without an id, a value or a
     document are ignored, and equal examples count once. Should L1 leave more than `max_weights`, the strongest stay.
     Without examples, every text scores 0. The model does not depend on the order or partitioning of the rows.
