@@ -1,9 +1,11 @@
 """The corpus operators with production settings, as functions of `(spark, data_dir)`, a folder of Parquet tables.
 
-Each returns a compact report, in which digests stand for the texts and token ids that the operator produced.
+Each returns a compact report, in which digests stand for the texts and token ids that the operator produced. Where
+plain SQL can state a report, `sql/<report>.sql` does so in DuckDB's dialect, and the tests compare the two.
 """
 
 import os
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +27,12 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 _LIKELIHOOD_FOLD, _TOXICITY_FOLD, _LANGUAGE_FOLD = (7, 2), (4, 2), (3, 1)
 
 
+def reference_sql() -> dict[str, str]:
+    """The SQL of each report that has some, by the report's name."""
+    folder = files(__package__) / "sql"
+    return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in folder.iterdir()}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
