@@ -64,9 +64,9 @@ def least_squares(target: Column, first: Column, second: Column) -> Column:
     return F.when(unique, F.struct(a.alias("a"), b.alias("b"), c.alias("c"), F.sqrt(unexplained).alias("rms_error")))
 
 
-def in_sample(value: Column | str, share: float, seed: int = 0) -> Column:
+def in_sample(value: Column | str, share: Column | float, seed: int = 0) -> Column:
     """True for about `share` of all values. It goes by their hash, so partitioning and retries do not change it."""
-    return F.xxhash64(F.lit(seed), value) / 2.0**64 + 0.5 <= float(share)
+    return F.xxhash64(F.lit(seed), value) / 2.0**64 + 0.5 <= share
 
 
 def _variance_in_tenths(measure: str) -> tuple[Column, Column]:

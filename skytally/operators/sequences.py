@@ -1,8 +1,8 @@
 """Comparing each reading with those around it, when one location may hold a third of the table.
 
-A window over `location_id` would sort all of a location's readings in one task. Instead its history is cut into
-slices of time, windows run within slices, and only the ends of the slices are matched up per location.
-`(location_id, reading_time)` must be unique.
+A window over `location_id` would sort all of a location's readings in one task. Instead, as in a range partitioning, a
+small random sample of readings cuts the histories into slices of like size, however the readings are distributed over
+locations and time. After that the table is scanned and shuffled once. `(location_id, reading_time)` must be unique.
 """
 
 from collections.abc import Mapping
@@ -10,78 +10,59 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skytally.functions.times import WEEK, micros, micros_between, period_number
+from skytally.functions.stats import in_sample
 
-SLICE_ROWS = 10_000
-_CROWDED_WEEKS = 100_000
+MIN_SLICE_ROWS = 10_000
+# With this many cuts for each `slice_rows` readings, one slice in ten million is longer than that.
+_CUTS_PER_SLICE = 16
 
 
-def sliced(readings: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Add `_slice`, the start of a reading's slice: its week, or an equal part of a week crowded with readings.
+def sliced(readings: DataFrame, slice_rows: float | None = None) -> DataFrame:
+    """Add `_slice`, which numbers a location's slices in time, and `_is_cut`, which marks the last reading of each.
 
-    A week of n rows gets at most √n parts, so neither a slice nor the list of slices outgrows a task. Only the most
-    crowded weeks are divided, which bounds the broadcast; any other holds under a 100,000th of the table.
+    A slice holds at most about `slice_rows`, by default a shuffle partition's fair share of the table. So the cuts,
+    which are broadcast, are about 16 for each partition, whatever the table's size.
     """
-    weekly = readings.withColumn("_week", period_number("reading_time", WEEK))
-    parts = F.least(F.ceil(F.col("rows") / slice_rows), F.ceil(F.sqrt("rows")))
-    crowded = (
-        weekly.groupBy("location_id", "_week")
-        .agg(F.count("*").alias("rows"), micros_between(F.min("reading_time"), F.max("reading_time")).alias("span"))
-        .where(F.col("rows") > slice_rows)
-        .orderBy(F.desc("rows"), "location_id", "_week")
-        .limit(_CROWDED_WEEKS)
-        .select("location_id", "_week", F.ceil((F.col("span") + 1) / parts).alias("_width"))
-    )
-    time, week = F.unix_micros("reading_time"), F.lit(micros(WEEK))
-    start = time - F.pmod(F.pmod(time, week), F.coalesce("_width", week))
-    return weekly.join(F.broadcast(crowded), ["location_id", "_week"], "left").select(
-        *readings.columns, start.alias("_slice")
-    )
+    spark, time = readings.sparkSession, F.unix_micros("reading_time")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = _CUTS_PER_SLICE / (slice_rows or max(MIN_SLICE_ROWS, readings.count() / partitions))
+    drawn = readings.where(in_sample(F.struct("location_id", "reading_time"), share))
+    cuts = drawn.groupBy("location_id").agg(F.sort_array(F.collect_list(time)).alias("_cuts")).toArrow()
+
+    rows = readings.join(F.broadcast(spark.createDataFrame(cuts)), "location_id", "left").withColumn("_slice", F.lit(0))
+    # A binary search for the number of cuts before each reading.
+    for bit in reversed(range(max(map(len, cuts["_cuts"]), default=0).bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        rows = rows.withColumn("_slice", F.when(F.get("_cuts", further - 1) < time, further).otherwise(F.col("_slice")))
+    return rows.select(*readings.columns, "_slice", F.get("_cuts", "_slice").eqNullSafe(time).alias("_is_cut"))
 
 
 def with_neighbours(
     readings: DataFrame,
     previous: Mapping[str, str],
     following: Mapping[str, str] | None = None,
-    slice_rows: int = SLICE_ROWS,
+    slice_rows: float | None = None,
 ) -> DataFrame:
     """Add values of the same location's previous and following reading. Both map a new column to its source.
 
-    Each slice lends a copy of its last reading to the next slice, and of its first to the one before.
+    The reading at a cut is lent to the next slice too, so slices need nothing from each other.
     """
-    following = following or {}
-    rows = sliced(readings, slice_rows)
-    slices = Window.partitionBy("location_id").orderBy("_slice")
-    carried = list(dict.fromkeys(["reading_time", *previous.values(), *following.values()]))
-    ends = {"last": (F.max_by, F.lead)} | ({"first": (F.min_by, F.lag)} if following else {})
-
-    end_values = [
-        pick(name, "reading_time").alias(f"{end}_{name}") for end, (pick, _) in ends.items() for name in carried
-    ]
-    copies = [
-        F.struct(borrower("_slice").over(slices).alias("_slice"), *(F.col(f"{end}_{n}").alias(n) for n in carried))
-        for end, (_, borrower) in ends.items()
-    ]
-    lent = (
-        rows.groupBy("location_id", "_slice")
-        .agg(*end_values)
-        .select("location_id", F.array(*copies).alias("copies"))
-        .select("location_id", F.inline("copies"), F.lit(True).alias("_lent"))
-        .where(F.col("_slice").isNotNull())
-    )
-    return (
-        rows.withColumn("_lent", F.lit(False))
-        .unionByName(lent, allowMissingColumns=True)
-        .withColumns(
-            {name: F.lag(source).over(_within_slice()) for name, source in previous.items()}
-            | {name: F.lead(source).over(_within_slice()) for name, source in following.items()}
-        )
-        .where(~F.col("_lent"))
-        .drop("_slice", "_lent")
+    neighbours = {name: F.lag(source).over(_within_slice()) for name, source in previous.items()}
+    neighbours |= {name: F.lead(source).over(_within_slice()) for name, source in (following or {}).items()}
+    rows = (
+        sliced(readings, slice_rows)
+        .withColumn("_lent", F.explode(F.when(F.col("_is_cut"), F.lit([0, 1])).otherwise(F.lit([0]))))
+        .withColumn("_slice", F.col("_slice") + F.col("_lent"))
+        .withColumns(neighbours)
     )
+    if not following:
+        return rows.where(F.col("_lent") == 0).select(*readings.columns, *neighbours)
+    # Of a cut's two copies, one has seen what precedes it and the other what follows.
+    at_cuts = rows.where("_is_cut").groupBy(readings.columns).agg(*(F.max(name).alias(name) for name in neighbours))
+    return rows.where(~F.col("_is_cut")).select(at_cuts.columns).union(at_cuts)
 
 
-def equal_runs(readings: DataFrame, measure: str, min_length: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def equal_runs(readings: DataFrame, measure: str, min_length: int, slice_rows: float | None = None) -> DataFrame:
     """Longest stretches of at least `min_length` consecutive readings with the same non-null `measure`."""
     value, in_slice = F.col(measure), _within_slice()
     at_end = F.lag("reading_time").over(in_slice).isNull() | F.lead("reading_time").over(in_slice).isNull()
