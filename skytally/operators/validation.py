@@ -37,11 +37,11 @@ def rules(limits: Limits = EARTH) -> dict[str, Column]:
     }
 
 
-def error_list(reasons: dict[str, Column]) -> Column:
+def error_list(reasons: dict[str | None, Column]) -> Column:
     """The non-null reasons as an array of `(field, reason)`."""
 
-    def listed(field: str, reason: Column) -> Column:
-        error = F.struct(F.lit(field).alias("field"), reason.alias("reason"))
+    def listed(field: str | None, reason: Column) -> Column:
+        error = F.struct(F.lit(field).cast("string").alias("field"), reason.alias("reason"))
         return F.when(reason.isNull(), F.array()).otherwise(F.array(error))
 
     return F.concat(*(listed(field, reason) for field, reason in reasons.items()))
