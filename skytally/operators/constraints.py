@@ -3,16 +3,16 @@
 Each check returns what is wrong, with a `violations` count per row.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.keys import without_keys
 
-Checks = Mapping[str, DataFrame]
-"""The findings of a table's checks, by the name of the rule."""
+Checks = Sequence[DataFrame]
+"""The results of a table's checks: between them, one row `(rule, violations)` for each rule."""
 
 
 class ConstraintViolation(ValueError):
@@ -38,37 +38,41 @@ def unknown_keys(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
 
 
 def reading_checks(readings: DataFrame, locations: DataFrame, id_column: str = "id") -> Checks:
-    return {
-        "id_unique": repeated_keys(readings, id_column),
-        "location_id_not_null": null_counts(readings, "location_id"),
-        "reading_time_not_null": null_counts(readings, "reading_time"),
-        "location_time_unique": repeated_keys(readings, "location_id", "reading_time"),
-        "location_exists": unknown_keys(readings, "location_id", locations),
-    }
+    """All five rules in two scans: one of the ids, and one of the keys."""
+    location, time, copies = F.col("location_id"), F.col("reading_time"), F.col("count")
+    known = locations.select(F.col("id").alias("location_id"), F.lit(True).alias("known")).distinct()
+    per_location = (
+        readings.groupBy(location, time)
+        .count()
+        .groupBy(location)
+        .agg(
+            F.sum(copies).alias("rows"),
+            F.sum(F.when(time.isNull(), copies)).alias("timeless"),
+            F.sum(F.when(time.isNotNull() & location.isNotNull(), copies - 1)).alias("repeats"),
+        )
+        .join(known, "location_id", "left")
+    )
+    of_keys = _tally(
+        per_location,
+        location_id_not_null=F.when(location.isNull(), F.col("rows")),
+        reading_time_not_null=F.col("timeless"),
+        location_time_unique=F.col("repeats"),
+        location_exists=F.when(location.isNotNull() & F.isnull("known"), F.col("rows")),
+    )
+    return [_unique("id_unique", readings, id_column), of_keys]
 
 
 def legacy_checks(legacy: DataFrame) -> Checks:
-    return {
-        "id_unique": repeated_keys(legacy, "id"),
-        "location_time_unique": repeated_keys(legacy, "location_name", "reading_time"),
-    }
+    return [_unique("id_unique", legacy, "id"), _unique("location_time_unique", legacy, "location_name", "reading_time")]
 
 
 def location_checks(locations: DataFrame) -> Checks:
-    return {"id_unique": repeated_keys(locations, "id"), "name_unique": repeated_keys(locations, "name")}
+    return [_unique("id_unique", locations, "id"), _unique("name_unique", locations, "name")]
 
 
 def audit(tables: Mapping[str, Checks]) -> DataFrame:
     """One row per table and rule with its number of violations, also when there are none."""
-    totals = (
-        findings.agg(
-            F.lit(table).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.coalesce(F.sum("violations"), F.lit(0)).alias("violations"),
-        )
-        for table, checks in tables.items()
-        for rule, findings in checks.items()
-    )
+    totals = (rules.select(F.lit(table).alias("table_name"), "*") for table in tables for rules in tables[table])
     return reduce(DataFrame.unionByName, totals).withColumn("passed", F.col("violations") == 0)
 
 
@@ -77,3 +81,12 @@ def enforce(tables: Mapping[str, Checks]) -> None:
     broken = [f"{row.table_name}.{row.rule} ({row.violations})" for row in audit(tables).collect() if not row.passed]
     if broken:
         raise ConstraintViolation("broken rules: " + ", ".join(broken))
+
+
+def _unique(rule: str, rows: DataFrame, *key: str) -> DataFrame:
+    return _tally(repeated_keys(rows, *key), **{rule: F.col("violations")})
+
+
+def _tally(findings: DataFrame, **violations: Column) -> DataFrame:
+    totals = findings.agg(*(F.coalesce(F.sum(count), F.lit(0)).alias(rule) for rule, count in violations.items()))
+    return totals.unpivot([], list(violations), "rule", "violations")

@@ -121,17 +121,22 @@ def standardised(features: DataFrame, scaling: DataFrame) -> DataFrame:
     return features.withColumn("point", F.array(*map(scaled, CLIMATE_FEATURES)))
 
 
-def with_clusters(points: DataFrame, clusters: int) -> DataFrame:
-    """Add each `point`'s k-means `cluster_id`. A start that leaves a cluster empty is followed by another."""
+def with_clusters(points: DataFrame, clusters: int, max_passes: int = 1000) -> DataFrame:
+    """Add each `point`'s k-means `cluster_id`.
+
+    A start that leaves a cluster empty, or has not settled after `max_passes`, is followed by another. If none of them
+    works out, that is an error.
+    """
     wanted = points.select("point").distinct().limit(clusters).count()
     if wanted < 2:
         return points.withColumn("cluster_id", F.lit(0))
     vectors = points.withColumn("features", array_to_vector("point"))
     for seed in _CLUSTERING_SEEDS:
-        model = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=200, predictionCol="cluster_id").fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-    return model.transform(vectors).drop("features")
+        trainer = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=max_passes, predictionCol="cluster_id")
+        model = trainer.fit(vectors)
+        if sum(size > 0 for size in model.summary.clusterSizes) == wanted and model.summary.numIter < max_passes:
+            return model.transform(vectors).drop("features")
+    raise RuntimeError(f"k-means did not settle on {wanted} clusters from any of {len(_CLUSTERING_SEEDS)} starts")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

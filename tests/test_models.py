@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from skytally.jobs import train
-from skytally.operators.models import CLIMATE_FEATURES
+from skytally.operators.models import CLIMATE_FEATURES, with_clusters
 from skytally.plans.monitoring import daily_cycle_anomalies
 from skytally.plans.reports import next_day_temp_forecast
 from skytally.schemas import READINGS
@@ -94,3 +94,9 @@ def test_fewer_climates_than_clusters_get_one_each(spark, store, climates):
     clusters = by_key(train.cluster_climates(store), "location_id", "cluster_id")
     assert clusters == {location: clusters[location % climates] for location in range(12)}
     assert len(set(clusters.values())) == climates
+
+
+def test_clusters_that_have_not_settled_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("skytally.operators.models._CLUSTERING_SEEDS", range(2))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        with_clusters(spark.range(200).selectExpr("array(sin(id), cos(3 * id)) AS point"), 5, max_passes=1)

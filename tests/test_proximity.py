@@ -47,3 +47,4 @@ def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     components = by_key(connected_components(chain.union(hub)), "node", "component")
     assert len(components) == 1002
     assert len(set(components.values())) == len({(node <= 500, label) for node, label in components.items()}) == 2
+    assert all(label <= node and components[label] == label for node, label in components.items())
