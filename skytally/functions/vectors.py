@@ -41,6 +41,10 @@ def rounded_distance(similarity: np.ndarray) -> np.ndarray:
     return np.round(np.clip(1.0 - similarity, 0.0, 2.0), DISTANCE_PLACES)
 
 
+def angle(cosine: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosine, -1.0, 1.0))
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Every row scaled to length 1; an all-zero row becomes NaN."""
     with np.errstate(invalid="ignore"):

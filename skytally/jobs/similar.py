@@ -1,11 +1,15 @@
 """Looking up similar weather in a store."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skytally.jobs.embed import stored_vectors
 from skytally.jobs.index import VectorIndex
-from skytally.operators.search import LIMIT, anchor_of, neighbour_graph, similar_to
-from skytally.schemas import LOCATIONS, READINGS, TableSpec
+from skytally.operators.search import LIMIT, anchor_of, neighbour_graph, search_phrases, similar_to
+from skytally.schemas import EMBEDDINGS, LOCATIONS, READINGS, TableSpec
+from skytally.sources.encoders import Encoder
 from skytally.sources.store import Store
 
 NEIGHBOURS = TableSpec(
@@ -24,6 +28,15 @@ def find_similar(store: Store, name: str, limit: int = LIMIT, probes: int | None
     return similar_to(anchor, candidates, readings, locations, limit)
 
 
+def find_by_phrases(
+    store: Store, phrases: Sequence[str], encoder: Encoder | None = None, limit: int = LIMIT
+) -> DataFrame:
+    """The described readings closest in meaning to each of some phrases, phrase by phrase."""
+    typed = store.spark.createDataFrame(pa.table({"phrase": pa.array(sorted(set(phrases)), pa.string())}))
+    found = search_phrases(typed, *map(store.read, (EMBEDDINGS, READINGS, LOCATIONS)), encoder, limit)
+    return found.orderBy("phrase", "position")
+
+
 def link_neighbours(store: Store, limit: int = LIMIT) -> int:
     """Write each embedded reading's most similar ones to `reading_neighbours`, for later look-ups."""
     return store.table(NEIGHBOURS).replace(neighbour_graph(stored_vectors(store), limit))

@@ -3,6 +3,7 @@
 All functions here expect an `embedding` column whose vectors are neither null nor all zero.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -11,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.stats import in_sample
-from skytally.functions.vectors import from_matrix, to_matrix, unit_matrix, unit_rows
+from skytally.functions.vectors import angle, from_matrix, to_matrix, unit_matrix, unit_rows
 
-# Every task holds all centroids, so their number is bounded: 8,192 of 384 doubles are 25 MB.
-MAX_LISTS = 8192
-_SEED_CANDIDATES_PER_LIST = 8
+# Every task holds all centroids, and while seeding about four times as many: 8,192 of 384 doubles are 25 MB.
+# Lists that this leaves too large for a task are split further; see `cells`.
+MAX_LISTS = 2048
+_OVERSAMPLING, _SEEDING_PASSES = 2, 2
 _SAME_DIRECTION = 1e-12
 _ROWS_PER_PRODUCT = 1024
 
@@ -24,8 +26,6 @@ class CosineLists:
     """Trained centroids. A list's id is the row number of its centroid."""
 
     def __init__(self, spark: SparkSession, centroids: np.ndarray):
-        if not 0 < len(centroids) <= MAX_LISTS:
-            raise ValueError(f"there must be 1 to {MAX_LISTS} lists, not {len(centroids)}")
         self.spark = spark
         # Single precision is what gets stored, so lists that are read back assign exactly as these do.
         self.centroids = centroids.astype(np.float32)
@@ -76,15 +76,15 @@ class CosineLists:
         `radii` holds each list's greatest distance from member to centroid. Angles obey the triangle inequality, so
         no member is nearer to a query than its centroid's angle less that radius.
         """
-        shared, spread = self._shared, _angle(1 - radii)
+        shared, spread = self._shared, angle(1 - radii)
 
         @F.arrow_udf("array<struct<rank:int,list_id:int>>")
         def lists_in_reach(embeddings: pa.Array, distances: pa.Array) -> pa.Array:
-            reaches, found = _angle(1 - distances.to_numpy()), []
+            reaches, found = angle(1 - distances.to_numpy()), []
             for block in _similarities(embeddings, shared.value):
                 reach, reaches = reaches[: len(block), None], reaches[len(block) :]
                 order = _nearest_first(block)
-                reached = np.take_along_axis(_angle(block) - spread <= reach, order, axis=1)
+                reached = np.take_along_axis(angle(block) - spread <= reach, order, axis=1)
                 ranks = np.nonzero(reached)[1].astype(np.int32)
                 entries = pa.StructArray.from_arrays([ranks, order[reached]], ["rank", "list_id"])
                 offsets = np.concatenate([[0], reached.sum(axis=1).cumsum()]).astype(np.int32)
@@ -113,38 +113,54 @@ class CosineLists:
         return sums
 
 
-def train_lists(vectors: DataFrame, count: int, min_gain: float = 0.03, max_passes: int = 100) -> CosineLists | None:
-    """Learn at most `count` lists from materialised `(embedding, weight)` rows; None if there are no rows.
+def train_lists(vectors: DataFrame, count: int, min_gain: float = 0.03, max_passes: int = 1000) -> CosineLists | None:
+    """Learn at most `count` lists from materialised, distinct `(embedding, weight)` rows; None if there are none.
 
-    Lloyd passes run over all rows until moving the centroids would cut the mean distance by less than `min_gain`.
+    Lloyd passes run over all rows until moving the centroids would cut the mean distance by less than `min_gain`. Not
+    having settled after `max_passes` is an error.
     """
-    rows, weight = vectors.agg(F.count("*"), F.sum("weight")).first()
-    if not rows:
+    if not 0 < count <= MAX_LISTS:
+        raise ValueError(f"there must be 1 to {MAX_LISTS} lists, not {count}")
+    weight = vectors.agg(F.sum("weight")).first()[0]
+    if not weight:
         return None
-    lists = _seed_lists(vectors, rows, count)
+    lists = _seed_lists(vectors.select("embedding", "weight"), weight, count)
     for _ in range(max_passes):
         sums = lists.member_sums(vectors)
         lengths = np.linalg.norm(sums, axis=1)
         cost, cost_after_move = weight - np.sum(sums * lists.centroids), weight - lengths.sum()
         if cost - cost_after_move <= min_gain * cost + 1e-6 * weight:
-            break
+            return lists
         lists = CosineLists(lists.spark, unit_rows(np.where(lengths[:, None] > 0, sums, lists.centroids)))
-    return lists
+    raise RuntimeError(f"the cosine lists have not settled after {max_passes} passes")
 
 
-def _seed_lists(vectors: DataFrame, rows: int, count: int) -> CosineLists:
-    """Pick seeds from a bounded sample, and from further ones for as long as the samples show too few directions."""
-    size, seeds, uncovered = count * _SEED_CANDIDATES_PER_LIST, [], vectors
-    while rows:
-        drawn = uncovered.where(in_sample("embedding", size / rows, seed=len(seeds)))
-        sample = drawn.limit(2 * size).toArrow() or uncovered.limit(size).toArrow()
-        seeds += _spread_out(unit_matrix(sample["embedding"]), sample["weight"].to_numpy(), count - len(seeds))
-        lists = CosineLists(vectors.sparkSession, np.array(seeds))
-        if len(seeds) == count or rows <= size:
-            break
-        uncovered = lists.assign(vectors.select("embedding", "weight")).where(F.col("distance") > _SAME_DIRECTION)
-        rows = uncovered.count()
-    return lists
+def per_list(rows: DataFrame, lists: int, *aggregates: Column) -> np.ndarray:
+    """One array per aggregate, indexed by `list_id`, with 0 for lists without rows."""
+    found = rows.groupBy("list_id").agg(*aggregates).toArrow()
+    values = np.zeros((len(aggregates), lists))
+    values[:, found["list_id"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
+    return values
+
+
+def _seed_lists(vectors: DataFrame, weight: float, count: int) -> CosineLists:
+    """k-means|| (Bahmani et al., 2012). In each pass, every row may become a candidate, by its weight and distance.
+
+    The passes go on for as long as there are too few directions among the candidates, and some row has another.
+    """
+    odds = F.when(F.col("distance") > _SAME_DIRECTION, F.col("weight") * F.col("distance")).otherwise(0.0)
+    rows, total_odds, candidates = vectors.withColumn("distance", F.lit(1.0)), weight, []
+    for done in itertools.count(1):
+        drawn = rows.where(in_sample("embedding", odds * (_OVERSAMPLING * count / total_odds), seed=done)).toArrow()
+        if not len(drawn):
+            continue
+        candidates.append(np.unique(unit_matrix(drawn["embedding"]), axis=0))
+        directions = np.concatenate(candidates)
+        rows = CosineLists(vectors.sparkSession, directions).assign(vectors)
+        weights, odds_left = per_list(rows, len(directions), F.sum("weight"), F.sum(odds))
+        seeds, total_odds = _spread_out(directions[weights > 0], weights[weights > 0], count), float(odds_left.sum())
+        if not total_odds or (done >= _SEEDING_PASSES and len(seeds) == count):
+            return CosineLists(vectors.sparkSession, np.array(seeds))
 
 
 def _spread_out(directions: np.ndarray, weights: np.ndarray, count: int) -> list[np.ndarray]:
@@ -167,7 +183,3 @@ def _similarities(embeddings: pa.Array, centroids: np.ndarray) -> Iterator[np.nd
 
 def _nearest_first(similarities: np.ndarray) -> np.ndarray:
     return np.argsort(-similarities, axis=1, kind="stable").astype(np.int32)
-
-
-def _angle(cosine: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosine, -1.0, 1.0))

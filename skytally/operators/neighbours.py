@@ -18,18 +18,18 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.vectors import DISTANCE_PLACES, has_direction, rounded_distance, unit_matrix
-from skytally.operators.cosine_lists import MAX_LISTS, CosineLists, train_lists
-from skytally.operators.frames import as_lookup, task_count
+from skytally.functions.vectors import DISTANCE_PLACES, angle, has_direction, rounded_distance, unit_matrix
+from skytally.operators.cells import descend, meet_in_cells, split_cells
+from skytally.operators.cosine_lists import MAX_LISTS, CosineLists, per_list, train_lists
+from skytally.operators.frames import as_lookup
 from skytally.operators.keys import top_per_key
 from skytally.sources.files import checkpointed
 
 # The most vectors that are broadcast, or that meet in a task from either side: 6 MB at 384 floats.
 BLOCK_ROWS = 4096
-_BLOCKS_PER_TASK = 64
 _ROWS_PER_PRODUCT = 512
 _FIRST_PROBES = 3
 # Covers the rounding of distances, and the error of an angle computed from a cosine near 1.
@@ -39,25 +39,30 @@ _BEST_MEMBERS = "key string, rank int, ids array<bigint>, distance double"
 
 @dataclass(frozen=True)
 class ListedMembers:
-    """Members with their `list_id`, and how many members each list has and how far out they lie."""
+    """Members in their lists and cells, how far out those of each list lie, and the pivots of each level of cells."""
 
     lists: CosineLists
     members: DataFrame
-    sizes: np.ndarray
+    levels: list[DataFrame]
     radii: np.ndarray
+    block_rows: int
 
     @classmethod
-    def of(cls, lists: CosineLists, assigned: DataFrame) -> "ListedMembers":
+    def of(cls, lists: CosineLists, assigned: DataFrame, block_rows: int = BLOCK_ROWS) -> "ListedMembers":
         """From members that already have their `list_id` and `distance`."""
-        members = checkpointed(assigned)
-        return cls(lists, members, *_per_list(members, len(lists), F.count("*"), F.max("distance")))
+        members = checkpointed(assigned.withColumn("cell", F.col("list_id").cast("bigint")))
+        (radii,) = per_list(members, len(lists), F.max("distance"))
+        return cls(lists, *split_cells(members, block_rows), radii, block_rows)
 
     @classmethod
-    def learn(cls, members: DataFrame, size: int) -> "ListedMembers":
-        """Divide `size` members into roughly trained lists. About 2√n balance choosing lists and scanning them."""
+    def learn(cls, members: DataFrame, size: int, block_rows: int = BLOCK_ROWS) -> "ListedMembers":
+        """Divide `size` members into roughly trained lists. About 2√n balance choosing lists and scanning them.
+
+        Where that is more than a task can hold, cells take over, so the vectors scanned together stay bounded.
+        """
         count = min(math.ceil(2 * math.sqrt(size)), MAX_LISTS)
         lists = train_lists(members.withColumn("weight", F.lit(1)), count, min_gain=0.1)
-        return cls.of(lists, lists.assign(members))
+        return cls.of(lists, lists.assign(members), block_rows)
 
 
 def distinct_members(vectors: DataFrame, count: int) -> DataFrame:
@@ -78,32 +83,39 @@ def exact_matches(queries: DataFrame, members: DataFrame, count: int, block_rows
         return (_against_few_queries if asked < size else _against_few_members)(queries, members, count)
 
     directed, usable = queries.where(has_direction("embedding")), members.where(has_direction("embedding"))
-    listed = ListedMembers.learn(usable, size)
+    listed = ListedMembers.learn(usable, size, block_rows)
     # Vectors are distinct, so each side has at most one that is all zero.
     parts = [
-        pruned_matches(directed, listed, count, block_rows),
+        pruned_matches(directed, listed, count),
         _against_few_members(directed, members.where(~has_direction("embedding")), count),
         _against_few_queries(queries.where(~has_direction("embedding")), members, count),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def probed_matches(
-    queries: DataFrame, listed: ListedMembers, probes: int, count: int, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Matches from each query's `probes` nearest lists. `rank` tells from which of them, counted from 0."""
-    visits = queries.select("key", "embedding", F.posexplode(listed.lists.nearest(probes)).alias("rank", "list_id"))
-    return _scan_lists(visits, listed, count, block_rows)
+def probed_matches(queries: DataFrame, listed: ListedMembers, probes: int, count: int) -> DataFrame:
+    """The best matches in each query's `probes` nearest lists. `rank` tells from which of them, counted from 0."""
+    visits = _visits(queries, listed, probes)
+    first = _scan(visits, listed, count)
+    if not listed.levels:
+        return first
+    return _scan(checkpointed(visits.drop("bound").join(_bounds(queries, first, count), "key")), listed, count)
+
 
+def pruned_matches(queries: DataFrame, listed: ListedMembers, count: int, reach: float = 1.0) -> DataFrame:
+    """Like `probed_matches`, from every list that holds anything as near as the query's `count`-th nearest id.
 
-def pruned_matches(queries: DataFrame, listed: ListedMembers, count: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Like `probed_matches`, from every list that holds anything as near as the query's `count`-th nearest id."""
-    first = checkpointed(probed_matches(queries, listed, _FIRST_PROBES, count, block_rows))
-    bounds = nearest_per_key(first, count).select("key", F.get("nearest", count - 1)["distance"].alias("bound"))
-    in_reach = listed.lists.within(F.coalesce("bound", F.lit(2.0)) + _SLACK, listed.radii)
-    visits = queries.join(bounds, "key", "left").select("key", "embedding", in_reach.alias("lists"))
-    further = checkpointed(visits).select("key", "embedding", F.inline("lists")).where(F.col("rank") >= _FIRST_PROBES)
-    return first.unionByName(_scan_lists(further, listed, count, block_rows))
+    So each query decides for itself how many lists to search. With a `reach` below 1, a list is taken to extend only
+    that share of its true radius, which skips more of them and may miss a neighbour on the rim of one.
+    """
+    first = checkpointed(_scan(_visits(queries, listed, _FIRST_PROBES), listed, count))
+    in_reach = listed.lists.within(F.col("bound"), 1 - np.cos(reach * angle(1 - listed.radii)))
+    bounded = queries.join(_bounds(queries, first, count), "key").select("key", "embedding", "bound", in_reach.alias("all"))
+    visits = checkpointed(bounded).select("key", "embedding", "bound", F.inline("all"))
+    if listed.levels:
+        return _scan(visits, listed, count)
+    # Lists without cells were scanned whole the first time.
+    return first.unionByName(_scan(visits.where(F.col("rank") >= _FIRST_PROBES), listed, count))
 
 
 def rank_neighbours(anchors: DataFrame, matches: DataFrame, limit: int) -> DataFrame:
@@ -148,30 +160,28 @@ def _against_few_queries(queries: DataFrame, members: DataFrame, count: int) ->
     return _one_row_per_id(searched.select("embedding", "ids").mapInArrow(search, _BEST_MEMBERS))
 
 
-def _scan_lists(visits: DataFrame, listed: ListedMembers, count: int, block_rows: int) -> DataFrame:
-    """Search each visited list. A list with many members or visitors is cut into tiles of one block from each."""
-    (visitors,) = _per_list(visits, len(listed.lists), F.count("*"))
-    query_blocks, member_blocks = (np.ceil(rows / block_rows).astype(np.int32) for rows in (visitors, listed.sizes))
-    active = np.flatnonzero(visitors * listed.sizes).astype(np.int32)
-    tiling = {"list_id": active, "query_blocks": query_blocks[active], "member_blocks": member_blocks[active]}
-    tiles = F.broadcast(visits.sparkSession.createDataFrame(pa.table(tiling)))
-    shuffled_rows = visitors @ member_blocks + listed.sizes @ query_blocks
-    tasks = task_count(visits.sparkSession, shuffled_rows, _BLOCKS_PER_TASK * block_rows)
-    tile = ["list_id", "query_block", "member_block"]
-
-    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        own_block = F.pmod(F.hash("key"), f"{own}_blocks").alias(f"{own}_block")
-        other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
-        placed = rows.join(tiles, "list_id").select(*rows.columns, own_block, other_blocks)
-        # Both sides may stem from one table. Naming the columns afresh keeps Spark from confusing them.
-        return placed.toDF(*placed.columns).repartition(tasks, *tile).groupBy(*tile)
+def _visits(queries: DataFrame, listed: ListedMembers, probes: int) -> DataFrame:
+    nearest = F.posexplode(listed.lists.nearest(probes)).alias("rank", "list_id")
+    return queries.select("key", "embedding", F.lit(None).cast("double").alias("bound"), nearest)
+
+
+def _bounds(queries: DataFrame, matches: DataFrame, count: int) -> DataFrame:
+    """For each query, a `bound` on the distance of its `count`-th nearest id."""
+    farthest = F.coalesce(F.get("nearest", count - 1)["distance"], F.lit(2.0))
+    found = queries.select("key").join(nearest_per_key(matches, count), "key", "left")
+    return found.select("key", (farthest + _SLACK).alias("bound"))
+
+
+def _scan(visits: DataFrame, listed: ListedMembers, count: int) -> DataFrame:
+    """Search the cells of each visited list that reach within the visit's bound, or without one the nearest few."""
 
     def search(queries: pa.Table, members: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_best_members(queries, members, count), _best_members_schema())
 
-    members = listed.members.select("key", "embedding", "ids", "list_id")
-    pairs = tiled(visits, "query", "member").cogroup(tiled(members, "member", "query"))
-    return _one_row_per_id(pairs.applyInArrow(search, _BEST_MEMBERS))
+    entering = visits.withColumn("cell", F.col("list_id").cast("bigint"))
+    visitors = descend(entering, listed.levels, _FIRST_PROBES, listed.block_rows)
+    members = listed.members.select("cell", "embedding", "ids")
+    return _one_row_per_id(meet_in_cells(visitors, members, search, _BEST_MEMBERS, listed.block_rows))
 
 
 def _best_members(queries: pa.Table, members: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
@@ -199,11 +209,3 @@ def _unranked(queries: DataFrame) -> DataFrame:
 
 def _one_row_per_id(best: DataFrame) -> DataFrame:
     return best.select("key", "rank", F.explode("ids").alias("id"), "distance")
-
-
-def _per_list(rows: DataFrame, lists: int, *aggregates: Column) -> np.ndarray:
-    """One array per aggregate, indexed by `list_id`, with 0 for lists without rows."""
-    found = rows.groupBy("list_id").agg(*aggregates).toArrow()
-    values = np.zeros((len(aggregates), lists))
-    values[:, found["list_id"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    return values

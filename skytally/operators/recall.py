@@ -2,17 +2,13 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.stats import in_sample
 from skytally.operators.keys import top_per_key
 from skytally.operators.neighbours import ListedMembers, nearest_per_key, pruned_matches
 from skytally.sources.files import checkpointed
 
-_TRIAL_QUERIES = 500
-
 
 def hits_by_rank(queries: DataFrame, listed: ListedMembers, limit: int) -> DataFrame:
     """Rows `(rank, hits)`: how many more true neighbours turn up once an anchor's `rank`-th list is searched too.
@@ -30,18 +26,6 @@ def hits_by_rank(queries: DataFrame, listed: ListedMembers, limit: int) -> DataF
     return finds.join(queries.select("key", "anchors"), "key").groupBy("rank").agg(F.sum("anchors").alias("hits"))
 
 
-def probes_for_recall(listed: ListedMembers, limit: int, target: float) -> int:
-    """How many lists a member must search to find the share `target` of its true neighbours, going by a sample.
-
-    Never fewer than it takes to be sure of `limit` others, even if the nearest lists are the smallest ones.
-    """
-    trial = listed.members.where(in_sample("key", _TRIAL_QUERIES / listed.sizes.sum()))
-    tally = sorted(hits_by_rank(trial.withColumn("anchors", F.lit(1)), listed, limit).collect())
-    hits = np.cumsum([row.hits for row in tally])
-    last_needed = tally[hits.searchsorted(target * hits[-1])].rank
-    return 1 + int(max(last_needed, np.sort(listed.sizes).cumsum().searchsorted(limit + 1)))
-
-
 def recall_by_probes(
     queries: DataFrame, listed: ListedMembers | None, vectors: DataFrame, probe_counts: Sequence[int], limit: int
 ) -> DataFrame:

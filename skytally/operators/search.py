@@ -3,20 +3,16 @@
 `embeddings` are rows `(id, weather_description, embedding)` whose vector is not null.
 """
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from skytally.functions.vectors import distance_to, fingerprint, has_direction
 from skytally.functions.wording import Describer, banded_sentence
-from skytally.operators import neighbours
+from skytally.operators import meanings, neighbours
 from skytally.operators.embeddings import encoded
 from skytally.operators.flatten import with_location
 from skytally.operators.frames import as_lookup
 from skytally.operators.keys import having_ids
-from skytally.operators.recall import probes_for_recall
 from skytally.schemas import MEASURES
 from skytally.sources.encoders import Encoder
 from skytally.sources.files import checkpointed
@@ -76,10 +72,11 @@ def nearest_to(anchor: Row | None, embeddings: DataFrame, limit: int = LIMIT) ->
 def similar_to(
     anchor: Row | None, embeddings: DataFrame, readings: DataFrame, locations: DataFrame, limit: int = LIMIT
 ) -> DataFrame:
-    """`nearest_to` with each reading's location and time, nearest first."""
-    best = F.broadcast(nearest_to(anchor, embeddings, limit))
+    """`nearest_to` with each reading's location and time, nearest first. The few ids reach the scan as a filter."""
+    best = nearest_to(anchor, embeddings, limit).toArrow()
+    named = readings.where(F.col("id").isin(best["id"].to_pylist())).select("id", "location_id", "reading_time")
     return (
-        with_location(best.join(readings.select("id", "location_id", "reading_time"), "id"), locations)
+        with_location(named.join(F.broadcast(readings.sparkSession.createDataFrame(best)), "id"), locations)
         .select("position", "anchor_id", "id", "location_name", "reading_time", "weather_description", "distance")
         .orderBy("position")
     )
@@ -109,51 +106,57 @@ def exact_neighbours(wanted: DataFrame, members: DataFrame, limit: int = LIMIT)
 
 
 def neighbour_graph(
-    embeddings: DataFrame, limit: int = LIMIT, recall: float = 0.97, block_rows: int = neighbours.BLOCK_ROWS
+    embeddings: DataFrame, limit: int = LIMIT, reach: float = 0.6, block_rows: int = neighbours.BLOCK_ROWS
 ) -> DataFrame:
-    """Link every usable vector to `limit` others, of which about the share `recall` are truly among its nearest.
+    """Link every usable vector to `limit` others, nearly all of which are truly among its nearest.
 
-    Only each vector's nearest lists are searched; how many is measured on the data. Few vectors are searched exactly.
+    Each vector searches its nearest lists, and then those whose inner part, the share `reach` of their radius, could
+    hold something nearer than what it has found. A `reach` of 1 gives the exact graph.
     """
     vectors = usable(embeddings)
     members = checkpointed(neighbours.distinct_members(vectors.select("id", "key", "embedding"), limit + 1))
-    size = members.count()
-    if size <= block_rows:
-        matches = neighbours.exact_matches(members, members, limit + 1, block_rows)
+    if size := members.count():
+        listed = neighbours.ListedMembers.learn(members, size, block_rows)
+        matches = neighbours.pruned_matches(members, listed, limit + 1, reach)
     else:
-        listed = neighbours.ListedMembers.learn(members, size)
-        probes = probes_for_recall(listed, limit, recall)
-        matches = neighbours.probed_matches(members, listed, probes, limit + 1, block_rows)
+        matches = vectors.select("key", "id", F.lit(0.0).alias("distance"))
     links = neighbours.rank_neighbours(vectors.select(F.col("id").alias("anchor_id"), "key"), matches, limit)
     return links.select("anchor_id", "position", "id", "distance").toDF("id", "position", "neighbor_id", "distance")
 
 
 def search_phrases(
-    phrases: Sequence[str],
+    phrases: DataFrame,
     descriptions: DataFrame,
     readings: DataFrame,
     locations: DataFrame,
-    encoder: Encoder,
+    encoder: Encoder | None = None,
     limit: int = LIMIT,
     describer: Describer = banded_sentence,
 ) -> DataFrame:
-    """For each typed phrase, the `limit` described readings whose wording is closest to it.
+    """For each row with a typed `phrase`, the `limit` described readings that are closest to it in meaning.
 
-    Stored vectors may stem from any earlier model, so the texts are encoded again by the one that encodes the
-    phrases. Each is read together with the describer's sentence, which finds a 'scorching' day under 'very hot' too.
+    A stored text is read together with the describer's sentence, so a 'scorching' day is 'very hot' too. Without an
+    `encoder`, the words' meanings are learnt from those wordings and the readings' measures, and a phrase without any
+    such word finds nothing. With one, the wordings are encoded afresh, since stored vectors may stem from another.
     """
     texts = descriptions.select("id", "weather_description").dropna()
-    wording = F.concat_ws("; ", texts["weather_description"], describer(*map(F.col, MEASURES)))
-    members = neighbours.distinct_members(texts.join(readings, "id").select("id", wording.alias("key")), limit)
-    typed = pa.table({"key": pa.array(sorted(set(phrases)), pa.string())})
-    asked = readings.sparkSession.createDataFrame(typed).withColumn("anchor_id", F.lit(None))
-
-    vector = encoded("key", encoder, encoder.dimension)
-    queries, members = (checkpointed(rows.withColumn("embedding", vector)) for rows in (asked, members))
-    ranked = checkpointed(neighbours.rank_neighbours(asked, neighbours.exact_matches(queries, members, limit), limit))
-    found = with_details(ranked.join(having_ids(texts, ranked), "id"), readings, locations)
+    wording = F.concat_ws("; ", "weather_description", describer(*map(F.col, MEASURES)))
+    measured = texts.join(readings.select("id", "location_id", "reading_time", *MEASURES), "id")
+    asked = phrases.dropna(subset="phrase").withColumns({"key": F.col("phrase"), "anchor_id": F.lit(None)})
+    if encoder:
+        members = neighbours.distinct_members(measured.select("id", wording.alias("key")), limit)
+        vector = encoded("key", encoder, encoder.dimension)
+        queries, members = (rows.withColumn("embedding", vector) for rows in (asked.select("key").distinct(), members))
+    else:
+        worded = checkpointed(with_location(measured, locations.select("id", "longitude")).withColumn("wording", wording))
+        queries = meanings.phrase_vectors(asked, meanings.learn_meanings(worded))
+        members = neighbours.distinct_members(keyed(worded.select("id", meanings.reading_vector().alias("embedding"))), limit)
+
+    matches = neighbours.exact_matches(checkpointed(queries), checkpointed(members), limit)
+    ranked = checkpointed(neighbours.rank_neighbours(asked, matches, limit))
+    found = with_details(ranked.join(as_lookup(having_ids(texts, ranked)), "id"), readings, locations)
     shown = ["position", "id", "location_name", "reading_time", *MEASURES, "weather_description", "distance"]
-    return found.select(F.col("key").alias("phrase"), *shown).orderBy("phrase", "position")
+    return found.select(*phrases.columns, *shown)
 
 
 def with_details(found: DataFrame, readings: DataFrame, locations: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from skytally.jobs.embed import stored_vectors
 from skytally.jobs.index import CENTROIDS, VectorIndex
 from skytally.jobs.similar import find_similar
 from skytally.operators import neighbours, search
+from skytally.operators.cosine_lists import CosineLists, train_lists
 from skytally.operators.embeddings import described
 from skytally.plans import similarity
-from skytally.schemas import EMBEDDINGS, LOCATIONS, READINGS
+from skytally.schemas import EMBEDDINGS, LOCATIONS, READINGS, SEARCH_PHRASES
 from skytally.sources.encoders import HashingEncoder
 from skytally.sources.files import checkpointed
 from skytally.sources.store import Store
@@ -24,6 +25,7 @@ from tests.helpers import (
     readings_of,
     rows,
     stop_at_publishing,
+    values,
 )
 
 
@@ -141,11 +143,64 @@ def test_phrases_find_readings_whose_measures_fit_them(spark, data_root):
         "cold and very humid": lambda row: row.temperature_c < 10 and row.humidity_percent >= 80,
         "very hot weather": lambda row: row.temperature_c >= 35,
         "mild, with calm winds": lambda row: 20 <= row.temperature_c < 28 and row.wind_speed_kmh < 5,
-        "sharp gusts at dusk": lambda row: "sharp gusts at dusk" in row.weather_description,
+        "sharp gusts at dusk": lambda row: 25 <= row.wind_speed_kmh < 50 and "night" not in row.weather_description,
+        "FROSTY": lambda row: row.temperature_c < 0,
+        "very hot and dry with strong winds": lambda row: (
+            row.temperature_c >= 32 and row.humidity_percent < 45 and row.wind_speed_kmh >= 40
+        ),
+        "cold, very humid weather with calm winds": lambda row: (
+            row.temperature_c < 10 and row.humidity_percent >= 80 and row.wind_speed_kmh < 8
+        ),
+        "mild weather with light winds": lambda row: 20 <= row.temperature_c < 28 and 5 <= row.wind_speed_kmh < 20,
+        "sweltering with muggy air": lambda row: row.temperature_c >= 30 and row.humidity_percent >= 65,
+        "a frosty gale at daybreak": lambda row: row.temperature_c < 5 and row.wind_speed_kmh >= 40,
     }
-    found = similarity.semantic_text_search(spark, str(data_root / "sf0.1"), list(fits)).collect()
+    assert set(similarity.EXAMPLE_PHRASES) <= fits.keys()
+    meaningless = ["heatwave", "show me a weather with", ""]
+    found = similarity.semantic_text_search(spark, str(data_root / "sf0.1"), [*fits, *meaningless]).collect()
     assert [(row.phrase, row.position) for row in found] == [(text, n) for text in sorted(fits) for n in range(1, 6)]
-    assert all(fits[row.phrase](row) for row in found)
+    assert [row for row in found if not fits[row.phrase](row)] == []
+
+
+def test_an_encoder_can_take_the_place_of_the_learnt_meanings(spark, data_root):
+    found = similarity.semantic_text_search(spark, str(data_root / "sf0.1"), ["sharp gusts at dusk"], HashingEncoder())
+    assert ["sharp gusts at dusk" in text for text in values(found, "weather_description")] == [True] * 5
+
+
+def test_every_logged_phrase_with_a_common_weather_word_gets_five_readings(spark, data_root):
+    store = Store(spark, str(data_root / "sf0.01"))
+    found = similarity.search_log_matches(spark, store.root).groupBy("phrase_id").agg(F.count_distinct("id").alias("ids"))
+    counts, typed = by_key(found, "phrase_id", "ids"), by_key(store.read(SEARCH_PHRASES), "phrase_id", "phrase")
+    assert set(counts.values()) == {5} and all(typed[number].strip() for number in counts)
+    assert {number for number, phrase in typed.items() if "muggy" in (phrase or "").split()} < counts.keys()
+
+
+def test_only_the_few_similar_readings_are_looked_up_in_the_reading_table(spark, data_root):
+    assert "In(id, [" in plan_of(similarity.similar_readings(spark, str(data_root / "sf0.01")))
+
+
+def test_lists_do_not_depend_on_the_order_of_the_rows_and_unsettled_ones_are_refused(spark):
+    points = np.random.default_rng(3).normal(size=(400, 4)).tolist()
+    vectors = embeddings_of(spark, dict(enumerate(points))).withColumn("weight", 1 + F.col("id") % 7)
+    first, second = (train_lists(rows, 6) for rows in (vectors, vectors.orderBy(F.desc("id")).repartition(3)))
+    assert np.allclose(first.centroids, second.centroids)
+    with pytest.raises(RuntimeError, match="not settled"):
+        train_lists(vectors, 6, max_passes=1)
+
+
+def test_oversized_lists_are_split_into_cells_and_searches_stay_exact(spark):
+    points = np.random.default_rng(4).normal(size=(500, 3))
+    by_id = dict(enumerate([*points.tolist(), *(points[0] * 2.0**power for power in range(-20, 20) if power)]))
+    vectors = search.keyed(embeddings_of(spark, by_id))
+    members = checkpointed(neighbours.distinct_members(vectors.select("id", "key", "embedding"), 6))
+    halves = CosineLists(spark, np.array([[1.0, 0, 0], [-1, 0, 0]]))
+    listed = neighbours.ListedMembers.of(halves, halves.assign(members), block_rows=25)
+    assert len(listed.levels) > 1 and max(values(listed.members.groupBy("cell").count(), "count")) <= 25
+
+    wanted = vectors.select(F.col("id").alias("anchor_id"), "key")
+    found = neighbours.rank_neighbours(wanted, neighbours.pruned_matches(members, listed, 6), 5)
+    truth = AllPairs(by_id)
+    assert_same_rows(rows(found.drop("key")), [row for anchor in by_id for row in truth.nearest(anchor)])
 
 
 def test_built_lists_are_consistent_and_settled(spark, given):
@@ -224,7 +279,7 @@ def test_the_neighbour_graph_links_every_usable_vector(spark, given):
 
 
 @pytest.mark.parametrize("noise", [0.2, 50], ids=["clustered", "shapeless"])
-def test_the_neighbour_graph_keeps_its_recall_when_it_has_to_use_lists(spark, noise):
+def test_the_neighbour_graph_keeps_its_recall_whatever_the_shape_of_the_data(spark, noise):
     draw = np.random.default_rng(1)
     points = np.repeat(draw.normal(size=(30, 48)), 30, axis=0) + draw.normal(size=(900, 48)) * noise
     vectors = dict(enumerate(points.tolist()))
