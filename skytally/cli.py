@@ -8,16 +8,28 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import settings
-from skytally.jobs import daily, embed, index, ingest, migrate, poll, repair, setup, similar, sync
+from skytally.jobs import correct, daily, embed, index, ingest, migrate, poll, repair, setup, similar, sql, sync
+from skytally.jobs.dashboard import Dashboard
 from skytally.operators import search
 from skytally.plans.catalog import PLANS
-from skytally.schemas import EMBEDDINGS, EMBEDDING_DIMENSION, LEGACY_READINGS, LOCATIONS, READINGS, RESPONSES, WAREHOUSE
+from skytally.schemas import (
+    EMBEDDING_DIMENSION,
+    EMBEDDINGS,
+    LEGACY_READINGS,
+    LOCATIONS,
+    PARSED_RECORDS,
+    READINGS,
+    RESPONSES,
+    STAGED_READINGS,
+    WAREHOUSE,
+)
 from skytally.session import build_session
 from skytally.sources.database import Database
 from skytally.sources.encoders import Encoder, HashingEncoder, SentenceTransformerEncoder
+from skytally.sources.parts import from_day_of
 from skytally.sources.service import LiveService, read_poll_points
-from skytally.sources.store import Source, Store
-from skytally.sources.tables import Table, from_day_of
+from skytally.sources.store import Store
+from skytally.sources.tables import Table
 from skytally.streaming import alerts, loading, summaries
 from skytally.streaming.feed import Feed
 
@@ -87,8 +99,13 @@ def _poll(spark: SparkSession, options: Namespace) -> str:
 
 def _ingest(spark: SparkSession, options: Namespace) -> str:
     """Parse, validate and store the landed responses."""
-    done = ingest.ingest(Store(spark, options.store), _responses(spark, options))
-    return f"stored {done.new_readings} readings and {done.new_locations} locations, rejected {done.rejected_responses}"
+    return _summary_of(ingest.ingest(Store(spark, options.store), _responses(spark, options)))
+
+
+def _ingest_records(spark: SparkSession, options: Namespace) -> str:
+    """Validate the parsed records in the landing folder, save them in the source, and report the rejected ones."""
+    landing = Store(spark, options.landing)
+    return _summary_of(ingest.ingest_records(_source(spark, options), landing.read(PARSED_RECORDS), reports=landing))
 
 
 def _sync(spark: SparkSession, options: Namespace) -> str:
@@ -105,6 +122,24 @@ def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
     return sync.reconcile(source, warehouse)
 
 
+def _correct(spark: SparkSession, options: Namespace) -> str:
+    """Apply the staged rows in the landing folder as corrections, in the store and in the warehouse."""
+    warehouse = Store(spark, options.warehouse).table(correct.CORRECTED_WAREHOUSE.named(options.table))
+    changes = Store(spark, options.landing).read(STAGED_READINGS)
+    return f"corrected {correct.apply_corrections(Store(spark, options.store), warehouse, changes)} readings"
+
+
+def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the page for a country and location: the lists to choose from, the latest figures and three charts."""
+    return Dashboard(Store(spark, options.store)).page(options.country, options.location)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Answer a SQL statement over the tables of the store and, if one is set, the warehouse."""
+    folders = options.store, settings.optional("warehouse", options.warehouse)
+    return sql.query(options.statement, *(Store(spark, folder) for folder in folders if folder))
+
+
 def _deduplicate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rewrite the warehouse with one row per location and time."""
     return sync.deduplicate(_warehouse(spark, options), Store(spark, options.warehouse))
@@ -120,7 +155,7 @@ def _migrate(spark: SparkSession, options: Namespace) -> str:
     store = Store(spark, options.store)
     if options.step == "locations":
         return f"migrated {migrate.normalize_legacy(store, store.read(LEGACY_READINGS))} readings"
-    return f"migrated {migrate.add_embedding_columns(store, embed.current_embeddings(store))} readings"
+    return f"migrated {migrate.add_embedding_columns(store, store.read(EMBEDDINGS))} readings"
 
 
 def _repair(spark: SparkSession, options: Namespace) -> str:
@@ -148,10 +183,9 @@ def _search(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _search_text(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Find the readings whose description is closest to each phrase."""
-    store = Store(spark, options.store)
-    tables = embed.current_embeddings(store), store.read(READINGS), store.read(LOCATIONS)
-    return search.search_phrases(options.phrases, *tables, _encoder(options), options.limit)
+    """Find the readings closest in meaning to each phrase. Offline, the words' meanings are learnt from the store."""
+    encoder = None if options.model == HashingEncoder.name else _encoder(options)
+    return similar.find_by_phrases(Store(spark, options.store), options.phrases, encoder, options.limit)
 
 
 def _index(spark: SparkSession, options: Namespace) -> str:
@@ -212,12 +246,16 @@ def _plan(spark: SparkSession, options: Namespace) -> DataFrame | str:
     return PLANS[options.name](spark, settings.required("store", options.store))
 
 
+def _summary_of(done: ingest.IngestSummary) -> str:
+    return f"stored {done.new_readings} readings and {done.new_locations} locations, rejected {done.rejected_responses}"
+
+
 def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
     recent = None if options.days is None else from_day_of(datetime.now(UTC) - timedelta(days=options.days))
     return Store(spark, options.landing).read(RESPONSES, recent)
 
 
-def _source(spark: SparkSession, options: Namespace) -> Source:
+def _source(spark: SparkSession, options: Namespace) -> Store | Database:
     is_database = options.source.startswith("jdbc:")
     return Database.from_settings(spark, options.source) if is_database else Store(spark, options.source)
 
@@ -227,7 +265,7 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Table:
 
 
 def _encoder(options: Namespace) -> Encoder:
-    if options.model == "hashing":
+    if options.model == HashingEncoder.name:
         return HashingEncoder(options.dimension)
     return SentenceTransformerEncoder(options.model, options.dimension)
 
@@ -259,10 +297,18 @@ def _parser() -> ArgumentParser:
         return added
 
     command("setup", _setup, ["store"], shown).add_argument("--load-from", help="folder with the first rows")
-    command("poll", _poll, ["landing", "points", "service_url"]).add_argument("--connections", type=int, default=1)
+    command("poll", _poll, ["landing", "points", "service_url"]).add_argument("--connections", type=int)
     command("ingest", _ingest, ["landing", "store"], recent)
+    command("ingest-records", _ingest_records, ["landing", "source"])
     command("sync", _sync, ["source", "warehouse"], table).add_argument("--lookback-hours", type=float, default=0)
     command("reconcile", _reconcile, ["source", "warehouse"], table, shown).add_argument("--merge", action="store_true")
+    command("correct", _correct, ["landing", "store", "warehouse"], table)
+    choosing = command("dashboard", _dashboard, ["store"], shown)
+    choosing.add_argument("--country", help="list only this country's locations")
+    choosing.add_argument("--location", help="the location to show; without it, the first that is listed")
+    asking = command("sql", _sql, ["store"], shown)
+    asking.add_argument("statement")
+    asking.add_argument("--warehouse", help=_SETTINGS["warehouse"])
     command("deduplicate", _deduplicate, ["warehouse"], table, shown)
     command("daily", _daily, ["landing", "store", "warehouse"], recent, table, shown)
     command("migrate", _migrate, ["store"]).add_argument("step", choices=["locations", "embeddings"])

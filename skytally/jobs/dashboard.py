@@ -2,6 +2,8 @@
 
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,46 +13,79 @@ from skytally.schemas import LOCATIONS, READINGS
 from skytally.sources.store import Source
 
 
+@dataclass
+class _Snapshot:
+    readings: DataFrame
+    locations: DataFrame
+    taken_at: float
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """One row per reporting location. It is all that the lists and latest values need."""
+        return views.named_conditions(views.latest_conditions(self.readings), self.locations)
+
+
 class Dashboard:
-    """The joined history as of one moment, read anew once it is `ttl_seconds` old.
+    """The store as of one moment, read anew once that is `ttl_seconds` ago.
 
-    A store's files never change, so keeping their list is already a snapshot, at no cost for any size of table.
-    `cache=True` also keeps the joined rows on the executors, which pays off when they fit and is needed to hold
-    still what comes from a database.
+    A store's files never change, so keeping their list is already a snapshot, at no cost for any size of table. The
+    summary of one row per location is cached, so only a snapshot's first view scans all readings. `cache=True` keeps
+    the two tables on the executors too, which is needed to hold still what comes from a database.
     """
 
     def __init__(
         self, source: Source, ttl_seconds: float = 300, cache: bool = False, clock: Callable[[], float] = time.monotonic
     ):
         self._source, self._ttl_seconds, self._cache, self._clock = source, ttl_seconds, cache, clock
-        self._snapshot: DataFrame | None = None
-        self._taken_at = 0.0
+        self._snapshot: _Snapshot | None = None
+        self._cached: list[DataFrame] = []
 
     def snapshot(self) -> DataFrame:
-        if self._snapshot is None or self._clock() - self._taken_at >= self._ttl_seconds:
-            self.release()
-            rows = views.history(self._source.read(READINGS), self._source.read(LOCATIONS))
-            self._snapshot, self._taken_at = rows.persist() if self._cache else rows, self._clock()
-        return self._snapshot
+        """The joined history."""
+        current = self._current()
+        return views.history(current.readings, current.locations)
 
     def release(self) -> None:
-        """Give up the snapshot and its cache. The next view reads the store again."""
-        if self._snapshot is not None and self._cache:
-            self._snapshot.unpersist()
+        """Give up the snapshot and its caches. The next view reads the store again."""
+        while self._cached:
+            self._cached.pop().unpersist()
         self._snapshot = None
 
+    def latest(self) -> DataFrame:
+        return self._summary(self._current())
+
     def countries(self) -> DataFrame:
-        return views.country_options(self.snapshot())
+        return views.country_options(self.latest())
 
     def locations(self, country: str | None = None) -> DataFrame:
-        options = views.location_options(self.snapshot().select("location_name", "country").distinct())
-        return options.where(F.col("country_choice").eqNullSafe(country)).drop("country_choice")
+        return views.locations_in(self.latest(), country)
 
-    def latest(self) -> DataFrame:
-        return views.latest_conditions(self.snapshot(), ["location_name", "country"])
+    def overview(self) -> DataFrame:
+        """The list of all locations with their latest values."""
+        summary = self.latest()
+        return views.locations_in(summary, None).join(summary, "location_name")
 
     def series(self, name: str, country: str | None = None) -> DataFrame:
-        return views.metric_series(views.chosen(self.snapshot(), name, country)).orderBy("metric", "reading_time")
+        return views.metric_series(self.history(name, country)).orderBy("metric", "reading_time")
 
     def history(self, name: str, country: str | None = None) -> DataFrame:
-        return views.chosen(self.snapshot(), name, country).orderBy(F.desc("reading_time"))
+        current = self._current()
+        return views.history_of(current.readings, current.locations, name, country)
+
+    def page(self, country: str | None = None, location: str | None = None) -> DataFrame:
+        """Everything that is shown for a choice of country and location; see `views.page`."""
+        current = self._current()
+        return views.page(self._summary(current), current.readings, current.locations, country, location)
+
+    def _current(self) -> _Snapshot:
+        if self._snapshot is None or self._clock() - self._snapshot.taken_at >= self._ttl_seconds:
+            self.release()
+            tables = [self._source.read(READINGS), self._source.read(LOCATIONS)]
+            self._cached = [rows.persist() for rows in tables if self._cache]
+            self._snapshot = _Snapshot(*tables, self._clock())
+        return self._snapshot
+
+    def _summary(self, snapshot: _Snapshot) -> DataFrame:
+        if not snapshot.summary.is_cached:
+            self._cached.append(snapshot.summary.persist())
+        return snapshot.summary

@@ -1,13 +1,16 @@
-"""Giving readings their sentence and vector."""
+"""Giving readings their sentence and vector. The embedding table has one row per id, and one model's vectors."""
+
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.wording import Describer, banded_sentence
+from skytally.jobs.index import CENTROIDS, VectorIndex
 from skytally.operators.embeddings import described, distinct_sentences, is_complete, pending, with_vectors
 from skytally.operators.keys import in_range_of
 from skytally.schemas import EMBEDDINGS, EMBEDDING_COLUMNS, EMBEDDING_DIMENSION, READINGS, TableSpec
-from skytally.sources.encoders import Encoder
+from skytally.sources.encoders import Encoder, ModelMismatch
 from skytally.sources.files import checkpointed
 from skytally.sources.store import Store
 
@@ -24,17 +27,10 @@ def stored_vectors(store: Store) -> DataFrame:
 
 
 def embedded_ids(store: Store) -> DataFrame:
-    """The ids of those rows, found without decoding the vectors."""
+    """The ids of those rows."""
     return stored_vectors(store).select("id")
 
 
-def current_embeddings(store: Store, with_load: bool = False) -> DataFrame:
-    """One row per id. A vector is only ever set once, so it simply supersedes an earlier row that had none."""
-    table = store.table(EMBEDDINGS)
-    bare = table.read(~F.col("has_vector"), with_load).withColumn("embedding", F.lit(None))
-    return table.read(F.col("has_vector"), with_load).unionByName(bare.join(embedded_ids(store), "id", "left_anti"))
-
-
 def embed_pending(
     store: Store,
     readings: DataFrame,
@@ -42,17 +38,38 @@ def embed_pending(
     describer: Describer = banded_sentence,
     dimension: int = EMBEDDING_DIMENSION,
 ) -> int:
-    """Describe and embed those of the readings that are complete and have no vector yet, and return how many."""
-    table = store.table(EMBEDDINGS).create()
-    waiting = pending(readings, embedded_ids(store).where(in_range_of(readings, "id")))
+    """Describe and embed those of the readings that are complete and have no vector yet, and return how many.
+
+    A row that had no vector is replaced in the same step. If the store has an index, the vectors then join it, as do
+    any that a stopped run left out. Another model or dimension than the table's is refused before anything is written.
+    """
+    table, nearby = store.table(EMBEDDINGS), in_range_of(readings, "id")
+    _require_model(store, encoder)
+    index = VectorIndex.open(store) if store.table(CENTROIDS).exists() else None
+
+    waiting = pending(readings, table.create().read(F.col("has_vector") & nearby).select("id"))
     texts = checkpointed(described(waiting, describer).select("id", "weather_description").dropna())
-    return table.append(with_vectors(texts, encoder, dimension))
+    rows, model = with_vectors(texts, encoder, dimension), _model_of(encoder)
+    bare = checkpointed(table.read(~F.col("has_vector")).drop("embedding"))
+    if bare.join(texts, "id", "left_semi").isEmpty():
+        table.append(rows, properties=model)
+    else:
+        rows = rows.unionByName(bare.join(texts, "id", "left_anti"), allowMissingColumns=True)
+        table.append(rows, replacing=["false"], properties=model)
+
+    if index:
+        index.append(stored_vectors(store), nearby)
+    return texts.count()
 
 
 def embed_again(store: Store, encoder: Encoder, dimension: int = EMBEDDING_DIMENSION) -> int:
-    """Encode all stored texts with another model into a new version, so that two models' vectors never mix."""
-    texts = checkpointed(current_embeddings(store).select("id", "weather_description"))
-    return store.table(EMBEDDINGS).replace(with_vectors(texts, encoder, dimension))
+    """Encode all stored texts with another model into a new version, and rebuild the store's index if it has one."""
+    texts = checkpointed(store.read(EMBEDDINGS).select("id", "weather_description"))
+    model = _model_of(encoder) | {"generation": uuid.uuid4().hex}
+    count = store.table(EMBEDDINGS).replace(with_vectors(texts, encoder, dimension), model)
+    if store.table(CENTROIDS).exists():
+        VectorIndex.build(store, stored_vectors(store), store.table(CENTROIDS).properties()["lists"])
+    return count
 
 
 def describe_all(store: Store, encoder: Encoder, describer: Describer = banded_sentence) -> None:
@@ -64,3 +81,19 @@ def describe_all(store: Store, encoder: Encoder, describer: Describer = banded_s
     complete = store.read(READINGS, is_complete())
     descriptions.replace(described(complete, describer).dropna(subset="weather_description"))
     store.table(SENTENCE_VECTORS).replace(distinct_sentences(descriptions.read(), encoder))
+
+
+def _model_of(encoder: Encoder) -> dict:
+    return {"model": encoder.name, "dimension": encoder.dimension}
+
+
+def _require_model(store: Store, encoder: Encoder) -> None:
+    """Vectors that were taken over from elsewhere name no model, but still show their dimension."""
+    table = store.table(EMBEDDINGS)
+    stored = table.properties()
+    if table.exists() and "dimension" not in stored:
+        example = stored_vectors(store).select(F.array_size("embedding")).first()
+        stored = {"dimension": example[0]} if example else {}
+    for name, value in _model_of(encoder).items():
+        if stored.get(name, value) != value:
+            raise ModelMismatch(f"{table.path} holds vectors of {name} {stored[name]}, not {value}: embed all again")

@@ -11,7 +11,8 @@ from skytally.operators.cosine_lists import CosineLists, train_lists
 from skytally.operators.keys import having_ids
 from skytally.operators.recall import recall_by_probes
 from skytally.operators.search import LIMIT, usable
-from skytally.schemas import EMBEDDINGS, TableSpec
+from skytally.schemas import EMBEDDINGS, TableSpec, ddl
+from skytally.sources.encoders import ModelMismatch
 from skytally.sources.files import checkpointed
 from skytally.sources.store import Store
 from skytally.sources.tables import Table
@@ -33,7 +34,12 @@ class VectorIndex:
 
     @classmethod
     def open(cls, store: Store) -> "VectorIndex":
-        return cls(store, CosineLists.from_frame(store.read(CENTROIDS)))
+        """The stored index. One that was built before the store's texts were embedded again is refused."""
+        centroids = store.table(CENTROIDS)
+        lists = CosineLists.from_frame(centroids.read())
+        if centroids.properties().get("generation") != _generation(store):
+            raise ModelMismatch(f"the index in {store.root} holds another model's vectors: build it again")
+        return cls(store, lists)
 
     @classmethod
     def build(cls, store: Store, embeddings: DataFrame, lists: int = 100) -> "VectorIndex":
@@ -42,14 +48,17 @@ class VectorIndex:
         distinct = vectors.groupBy("key").agg(F.first("embedding").alias("embedding"), F.count("*").alias("weight"))
         index = cls(store, train_lists(checkpointed(distinct), lists))
         index._table().replace(index._assigned(vectors))
-        centroids = store.table(CENTROIDS).create()
-        centroids.replace(index.lists.to_frame() if index.lists else centroids.read().limit(0))
+        centroids = index.lists.to_frame() if index.lists else store.spark.createDataFrame([], ddl(CENTROIDS.columns))
+        store.table(CENTROIDS).replace(centroids, {"generation": _generation(store), "lists": lists})
         return index
 
-    def append(self, embeddings: DataFrame) -> int:
-        """File the usable vectors that the index lacks under the existing centroids, and return how many."""
-        table = self._table()
-        missing = checkpointed(embeddings.select("id").join(table.read(), "id", "left_anti"))
+    def append(self, embeddings: DataFrame, id_range: Column | None = None) -> int:
+        """File the usable vectors that the index lacks under the existing centroids, and return how many.
+
+        With an `id_range`, only the files of both tables that reach into it are read.
+        """
+        table, embeddings = self._table(), embeddings if id_range is None else embeddings.where(id_range)
+        missing = checkpointed(embeddings.select("id").join(table.read(id_range), "id", "left_anti"))
         return table.append(self._assigned(usable(having_ids(embeddings, missing))))
 
     def vectors(self, where: Column | None = None) -> DataFrame:
@@ -92,3 +101,8 @@ class VectorIndex:
         """The lists are named after their centroids, so a stopped rebuild cannot pair one with the other's."""
         digest = hashlib.sha256(self.lists.centroids.tobytes() if self.lists else b"").hexdigest()[:16]
         return self.store.table(LISTS.named(f"{LISTS.name}_{digest}"))
+
+
+def _generation(store: Store) -> str | None:
+    """What tells the store's vectors from those before they were last all embedded again."""
+    return store.table(EMBEDDINGS).properties().get("generation")

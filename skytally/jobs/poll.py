@@ -6,15 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.times import from_micros, instant
-from skytally.jobs.insert import highest_id
+from skytally.functions.times import instant
 from skytally.operators.fetching import MAX_RETRIES, fetch_status, timed_out
 from skytally.operators.keys import assign_ids
 from skytally.schemas import RESPONSES
-from skytally.sources.files import checkpointed
+from skytally.sources.parts import from_day_of
 from skytally.sources.service import ANSWER_COLUMNS, WeatherService
 from skytally.sources.store import Store
-from skytally.sources.tables import Table, from_day_of
+from skytally.sources.tables import Table
 
 LANDED_RESPONSES = RESPONSES.with_columns(lat="double", lon="double")
 
@@ -28,14 +27,15 @@ def poll(
 ) -> int:
     """Poll each point once per run, retrying only timeouts, and return the number of attempts landed.
 
-    Asking is a side effect that Spark must not repeat, so each wave of attempts is written before anything looks at
-    it. A failure is a row like any other. A rerun asks only what has not been landed.
+    Asking is a side effect that Spark must not repeat, so answers are written, chunk by chunk, before anything looks at
+    them. A failure is a row like any other. A rerun, also with a longer list, asks only what has not been landed.
     """
     table = landing.table(LANDED_RESPONSES).create()
-    landed_runs = _attempts_in(table, run_times).select(F.unix_micros("run_time")).distinct()
-    done = {from_micros(run_time) for (run_time,) in landed_runs.collect()}
-    due = sorted(set(run_times) - done)
-    landed = table.append(service.answer(_first_requests(table, points, due))) if due else 0
+
+    def ask(requests: DataFrame) -> int:
+        return sum(table.append(answers) for answers in service.answer(requests))
+
+    landed = ask(_first_requests(table, points, run_times))
     for attempt in range(2, max_retries + 2):
         attempts = _attempts_in(table, run_times)
         retries = (
@@ -43,7 +43,7 @@ def poll(
             .join(attempts.where(F.col("attempt") == attempt), "request_id", "left_anti")
             .withColumn("attempt", F.lit(attempt))
         )
-        landed += table.append(service.answer(retries.drop(*ANSWER_COLUMNS)))
+        landed += ask(retries.drop(*ANSWER_COLUMNS))
     return landed
 
 
@@ -67,8 +67,9 @@ def _attempts_in(table: Table, run_times: Sequence[datetime]) -> DataFrame:
 
 
 def _first_requests(table: Table, points: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
-    entries = checkpointed(points.withColumn("entry", F.monotonically_increasing_id()))
-    requests = entries.withColumn("run_time", F.explode(F.array(*map(instant, run_times))))
-    last_id = highest_id(table, F.when(F.col("attempt") == 1, F.col("request_id")))
-    numbered = assign_ids(requests, ["run_time", "entry"], after=last_id).withColumn("attempt", F.lit(1))
-    return numbered.withColumnsRenamed({"id": "request_id", "name": "location_name"})
+    """A request for each run and entry that has none landed. An entry that is listed twice needs two."""
+    runs = F.explode(F.array(*map(instant, sorted(set(run_times))))).alias("run_time")
+    wanted = points.select(runs, F.col("name").alias("location_name"), "country", "lat", "lon")
+    due = wanted.exceptAll(_attempts_in(table, run_times).where(F.col("attempt") == 1).select(wanted.columns))
+    numbered = assign_ids(due, wanted.columns, after=table.highest_id())
+    return numbered.withColumnRenamed("id", "request_id").withColumn("attempt", F.lit(1))

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from skytally.functions.times import utc_date
 from skytally.operators.trends import daily_stats
 from skytally.schemas import TableSpec
-from skytally.sources.tables import KeyedTable, Table, on_days_of
+from skytally.sources.parts import on_days_of
+from skytally.sources.tables import KeyedTable, Table
 
 DAILY_ROLLUP = TableSpec(
     "daily_rollup",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.vectors import from_matrix, require_size, unit_rows
 from skytally.functions.wording import Describer, banded_sentence
-from skytally.operators.frames import add_missing_columns, broadcast_if_few, task_count
+from skytally.operators.frames import add_missing_columns, broadcast_if_few, salted_join, task_count
 from skytally.schemas import EMBEDDING_COLUMNS, EMBEDDING_DIMENSION, MEASURES
 from skytally.sources.encoders import Encoder
 from skytally.sources.files import checkpointed
@@ -64,10 +64,10 @@ def with_vectors(texts: DataFrame, encoder: Encoder, dimension: int = EMBEDDING_
     """
     sentences = checkpointed(distinct_sentences(texts, encoder, dimension))
     distinct, rows = sentences.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    tasks, vectors = task_count(texts.sparkSession, rows, _VECTORS_PER_TASK), sentences.drop("rows")
     if distinct > _BROADCAST_VECTORS:
-        return texts.join(sentences.drop("rows").hint("merge"), "weather_description", "left")
-    dealt = texts.repartition(task_count(texts.sparkSession, rows, _VECTORS_PER_TASK), "id")
-    return dealt.join(F.broadcast(sentences.drop("rows")), "weather_description", "left")
+        return salted_join(texts, vectors.hint("merge"), "weather_description", "id", "left", tasks)
+    return texts.repartition(tasks, "id").join(F.broadcast(vectors), "weather_description", "left")
 
 
 def attach(readings: DataFrame, embeddings: DataFrame, dimension: int = EMBEDDING_DIMENSION) -> DataFrame:

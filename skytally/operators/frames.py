@@ -39,15 +39,19 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """Join a `lookup` to rows among which one key may be hot, whatever the session's settings.
 
     A key's rows are dealt over all tasks by `spread_by`, and its lookup row is copied only to those that need it.
-    The rows are read twice, so they should be materialised.
+    The rows are read twice, so they should be materialised. A number of `tasks` is for a join that widens its rows.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * salts)))
+    salts = 4 * (tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    if tasks:
+        salted = salted.repartition(tasks, key, "_salt").hint("merge")
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 

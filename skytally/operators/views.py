@@ -1,6 +1,7 @@
 """What a dashboard shows: filter lists, latest values, series and raw history."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ def location_options(reporting: DataFrame) -> DataFrame:
     return number_in_order(offered, ["location_name"], within=["country_choice"]).orderBy("country_choice", "position")
 
 
+def locations_in(reporting: DataFrame, country: str | None) -> DataFrame:
+    """The locations of one country, or of all, numbered in code point order."""
+    offered = reporting if country is None else reporting.where(F.col("country") == country)
+    return number_in_order(offered.select("location_name"), ["location_name"]).orderBy("position")
+
+
 def chosen(rows: DataFrame, name: str, country: str | None = None) -> DataFrame:
     """The rows of one `location_name`. If a country is given, it must match too."""
     named = rows.where(F.col("location_name") == name)
@@ -65,10 +72,37 @@ def named_conditions(conditions: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def metric_series(rows: DataFrame) -> DataFrame:
+def metric_series(rows: DataFrame, *carried: str) -> DataFrame:
     """The history in long form, one row per reading and measure, for charts."""
     values = [F.col(measure).cast("double").alias(measure) for measure in MEASURES]
-    return rows.unpivot(["location_name", "reading_time"], values, "metric", "value")
+    return rows.unpivot(["location_name", "reading_time", *carried], values, "metric", "value")
+
+
+def page(
+    summary: DataFrame, readings: DataFrame, locations: DataFrame, country: str | None, location: str | None
+) -> DataFrame:
+    """A whole page as rows `(section, position, label, reading_time, value)`, given the `named_conditions`.
+
+    The sections are the `countries` and `locations` to choose from, the `summary` of the location that is shown, and
+    a chart for each measure. That location is the chosen one if it is listed, and otherwise the first.
+    """
+    listed = locations_in(summary, country)
+    sections = [
+        country_options(summary).selectExpr("'countries' AS section", "position", "country AS label"),
+        listed.selectExpr("'locations' AS section", "position", "location_name AS label"),
+    ]
+    shown = listed.orderBy(~F.col("location_name").eqNullSafe(location), "position").first()
+    name = shown and shown.location_name
+
+    figures = (
+        F.struct(F.lit(place).alias("position"), F.lit(label).alias("label"), F.col(label).cast("double").alias("value"))
+        for place, label in enumerate([*MEASURES, "reading_count"], start=1)
+    )
+    latest = chosen(summary, name).select(F.lit("summary").alias("section"), "reading_time", F.inline(F.array(*figures)))
+    charts = metric_series(number_in_order(history_of(readings, locations, name), ["reading_time"]), "position")
+    sections += [latest, charts.withColumnsRenamed({"metric": "section", "location_name": "label"})]
+    whole = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), sections)
+    return whole.select("section", "position", "label", "reading_time", "value")
 
 
 def with_local_time(rows: DataFrame, zone: str) -> DataFrame:

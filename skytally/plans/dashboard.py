@@ -9,7 +9,6 @@ from skytally.operators import views
 from skytally.operators.flatten import flatten, with_location
 from skytally.plans.inputs import readings_and_locations
 from skytally.schemas import MEASURES
-from skytally.sources.files import checkpointed
 from skytally.sources.store import Store
 
 DEFAULT_COUNTRY = "Velmorrath"
@@ -23,12 +22,15 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cached_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's overview, put together from one cached snapshot: the location list with the latest values."""
-    dashboard = Dashboard(Store(spark, data_dir), cache=True)
-    try:
-        return checkpointed(dashboard.locations().join(dashboard.latest(), "location_name"))
-    finally:
-        dashboard.release()
+    """The list of locations with their latest values. Calls within five minutes are served from memory."""
+    return _dashboard(spark, data_dir).overview()
+
+
+def dashboard_page(
+    spark: SparkSession, data_dir: str, country: str | None = DEFAULT_COUNTRY, location: str | None = DEFAULT_LOCATION
+) -> DataFrame:
+    """The whole page for a choice of country and location: both lists, the latest figures and three charts."""
+    return _dashboard(spark, data_dir).page(country, location)
 
 
 def country_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,4 +66,4 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh reading id, above all stored ones, for each staged row."""
     store = Store(spark, data_dir)
     staged = store.read(STAGED_READINGS).distinct()
-    return keys.assign_ids(staged, ["stage_id"], after=insert.highest_id(store.table(READINGS)))
+    return keys.assign_ids(staged, ["stage_id"], after=store.table(READINGS).highest_id())

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.jobs import migrate, repair
-from skytally.jobs.embed import current_embeddings
 from skytally.jobs.insert import add_locations
 from skytally.operators import locations
 from skytally.operators.flatten import with_location
 from skytally.operators.frames import add_missing_columns
-from skytally.schemas import LEGACY_READINGS, LOCATIONS, POLL_POINTS, READINGS, STAGED_READINGS, WAREHOUSE
+from skytally.schemas import EMBEDDINGS, LEGACY_READINGS, LOCATIONS, POLL_POINTS, READINGS, STAGED_READINGS, WAREHOUSE
 from skytally.sources.store import Store, empty_store
 
 
@@ -42,7 +41,7 @@ def evolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_embedding_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the reading table with text and vector columns, set for the readings embedded so far."""
     store = Store(spark, data_dir).working_copy()
-    migrate.add_embedding_columns(store, current_embeddings(store))
+    migrate.add_embedding_columns(store, store.read(EMBEDDINGS))
     return store.read(READINGS)
 
 

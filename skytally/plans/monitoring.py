@@ -1,11 +1,15 @@
 """Watching the sensors and the arrival of their readings."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.jobs.train import find_cycle_anomalies
 from skytally.operators import coverage, sensors
 from skytally.operators.flatten import with_location
+from skytally.operators.resampling import MAX_BRIDGED_GAP, hourly_grid
 from skytally.plans.inputs import readings_and_locations
+from skytally.schemas import MEASURES
 from skytally.sources.store import Store
 
 
@@ -49,6 +53,12 @@ def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missed_hours(*readings_and_locations(spark, data_dir))
 
 
+def hourly_resample(spark: SparkSession, data_dir: str, max_gap: timedelta = MAX_BRIDGED_GAP) -> DataFrame:
+    """Each location's measures at every full hour, bridging delayed and dropped runs but not outages."""
+    readings, locations = readings_and_locations(spark, data_dir)
+    return with_location(hourly_grid(readings, max_gap), locations).select("location_name", "grid_time", *MEASURES)
+
+
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after its measurement each reading arrived, to expose late data and time zone errors."""
     delayed = coverage.with_latency(with_location(*readings_and_locations(spark, data_dir)))

@@ -10,12 +10,12 @@ from skytally.functions.times import instant
 from skytally.functions.vectors import has_direction
 from skytally.functions.wording import Describer, banded_sentence
 from skytally.jobs import embed
-from skytally.jobs.embed import current_embeddings, stored_vectors
+from skytally.jobs.embed import stored_vectors
 from skytally.jobs.index import VectorIndex
-from skytally.jobs.similar import NEIGHBOURS, find_similar, link_neighbours
+from skytally.jobs.similar import NEIGHBOURS, find_by_phrases, find_similar, link_neighbours
 from skytally.operators import embeddings, search
 from skytally.plans.dashboard import DEFAULT_LOCATION
-from skytally.schemas import EMBEDDINGS, EMBEDDING_DIMENSION, LOCATIONS, MEASURES, READINGS
+from skytally.schemas import EMBEDDINGS, EMBEDDING_DIMENSION, LOCATIONS, MEASURES, READINGS, SEARCH_PHRASES
 from skytally.sources.encoders import Encoder, HashingEncoder
 from skytally.sources.files import checkpointed
 from skytally.sources.store import Store, empty_store
@@ -50,7 +50,7 @@ def embedding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with their text and vector from the side table, without rewriting the reading table."""
     store = Store(spark, data_dir)
-    return embeddings.attach(store.read(READINGS), current_embeddings(store))
+    return embeddings.attach(store.read(READINGS), store.read(EMBEDDINGS))
 
 
 def backfill_embeddings(
@@ -59,7 +59,8 @@ def backfill_embeddings(
     """Describe and embed every pending reading, and return the embedding table afterwards."""
     store = Store(spark, data_dir).working_copy()
     embed.embed_pending(store, store.read(READINGS), encoder, describer)
-    return current_embeddings(store, with_load=True).withColumn("is_new", F.col("load") > 0).drop("load")
+    marked = store.table(EMBEDDINGS).read_marking_appended("is_new")
+    return marked.withColumn("is_new", F.col("is_new") & F.col("embedding").isNotNull())
 
 
 def embed_descriptions(
@@ -116,12 +117,16 @@ def embed_and_search(
 
 
 def semantic_text_search(
-    spark: SparkSession, data_dir: str, phrases: Sequence[str] = EXAMPLE_PHRASES, encoder: Encoder = OFFLINE_ENCODER
+    spark: SparkSession, data_dir: str, phrases: Sequence[str] = EXAMPLE_PHRASES, encoder: Encoder | None = None
 ) -> DataFrame:
-    """For each typed phrase, the five described readings that are closest to it, with their place and measures."""
+    """For each typed phrase, the five described readings closest to it in meaning, with their place and measures."""
+    return find_by_phrases(Store(spark, data_dir), phrases, encoder)
+
+
+def search_log_matches(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
+    """That search for every phrase in the log of what users typed. A phrase without a weather word finds nothing."""
     store = Store(spark, data_dir)
-    readings, locations = store.read(READINGS), store.read(LOCATIONS)
-    return search.search_phrases(phrases, current_embeddings(store), readings, locations, encoder)
+    return search.search_phrases(*map(store.read, (SEARCH_PHRASES, EMBEDDINGS, READINGS, LOCATIONS)), encoder)
 
 
 def ivf_build(spark: SparkSession, data_dir: str, lists: int = 100) -> DataFrame:

@@ -1,8 +1,13 @@
 """The streaming jobs, each run until it has caught up with the files in the folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.times import instant
+from skytally.jobs.embed import embed_pending, stored_vectors
+from skytally.jobs.index import VectorIndex
 from skytally.operators.flatten import flatten
 from skytally.plans.similarity import OFFLINE_ENCODER
 from skytally.schemas import EMBEDDINGS, LOCATIONS, READINGS, WAREHOUSE
@@ -33,7 +38,21 @@ def stream_embeddings(spark: SparkSession, data_dir: str, encoder: Encoder = OFF
     source = Store(spark, data_dir)
     store = source.working_copy()
     loading.start_embedding(Feed(source), store, encoder).awaitTermination()
-    return store.read(EMBEDDINGS, F.col("load") > 0)
+    return store.read(EMBEDDINGS, (F.col("load") > 0) & F.col("has_vector"))
+
+
+def embed_and_index(
+    spark: SparkSession,
+    data_dir: str,
+    cut: datetime = datetime(2026, 1, 7, tzinfo=UTC),
+    encoder: Encoder = OFFLINE_ENCODER,
+) -> DataFrame:
+    """Index the readings before `cut`, let the embedding stream add the later ones, and return the index's entries."""
+    source, store = Store(spark, data_dir), empty_store(spark)
+    embed_pending(store, source.read(READINGS, F.col("reading_time") < instant(cut)), encoder)
+    index = VectorIndex.build(store, stored_vectors(store))
+    loading.start_embedding(Feed(source), store, encoder).awaitTermination()
+    return index.vectors().select("id", "weather_description", "list_id", F.col("appended").alias("is_new"))
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

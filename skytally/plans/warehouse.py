@@ -5,12 +5,13 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.jobs import daily, sync
+from skytally.functions.times import instant
+from skytally.jobs import correct, daily, sync
 from skytally.operators import warehouse_reports
 from skytally.operators.flatten import flatten
 from skytally.operators.frames import add_missing_columns
 from skytally.operators.reconciling import WAREHOUSE_KEY, has_key
-from skytally.schemas import LEGACY_READINGS, LOCATIONS, READINGS, RESPONSES, WAREHOUSE
+from skytally.schemas import LEGACY_READINGS, LOCATIONS, READINGS, RESPONSES, STAGED_READINGS, WAREHOUSE
 from skytally.sources.store import Store, empty_store
 
 NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
@@ -90,6 +91,18 @@ def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyless.unionByName(keyed.select(*WAREHOUSE.columns, action.alias("action")))
 
 
+def sync_corrections(
+    spark: SparkSession, data_dir: str, cut: datetime = datetime(2026, 1, 13, 12, tzinfo=UTC)
+) -> DataFrame:
+    """Fill a warehouse, apply the staged rows as corrections in two loads split at `cut`, and return the warehouse."""
+    store, output = Store(spark, data_dir).working_copy(), empty_store(spark)
+    sync.sync(store, output.table(WAREHOUSE))
+    warehouse, is_early = output.table(correct.CORRECTED_WAREHOUSE), F.col("fetched_at") < instant(cut)
+    for load in (is_early, ~is_early):
+        correct.apply_corrections(store, warehouse, store.read(STAGED_READINGS, load))
+    return warehouse.read().drop("correction_id")
+
+
 def warehouse_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the warehouse with one row per location and time, and tell how many copies each had."""
     store = Store(spark, data_dir).working_copy()

@@ -27,7 +27,11 @@ class Derived:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns with their SQL types, its rules and its layout on disk."""
+    """A table's name, its columns with their SQL types, its rules and its layout on disk.
+
+    `serial` names the column of rising ids. Unless `gathered` is false, each partition's rows are shuffled together
+    before they are written, which makes few, large files.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -36,6 +40,9 @@ class TableSpec:
     derived: Mapping[str, Derived] = field(default_factory=dict)
     partitioned_by: str | None = None
     sorted_by: tuple[str, ...] = ()
+    gathered: bool = True
+    day_of: str | None = None
+    serial: str | None = None
 
     def named(self, name: str) -> "TableSpec":
         return replace(self, name=name)
@@ -46,7 +53,7 @@ class TableSpec:
     def by_day_of(self, time: str) -> "TableSpec":
         """The same table in one folder per UTC `day` of the given timestamp column."""
         day = Derived("date", lambda: utc_date(time))
-        return replace(self, derived={**self.derived, "day": day}, partitioned_by="day")
+        return replace(self, derived={**self.derived, "day": day}, partitioned_by="day", day_of=time)
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -69,6 +76,7 @@ RESPONSES = TableSpec(
         "fetched_at": "timestamp",
     },
     required=("request_id", "attempt", "run_time", "fetched_at"),
+    serial="request_id",
 ).by_day_of("run_time")
 
 PARSED_RECORDS = TableSpec(
@@ -118,6 +126,7 @@ LOCATIONS = TableSpec(
     "locations",
     {"id": "bigint", "name": "string", "country": "string", "latitude": COORDINATE, "longitude": COORDINATE},
     required=("id", "name", "latitude", "longitude"),
+    serial="id",
 )
 
 READINGS = TableSpec(
@@ -131,6 +140,7 @@ READINGS = TableSpec(
     },
     required=("id", "location_id", "reading_time"),
     sorted_by=("location_id", "reading_time"),
+    serial="id",
 ).by_day_of("reading_time")
 
 WAREHOUSE = TableSpec(
@@ -149,10 +159,19 @@ WAREHOUSE = TableSpec(
     sorted_by=("location_name", "reading_time"),
 ).by_day_of("reading_time")
 
-# Parquet cannot test an array for null without decoding it, so `has_vector` answers that from one boolean.
+# The few rows without a vector lie apart, so that giving them one rewrites only those, and finding them decodes none.
 EMBEDDINGS = TableSpec(
     "reading_embeddings",
     {"id": "bigint", **EMBEDDING_COLUMNS},
     required=("id",),
     derived={"has_vector": Derived("boolean", lambda: F.col("embedding").isNotNull())},
+    partitioned_by="has_vector",
+    gathered=False,
+)
+
+SEARCH_PHRASES = TableSpec("search_phrases", {"phrase_id": "bigint", "phrase": "string"})
+
+SHARED_TABLES = (
+    *(POLL_POINTS, RESPONSES, PARSED_RECORDS, STAGED_READINGS, LEGACY_READINGS),
+    *(LOCATIONS, READINGS, WAREHOUSE, EMBEDDINGS, SEARCH_PHRASES),
 )

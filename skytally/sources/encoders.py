@@ -1,4 +1,4 @@
-"""Sentence encoders. Anything with a `dimension` and a `load` method can take their place."""
+"""Sentence encoders. Anything with a `name`, a `dimension` and a `load` method can take their place."""
 
 import hashlib
 import re
@@ -17,9 +17,14 @@ Model = Callable[[Sequence[str]], np.ndarray]
 _PLACES_PER_TERM = 8
 
 
+class ModelMismatch(ValueError):
+    """Vectors of different models or dimensions were about to be mixed or compared."""
+
+
 class Encoder(Protocol):
     """A small description of a model. It is sent to the executors, which load the model itself."""
 
+    name: str
     dimension: int
 
     def load(self) -> Model: ...
@@ -29,7 +34,7 @@ class Encoder(Protocol):
 class SentenceTransformerEncoder:
     """A pretrained sentence model. The executors need the `sentence-transformers` package and the model's files."""
 
-    model_name: str = "all-MiniLM-L6-v2"
+    name: str = "all-MiniLM-L6-v2"
     dimension: int = EMBEDDING_DIMENSION
 
     def load(self) -> Model:
@@ -37,13 +42,14 @@ class SentenceTransformerEncoder:
             from sentence_transformers import SentenceTransformer
         except ImportError as error:
             raise ImportError("install sentence-transformers on the executors, or use HashingEncoder") from error
-        return SentenceTransformer(self.model_name).encode
+        return SentenceTransformer(self.name).encode
 
 
 @dataclass(frozen=True)
 class HashingEncoder:
     """A deterministic encoder that needs no model files. Texts are close if they share words and word pairs."""
 
+    name = "hashing"
     dimension: int = EMBEDDING_DIMENSION
 
     def load(self) -> Model:

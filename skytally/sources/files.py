@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +12,21 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
     def glob(self, pattern: str) -> list[str]:
-        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]
+        """The matching paths. They leave the JVM as one string, since a call for each would take far longer."""
+        statuses = self._fs.globStatus(self._path(pattern))
+        return self._as_sequence(self._paths_of(statuses)).mkString("\n").split("\n") if statuses else []
+
+    def existing(self, root: str, names: Sequence[str]) -> list[str]:
+        """Those of some paths below `root` that exist. Hadoop looks such alternatives up without listing anything."""
+        return self.glob(f"{root}{{{','.join(f'/{name}' for name in names)}}}") if names else []
 
     def folder_values(self, pattern: str) -> list[str]:
         """What follows the last `=` in each path that matches a pattern."""

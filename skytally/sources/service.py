@@ -1,5 +1,6 @@
 """The weather service, live or recorded, as a step from requests to answers."""
 
+import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.payloads import MEASURE_KEYS
 from skytally.schemas import POLL_POINTS, RESPONSES, ddl
+from skytally.sources.files import checkpointed
 
 ANSWER_COLUMNS = {name: RESPONSES.columns[name] for name in ("transport_error", "http_status", "body", "fetched_at")}
 
@@ -24,8 +26,11 @@ Transport = Callable[[str, float], tuple[int, str]]
 
 
 class WeatherService(Protocol):
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """Try each row `(run_time, attempt, location_name, lat, lon, ...)` once and add the `ANSWER_COLUMNS`."""
+    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Try each row `(request_id, run_time, attempt, location_name, lat, lon, ...)` once.
+
+        The rows come back with the `ANSWER_COLUMNS`, in chunks that are each worth landing on their own.
+        """
 
 
 def read_poll_points(spark: SparkSession, path: str) -> DataFrame:
@@ -46,17 +51,34 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class LiveService:
-    """Asks the service at `url` from the executors. `connections` and the pause bound the request rate."""
+    """Asks the service at `url` from the executors. The connections and the pause bound the request rate.
+
+    Without a number of `connections`, there are as many as it takes to be done in `run_seconds`, reckoning a second for
+    each answer. A chunk has about `chunk_requests` for each connection, which is all that a stop or a retry can lose.
+    """
 
     url: str
-    connections: int = 1
+    connections: int | None = None
+    run_seconds: float = 1800
+    chunk_requests: int = 100
     timeout_seconds: float = 15
     retry_delay_seconds: float = 2
     pause_seconds: float = 1
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
 
-    def answer(self, requests: DataFrame) -> DataFrame:
+    def connections_for(self, requests: int) -> int:
+        return self.connections or max(1, math.ceil(requests * (self.pause_seconds + 1) / self.run_seconds))
+
+    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+        requests = checkpointed(requests)
+        count = requests.count()
+        connections = self.connections_for(count)
+        chunks = math.ceil(count / (connections * self.chunk_requests))
+        for chunk in range(chunks):
+            yield self._answered(requests.where(F.pmod(F.xxhash64("request_id"), F.lit(chunks)) == chunk), connections)
+
+    def _answered(self, requests: DataFrame, connections: int) -> DataFrame:
         answer_type = pa.struct(zip(ANSWER_COLUMNS, [pa.string(), pa.int32(), pa.string(), pa.timestamp("us", "UTC")]))
 
         @F.arrow_udf(ddl(ANSWER_COLUMNS))
@@ -71,7 +93,7 @@ class LiveService:
                 yield pa.array(answers, answer_type)
 
         answer = ask.asNondeterministic()(F.struct("lat", "lon", "attempt"))
-        spread = requests.repartition(self.connections, "request_id")
+        spread = requests.repartition(connections, "request_id")
         return spread.withColumn("answer", answer).select(*requests.columns, "answer.*")
 
     def _ask(self, lat: float | None, lon: float | None) -> tuple[str | None, int | None, str | None]:
@@ -90,7 +112,7 @@ class RecordedService:
 
     responses: DataFrame
 
-    def answer(self, requests: DataFrame) -> DataFrame:
+    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
         recorded = self.responses.groupBy("run_time", "attempt", F.col("location_name").alias("recorded_name")).agg(
             F.min_by(F.struct(*ANSWER_COLUMNS), "request_id").alias("answer")
         )
@@ -106,7 +128,7 @@ class RecordedService:
             F.col("asked.run_time").alias("fetched_at"),
         )
         # Bodies compress so well that Spark would take far too many of them for few enough to broadcast.
-        return (
+        yield (
             requests.alias("asked")
             .join(recorded.alias("recorded").hint("merge"), same_occasion, "left")
             .withColumn("answer", F.coalesce("answer", unanswered))

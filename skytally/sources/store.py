@@ -5,10 +5,11 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from skytally.schemas import TableSpec, ddl
+from skytally.schemas import SHARED_TABLES, TableSpec, ddl
 from skytally.settings import MissingSetting
 from skytally.sources.files import FileSystem, new_work_folder
-from skytally.sources.tables import KeyedTable, Part, Table
+from skytally.sources.parts import Days
+from skytally.sources.tables import KeyedTable, Table
 
 
 class Source(Protocol):
@@ -36,12 +37,22 @@ class Store:
     def keyed_table(self, spec: TableSpec) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{spec.name}", spec)
 
-    def read(self, spec: TableSpec, where: Column | Part | None = None) -> DataFrame:
+    def read(self, spec: TableSpec, where: Column | Days | None = None) -> DataFrame:
         return self.table(spec).read(where)
 
     def read_after(self, spec: TableSpec, since: datetime | None) -> DataFrame:
         return self.table(spec).read_after(since)
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """The current rows of every table in the store, by name. Tables that no spec declares describe themselves."""
+        files = FileSystem(self.spark, self.root)
+        specs = {spec.name: spec for spec in SHARED_TABLES if self.table(spec).exists()}
+        for name in {path.split("/")[-2] for path in files.glob(f"{self.root}/*/version=*")} - specs.keys():
+            described = Table(self.spark, f"{self.root}/{name}", TableSpec(name, {})).description()
+            layout = {"key": tuple(described["key"]), "partitioned_by": described["partitioned_by"]}
+            specs[name] = TableSpec(name, described["columns"], **layout)
+        return {name: (self.keyed_table(spec) if spec.key else self.table(spec)).read() for name, spec in specs.items()}
+
     def working_copy(self) -> "Store":
         """A store in the shared work folder that starts with this one's rows. Changing it leaves this one alone."""
         return Store(self.spark, new_work_folder(self.spark), copy_of=self)

@@ -1,29 +1,33 @@
 """Parquet tables whose changes appear whole or not at all.
 
     <table>/version=<v>/_table.json
+    <table>/version=<v>/load=<n>/_table.json
     <table>/version=<v>/load=<n>/[day=<date>/]part-*.parquet
 
-The highest version is the table, and is an ordinary partitioned Parquet folder that any engine can read. Spark writes
-each change into a hidden staging folder, and one rename publishes it: an append as the next load, a rewrite as load 0
-of the next version. Published files are never changed or removed, so a DataFrame keeps showing the table as it was
-when it was read. Each table may have one writer at a time.
+The highest version is the table. Spark writes each change into a hidden staging folder, and one rename publishes it:
+an append as the next load, a rewrite as load 0 of the next version. The latest `_table.json` describes the table as it
+then is, so no job has to look into older loads. Published files are never changed or removed, so a DataFrame keeps
+showing the table as it was when it was read. Each table may have one writer at a time.
+
+A load may take the place of some partitions, and its number is then written with a leading zero. A version without
+such a load, as after `compact`, is an ordinary partitioned Parquet folder that any engine can read.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import UTC, date, datetime
-from functools import reduce
+from datetime import date, datetime
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.times import instant, utc_date
+from skytally.functions.times import instant
 from skytally.schemas import TableSpec, ddl
-from skytally.sources.files import FileSystem, glob_from
+from skytally.sources.files import FileSystem
+from skytally.sources.parts import NULL_PARTITION, Days, from_day_of
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +40,6 @@ class SchemaMismatch(TypeError):
     """A stored table has other column types than those declared for it."""
 
 
-@dataclass(frozen=True)
-class Part:
-    """Some of a table's folders: a pattern, so that no others are even listed, and the same as a condition on rows."""
-
-    folders: str
-    condition: Column
-
-
 class Table:
     """One stored table. With an `origin`, those rows are load 0 of its first version, without being rewritten."""
 
@@ -64,46 +60,63 @@ class Table:
         return f"{self.path}/version={self.version() or 0}"
 
     def loads(self) -> list[int]:
-        """The appends to the current version, oldest first."""
-        return sorted(map(int, self._files.folder_values(f"{self.folder()}/load=[1-9]*")))
+        """The loads since the current version began, oldest first."""
+        return sorted(self._load_folders().keys() - {0})
 
     def last_load(self) -> int:
-        """The number of the latest append. Numbers start at 1 and run on across versions."""
-        return max(self.loads(), default=0) or self.description().get("last_load", 0)
+        """The number of the latest load. Numbers start at 1 and run on across versions."""
+        return self.description()["last_load"]
 
     def newest_day(self) -> date | None:
-        """The latest day that has a folder, found without opening a file."""
-        days = self._files.folder_values(f"{self.folder()}/load=*/day=????-??-??")
+        """The latest day that has a folder, found without opening a data file."""
+        days = (day for day in self.description()["partitions"] if len(day) == len("YYYY-MM-DD"))
         return max(map(date.fromisoformat, days), default=None)
 
+    def highest_id(self) -> int:
+        """The greatest value of the spec's `serial` column so far, or 0. Each load records it."""
+        return self._highest_id(self.description())
+
+    def properties(self) -> dict:
+        """What the writers have noted about the rows, such as the model that made them."""
+        return self.description()["properties"]
+
     def description(self) -> dict:
-        """The `columns`, `required` names and `last_load` that the current version was created with."""
-        return {} if self.version() is None else json.loads(self._files.read_text(f"{self.folder()}/_table.json"))
+        """The table's declaration and state as of its latest change.
+
+        `partitions` has the first and last load that wrote to each, and `replaced` the load before which a partition's
+        rows no longer count.
+        """
+        return self._description(self._load_folders())
 
     def columns(self) -> dict[str, str]:
         """The declared columns, followed by any that a migration has added to the stored table."""
-        stored = self.description().get("columns", {})
-        for name, declared in self.spec.columns.items():
-            if stored.get(name, declared) != declared:
-                raise SchemaMismatch(f"{self.path} stores {name} as {stored[name]}, not as {declared}")
-        return {**self.spec.columns, **stored}
+        return self.description()["columns"]
 
-    def read(self, where: Column | Part | None = None, with_load: bool = False) -> DataFrame:
+    def read(self, where: Column | Days | None = None, with_load: bool = False) -> DataFrame:
         """The table's rows, or some of them. A condition may also test `load` and the derived columns."""
-        columns, version, pieces = self.columns(), self.version(), []
+        version, folders = self.version(), self._load_folders()
         if version is None and self._origin is None:
             raise MissingTable(f"there is no table at {self.path}")
         if version is None and where is None and not with_load:
             return self._origin
 
+        described, pieces = self._description(folders), []
+        if version is not None:
+            chosen = _day_folders(where, described["partitions"], folders) if isinstance(where, Days) else None
+            pieces.append(self._scan(described["columns"], chosen))
         if self._origin is not None and not version:
             pieces.append(self._with_derived(self._origin).withColumn("load", F.lit(0).cast("bigint")))
-        if version is not None:
-            pieces.append(self._scan(columns, where.folders if isinstance(where, Part) else None))
-        rows = reduce(DataFrame.unionByName, pieces)
+        rows = reduce(lambda some, more: more.unionByName(some, allowMissingColumns=True), pieces)
+        if described["replaced"]:
+            rows = rows.where(self._still_counts(described["replaced"]))
         if where is not None:
-            rows = rows.where(where.condition if isinstance(where, Part) else where)
-        return rows.select(*columns, *(["load"] if with_load else []))
+            rows = rows.where(where.of(self.spec.day_of) if isinstance(where, Days) else where)
+        return rows.select(*described["columns"], *(["load"] if with_load else []))
+
+    def read_load(self, number: int) -> DataFrame:
+        """The rows that one append added."""
+        folder, columns = self._load_folders().get(number), self.columns()
+        return self._scan(columns, [folder] if folder else []).select(*columns)
 
     def read_after(self, since: datetime | None) -> DataFrame:
         """The rows whose `reading_time` is strictly after `since`, or all without it."""
@@ -111,45 +124,59 @@ class Table:
             return self.read()
         return self.read(from_day_of(since)).where(F.col("reading_time") > instant(since))
 
-    def read_marking_appended(self, flag: str, where: Column | Part | None = None) -> DataFrame:
-        """The rows, with the column `flag` true on those appended since the current version began."""
+    def read_marking_appended(self, flag: str, where: Column | Days | None = None) -> DataFrame:
+        """The rows, with the column `flag` true on those written since the current version began."""
         return self.read(where, with_load=True).withColumn(flag, F.col("load") > 0).drop("load")
 
     def create(self) -> "Table":
         """Make the table with its declared schema, unless it exists."""
         if self.version() is None:
             with self._staging() as staged:
-                self._publish_version(staged, 0)
+                self._publish(staged, f"{self.path}/version=0", self.description())
         return self
 
-    def append(self, rows: DataFrame, load: int | None = None, audit: Callable[[DataFrame], None] | None = None) -> int:
+    def append(
+        self,
+        rows: DataFrame,
+        load: int | None = None,
+        audit: Callable[[DataFrame], None] | None = None,
+        replacing: Collection[str] = (),
+        properties: Mapping | None = None,
+    ) -> int:
         """Add rows and return how many. No rows leave the table as it is, apart from creating it.
 
         A caller that may repeat itself passes its own rising `load` number: a load that has landed is skipped.
-        `audit` sees the written rows before they are published, and prevents that by raising.
+        `audit` sees the written rows before they are published, and prevents that by raising. The earlier rows of the
+        partitions named in `replacing` go in the same step.
         """
-        last, stored = self.last_load(), self.columns()
-        if load is not None and load <= last:
+        before = self.description()
+        if load is not None and load <= before["last_load"]:
             return 0
-        folder, columns = f"load={load or last + 1}", {name: stored[name] for name in self.spec.columns}
+        number = load or before["last_load"] + 1
+        name = f"load=0{number}" if replacing else f"load={number}"
+        columns = before["columns"] if replacing else self.spec.columns
+        before["replaced"] |= dict.fromkeys(replacing, number)
+        before["partitions"] = {value: span for value, span in before["partitions"].items() if value not in replacing}
         with self._staging() as staged:
-            count = self._write(rows, columns, f"{staged}/{folder}")
+            count, after = self._write(rows, columns, f"{staged}/{name}", before | {"last_load": number}, properties)
             if audit:
-                audit(self.spark.read.schema(ddl(columns)).parquet(f"{staged}/{folder}"))
-            if count == 0:
-                self._files.discard(f"{staged}/{folder}")
-            if self.version() is None:
-                self._publish_version(staged, 0)
-            elif count:
-                self._files.publish(f"{staged}/{folder}", f"{self.folder()}/{folder}")
+                audit(self.spark.read.schema(ddl(columns)).parquet(f"{staged}/{name}"))
+            if not count and not replacing:
+                self.create()
+            elif self.version() is None:
+                self._files.write_text(f"{staged}/{name}/_table.json", json.dumps(after))
+                self._publish(staged, f"{self.path}/version=0", after)
+            else:
+                self._publish(f"{staged}/{name}", f"{self.folder()}/{name}", after)
         log.info("appended %d rows to %s", count, self.path)
         return count
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, properties: Mapping | None = None) -> int:
         """Publish the rows as the table's next version and return how many there are. They may read this table."""
+        emptied = self.description() | {"partitions": {}, "replaced": {}}
         with self._staging() as staged:
-            count = self._write(rows, self.columns(), f"{staged}/load=0")
-            self._publish_version(staged, (self.version() or 0) + 1)
+            count, after = self._write(rows, emptied["columns"], f"{staged}/load=0", emptied, properties)
+            self._publish(staged, f"{self.path}/version={(self.version() or 0) + 1}", after)
         log.info("published a new version of %s with %d rows", self.path, count)
         return count
 
@@ -157,24 +184,62 @@ class Table:
         """Rewrite many small loads as one."""
         return self.replace(self.read())
 
-    def _scan(self, columns: Mapping[str, str], folders: str | None) -> DataFrame:
+    def _load_folders(self) -> dict[int, str]:
+        return {int(number): f"load={number}" for number in self._files.folder_values(f"{self.folder()}/load=*")}
+
+    def _description(self, folders: Mapping[int, str]) -> dict:
+        declared = {name: getattr(self.spec, name) for name in ("columns", "required", "key", "partitioned_by")}
+        described = declared | {"last_load": 0, "partitions": {}, "replaced": {}, "properties": {}}
+        if self.version() is not None:
+            latest = f"{self.folder()}/{folders[max(folders)]}" if any(folders) else self.folder()
+            described |= json.loads(self._files.read_text(f"{latest}/_table.json"))
+        for name, data_type in self.spec.columns.items():
+            if described["columns"].get(name, data_type) != data_type:
+                raise SchemaMismatch(f"{self.path} stores {name} as {described['columns'][name]}, not as {data_type}")
+        return described | {"columns": {**self.spec.columns, **described["columns"]}}
+
+    def _highest_id(self, described: Mapping) -> int:
+        return described["highest_id"] if "highest_id" in described else self._highest_original_id
+
+    @cached_property
+    def _highest_original_id(self) -> int:
+        """Rows that were taken over in place have to be scanned for this, until a first load records it."""
+        return 0 if self._origin is None else max(self._origin.agg(F.max(self.spec.serial)).first()[0] or 0, 0)
+
+    def _still_counts(self, replaced: Mapping[str, int]) -> Column:
+        since = F.str_to_map(F.lit(",".join(f"{value}:{load}" for value, load in replaced.items())))
+        partition = F.coalesce(F.col(self.spec.partitioned_by).cast("string"), F.lit(NULL_PARTITION))
+        return F.col("load") >= F.coalesce(since[partition].cast("bigint"), F.lit(0))
+
+    def _scan(self, columns: Mapping[str, str], folders: list[str] | None) -> DataFrame:
         hidden = {name: derived.data_type for name, derived in self.spec.derived.items()} | {"load": "bigint"}
         schema, root = ddl({**columns, **hidden}), self.folder()
-        paths = self._files.glob(f"{root}/{folders}") if folders else [root]
+        paths = [root] if folders is None else self._files.existing(root, folders)
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
-    def _write(self, rows: DataFrame, columns: Mapping[str, str], folder: str) -> int:
+    def _write(
+        self, rows: DataFrame, columns: Mapping[str, str], folder: str, before: dict, properties: Mapping | None
+    ) -> tuple[int, dict]:
+        """Write a load, and return its number of rows and the description that includes it."""
         typed = rows.select([self._checked(name).cast(data_type).alias(name) for name, data_type in columns.items()])
         laid_out = self._with_derived(typed)
         partitions = [self.spec.partitioned_by] if self.spec.partitioned_by else []
-        if partitions:
+        if partitions and self.spec.gathered:
             # Unlike a repartition, a rebalance splits a large partition over several tasks and files.
             laid_out = laid_out.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *self.spec.sorted_by)
         written = Observation()
-        laid_out.observe(written, F.count("*").alias("rows")).write.partitionBy(*partitions).parquet(folder)
-        return written.get["rows"]
+        figures = F.count("*").alias("rows"), F.max(self.spec.serial or F.lit(0)).alias("highest_id")
+        laid_out.observe(written, *figures).write.partitionBy(*partitions).parquet(folder)
+
+        load, spans = int(folder.rpartition("=")[2]), dict(before["partitions"])
+        for value in self._files.folder_values(f"{folder}/*=*"):
+            spans[value] = [spans.get(value, [load])[0], load]
+        after = before | {"partitions": spans, "properties": {**before["properties"], **(properties or {})}}
+        if self.spec.serial:
+            after["highest_id"] = max(self._highest_id(before), written.get["highest_id"] or 0)
+        return written.get["rows"], after
 
     def _checked(self, name: str) -> Column:
         if name not in self.spec.required:
@@ -184,10 +249,9 @@ class Table:
     def _with_derived(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: derived.expression() for name, derived in self.spec.derived.items()})
 
-    def _publish_version(self, staged: str, version: int) -> None:
-        description = {"columns": self.columns(), "required": self.spec.required, "last_load": self.last_load()}
-        self._files.write_text(f"{staged}/_table.json", json.dumps(description, indent=2))
-        self._files.publish(staged, f"{self.path}/version={version}")
+    def _publish(self, staged: str, target: str, description: Mapping) -> None:
+        self._files.write_text(f"{staged}/_table.json", json.dumps(description))
+        self._files.publish(staged, target)
 
     @contextmanager
     def _staging(self) -> Iterator[str]:
@@ -209,7 +273,7 @@ class KeyedTable:
         self.key = list(spec.key)
         self._changes = Table(spark, path, spec.with_columns(deleted="boolean")).create()
 
-    def read(self, where: Column | Part | None = None) -> DataFrame:
+    def read(self, where: Column | Days | None = None) -> DataFrame:
         """The current rows. `where` may test only the key and the partition column."""
         changes = self._changes.read(where, with_load=True)
         if self._changes.last_load() > 1:
@@ -225,22 +289,18 @@ class KeyedTable:
         """Start a new version that holds only the current rows."""
         return self._changes.replace(self.read().withColumn("deleted", F.lit(False)))
 
-
-def of_load(number: int) -> Part:
-    return Part(f"load={number}", F.col("load") == number)
-
-
-def from_day_of(moment: datetime) -> Part:
-    """The UTC day of `moment` and all later days."""
-    day = moment.astimezone(UTC).date().isoformat()
-    return Part(f"load=*/day={glob_from(day)}", F.col("day") >= F.lit(day).cast("date"))
-
-
-def on_days_of(rows: DataFrame, time: str) -> Part:
-    """The UTC days on which the rows' non-null times fall. The calendar bounds that list, not the row count.
-
-    Days travel as text and numbers, because a faulty answer may name a year that PySpark has no date literal for.
-    """
-    distinct = rows.select(utc_date(time).alias("day")).dropna().distinct()
-    days = dict(distinct.select(F.col("day").cast("string"), F.unix_date("day")).collect())
-    return Part(f"load=*/day={{{','.join(days)}}}", F.unix_date("day").isin(list(days.values())))
+    def compact_after(self, loads: int = 24) -> None:
+        """Compact once that many loads have piled up. It suits a table of which most rows change with every load."""
+        if len(self._changes.loads()) >= loads:
+            self.compact()
+
+
+def _day_folders(days: Days, spans: Mapping[str, list[int]], loads: Mapping[int, str]) -> list[str]:
+    """The folders that may hold those days: one in each load from the first to the last that wrote to the day."""
+    return [
+        f"{loads[load]}/day={day}"
+        for day, (first, last) in spans.items()
+        if days.includes(day)
+        for load in range(first, last + 1)
+        if load in loads
+    ]

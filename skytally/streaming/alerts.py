@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.times import before, from_micros
+from skytally.functions.times import DAY, before, from_micros, period_start
 from skytally.operators.coverage import MAX_GAP, merge_sessions, session_pieces
 from skytally.operators.flatten import with_location
-from skytally.operators.frames import as_lookup
 from skytally.operators.sensors import JUMP_DEGREES
 from skytally.operators.sequences import with_neighbours
 from skytally.schemas import READINGS, TableSpec
 from skytally.sources.files import checkpointed
+from skytally.sources.parts import from_day_of, on_days_of
 from skytally.sources.store import Store
-from skytally.sources.tables import from_day_of
 from skytally.streaming.feed import Feed
 
 _POINT = {"location_id": "bigint", "reading_time": "timestamp", "temperature_c": "decimal(4,1)"}
@@ -29,7 +28,9 @@ TEMPERATURE_ALERTS = TableSpec(
 READING_LINKS = TableSpec(
     "temperature_alert_links", {**_POINT, "previous_time": "timestamp", "previous_temp": "decimal(4,1)"}
 ).by_day_of("reading_time")
-LAST_READINGS = TableSpec("temperature_alert_last_readings", _POINT)
+LAST_READINGS = TableSpec(
+    "temperature_alert_last_readings", {**_POINT, "days": "array<timestamp>"}, key=("location_id",)
+)
 SESSIONS = TableSpec(
     "coverage_sessions",
     {"location_id": "bigint", "session_start": "timestamp", "session_end": "timestamp", "reading_count": "bigint"},
@@ -40,26 +41,30 @@ SESSIONS = TableSpec(
 def start_temperature_alerts(feed: Feed, output: Store, threshold: Decimal = JUMP_DEGREES) -> StreamingQuery:
     """Keep an alert for every change of at least `threshold` from a location's previous reading.
 
-    Every reading is remembered in a link with its predecessor, filed under its own day. Whatever precedes a new
-    reading is then either in a link of that day or later, or is the location's last reading. So a batch reads
-    nothing from before its oldest day. All three writes can be repeated safely.
+    Every reading is remembered in a link with its predecessor, filed under its own day, and every location with its
+    last reading and the days on which it has any. The neighbours of a new reading are then in the links of its day or
+    of the location's next such day, or are that last reading. So however late it is, a reading opens two days at most.
+    All three writes can be repeated safely.
     """
-    alerts = output.keyed_table(TEMPERATURE_ALERTS)
-    links, last = output.table(READING_LINKS).create(), output.table(LAST_READINGS).create()
+    alerts, histories = output.keyed_table(TEMPERATURE_ALERTS), output.keyed_table(LAST_READINGS)
+    links = output.table(READING_LINKS).create()
 
     def revise(readings: DataFrame, load: int) -> None:
-        oldest = _oldest_time(readings)
-        if oldest is None:
-            return
-        new, recent = readings.select(*_POINT), from_day_of(oldest)
-        changed = checkpointed(_changed_links(new, links.read(recent), last.read()))
+        new = readings.select(*_POINT)
+        arrived = checkpointed(_histories(new.withColumn("days", F.array(period_start("reading_time", DAY)))))
+        known = checkpointed(histories.read().join(arrived, "location_id", "left_semi"))
+        needed = _days_with_neighbours(arrived, known)
+        days = on_days_of(needed, "day")
+        nearby = links.read(days).withColumn("day", period_start("reading_time", DAY)).join(needed, needed.columns, "semi")
+
+        changed = checkpointed(_changed_links(new, nearby, known.select(*_POINT)))
         judged = changed.withColumn("temp_diff", F.col("temperature_c") - F.col("previous_temp"))
         is_alert = (F.abs("temp_diff") >= threshold).eqNullSafe(True)
-        withdrawn = judged.where(~is_alert).join(alerts.read(recent), alerts.key, "left_semi")
+        withdrawn = judged.where(~is_alert).join(alerts.read(days), alerts.key, "left_semi")
         alerts.upsert(judged.where(is_alert).unionByName(withdrawn), delete_if=~is_alert, load=load)
         links.append(changed, load)
-        newest = (F.max_by(name, "reading_time").alias(name) for name in ("reading_time", "temperature_c"))
-        last.replace(new.unionByName(last.read()).groupBy("location_id").agg(*newest))
+        histories.upsert(_histories(arrived.unionByName(known)), load=load)
+        histories.compact_after()
 
     return feed.start(READINGS, TEMPERATURE_ALERTS.name, output, revise)
 
@@ -108,16 +113,24 @@ def _changed_sessions(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.where(~F.col("new").eqNullSafe(F.col("old"))).select(*key, "new.*")
 
 
+def _histories(points: DataFrame) -> DataFrame:
+    """Per location, the last of some points, and all the `days` that they list."""
+    newest = (F.max_by(name, "reading_time").alias(name) for name in ("reading_time", "temperature_c"))
+    by_day = points.withColumn("day", F.explode("days"))
+    return by_day.groupBy("location_id").agg(*newest, F.collect_set("day").alias("days"))
+
+
+def _days_with_neighbours(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows `(location_id, day)`: the days of the new readings, and after each the next with known readings."""
+    new_days = arrived.select("location_id", F.explode("days").alias("new_day")).join(known, "location_id")
+    next_day = F.array_min(F.filter("days", lambda day: day > F.col("new_day")))
+    return new_days.select("location_id", F.explode(F.array("new_day", next_day)).alias("day"))
+
+
 def _changed_links(new: DataFrame, links: DataFrame, last: DataFrame) -> DataFrame:
     """Each new reading, and each known one that now follows a new one, with its predecessor."""
-    earliest = new.groupBy("location_id").agg(F.min("reading_time").alias("earliest"))
     both_ends = F.stack(F.lit(2), "reading_time", "temperature_c", "previous_time", "previous_temp")
-    linked = (
-        links.join(as_lookup(earliest), "location_id")
-        .where(F.col("reading_time") >= F.col("earliest"))
-        .select("location_id", both_ends.alias("reading_time", "temperature_c"))
-        .dropna(subset="reading_time")
-    )
+    linked = links.select("location_id", both_ends.alias("reading_time", "temperature_c")).dropna(subset="reading_time")
     points = (
         new.withColumn("is_new", F.lit(True))
         .unionByName(linked.unionByName(last).withColumn("is_new", F.lit(False)))

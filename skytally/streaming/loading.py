@@ -14,8 +14,8 @@ from skytally.operators.flatten import warehouse_rows
 from skytally.operators.reconciling import not_yet_in
 from skytally.schemas import EMBEDDING_DIMENSION, LOCATIONS, READINGS, RESPONSES, WAREHOUSE, TableSpec
 from skytally.sources.encoders import Encoder
+from skytally.sources.parts import on_days_of
 from skytally.sources.store import Store
-from skytally.sources.tables import on_days_of
 from skytally.streaming.feed import Feed
 
 
@@ -42,7 +42,7 @@ def start_embedding(
     describer: Describer = banded_sentence,
     dimension: int = EMBEDDING_DIMENSION,
 ) -> StreamingQuery:
-    """Describe and embed complete readings as they are stored."""
+    """Describe and embed complete readings as they are stored, and keep the store's index current if it has one."""
 
     def embed(readings: DataFrame, _: int) -> None:
         embed_pending(store, readings, encoder, describer, dimension)

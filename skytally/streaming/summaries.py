@@ -16,8 +16,9 @@ from skytally.operators.validation import rules
 from skytally.operators.views import latest_conditions, named_conditions
 from skytally.schemas import PARSED_RECORDS, READINGS, STORED_MEASURES, TableSpec
 from skytally.sources.files import checkpointed
+from skytally.sources.parts import on_days_of
 from skytally.sources.store import Store
-from skytally.sources.tables import KeyedTable, of_load, on_days_of
+from skytally.sources.tables import KeyedTable
 from skytally.streaming.feed import Feed
 
 _FAILURE_COUNTERS = {
@@ -27,7 +28,6 @@ _FAILURE_COUNTERS = {
     "in_future": "reading_time",
     "blank_name": "location_name",
 }
-_LOADS_PER_COMPACTION = 24
 
 LATEST_CONDITIONS = TableSpec(
     "latest_conditions",
@@ -59,11 +59,9 @@ def start_latest_conditions(feed: Feed, output: Store) -> StreamingQuery:
     """Keep each location's newest reading and reading count current. A late, older reading only raises the count."""
     table = output.keyed_table(LATEST_CONDITIONS)
 
-    def upsert(changed: DataFrame, load: int) -> None:
+    def upsert(changed: DataFrame, _: int) -> None:
         table.upsert(changed)
-        # Nearly every row changes with every batch, so superseded ones pile up quickly.
-        if load % _LOADS_PER_COMPACTION == 0:
-            table.compact()
+        table.compact_after()
 
     return feed.start(READINGS, LATEST_CONDITIONS.name, output, upsert, aggregate=latest_conditions)
 
@@ -114,7 +112,7 @@ def start_validation_counts(feed: Feed, output: Store) -> StreamingQuery:
         earlier = seen.read(on_days_of(records, "fetched_at"))
         seen.append(without_keys(verdicts.distinct(), earlier, ["record_id"]), load)
         totals = (
-            seen.read(of_load(load))
+            seen.read_load(load)
             .groupBy("hour_start")
             .agg(
                 F.count("*").alias("records"),

@@ -1,11 +1,13 @@
 """One Spark session for all tests. Its time zone is far from UTC on purpose, since no result may depend on it."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from skytally.session import build_session
+from skytally.sources.database import Database
 from skytally.sources.store import Store
 
 pytest.register_assert_rewrite("tests.helpers")
@@ -40,3 +42,10 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def output(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """Derby ships with Spark and runs inside its JVM, without a server."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

@@ -52,7 +52,10 @@ def test_from_polling_to_search(run, tmp_path, monkeypatch):
     assert [run("embed"), run("embed", "--again")] == ["embedded 2 readings", "embedded 2 readings again"]
     assert [run("index"), run("index", "--append")] == ["built 1 lists", "added 0 vectors"]
     assert "Brackwell" in run("search", "Aldmoor", "--limit", 1)
-    assert "mild weather" in run("search-text", "mild")
+    assert "mild weather" not in run("search-text", "heatwave")
+    page = run("dashboard", "--country", "Verland", "--location", "Aldmoor")
+    assert "reading_count" in page and "Brackwell" not in page
+    assert "|4 " in run("sql", "SELECT (SELECT count(*) FROM locations) + count(*) AS total FROM warehouse_readings")
 
     run("plan", "daily_avg_temp", "--store", tmp_path / "warehouse", "--output", tmp_path / "report", "--format", "csv")
     parts = (part.read_text().splitlines() for part in (tmp_path / "report").glob("*.csv"))

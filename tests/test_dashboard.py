@@ -8,7 +8,7 @@ from skytally.jobs.dashboard import Dashboard
 from skytally.operators import views
 from skytally.plans.dashboard import LOCAL_TIME_VIEW, local_time_view
 from skytally.schemas import LOCATIONS, READINGS
-from tests.helpers import at, by_key, frame, readings_of, rows, values
+from tests.helpers import at, by_key, frame, plan_of, readings_of, rows, values
 
 
 @pytest.fixture
@@ -25,17 +25,32 @@ def stocked(spark, store):
 def test_new_readings_appear_only_when_the_snapshot_expires(spark, stocked, cache):
     now = [0]
     dashboard = Dashboard(stocked, cache=cache, clock=lambda: now[0])
-    first = dashboard.snapshot()
+    first = dashboard.latest()
     stocked.table(READINGS).append(readings_of(spark, {1: [(5, 5)]}, first_id=100))
     now[0] = 299
-    assert dashboard.snapshot().count() == 5
-    assert first.storageLevel.useMemory == cache
+    assert dashboard.snapshot().count() == sum(values(dashboard.overview(), "reading_count")) == 5
+    assert ("InMemoryTableScan" in plan_of(dashboard.snapshot())) == cache
+    assert dashboard.latest() is first and first.storageLevel.useMemory
     now[0] = 300
-    assert dashboard.snapshot().count() == 6
+    assert dashboard.snapshot().count() == sum(values(dashboard.latest(), "reading_count")) == 6
     dashboard.release()
     assert not first.storageLevel.useMemory
 
 
+def test_a_page_shows_the_chosen_location_if_it_is_listed_and_else_the_first(stocked):
+    dashboard = Dashboard(stocked)
+    page = rows(dashboard.page("Verland", "b").orderBy("section", "position"))
+    assert [row[2:] for row in page if row[0] == "summary"] == [
+        ("temperature_c", at(1), None),
+        ("humidity_percent", at(1), 60),
+        ("wind_speed_kmh", at(1), None),
+        ("reading_count", at(1), 2),
+    ]
+    assert [row[1:] for row in page if row[0] == "temperature_c"] == [(1, "b", at(0), 10), (2, "b", at(1), None)]
+    assert values(dashboard.page("Verland", "a").where("section = 'temperature_c'"), "label") == ["Z"]
+    assert set(values(dashboard.page("Ostrel"), "section")) == {"countries"}
+
+
 def test_views_of_the_snapshot(stocked):
     dashboard = Dashboard(stocked)
     assert rows(dashboard.countries()) == [("", 1), ("Verland", 2)]

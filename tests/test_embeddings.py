@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.jobs import embed
+from skytally.jobs.index import VectorIndex
+from skytally.jobs.similar import find_similar
 from skytally.operators import embeddings
-from skytally.schemas import EMBEDDINGS
-from skytally.sources.encoders import HashingEncoder, SentenceTransformerEncoder
-from tests.helpers import by_key, frame, plan_of, readings_of, stop_at_publishing, values
+from skytally.schemas import EMBEDDINGS, LOCATIONS, READINGS
+from skytally.sources.encoders import HashingEncoder, ModelMismatch, SentenceTransformerEncoder
+from tests.helpers import at, by_key, frame, locations_of, plan_of, readings_of, rows, stop_at_publishing, values
 
 ENCODER = HashingEncoder()
 ZEROS = [0.0] * 384
@@ -55,13 +57,58 @@ def test_backfill_embeds_each_pending_reading_once(spark, store):
 
     hot, cold = "hot weather, humid, with light winds", "cold weather, dry, with calm winds"
     hot_vector, cold_vector = map(pytest.approx, unit_vectors([hot, cold]).tolist())
-    assert by_key(embed.current_embeddings(store), "id", "weather_description", "embedding") == {
+    expected = {
         1: (hot, hot_vector),
         2: (hot, hot_vector),
         3: (None, ZEROS),
         4: ("kept", None),
         5: (cold, cold_vector),
     }
+    assert by_key(store.read(EMBEDDINGS), "id", "weather_description", "embedding") == expected
+    assert store.table(EMBEDDINGS).compact() == 5
+    assert by_key(store.read(EMBEDDINGS), "id", "weather_description", "embedding") == expected
+
+
+def test_vectors_of_another_size_or_model_are_refused_and_nothing_is_written(spark, store):
+    frame(spark, EMBEDDINGS, [dict(id=9, embedding=ZEROS)]).write.parquet(f"{store.root}/{EMBEDDINGS.name}.parquet")
+    readings = readings_of(spark, {1: [(0, 31, 71, 9), (1, 0, 0, 0)]})
+    with pytest.raises(ModelMismatch, match="dimension 384, not 64"):
+        embed.embed_pending(store, readings, HashingEncoder(64), dimension=64)
+    assert store.table(EMBEDDINGS).version() is None
+
+    embed.embed_pending(store, readings.limit(1), ENCODER)
+    with pytest.raises(ModelMismatch, match="model hashing, not other"):
+        embed.embed_pending(store, readings, SimpleNamespace(name="other", dimension=384, load=ENCODER.load))
+    assert store.table(EMBEDDINGS).loads() == [1]
+
+
+def test_the_index_follows_the_table_and_one_of_an_earlier_model_is_refused(spark, store):
+    readings = readings_of(spark, {1: [(0, 31, 71, 9), (1, 0, 0, 0), (2, 31, 71, 30)]})
+    store.table(LOCATIONS).append(locations_of(spark, "Aldmoor"))
+    store.table(READINGS).append(readings)
+    embed.embed_pending(store, readings.limit(2), ENCODER)
+    VectorIndex.build(store, embed.stored_vectors(store))
+    with stop_at_publishing(EMBEDDINGS.name, after=True):
+        embed.embed_pending(store, readings, ENCODER)
+    assert embed.embed_pending(store, readings, ENCODER) == 0
+    assert by_key(VectorIndex.open(store).vectors(), "id", "appended") == {1: False, 2: False, 3: True}
+
+    with stop_at_publishing(EMBEDDINGS.name, after=True):
+        embed.embed_again(store, HashingEncoder(16), dimension=16)
+    with pytest.raises(ModelMismatch, match="another model"):
+        find_similar(store, "Aldmoor", probes=100)
+    embed.embed_again(store, HashingEncoder(32), dimension=32)
+    assert rows(find_similar(store, "Aldmoor", probes=100)) == rows(find_similar(store, "Aldmoor")) != []
+
+
+def test_coverage_by_hand(spark):
+    readings = readings_of(spark, {1: [(0, 1, 1, 1), (1, 1, None, 1), (2, 1, 1, 1), (3,)], 2: [(0, 1, 1, 1)]})
+    counted = embeddings.coverage(readings, locations_of(spark, "Aldmoor", "Brackwell", "Corrin"), spark.range(1, 3))
+    assert by_key(counted, "location_name", "embedded", "pending", "incomplete", "latest_embedded_time") == {
+        "Aldmoor": (2, 1, 1, at(1)),
+        "Brackwell": (0, 1, 0, None),
+        "Corrin": (0, 0, 0, None),
+    }
 
 
 def test_the_describer_is_replaceable(spark, store):
@@ -74,7 +121,7 @@ def test_the_describer_is_replaceable(spark, store):
 
 @pytest.mark.parametrize("vector", [[1.0] * 383, ZEROS, [np.nan] * 384], ids=["short", "zero", "nan"])
 def test_an_unusable_vector_is_refused(spark, store, vector):
-    encoder = SimpleNamespace(dimension=384, load=lambda: lambda texts: [vector] * len(texts))
+    encoder = SimpleNamespace(name="faulty", dimension=384, load=lambda: lambda texts: [vector] * len(texts))
     with pytest.raises(Exception, match="384 finite values"):
         embed.embed_pending(store, readings_of(spark, {1: [(0, 1, 1, 1)]}), encoder)
     assert store.read(EMBEDDINGS).isEmpty()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.jobs import insert
 from skytally.jobs.daily import ingest_sync_report
-from skytally.jobs.ingest import REJECTED_RESPONSES, IngestSummary, ingest
+from skytally.jobs.ingest import REJECTED_RESPONSES, IngestSummary, ingest, ingest_records
 from skytally.operators import constraints
 from skytally.operators.flatten import flatten
 from skytally.operators.parsing import parse_responses
@@ -65,6 +65,40 @@ def test_ingest_stores_first_writes_and_reports_rejects_with_all_reasons(spark,
     }
 
 
+def test_a_response_that_fails_at_several_stages_is_reported_with_the_reasons_of_all(spark, stocked):
+    without_wind = body(temperature=999).replace("wind_speed_10m", "gusts")
+    responses = [
+        response(1, " ", without_wind),
+        response(2, "Aldmoor", body(time="junk", temperature="warm", wind=[])),
+        response(3, "Corrin", without_wind.replace("latitude", "north"), country="x" * 101),
+        response(4, "Aldmoor", body(temperature=999), country="x" * 101),
+    ]
+    ingest(stocked, frame(spark, RESPONSES, responses))
+    listed = F.transform("reasons", lambda entry: F.concat_ws(" ", entry["field"], entry["reason"])).alias("listed")
+    assert by_key(stocked.read(REJECTED_RESPONSES).select("*", listed), "request_id", "outcome", "listed") == {
+        1: ("parse_failed", ["wind_speed_10m missing_key", "temperature_c out_of_range", "location_name blank"]),
+        2: ("parse_failed", ["time bad_time", "temperature_2m bad_type", "wind_speed_10m bad_type"]),
+        3: (
+            "parse_failed",
+            ["latitude missing_key", "wind_speed_10m missing_key", "temperature_c out_of_range", "country does_not_fit"],
+        ),
+        4: ("invalid", ["temperature_c out_of_range"]),
+    }
+
+
+def test_parsed_records_are_saved_in_a_database_once(spark, database, output):
+    columns = ("record_id", "location_name", "latitude", "reading_time", "temperature_c")
+    entries = [(1, "Aldmoor", None, at(0), 1), (2, "Aldmoor", None, at(1), 27.95), (3, "Brackwell", None, at(0), 3)]
+    entries += [(4, "Brackwell", 4, at(1), 4), (5, "Brackwell", 5, at(1), 5), (6, "Corrin", 6, None, 6)] * 2
+    records = frame(spark, PARSED_RECORDS, (dict(zip(columns, entry), longitude=0, fetched_at=at(2)) for entry in entries))
+    database.table(LOCATIONS).append(locations_of(spark, "Aldmoor"))
+    database.table(READINGS).append(readings_of(spark, {1: [(0, 10)]}, first_id=500))
+    assert [ingest_records(database, records, output) for _ in range(2)] == [IngestSummary(2, 1, 2), IngestSummary(0, 0, 0)]
+    stored = flatten(database.read(READINGS), database.read(LOCATIONS))
+    expected = [("Aldmoor", 1, 10), ("Aldmoor", 1, 28), ("Brackwell", 4, 4)]
+    assert sorted(rows(stored, "location_name", "latitude", "temperature_c")) == expected
+
+
 @pytest.mark.parametrize("table", [REJECTED_RESPONSES, LOCATIONS, READINGS, WAREHOUSE], ids=lambda spec: spec.name)
 def test_the_daily_flow_ends_the_same_after_a_stop_at_any_write(spark, stocked, output, table):
     responses, warehouse = frame(spark, RESPONSES, RUN), output.table(WAREHOUSE)
@@ -98,9 +132,9 @@ def test_known_names_use_up_no_ids_and_never_change(spark, stocked):
 
     batch = sightings(("Aldmoor", 50), ("aldmoor", None), ("aldmoor", 7), ("aldmoor", 8), ("\t", 1), (None, 1))
     assert insert.register_locations(stocked, batch) == 1
-    highest = insert.highest_id(stocked.table(LOCATIONS))
+    highest = stocked.table(LOCATIONS).highest_id()
     assert insert.register_locations(stocked, batch) == 0
-    assert insert.highest_id(stocked.table(LOCATIONS)) == highest
+    assert stocked.table(LOCATIONS).highest_id() == highest
     assert by_key(stocked.read(LOCATIONS), "name", "id", "country", "latitude") == {
         "Aldmoor": (1, None, 1),
         "aldmoor": (highest, "Verland", 7),

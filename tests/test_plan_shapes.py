@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from skytally.operators import keys, locations
 from skytally.operators.flatten import with_location
+from skytally.operators.frames import salted_join
 from skytally.plans.catalog import PLANS
 from tests.helpers import plan_of, session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
@@ -22,11 +24,11 @@ AGGREGATE_REPORTS = [
     "daily_reading_count",
     "country_summary",
     "temp_volatility",
-    "bi_measures",
     "city_daily_rollup",
     "latest_conditions",
     "reading_gaps",
     "missed_runs",
+    "hourly_resample",
 ]
 RECORD_REPORTS = ["parse_payloads", "payload_schema_drift", "validation_report", "conform_types", "describe_readings"]
 
@@ -44,7 +46,7 @@ def skewed(spark):
     return spark.range(150_000, numPartitions=8).select("id", key.alias("location_id"))
 
 
-@pytest.mark.parametrize("name", SEQUENCE_REPORTS + AGGREGATE_REPORTS + RECORD_REPORTS)
+@pytest.mark.parametrize("name", SEQUENCE_REPORTS + AGGREGATE_REPORTS + RECORD_REPORTS + ["bi_measures"])
 def test_reports_stay_in_the_jvm_and_pair_rows_only_by_key(planned, name):
     assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", planned(name))
 
@@ -62,8 +64,26 @@ def test_no_window_orders_all_readings_of_a_location(planned, name):
     assert not re.search(r"windowspecdefinition\(location_id#\d+L, reading_time", planned(name))
 
 
-def test_a_body_is_parsed_once_and_checked_once(planned):
-    assert planned("parse_payloads").count("from_json(") == 2
+@pytest.mark.parametrize("name", [*SEQUENCE_REPORTS, "top_temp_jumps"])
+def test_sequence_reports_scan_and_shuffle_the_readings_once(spark, data_root, name):
+    result = PLANS[name](spark, str(data_root / "sf0.01"))
+    result.toArrow()
+    final = plan_of(result).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*reading_time", final)) == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(location_id#\d+L, _slice", final)) == 1
+
+
+def test_a_good_body_is_parsed_once(planned):
+    before_the_fallback = planned("parse_payloads").partition("least(isnotnull(")
+    assert before_the_fallback[1] and before_the_fallback[0].count("from_json(") == 1
+
+
+def test_the_audit_scans_the_readings_twice(planned):
+    assert planned("check_constraints").count("weather_readings.parquet") == 2
+
+
+def test_the_global_mean_comes_from_the_materialised_totals(planned):
+    assert "weather_readings.parquet" not in planned("bi_measures")
 
 
 def test_time_and_name_filters_reach_the_scan(planned):
@@ -84,3 +104,11 @@ def test_a_hot_location_is_split_in_joins_to_the_dimension_and_to_its_own_aggreg
         for joined in with_location(skewed, dimension), drift:
             joined.toArrow()
             assert "skew=true" in plan_of(joined)
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, skewed):
+    lookup = spark.range(4000).select(F.col("id").alias("location_id"), F.hex("id").alias("name"))
+    with session_settings(spark, NO_BROADCASTS | TINY_PARTITIONS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(skewed, lookup, "location_id", "id", "left")
+        assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 150_000 / 16
+    assert joined.exceptAll(skewed.join(lookup, "location_id", "left")).isEmpty() and joined.count() == 150_000

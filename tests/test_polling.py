@@ -2,6 +2,7 @@
 
 import io
 import json
+from dataclasses import replace
 from pathlib import Path
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
@@ -81,6 +82,25 @@ def test_a_rerun_asks_only_what_has_not_landed_and_later_runs_get_new_ids(spark,
     assert len(set(values(store.read(RESPONSES), "request_id"))) == 12
 
 
+def test_a_longer_list_in_the_same_hour_asks_just_the_new_points_and_repeats(spark, store, tmp_path):
+    live, first = scripted_service(tmp_path / "log"), points(spark, ["fine"])
+    assert poll(store, first, [at(0)], live) == 1
+    longer = first.union(first).union(points(spark, [None]))
+    assert [poll(store, longer, [at(0)], live) for _ in range(2)] == [2, 0]
+    assert len(set(values(store.read(RESPONSES), "request_id"))) == len(events(tmp_path / "log")[1::2]) == 3
+
+
+def test_a_long_list_is_asked_in_parallel_and_a_stop_loses_no_landed_chunk(spark, store, tmp_path):
+    assert LiveService("https://weather.example/now").connections_for(14_600) == 17
+    live = replace(scripted_service(tmp_path / "log"), run_seconds=30, chunk_requests=5)
+    many = frame(spark, POLL_POINTS, (dict(name=str(lat), lat=lat, lon=0) for lat in range(10, 40)))
+    with stop_at_publishing(RESPONSES.name, after=True):
+        poll(store, many, [at(0)], live)
+    assert 0 < poll(store, many, [at(0)], live) < 30
+    assert len(set(values(store.read(RESPONSES), "request_id"))) == 30
+    assert sum(isinstance(event, list) for event in events(tmp_path / "log")) == 30
+
+
 def test_recorded_answers_match_by_exact_or_null_name_and_lowest_request(spark, store):
     recorded = [response(2, "a", http_status=500), response(1, "a"), response(3, None, transport_error="timeout")]
     poll(store, points(spark, ["a", "a", "A", None]), [at(12)], RecordedService(frame(spark, RESPONSES, recorded)))

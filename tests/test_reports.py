@@ -5,9 +5,13 @@ from decimal import Decimal
 
 import pytest
 
+from skytally.jobs import rollup
 from skytally.operators import coverage, sensors, trends
+from skytally.operators.locations import catalog_status
+from skytally.operators.resampling import hourly_grid
 from skytally.plans import dashboard, monitoring, reports, warehouse
-from tests.helpers import at, by_key, database_over, locations_of, readings_of, rows
+from skytally.schemas import POLL_POINTS, READINGS
+from tests.helpers import at, by_key, database_over, frame, locations_of, readings_of, rows
 
 
 @pytest.fixture(scope="module")
@@ -124,3 +128,42 @@ def greatest_first(column):
 def test_a_sorted_report_comes_in_its_order(spark, data_root, plan, order):
     keys = [order(row) for row in plan(spark, str(data_root / "sf0.01")).toArrow().to_pylist()]
     assert len(keys) > 1 and keys == sorted(keys)
+
+
+def test_the_rollup_takes_in_late_arrivals_and_a_replay_counts_nothing_twice(spark, store, output):
+    readings, table = store.table(READINGS), output.keyed_table(rollup.DAILY_ROLLUP)
+    readings.append(readings_of(spark, {1: [(0, 10), (24, 20)], 2: [(0, 1)]}))
+    rollup.build_rollup(table, readings.read())
+    arrivals = readings_of(spark, {1: [(1, 13), (2, None), (48, 30)]}, first_id=10)
+    readings.append(arrivals)
+    for _ in range(2):
+        assert rollup.refresh_rollup(table, readings, arrivals) == 2
+        assert rows(table.read().orderBy("location_id", "date").drop("date")) == [
+            (1, 3, 11.5, 10, 13),
+            (1, 1, 20, 20, 20),
+            (1, 1, 30, 30, 30),
+            (2, 1, 1, 1, 1),
+        ]
+
+
+def test_the_catalog_status_by_hand(spark):
+    entries = [("Aldmoor", 1, 1), ("Aldmoor", 1, 1), ("Aldmoor", 2, 1), ("Aldmoor", 91, 1), ("New", None, 1)]
+    points = frame(spark, POLL_POINTS, (dict(zip(("name", "lat", "lon"), entry)) for entry in entries))
+    status = catalog_status(points, locations_of(spark, "Aldmoor", "Dropped"), readings_of(spark, {1: [(0,), (5,)]}))
+    assert by_key(status, "name", "entries", "bad_entries", "distinct_points", "location_id", "last_reading_time") == {
+        "Aldmoor": (4, 1, 2, 1, at(5)),
+        "New": (1, 1, 0, None, None),
+        "Dropped": (0, 0, 0, 2, None),
+    }
+
+
+def test_the_hourly_grid_bridges_three_hours_and_not_a_moment_more(spark):
+    series = {1: [(-0.5, 0, 50), (0.5, 2, None), (1, None, 80), (3.5, 8, None), (6.5001, 1, 10)], 2: [(0.1, 5), (0.9, 5)]}
+    grid = hourly_grid(readings_of(spark, series))
+    assert by_key(grid, "grid_time", "temperature_c", "humidity_percent") == {
+        at(0): (1, 60),
+        at(1): (3, 80),
+        at(2): (5, None),
+        at(3): (7, None),
+        **dict.fromkeys([at(4), at(5), at(6)], (None, None)),
+    }

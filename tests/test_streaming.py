@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.operators.flatten import flatten
 from skytally.plans import sql_of
@@ -13,6 +14,7 @@ from skytally.schemas import EMBEDDINGS, LOCATIONS, PARSED_RECORDS, READINGS, RE
 from skytally.sources.encoders import HashingEncoder
 from skytally.sources.files import FileSystem
 from skytally.sources.store import Store
+from skytally.sources.tables import Table
 from skytally.streaming import alerts, loading, summaries
 from skytally.streaming.feed import Feed, glob_from
 from tests.helpers import (
@@ -96,7 +98,8 @@ def test_streamed_sync_copies_late_readings_once(given, store):
 def test_equal_sentences_get_equal_vectors_across_batches(given, store):
     target = given.working_copy()
     replay(given, READINGS, store, lambda: loading.start_embedding(Feed(store), target, HashingEncoder()), EMBEDDINGS)
-    added = rows(target.table(EMBEDDINGS).read_marking_appended("new").where("new").drop("new"))
+    added = rows(target.table(EMBEDDINGS).read_marking_appended("new", F.col("has_vector")).where("new").drop("new"))
+    assert target.read(EMBEDDINGS).groupBy("id").count().where("count > 1").isEmpty()
     assert_same_rows((row[:2] for row in added), stated(given, "stream_embeddings_without_vectors"))
     pairs = {(text, tuple(vector)) for _, text, vector in added}
     assert len(pairs) == len({text for text, _ in pairs}) == len({vector for _, vector in pairs})
@@ -115,6 +118,27 @@ def test_a_late_reading_revises_or_withdraws_an_alert_across_silent_days(spark,
     assert alerts_after(300, None) == {at(100): (at(0), -6)}
 
 
+def test_one_late_reading_opens_only_its_own_day_and_the_next_with_readings(spark, store, output, monkeypatch):
+    daily = [(24 * day, 10) for day in range(10)]
+    store.table(READINGS).append(readings_of(spark, {1: daily[:2] + daily[5:], 2: daily}))
+    alerts.start_temperature_alerts(Feed(store), output).awaitTermination()
+
+    opened, read = set(), Table.read
+
+    def noting_days(table, *arguments, **options):
+        found = read(table, *arguments, **options)
+        if table.spec.name == alerts.READING_LINKS.name:
+            opened.update(Path(file).parent.name for file in found.inputFiles())
+        return found
+
+    monkeypatch.setattr(Table, "read", noting_days)
+    store.table(READINGS).append(readings_of(spark, {1: [(30, 20)]}))
+    alerts.start_temperature_alerts(Feed(store), output).awaitTermination()
+    assert opened == {"day=2026-01-06", "day=2026-01-10"}
+    current = alerts.temperature_alerts(output, locations_of(spark, "Aldmoor"))
+    assert by_key(current, "reading_time", "temp_diff") == {at(30): 10, at(120): -10}
+
+
 def test_a_late_reading_joins_two_sessions_across_midnight(spark, store, output):
     for batch in ([(21.5,), (23,), (26,), (40,)], [(24.5,)], [(22,)]):
         store.table(READINGS).append(readings_of(spark, {1: batch}))
@@ -147,11 +171,12 @@ def test_a_stream_follows_exactly_the_versions_from_its_first(spark, tmp_path, f
     assert sorted(map(int, matched)) == list(range(first, 125))
 
 
-def test_compacting_the_followed_table_neither_loses_nor_repeats_readings(spark, store, output):
+def test_rewriting_the_followed_table_neither_loses_nor_repeats_readings(spark, store, output):
     table = store.table(READINGS)
     for hour in range(3):
         table.append(readings_of(spark, {1: [(hour, 10)]}))
         table.compact()
         table.append(readings_of(spark, {1: [(hour + 0.5, 20)]}))
+        table.append(table.read(), replacing=["2026-01-05"])
         summaries.start_daily_stats(Feed(store), output).awaitTermination()
     assert rows(summaries.daily_stats(output, locations_of(spark, "Aldmoor")), "reading_count", "avg_temp") == [(6, 15)]

@@ -1,5 +1,6 @@
 """Stored tables: declared schemas, all-or-nothing changes, pruning and upserts."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,14 +8,27 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.jobs import setup
+from skytally.jobs import setup, sql
 from skytally.plans.loading import create_tables
 from skytally.schemas import LOCATIONS, READINGS, WAREHOUSE, TableSpec
 from skytally.settings import MissingSetting
 from skytally.sources.files import new_work_folder
+from skytally.sources.parts import on_days_of
 from skytally.sources.store import Store
-from skytally.sources.tables import MissingTable, SchemaMismatch, on_days_of
-from tests.helpers import at, by_key, database_over, frame, locations_of, readings_of, rows, stop_at_publishing, values
+from skytally.sources.tables import MissingTable, SchemaMismatch
+from tests.helpers import (
+    at,
+    by_key,
+    database_over,
+    frame,
+    locations_of,
+    plan_of,
+    readings_of,
+    rows,
+    session_settings,
+    stop_at_publishing,
+    values,
+)
 
 SCORES = TableSpec("scores", {"name": "string", "score": "int"}, key=("name",))
 
@@ -93,6 +107,68 @@ def test_reading_some_days_does_not_even_list_the_others(spark, store):
     assert table.newest_day() == date(2027, 1, 15)
 
 
+def test_days_are_pushed_into_the_scan_of_rows_that_were_taken_over_in_place(spark, store):
+    readings_of(spark, {1: [(hour,) for hour in range(0, 240, 12)]}).write.parquet(f"{store.root}/{READINGS.name}.parquet")
+    chosen = store.read(READINGS, on_days_of(readings_of(spark, {1: [(1,), (25,), (200,)]}), "reading_time"))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        pushed = plan_of(chosen).partition("PushedFilters")[2]
+    assert pushed.count("GreaterThanOrEqual(reading_time") == pushed.count("LessThan(reading_time") == 2
+    assert sorted(values(chosen, "reading_time")) == [at(hour) for hour in (0, 12, 24, 36, 192, 204)]
+
+
+def test_the_highest_id_is_known_without_opening_a_data_file(spark, store):
+    readings_of(spark, {1: [(0,)]}, first_id=700).write.parquet(f"{store.root}/{READINGS.name}.parquet")
+    store.table(READINGS).append(readings_of(spark, {1: [(1,)]}, first_id=5))
+    store.table(READINGS).compact()
+    # Deliberately corrupted files, made up for the test.
+    for path in Path(store.root).rglob("part-*.parquet"):
+        path.write_text("not Parquet")
+    assert store.table(READINGS).highest_id() == 700
+
+
+def test_an_append_after_a_year_of_hourly_loads_takes_no_more_calls_than_an_early_one(spark, store, monkeypatch):
+    table, client = store.table(READINGS), spark.sparkContext._gateway._gateway_client
+
+    def calls_of_an_hourly_job(hour: int) -> int:
+        batch, calls = readings_of(spark, {1: [(hour,)]}), []
+        with monkeypatch.context() as patch:
+            send = client.send_command
+            patch.setattr(client, "send_command", lambda text, *more, **rest: calls.append(text) or send(text, *more, **rest))
+            assert table.read(on_days_of(batch, "reading_time")).isEmpty() and table.highest_id() and table.newest_day()
+            table.append(batch)
+        return sum(text.startswith("c\n") for text in calls)
+
+    table.append(readings_of(spark, {1: [(0,)]}))
+    early, described, folder = calls_of_an_hourly_job(24), table.description(), table.folder()
+    for load in range(3, 8761):
+        Path(folder, f"load={load}").mkdir()
+    Path(folder, "load=8760", "_table.json").write_text(json.dumps(described | {"last_load": 8760}))
+    assert 0 < calls_of_an_hourly_job(8760) <= 1.05 * early
+    assert table.last_load() == 8761
+
+
+def test_a_load_can_take_the_place_of_some_days_even_of_rows_taken_over_in_place(spark, store):
+    readings_of(spark, {1: [(0, 1), (24, 2), (48, 3)]}).write.parquet(f"{store.root}/{READINGS.name}.parquet")
+    table = store.table(READINGS)
+    table.append(readings_of(spark, {1: [(25, 4)]}))
+    table.append(readings_of(spark, {1: [(26, 5)]}), replacing=["2026-01-06", "2026-01-07"])
+    table.append(readings_of(spark, {1: [(27, 6)]}))
+    assert sorted(values(table.read(), "temperature_c")) == [1, 5, 6]
+    assert sorted(values(table.read_after(at(23)), "temperature_c")) == [5, 6]
+    assert table.compact() == 3
+
+
+def test_sql_sees_every_table_by_name_and_later_loads_too(spark, store):
+    locations_of(spark, "Aldmoor").write.parquet(f"{store.root}/locations.parquet")
+    for score in (1, 2):
+        store.keyed_table(SCORES).upsert(frame(spark, SCORES, [{"name": "Brackwell", "score": score}]))
+    assert sql.offer_tables(store) == ["locations", "scores"]
+    store.table(LOCATIONS).append(locations_of(spark, "Brackwell"))
+    statement = "SELECT name, score FROM locations LEFT JOIN scores USING (name) ORDER BY name"
+    for session in (spark, spark.newSession()):
+        assert rows(sql.query(statement, Store(session, store.root))) == [("Aldmoor", None), ("Brackwell", 2)]
+
+
 def test_a_working_copy_lies_in_the_shared_folder_and_leaves_the_original_alone(spark, store):
     locations_of(spark, "Aldmoor").write.parquet(f"{store.root}/locations.parquet")
     before, copy = files_of(store), store.working_copy()

@@ -1,17 +1,17 @@
 """Syncing, merging and cleaning the warehouse, and its approximate reports."""
 
 import math
-import uuid
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from skytally.jobs import sync
+from skytally.jobs import correct, sync
 from skytally.operators import warehouse_reports
 from skytally.plans import warehouse as plans
-from skytally.schemas import LOCATIONS, READINGS, WAREHOUSE
+from skytally.schemas import LOCATIONS, READINGS, STAGED_READINGS, WAREHOUSE
 from skytally.settings import MissingSetting
 from skytally.sources.database import Database
 from tests.helpers import (
@@ -96,9 +96,9 @@ def test_a_merge_survives_a_stop_and_a_second_one_writes_nothing(spark, source,
         sync.merge(source, warehouse, output)
     assert warehouse.read().count() == 8
     sync.merge(source, warehouse, output)
-    merged = warehouse.folder()
+    merged = warehouse.description()
     assert set(values(sync.merge(source, warehouse, output), "finding")) == {"extra"}
-    assert warehouse.folder() == merged
+    assert warehouse.description() == merged
     assert sorted(values(warehouse.read(), "temperature_c")) == [1, 2, 7, 7, 8, 8, 9, 9]
 
 
@@ -122,14 +122,12 @@ def test_deduplicating_keeps_the_first_write_and_quarantines_keyless_rows_once(s
     assert output.read(sync.KEYLESS_ROWS).count() == 3
 
 
-def test_a_database_serves_as_a_source_and_does_the_filtering(spark, warehouse, monkeypatch):
+def test_a_database_serves_as_a_source_and_does_the_filtering(spark, database, warehouse, monkeypatch):
     monkeypatch.delenv("SKYTALLY_DATABASE_URL", raising=False)
     with pytest.raises(MissingSetting, match="SKYTALLY_DATABASE_URL"):
         Database.from_settings(spark)
 
-    # Derby ships with Spark and runs inside its JVM, without a server.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    monkeypatch.setenv("SKYTALLY_DATABASE_URL", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    monkeypatch.setenv("SKYTALLY_DATABASE_URL", database.url)
     database, name = Database.from_settings(spark), " Åld'moor 🌦 "
     database.append(locations_of(spark, name), LOCATIONS.name)
     database.append(readings_of(spark, {1: [(2, None), (1, 1), (1 + 1 / 3.6e9, -0.1)]}), READINGS.name)
@@ -142,6 +140,36 @@ def test_a_database_serves_as_a_source_and_does_the_filtering(spark, warehouse,
     assert [sync.sync(database, warehouse) for _ in range(2)] == [3, 0]
 
 
+def test_the_newest_rows_of_a_database_are_read_by_all_connections(spark, database):
+    database.append(readings_of(spark, {1: [(hour,) for hour in range(800)]}), READINGS.name)
+    recent = database.read_after(READINGS, at(719.5))
+    assert values(recent.groupBy(F.spark_partition_id()).count(), "count") == [10] * database.connections
+
+
+@pytest.mark.parametrize("job", ["merge", "deduplicate"])
+def test_only_the_day_with_a_bad_row_is_rewritten(spark, source, warehouse, output, job):
+    warehouse.append(frame(spark, WAREHOUSE, [loaded(), loaded(), loaded(hours=100, temperature=2)]))
+    sync.merge(source, warehouse, output) if job == "merge" else sync.deduplicate(warehouse, output)
+    assert by_key(warehouse.read(with_load=True), "reading_time", "load") == {at(0): 2, at(100): 1}
+
+
+def test_corrections_reach_both_tables_once_in_any_order_and_after_a_stop(spark, source, output):
+    def changes(*entries):
+        columns = ("stage_id", "reading_time", "temperature_c", "fetched_at")
+        return frame(spark, STAGED_READINGS, (dict(zip(columns, entry), location_id=1) for entry in entries))
+
+    sync.sync(source, output.table(WAREHOUSE))
+    warehouse = output.table(correct.CORRECTED_WAREHOUSE)
+    newer = changes((2, at(0), 7, at(9)), (3, at(0), None, at(9)), (4, at(100), 8, None), (5, at(50), 9, at(60)))
+    with stop_at_publishing(WAREHOUSE.name):
+        correct.apply_corrections(source, warehouse, newer)
+    for load in (newer, changes((9, at(0), 5, at(8))), newer):
+        assert correct.apply_corrections(source, warehouse, load) == 0
+    for table in (source.table(READINGS), output.table(WAREHOUSE)):
+        found = by_key(table.read(with_load=True), "reading_time", "temperature_c", "corrected_at", "load")
+        assert found == {at(0): (None, at(9), 2), at(100): (2, None, 1)}
+
+
 def test_the_median_is_a_member_and_nan_ranks_above_infinity(spark):
     nan, inf = math.nan, math.inf
     groups = {"even": [1, 2, 3, 5], "nan": [1, nan, nan], "inf": [1, inf, nan], "low": [nan, 2, 1], None: [None]}
