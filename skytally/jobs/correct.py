@@ -23,11 +23,11 @@ def apply_corrections(store: Store, warehouse: Table, changes: DataFrame) -> int
 
     A row corrects the reading of its location and time if it was fetched after that. The latest wins, then the highest
     `stage_id`, and replaces all three measures. Other rows are ignored. Only the days that the changes fall on are
-    read, and only those with a correction rewritten. The warehouse follows the store, so a rerun finishes a stopped one.
+    read, and only those with a correction rewritten. A rerun finishes a load that was stopped between the tables.
     """
     offered = changes.dropna(subset=[*READING_KEY, "fetched_at"])
-    newest = F.max(F.struct(F.col("fetched_at").alias("corrected_at"), F.col("stage_id").alias("correction_id"), *MEASURES))
-    winners = checkpointed(offered.groupBy(*READING_KEY).agg(newest.alias("correction")))
+    marked = offered.withColumnsRenamed({"fetched_at": "corrected_at", "stage_id": "correction_id"})
+    winners = checkpointed(marked.groupBy(*READING_KEY).agg(F.max(F.struct(*_MARK, *MEASURES)).alias("correction")))
 
     readings = store.table(CORRECTED_READINGS)
     matched = readings.read(on_days_of(winners, "reading_time")).join(winners, READING_KEY)
@@ -36,7 +36,8 @@ def apply_corrections(store: Store, warehouse: Table, changes: DataFrame) -> int
     changed = _revise(readings, corrections, READING_KEY)
 
     named = with_location(corrections, store.read(LOCATIONS)).select(*WAREHOUSE_KEY, "correction")
-    _revise(warehouse, warehouse.read(on_days_of(corrections, "reading_time")).join(named, WAREHOUSE_KEY), WAREHOUSE_KEY)
+    loaded = warehouse.read(on_days_of(corrections, "reading_time"))
+    _revise(warehouse, loaded.join(named, WAREHOUSE_KEY), WAREHOUSE_KEY)
     return changed
 
 

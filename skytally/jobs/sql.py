@@ -1,9 +1,14 @@
 """Offering a store's tables to SQL by name."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 
 from skytally.sources.store import Store
 
+# Stores share their table names, so a statement has to be bound to its views before another thread replaces them.
+_BINDING = Lock()
+
 
 def offer_tables(*stores: Store) -> list[str]:
     """Make each stored table, as it is now, a temporary view of its name, and return the names. No data is copied."""
@@ -15,5 +20,6 @@ def offer_tables(*stores: Store) -> list[str]:
 
 def query(statement: str, *stores: Store) -> DataFrame:
     """Answer a SQL statement. The tables are offered afresh, so it sees every load that has been published by now."""
-    offer_tables(*stores)
-    return stores[0].spark.sql(statement)
+    with _BINDING:
+        offer_tables(*stores)
+        return stores[0].spark.sql(statement)

@@ -36,7 +36,7 @@ def split_cells(members: DataFrame, block_rows: int) -> tuple[DataFrame, list[Da
         drawn = sized.where(in_sample("key", wanted / F.col("count"), seed=len(levels)))
         pivots = checkpointed(drawn.select("cell", F.xxhash64("cell", "key").alias("child"), "embedding"))
 
-        moving = sized.where(F.col("count").isNotNull()).select(*members.columns, F.lit(None).cast("double").alias("bound"))
+        moving = sized.dropna(subset="count").drop("count").withColumn("bound", F.lit(None).cast("double"))
         moved = _step_down(moving, pivots, 1, block_rows).drop("bound")
         members = checkpointed(moved.unionByName(sized.where(F.col("count").isNull()).drop("count")))
         radii = members.groupBy(F.col("cell").alias("child")).agg(F.max("distance").alias("radius"))

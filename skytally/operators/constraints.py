@@ -63,7 +63,8 @@ def reading_checks(readings: DataFrame, locations: DataFrame, id_column: str = "
 
 
 def legacy_checks(legacy: DataFrame) -> Checks:
-    return [_unique("id_unique", legacy, "id"), _unique("location_time_unique", legacy, "location_name", "reading_time")]
+    key = "location_name", "reading_time"
+    return [_unique("id_unique", legacy, "id"), _unique("location_time_unique", legacy, *key)]
 
 
 def location_checks(locations: DataFrame) -> Checks:

@@ -1,9 +1,9 @@
 """What weather words mean, learnt from the measures of the readings that they describe. It needs no pretrained model.
 
-A reading has four *aspects*: temperature, humidity, wind and the time of day. Each is a direction in a plane of its own,
-so the cosine between two readings falls as any aspect moves apart. A *term*, which is a word or two adjacent words,
-speaks of an aspect if the readings that it describes agree in it. A phrase points, in each aspect, where its most
-telling term does, and says nothing of the others. So "frosty" is near "freezing" although they share no letters.
+A reading has four *aspects*: temperature, humidity, wind and the time of day. Each is a direction in its own plane, so
+the cosine between two readings falls as any aspect moves apart. A *term*, which is a word or two adjacent words, speaks
+of an aspect if the readings that it describes agree in it. A phrase points, in each aspect, where its most telling
+term does, and says nothing of the others. So "frosty" is near "freezing", although no text has both.
 """
 
 import math
@@ -45,7 +45,8 @@ def reading_vector() -> Column:
 
 def learn_meanings(described: DataFrame) -> DataFrame:
     """From readings with a `wording`: each `term` and `aspect` that it speaks of, its direction and its `clarity`."""
-    uses = described.select(F.explode(F.array_append(_terms(F.col("wording")), "")).alias("term"), aspects().alias("all"))
+    terms = F.array_append(_terms(F.col("wording")), "")
+    uses = described.select(F.explode(terms).alias("term"), aspects().alias("all"))
     means = checkpointed(
         uses.select("term", F.posexplode("all").alias("aspect", "angle"))
         .dropna()

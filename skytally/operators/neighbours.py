@@ -110,8 +110,8 @@ def pruned_matches(queries: DataFrame, listed: ListedMembers, count: int, reach:
     """
     first = checkpointed(_scan(_visits(queries, listed, _FIRST_PROBES), listed, count))
     in_reach = listed.lists.within(F.col("bound"), 1 - np.cos(reach * angle(1 - listed.radii)))
-    bounded = queries.join(_bounds(queries, first, count), "key").select("key", "embedding", "bound", in_reach.alias("all"))
-    visits = checkpointed(bounded).select("key", "embedding", "bound", F.inline("all"))
+    bounded = queries.select("key", "embedding").join(_bounds(queries, first, count), "key")
+    visits = checkpointed(bounded.withColumn("lists", in_reach)).select(*bounded.columns, F.inline("lists"))
     if listed.levels:
         return _scan(visits, listed, count)
     # Lists without cells were scanned whole the first time.

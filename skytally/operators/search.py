@@ -148,9 +148,11 @@ def search_phrases(
         vector = encoded("key", encoder, encoder.dimension)
         queries, members = (rows.withColumn("embedding", vector) for rows in (asked.select("key").distinct(), members))
     else:
-        worded = checkpointed(with_location(measured, locations.select("id", "longitude")).withColumn("wording", wording))
+        placed = with_location(measured, locations.select("id", "longitude"))
+        worded = checkpointed(placed.withColumn("wording", wording))
         queries = meanings.phrase_vectors(asked, meanings.learn_meanings(worded))
-        members = neighbours.distinct_members(keyed(worded.select("id", meanings.reading_vector().alias("embedding"))), limit)
+        vectors = keyed(worded.select("id", meanings.reading_vector().alias("embedding")))
+        members = neighbours.distinct_members(vectors, limit)
 
     matches = neighbours.exact_matches(checkpointed(queries), checkpointed(members), limit)
     ranked = checkpointed(neighbours.rank_neighbours(asked, matches, limit))

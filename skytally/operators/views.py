@@ -94,11 +94,13 @@ def page(
     shown = listed.orderBy(~F.col("location_name").eqNullSafe(location), "position").first()
     name = shown and shown.location_name
 
-    figures = (
-        F.struct(F.lit(place).alias("position"), F.lit(label).alias("label"), F.col(label).cast("double").alias("value"))
-        for place, label in enumerate([*MEASURES, "reading_count"], start=1)
+    figures = F.array(
+        *(
+            F.struct(F.lit(place), F.lit(label), F.col(label)).cast("struct<position:int,label:string,value:double>")
+            for place, label in enumerate([*MEASURES, "reading_count"], start=1)
+        )
     )
-    latest = chosen(summary, name).select(F.lit("summary").alias("section"), "reading_time", F.inline(F.array(*figures)))
+    latest = chosen(summary, name).select(F.lit("summary").alias("section"), "reading_time", F.inline(figures))
     charts = metric_series(number_in_order(history_of(readings, locations, name), ["reading_time"]), "position")
     sections += [latest, charts.withColumnsRenamed({"metric": "section", "location_name": "label"})]
     whole = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), sections)

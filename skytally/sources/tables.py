@@ -16,6 +16,7 @@ such a load, as after `compact`, is an ordinary partitioned Parquet folder that
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -191,20 +192,30 @@ class Table:
         declared = {name: getattr(self.spec, name) for name in ("columns", "required", "key", "partitioned_by")}
         described = declared | {"last_load": 0, "partitions": {}, "replaced": {}, "properties": {}}
         if self.version() is not None:
-            latest = f"{self.folder()}/{folders[max(folders)]}" if any(folders) else self.folder()
-            described |= json.loads(self._files.read_text(f"{latest}/_table.json"))
+            described |= self._stored_description(self.folder(), folders)
         for name, data_type in self.spec.columns.items():
             if described["columns"].get(name, data_type) != data_type:
                 raise SchemaMismatch(f"{self.path} stores {name} as {described['columns'][name]}, not as {data_type}")
         return described | {"columns": {**self.spec.columns, **described["columns"]}}
 
+    def _stored_description(self, root: str, folders: Mapping[int, str]) -> dict:
+        """The latest `_table.json`. Release 0.1 wrote none into loads, so its tables are listed until their next."""
+        if any(folders) and self._files.exists(latest := f"{root}/{folders[max(folders)]}/_table.json"):
+            return json.loads(self._files.read_text(latest))
+        stored, loads = json.loads(self._files.read_text(f"{root}/_table.json")), defaultdict(list)
+        for path in self._files.glob(f"{root}/load=*/*=*"):
+            load, value = (name.partition("=")[2] for name in path.split("/")[-2:])
+            loads[value].append(int(load))
+        spans = {value: [min(numbers), max(numbers)] for value, numbers in loads.items()}
+        return stored | {"partitions": spans, "last_load": max([stored["last_load"], *folders])}
+
     def _highest_id(self, described: Mapping) -> int:
-        return described["highest_id"] if "highest_id" in described else self._highest_original_id
+        return described["highest_id"] if "highest_id" in described else self._highest_scanned_id
 
     @cached_property
-    def _highest_original_id(self) -> int:
+    def _highest_scanned_id(self) -> int:
         """Rows that were taken over in place have to be scanned for this, until a first load records it."""
-        return 0 if self._origin is None else max(self._origin.agg(F.max(self.spec.serial)).first()[0] or 0, 0)
+        return max(self.read().agg(F.max(self.spec.serial)).first()[0] or 0, 0) if self.exists() else 0
 
     def _still_counts(self, replaced: Mapping[str, int]) -> Column:
         since = F.str_to_map(F.lit(",".join(f"{value}:{load}" for value, load in replaced.items())))

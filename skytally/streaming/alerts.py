@@ -50,12 +50,12 @@ def start_temperature_alerts(feed: Feed, output: Store, threshold: Decimal = JUM
     links = output.table(READING_LINKS).create()
 
     def revise(readings: DataFrame, load: int) -> None:
-        new = readings.select(*_POINT)
-        arrived = checkpointed(_histories(new.withColumn("days", F.array(period_start("reading_time", DAY)))))
+        new, own_day = readings.select(*_POINT), period_start("reading_time", DAY)
+        arrived = checkpointed(_histories(new.withColumn("days", F.array(own_day))))
         known = checkpointed(histories.read().join(arrived, "location_id", "left_semi"))
         needed = _days_with_neighbours(arrived, known)
         days = on_days_of(needed, "day")
-        nearby = links.read(days).withColumn("day", period_start("reading_time", DAY)).join(needed, needed.columns, "semi")
+        nearby = links.read(days).withColumn("day", own_day).join(needed, ["location_id", "day"], "left_semi")
 
         changed = checkpointed(_changed_links(new, nearby, known.select(*_POINT)))
         judged = changed.withColumn("temp_diff", F.col("temperature_c") - F.col("previous_temp"))

@@ -70,7 +70,7 @@ def test_a_response_that_fails_at_several_stages_is_reported_with_the_reasons_of
     responses = [
         response(1, " ", without_wind),
         response(2, "Aldmoor", body(time="junk", temperature="warm", wind=[])),
-        response(3, "Corrin", without_wind.replace("latitude", "north"), country="x" * 101),
+        response(3, "Corrin", body(temperature=999).replace("latitude", "north"), country="x" * 101),
         response(4, "Aldmoor", body(temperature=999), country="x" * 101),
     ]
     ingest(stocked, frame(spark, RESPONSES, responses))
@@ -78,10 +78,7 @@ def test_a_response_that_fails_at_several_stages_is_reported_with_the_reasons_of
     assert by_key(stocked.read(REJECTED_RESPONSES).select("*", listed), "request_id", "outcome", "listed") == {
         1: ("parse_failed", ["wind_speed_10m missing_key", "temperature_c out_of_range", "location_name blank"]),
         2: ("parse_failed", ["time bad_time", "temperature_2m bad_type", "wind_speed_10m bad_type"]),
-        3: (
-            "parse_failed",
-            ["latitude missing_key", "wind_speed_10m missing_key", "temperature_c out_of_range", "country does_not_fit"],
-        ),
+        3: ("parse_failed", ["latitude missing_key", "temperature_c out_of_range", "country does_not_fit"]),
         4: ("invalid", ["temperature_c out_of_range"]),
     }
 
@@ -90,10 +87,12 @@ def test_parsed_records_are_saved_in_a_database_once(spark, database, output):
     columns = ("record_id", "location_name", "latitude", "reading_time", "temperature_c")
     entries = [(1, "Aldmoor", None, at(0), 1), (2, "Aldmoor", None, at(1), 27.95), (3, "Brackwell", None, at(0), 3)]
     entries += [(4, "Brackwell", 4, at(1), 4), (5, "Brackwell", 5, at(1), 5), (6, "Corrin", 6, None, 6)] * 2
-    records = frame(spark, PARSED_RECORDS, (dict(zip(columns, entry), longitude=0, fetched_at=at(2)) for entry in entries))
+    fixed = dict(longitude=0, fetched_at=at(2))
+    records = frame(spark, PARSED_RECORDS, (dict(zip(columns, entry), **fixed) for entry in entries))
     database.table(LOCATIONS).append(locations_of(spark, "Aldmoor"))
     database.table(READINGS).append(readings_of(spark, {1: [(0, 10)]}, first_id=500))
-    assert [ingest_records(database, records, output) for _ in range(2)] == [IngestSummary(2, 1, 2), IngestSummary(0, 0, 0)]
+    assert ingest_records(database, records, output) == IngestSummary(2, 1, 2)
+    assert ingest_records(database, records, output) == IngestSummary(0, 0, 0)
     stored = flatten(database.read(READINGS), database.read(LOCATIONS))
     expected = [("Aldmoor", 1, 10), ("Aldmoor", 1, 28), ("Brackwell", 4, 4)]
     assert sorted(rows(stored, "location_name", "latitude", "temperature_c")) == expected

@@ -158,8 +158,8 @@ def test_the_catalog_status_by_hand(spark):
 
 
 def test_the_hourly_grid_bridges_three_hours_and_not_a_moment_more(spark):
-    series = {1: [(-0.5, 0, 50), (0.5, 2, None), (1, None, 80), (3.5, 8, None), (6.5001, 1, 10)], 2: [(0.1, 5), (0.9, 5)]}
-    grid = hourly_grid(readings_of(spark, series))
+    series = [(-0.5, 0, 50), (0.5, 2, None), (1, None, 80), (3.5, 8, None), (6.5001, 1, 10)]
+    grid = hourly_grid(readings_of(spark, {1: series, 2: [(0.1, 5), (0.9, 5)]}))
     assert by_key(grid, "grid_time", "temperature_c", "humidity_percent") == {
         at(0): (1, 60),
         at(1): (3, 80),

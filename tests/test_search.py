@@ -169,7 +169,8 @@ def test_an_encoder_can_take_the_place_of_the_learnt_meanings(spark, data_root):
 
 def test_every_logged_phrase_with_a_common_weather_word_gets_five_readings(spark, data_root):
     store = Store(spark, str(data_root / "sf0.01"))
-    found = similarity.search_log_matches(spark, store.root).groupBy("phrase_id").agg(F.count_distinct("id").alias("ids"))
+    matches = similarity.search_log_matches(spark, store.root)
+    found = matches.groupBy("phrase_id").agg(F.count_distinct("id").alias("ids"))
     counts, typed = by_key(found, "phrase_id", "ids"), by_key(store.read(SEARCH_PHRASES), "phrase_id", "phrase")
     assert set(counts.values()) == {5} and all(typed[number].strip() for number in counts)
     assert {number for number, phrase in typed.items() if "muggy" in (phrase or "").split()} < counts.keys()

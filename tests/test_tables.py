@@ -1,9 +1,11 @@
 """Stored tables: declared schemas, all-or-nothing changes, pruning and upserts."""
 
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,7 +110,8 @@ def test_reading_some_days_does_not_even_list_the_others(spark, store):
 
 
 def test_days_are_pushed_into_the_scan_of_rows_that_were_taken_over_in_place(spark, store):
-    readings_of(spark, {1: [(hour,) for hour in range(0, 240, 12)]}).write.parquet(f"{store.root}/{READINGS.name}.parquet")
+    history = readings_of(spark, {1: [(hour,) for hour in range(0, 240, 12)]})
+    history.write.parquet(f"{store.root}/{READINGS.name}.parquet")
     chosen = store.read(READINGS, on_days_of(readings_of(spark, {1: [(1,), (25,), (200,)]}), "reading_time"))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         pushed = plan_of(chosen).partition("PushedFilters")[2]
@@ -126,17 +129,15 @@ def test_the_highest_id_is_known_without_opening_a_data_file(spark, store):
     assert store.table(READINGS).highest_id() == 700
 
 
-def test_an_append_after_a_year_of_hourly_loads_takes_no_more_calls_than_an_early_one(spark, store, monkeypatch):
+def test_an_append_after_a_year_of_hourly_loads_takes_no_more_calls_than_an_early_one(spark, store):
     table, client = store.table(READINGS), spark.sparkContext._gateway._gateway_client
 
     def calls_of_an_hourly_job(hour: int) -> int:
-        batch, calls = readings_of(spark, {1: [(hour,)]}), []
-        with monkeypatch.context() as patch:
-            send = client.send_command
-            patch.setattr(client, "send_command", lambda text, *more, **rest: calls.append(text) or send(text, *more, **rest))
+        batch = readings_of(spark, {1: [(hour,)]})
+        with patch.object(client, "send_command", wraps=client.send_command) as send:
             assert table.read(on_days_of(batch, "reading_time")).isEmpty() and table.highest_id() and table.newest_day()
             table.append(batch)
-        return sum(text.startswith("c\n") for text in calls)
+        return sum(call.args[0].startswith("c\n") for call in send.call_args_list)
 
     table.append(readings_of(spark, {1: [(0,)]}))
     early, described, folder = calls_of_an_hourly_job(24), table.description(), table.folder()
@@ -147,6 +148,15 @@ def test_an_append_after_a_year_of_hourly_loads_takes_no_more_calls_than_an_earl
     assert table.last_load() == 8761
 
 
+def test_a_table_whose_loads_do_not_describe_it_is_listed_instead(spark, store):
+    table = store.table(READINGS).create()
+    table.append(readings_of(spark, {1: [(0, 1), (24, 2)]}, first_id=7))
+    older = Store(spark, f"{store.root}-older")
+    shutil.copytree(store.root, older.root, ignore=lambda folder, _: ["_table.json"] if "load=" in folder else [])
+    assert (older.table(READINGS).last_load(), older.table(READINGS).highest_id()) == (1, 8)
+    assert values(older.read_after(READINGS, at(1)), "temperature_c") == [2]
+
+
 def test_a_load_can_take_the_place_of_some_days_even_of_rows_taken_over_in_place(spark, store):
     readings_of(spark, {1: [(0, 1), (24, 2), (48, 3)]}).write.parquet(f"{store.root}/{READINGS.name}.parquet")
     table = store.table(READINGS)
