@@ -24,6 +24,8 @@ Links = Callable[[int, np.ndarray], np.ndarray]
 Comparison = Callable[[Sequence[bytes]], Links]
 
 _PIVOTS = 16
+# How many of the usual blocks would fill one of the largest.
+_SMALL_BLOCKS = 16
 # Each member counts as this many bytes more, which bounds the pairs in a block of small items.
 _MEMBER_BYTES = 2048
 _ROWS_PER_BATCH = 10_000
@@ -32,18 +34,20 @@ _ROWS_PER_BATCH = 10_000
 def spanning_links(members: DataFrame, items: DataFrame, compare: Comparison, block_bytes: int) -> DataFrame:
     """Links `(a, b)` that connect two members of a group exactly if a chain of linked members does.
 
-    `members` (`group`, `id`, `bytes`) and `items` (`id`, `item`, of that many bytes) must be materialised.
+    `members` (`group`, `id`, `bytes`) and `items` (`id`, `item`, of that many bytes) must be materialised. Blocks are
+    as large as `block_bytes` only where that saves copies, which is where a group has many loose members.
     """
     members = members.withColumn("bytes", F.col("bytes") + _MEMBER_BYTES)
-    joined = checkpointed(_join_up(_in_blocks(members, block_bytes), items, compare))
+    joined = checkpointed(_join_up(_in_blocks(members, block_bytes / _SMALL_BLOCKS), items, compare))
     unsettled = _in_pairs_of_blocks(joined.where("is_split"), block_bytes)
     if unsettled is not None:
         joined = joined.unionByName(_join_up(unsettled, items, compare))
-    return joined.where(F.col("id") != F.col("root")).select(F.col("id").alias("a"), F.col("root").alias("b")).distinct()
+    return joined.where(F.col("id") != F.col("root")).select("id", "root").toDF("a", "b").distinct()
 
 
-def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    sizes = members.groupBy("group").agg(_blocks(F.col("bytes"), block_bytes).alias("blocks"), F.count("*").alias("size"))
+def _in_blocks(members: DataFrame, block_bytes: float) -> DataFrame:
+    blocks = _blocks(F.col("bytes"), block_bytes)
+    sizes = members.groupBy("group").agg(blocks.alias("blocks"), F.count("*").alias("size"))
     is_split = F.col("blocks") > 1
     # The pivots are a random sample of no more than a block.
     one_in = F.greatest(F.ceil(F.col("size") / _PIVOTS), "blocks")
@@ -59,9 +63,10 @@ def _in_pairs_of_blocks(joined: DataFrame, block_bytes: int) -> DataFrame | None
     if joined.where(~F.col("in_core")).isEmpty():
         return None
     members = joined.groupBy("group", "id").agg(F.max("in_core").alias("in_core"), F.max("bytes").alias("bytes"))
+    loose, core = (F.when(F.col("in_core") == inside, F.col("bytes")).otherwise(0) for inside in (False, True))
+    like_loose = F.greatest(F.least(F.sum(loose), F.lit(block_bytes)), F.lit(block_bytes / _SMALL_BLOCKS))
     sizes = members.groupBy("group").agg(
-        _blocks(F.when(~F.col("in_core"), F.col("bytes")).otherwise(0), block_bytes).alias("loose"),
-        _blocks(F.when(F.col("in_core"), F.col("bytes")).otherwise(0), block_bytes).alias("core"),
+        _blocks(loose, block_bytes).alias("loose"), _blocks(core, like_loose).alias("core")
     )
     placed = salted_join(members, sizes.where(F.col("loose") > 0), "group", "id")
     own = F.when(F.col("in_core"), F.col("loose") + _dealt("core")).otherwise(_dealt("loose"))
@@ -75,7 +80,7 @@ def _in_pairs_of_blocks(joined: DataFrame, block_bytes: int) -> DataFrame | None
     )
 
 
-def _blocks(sizes: Column, block_bytes: int) -> Column:
+def _blocks(sizes: Column, block_bytes: Column | float) -> Column:
     return F.least(F.ceil(F.sum(sizes) / block_bytes), F.count_if(sizes > 0))
 
 

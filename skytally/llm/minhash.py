@@ -79,19 +79,39 @@ class MultiIndex:
         masked = (padded.view("<u8") | masks).reshape(-1, self.keys_per_signature)
         return scrambled(masked ^ scrambled(np.arange(self.keys_per_signature, dtype=np.uint64)))
 
-    def within_radius(self, items: Sequence[bytes]) -> Links:
-        """Compare items that begin with their signature by Hamming distance."""
-        signatures = np.frombuffer(b"".join(item[: self.symbols] for item in items), np.uint8).reshape(len(items), -1)
-        return lambda one, others: (signatures[others] != signatures[one]).sum(axis=1, dtype=np.int16) <= self.radius
+    def leaders(self, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gather close signatures. Returns the row that each follows, and how far each one's farthest follower lies.
+
+        Those that share the most keys lead first, since they lie in the middle of the largest groups.
+        """
+        _, numbers = numbered(self.keys(signatures).ravel())
+        sharing = (np.bincount(numbers) - 1)[numbers].reshape(len(signatures), -1).mean(axis=1)
+        waiting = np.argsort(-sharing, kind="stable")[: np.count_nonzero(sharing >= 0.5)]
+        leaders, reaches = np.arange(len(signatures)), np.zeros(len(signatures), np.uint8)
+        while len(waiting):
+            apart = _distances(signatures, waiting[0], waiting)
+            close = apart <= self.radius
+            leaders[waiting[close]], reaches[waiting[0]] = waiting[0], apart[close].max()
+            waiting = waiting[~close]
+        return leaders, reaches
+
+    def within_reach(self, items: Sequence[bytes]) -> Links:
+        """Compare items that are a leader's signature and then one byte, the distance of its farthest follower.
+
+        By the triangle inequality, two are linked whenever any signatures that they stand for are within the radius.
+        """
+        matrix = np.frombuffer(b"".join(items), np.uint8).reshape(len(items), -1)
+        signatures, reach = matrix[:, :-1], matrix[:, -1].astype(np.int64)
+        return lambda one, others: _distances(signatures, one, others) <= self.radius + reach[one] + reach[others]
 
     def confirmed(self, items: Sequence[bytes], similarity: Fraction) -> Links:
         """Compare items that are a signature and then its whole set: within the radius, and truly that similar."""
-        near = self.within_radius(items)
+        signatures = np.stack([np.frombuffer(item, np.uint8, self.symbols) for item in items])
         sets = [np.frombuffer(item, np.uint64, offset=self.symbols) for item in items]
         sizes, shared = np.array([len(elements) for elements in sets]), _shared_elements(sets)
 
         def links(one: int, others: np.ndarray) -> np.ndarray:
-            linked = near(one, others)
+            linked = _distances(signatures, one, others) <= self.radius
             candidates = others[linked]
             common = np.bitwise_count(shared[candidates] & shared[one]).sum(axis=1, dtype=np.int64)
             union = sizes[candidates] + sizes[one] - common
@@ -118,6 +138,10 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], offsets_of(row_sums(distinct, offsets))
 
 
+def _distances(signatures: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    return (signatures[others] != signatures[one]).sum(axis=1, dtype=np.int16)
+
+
 def _shared_elements(sets: Sequence[np.ndarray]) -> np.ndarray:
     """Each set as a row of bits, over only the elements that more than one of the sets has."""
     _, numbers = numbered(np.concatenate(sets))

@@ -1,7 +1,8 @@
 """Grouping near-duplicate documents with a multi-index Hamming join on MinHash signatures.
 
 1. Documents with the same set of shingles are reduced to one representative.
-2. The representatives' index keys are shuffled in packets, and the keys that several share become buckets.
+2. Their index keys are shuffled in packets, and the keys that several share become buckets. Beforehand, close
+   signatures that sort together gather behind a leader, so a huge group does not fill each of its many buckets.
 3. Within buckets, signatures are compared. Every pair within the Hamming radius ends up in one candidate cluster.
 4. Within clusters, pairs inside the radius are confirmed on their whole sets, and confirmed links are contracted.
 
@@ -13,10 +14,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import as_binaries, numbered, row_sums, scrambled
+from skytally.llm.arrays import as_binaries, numbered, paired, row_sums, scrambled
 from skytally.llm.blocks import Columns, annotated, column
 from skytally.llm.linking import spanning_links
 from skytally.llm.minhash import MultiIndex, shingle_sets
@@ -25,7 +27,8 @@ from skytally.operators.components import connected_components
 from skytally.operators.frames import broadcast_if_few, salted_join, task_count
 from skytally.sources.files import checkpointed
 
-_KEYS_PER_BUCKET = 1 << 20
+_KEYS_PER_BUCKET = 1 << 18
+_SIGNATURES_PER_BLOCK, _SIGNATURES_PER_TASK = 2000, 200_000
 _BROADCAST_IDS = 1_000_000
 
 
@@ -50,11 +53,7 @@ def group_near_duplicates(
         .groupBy("digest", "n_shingles", "signature")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-
-    signatures = representatives.select("id", F.col("signature").alias("item"))
-    buckets = _shared_keys(signatures, index).withColumn("bytes", F.lit(index.symbols))
-    candidates = checkpointed(spanning_links(buckets, signatures, index.within_radius, block_bytes))
-    clusters = checkpointed(connected_components(candidates).toDF("id", "group"))
+    clusters = _candidate_clusters(representatives.select("id", "signature"), index, block_bytes)
 
     sets = checkpointed(_whole_sets(texts.join(broadcast_if_few(clusters, _BROADCAST_IDS), "id"), index, shingle_words))
     members = sets.select("group", "id", F.length("item").alias("bytes"))
@@ -115,15 +114,41 @@ def _rows_as_binaries(matrix: np.ndarray) -> pa.BinaryArray:
     return as_binaries(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def _candidate_clusters(signatures: DataFrame, index: MultiIndex, block_bytes: int) -> DataFrame:
+    """Rows `(id, group)` such that any two signatures within the radius are in one group."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, matrix in _signature_blocks(batches):
+            leaders, reaches = index.leaders(matrix)
+            items = _rows_as_binaries(np.column_stack([matrix, reaches]))
+            leading = pc.if_else(leaders == np.arange(len(batch)), items, None)
+            yield batch.append_column("leader", batch["id"].take(leaders)).append_column("item", leading)
+
+    tasks = task_count(signatures.sparkSession, signatures.count(), _SIGNATURES_PER_TASK)
+    in_order = signatures.repartitionByRange(tasks, "signature").sortWithinPartitions("signature", "id")
+    gathered = checkpointed(in_order.mapInArrow(gather, "id bigint, signature binary, leader bigint, item binary"))
+    items, followers = gathered.select("id", "item").dropna(), gathered.where(F.isnull("item"))
+    buckets = _shared_keys(gathered.select("leader", "signature"), index)
+    links = spanning_links(buckets.withColumn("bytes", F.lit(index.symbols)), items, index.within_reach, block_bytes)
+    components = connected_components(checkpointed(links.union(followers.select("id", "leader"))))
+    return checkpointed(components.toDF("id", "group"))
+
+
+def _signature_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for batch in batches:
+        for block in pa.table(batch).to_batches(_SIGNATURES_PER_BLOCK):
+            yield block, np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8).reshape(len(block), -1)
+
+
 def _shared_keys(signatures: DataFrame, index: MultiIndex) -> DataFrame:
-    """`group` and `id` for the index keys that several signatures have. Of keys with the same ids, one is enough."""
+    """`group` and `id` for the index keys that several leaders stand for. Of keys with the same ids, one is enough."""
     buckets = task_count(signatures.sparkSession, signatures.count() * index.keys_per_signature, _KEYS_PER_BUCKET)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = np.frombuffer(b"".join(batch["item"].to_pylist()), np.uint8).reshape(-1, index.symbols)
-            keys = short_keys(index.keys(matrix).ravel(), buckets)
-            ids = np.repeat(batch["id"].to_numpy(), index.keys_per_signature)
+        for batch, matrix in _signature_blocks(batches):
+            hashes, ids = index.keys(matrix).ravel(), np.repeat(batch["leader"].to_numpy(), index.keys_per_signature)
+            distinct, _ = numbered(paired(ids.view(np.uint64), hashes))
+            keys, ids = short_keys(hashes[distinct], buckets), ids[distinct]
             firsts, numbers = numbered(keys)
             # A key that recurs here is shared for sure. One witness visits its bucket, and the others are spread out.
             targets = bucket_of(scrambled(ids.view(np.uint64)), buckets)
