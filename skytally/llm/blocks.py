@@ -17,6 +17,7 @@ from skytally.llm.arrays import offsets_of, run_offsets
 BLOCK_BYTES = 1 << 19
 # What a row costs apart from its text, so that a bound on bytes also bounds rows.
 ROW_BYTES = 64
+BATCH_BYTES, _BATCH_SETTING = 12 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -32,6 +33,16 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES)).first()[0] or 0
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, after bounding the bytes of the session's Arrow batches, unless the user has chosen a bound.
+
+    Spark's default suits narrow rows. Of documents, it has both the JVM and Python hold several copies of 64 MB.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(BATCH_BYTES)))
+    return rows
+
+
 def annotated(
     docs: DataFrame,
     annotate: Callable[..., Columns],
@@ -54,7 +65,7 @@ def annotated(
 
     others = (column(name) for name in docs.columns if name.lower() not in added.names)
     # A generator is evaluated once, whereas a filter on a projected column would get its own copy of the function.
-    return docs.select(*others, F.inline(F.array(annotate_batch(*inputs))))
+    return in_small_batches(docs).select(*others, F.inline(F.array(annotate_batch(*inputs))))
 
 
 def column(name: str) -> Column:

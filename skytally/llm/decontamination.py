@@ -32,13 +32,19 @@ _OTHER = TERMINATOR + 1
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 1 << 20, phrase_bytes: int = 4 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    cut: bool = False,
+    shard_bytes: int = 1 << 20,
+    phrase_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Mark the words of each document that lie inside a phrase of the `benchmark` (`item_id`, `text`).
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. An item's phrases are all
     its runs of `window` words, or the whole item if it is shorter. This adds `n_words`; `n_hit`; the merged `spans`
-    of hit words, as half-open word numbers; and the sorted `item_ids` whose phrases occur, as strings.
+    of hit words, as half-open word numbers; and the sorted `item_ids` whose phrases occur, as strings. With `cut`, the
+    spans are also removed from `text`. Texts without a hit stay exactly as they are.
 
     An item without words matches nothing, a repeated item is listed once, and one without an id is found but not
     listed. The benchmark is broadcast in parts of about `phrase_bytes`, with one pass over the documents for each.
@@ -47,22 +53,12 @@ def find_contamination(
     parts = max(1, math.ceil(text_bytes(items) / phrase_bytes))
     earlier = [F.array().cast("array<struct<start: bigint, end: bigint>>"), F.array().cast("array<string>")]
     for part in range(parts):
-        some_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        docs = _searched(checkpointed(docs) if part else docs, _phrases_of(some_items, window), earlier, shard_bytes)
+        phrases = _phrases_of(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow(), window)
+        docs = _searched(checkpointed(docs) if part else docs, phrases, earlier, cut and part == parts - 1, shard_bytes)
         earlier = [F.col("spans"), F.col("item_ids")]
     return docs
 
 
-def remove_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """As `find_contamination`, with the spans cut out of `text`. Texts without a hit stay exactly as they are."""
-
-    def cut(texts: pa.Array, spans: pa.ListArray) -> Columns:
-        words = Words(texts, ALPHANUMERIC)
-        return {"text": words.texts_without(*_block_spans(words, spans))}
-
-    return annotated(find_contamination(docs, benchmark, **options), cut, "text string", inputs=["text", "spans"])
-
-
 def _phrases_of(items: pa.Table, window: int) -> dict:
     """The distinct phrases as rows of symbols, their vocabulary, and the items that each phrase comes from."""
     words = Words(items["text"].combine_chunks(), ALPHANUMERIC, fold_case=True)
@@ -81,7 +77,7 @@ def _phrases_of(items: pa.Table, window: int) -> dict:
     }
 
 
-def _searched(docs: DataFrame, phrases: dict, earlier: list[Column], shard_bytes: int) -> DataFrame:
+def _searched(docs: DataFrame, phrases: dict, earlier: list[Column], cut: bool, shard_bytes: int) -> DataFrame:
     """Search for some phrases, and add what is found to the `earlier` spans and item ids."""
     shared = docs.sparkSession.sparkContext.broadcast(phrases)
 
@@ -91,13 +87,15 @@ def _searched(docs: DataFrame, phrases: dict, earlier: list[Column], shard_bytes
         earlier_starts, earlier_ends = _block_spans(words, earlier_spans)
         spans = merged_spans(np.append(starts, earlier_starts), np.append(ends, earlier_ends), words.offsets)
         return {
+            **({"text": words.texts_without(*spans)} if cut else {}),
             "n_words": words.counts,
             "n_hit": words.covered(*spans),
             "spans": words.span_lists(*spans),
             "item_ids": _item_ids(rows_at(words.offsets, starts), found, shared.value, earlier_ids),
         }
 
-    searched = annotated(docs, search_shard, _FINDINGS, shard_bytes, inputs=["text", *earlier])
+    schema = f"text string, {_FINDINGS}" if cut else _FINDINGS
+    searched = annotated(docs, search_shard, schema, shard_bytes, inputs=["text", *earlier])
     return searched.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
 
 

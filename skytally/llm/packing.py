@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm import linear_grouping
 from skytally.llm.arrays import as_binaries, offsets_of, ranges, run_starts, stable_order
-from skytally.llm.blocks import text_blocks, text_bytes
+from skytally.llm.blocks import in_small_batches, text_blocks, text_bytes
 from skytally.llm.tokenizing import Encoder
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -29,7 +29,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 4096,
     groups: int = 256,
-    lot_bytes: int = 24 << 20,
+    lot_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Place every document's token ids, followed by `end_id`, in sequences of at most `capacity` tokens.
 
@@ -83,7 +83,7 @@ def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Data
                 yield _cut(batch["doc_id"][block], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(tokenize, _PIECES)
+    return in_small_batches(texts).mapInArrow(tokenize, _PIECES)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -7,12 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skytally.llm.decontamination import find_contamination, remove_contamination
+from skytally.llm.decontamination import find_contamination
 from skytally.llm.fm_index import FMIndex, suffix_array
 from tests.helpers import plan_of, rows, values
 from tests.llm.corpora import ODD_TEXTS, documents, folded, prose, with_clashing_columns
 
 SYMBOLS = st.integers(1, 4)
+PATTERNS = st.lists(SYMBOLS, min_size=1, max_size=4)
 
 
 def benchmark_of(spark, texts, ids=None):
@@ -36,7 +37,7 @@ def searched_plainly(text, items, window):
 
 
 @settings(deadline=None)
-@given(st.lists(SYMBOLS, max_size=150), st.lists(st.lists(SYMBOLS, min_size=1, max_size=4), min_size=1), st.integers(1, 9))
+@given(st.lists(SYMBOLS, max_size=150), st.lists(PATTERNS, min_size=1), st.integers(1, 9))
 def test_the_index_locates_exactly_the_occurrences(text, patterns, sample_step):
     assert suffix_array(np.array([*text, 0])).tolist() == sorted(range(len(text) + 1), key=lambda start: text[start:])
     index = FMIndex(np.array(text, np.int64), alphabet=5, sample_step=sample_step)
@@ -52,7 +53,8 @@ def test_findings_match_plain_searching_in_any_number_of_shards_and_parts(spark,
     items += [(1, "AB, ab"), (1, "one"), (1, "one"), (None, "again"), (2, None), (3, "?!"), (4, "trailing w0")]
     texts = ODD_TEXTS + ["; ".join(prose(seed, 60, 6)).upper() for seed in range(40)] + ["one"]
     ids = [None, 1, 1, *range(3, len(texts))]
-    found = find_contamination(documents(spark, texts, ids), benchmark_of(spark, *reversed(list(zip(*items)))), 4, **sizes)
+    benchmark = benchmark_of(spark, [text for _, text in items], [item_id for item_id, _ in items])
+    found = find_contamination(documents(spark, texts, ids), benchmark, window=4, **sizes)
 
     results = rows(found, "doc_id", "text", "n_words", "n_hit", "spans", "item_ids")
     assert [result[:2] for result in results] == list(zip(ids, texts))
@@ -64,7 +66,7 @@ def test_findings_match_plain_searching_in_any_number_of_shards_and_parts(spark,
 def test_a_passage_at_the_end_of_a_very_long_text_is_cut_and_nothing_else(spark):
     clean, passage = " ".join(prose(1, 200_000)), " ".join(prose(2, 12))
     docs = with_clashing_columns(documents(spark, [f"{clean}\n{passage}. End", clean, None]), "spans", "N_HIT")
-    cleaned = remove_contamination(docs, benchmark_of(spark, [passage]))
+    cleaned = find_contamination(docs, benchmark_of(spark, [passage]), cut=True)
     assert rows(cleaned, "text", "n_hit") == [(f"{clean}\nEnd", 12), (clean, 0), (None, 0)]
     assert "odd.name" in cleaned.columns and "Exchange" not in plan_of(cleaned)
 
