@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.blocks import column
-from skytally.llm.decontamination import remove_contamination
+from skytally.llm.decontamination import find_contamination
 from skytally.llm.near_duplicates import drop_near_duplicates
 from skytally.llm.packing import pack_documents
 from skytally.llm.queries import END_ID, TOKENIZER_FILE, read_table, tokenizer_file, toxicity_model
@@ -36,7 +36,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every run of ten words from the benchmark. A document goes only if that takes all its words."""
-    cleaned = remove_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
+    cleaned = find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"), cut=True)
     return _what_is_left(cleaned, docs.columns, F.col("n_hit"))
 
 
