@@ -53,7 +53,8 @@ def find_contamination(
     parts = max(1, math.ceil(text_bytes(items) / phrase_bytes))
     earlier = [F.array().cast("array<struct<start: bigint, end: bigint>>"), F.array().cast("array<string>")]
     for part in range(parts):
-        phrases = _phrases_of(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow(), window)
+        some_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        phrases = _phrases_of(some_items.toArrow(), window)
         docs = _searched(checkpointed(docs) if part else docs, phrases, earlier, cut and part == parts - 1, shard_bytes)
         earlier = [F.col("spans"), F.col("item_ids")]
     return docs

@@ -66,7 +66,7 @@ def estimate(counts: DataFrame, max_entries: int) -> dict[str, Tables]:
     same_context = Window.partitionBy("lang", F.shiftrightunsigned("gram", _BITS))
     totalled = grams.withColumn("total", F.sum("count").over(same_context))
     stored = totalled.where(F.col("count") >= _least_count(grams, max_entries))
-    # Joined here, after the bound has been applied, so that no language's grams meet in one task.
+    # Only the discounts of stored grams are fetched, so the bound holds however many languages are named.
     used_discounts = discounts.join(stored.select("lang", "order").distinct(), ["lang", "order"])
     entries = stored.toArrow().join(used_discounts.toArrow(), ["lang", "order"]).to_pandas()
     entries["share"] = (entries["count"] - entries["discount"]) / entries["total"]

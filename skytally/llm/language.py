@@ -56,7 +56,7 @@ def fit_languages(docs: DataFrame, false_rejections: float = 0.01, max_entries:
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"), F.sum(F.when(~F.col("held_back"), F.col("count"))).alias("trial_count"))
     )
-    trial = kneser_ney.estimate(counts.select("lang", "gram", F.col("trial_count").alias("count")).dropna(), max_entries)
+    trial = kneser_ney.estimate(counts.withColumn("count", F.col("trial_count")).dropna(), max_entries)
     calibration = _calibration(texts.where("held_back"), trial, false_rejections)
     return LanguageModels(kneser_ney.estimate(counts, max_entries), *calibration)
 

@@ -68,7 +68,7 @@ def fit_subword_model(
     )
 
 
-def score_likelihood(docs: DataFrame, model: SubwordModel, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def score_likelihood(docs: DataFrame, model: SubwordModel, shard_bytes: int | None = None) -> DataFrame:
     """Add `score`, the log10 probability of each text and its end, which is finite for any text.
 
     For comparison, `base_score` is the same under a model of whole words with add-one smoothing. `n_tokens` counts the
@@ -96,7 +96,7 @@ def score_likelihood(docs: DataFrame, model: SubwordModel, shard_bytes: int = SH
     def add_up(shard: pa.Table, answers: pa.Table) -> pa.Table:
         words = Words(shard["text"].combine_chunks(), fold_case=True)
         # Bucket by bucket, the answers are in the order of the words' hashes, as the questions were.
-        _, counts, marginals = unpacked(answers.sort_by("origin"), ["count", "log_probability"])
+        _, counts, marginals = unpacked(answers.sort_by("origin"), "count", "log_probability")
         numbers = SortedHashes(sorted_distinct(words.hashes)).find(words.hashes)
         log_counts = row_sums(np.log10(counts + 1)[numbers], words.offsets) + math.log10(n_ends + 1)
         scores = {

@@ -157,7 +157,7 @@ def _shared_keys(signatures: DataFrame, index: MultiIndex) -> DataFrame:
             yield from packets(0, targets, **values, recurs=np.bincount(numbers)[numbers] > 1).to_batches()
 
     def keep_shared(received: pa.Table) -> pa.Table:
-        _, keys, homes, ids, recurs = unpacked(received, ["key", "home", "id", "recurs"])
+        _, keys, homes, ids, recurs = unpacked(received, "key", "home", "id", "recurs")
         keys = homes.astype(np.int64) << 32 | keys.view(np.uint32)
         _, numbers = numbered(keys)
         shared = recurs | (np.bincount(numbers)[numbers] > 1)

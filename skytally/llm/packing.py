@@ -47,7 +47,8 @@ def pack_documents(
         bins = linear_grouping.pack(lengths, capacity, groups)
         sequence_ids, offsets = np.empty((2, len(order)), np.int64)
         sequence_ids[order], offsets[order] = bins * lots + lot[0].as_py(), _offsets_in_bins(lengths, bins)
-        return pieces.drop_columns("lot").append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        placed = pieces.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        return placed.drop_columns("lot")
 
     return (
         _pieces(docs, Path(tokenizer_file).read_text(encoding="utf-8"), end_id, capacity)
@@ -58,7 +59,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: `sequence_id`, `length`, `ids`, and its pieces' `doc_ids` and `offsets`."""
+    """One row per packed sequence: `sequence_id`, `length`, `ids`, and its pieces' `doc_ids` and `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order.alias("pieces"))
     return sequences.select(

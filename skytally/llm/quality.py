@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skytally.llm.blocks import Columns, annotated, text_blocks
 from skytally.llm.measures import Measures

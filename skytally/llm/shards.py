@@ -5,7 +5,7 @@ Documents are dealt into *shards* of bounded size, and hashes into as many *buck
 hash, so a passage that fills a third of the corpus weighs no more on its bucket than a partial aggregate would.
 """
 
-from collections.abc import Sequence
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +18,24 @@ from skytally.llm.arrays import as_lists, run_offsets, stable_order
 from skytally.llm.blocks import column, text_bytes
 from skytally.operators.frames import task_count
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES, _MAX_SHARD_BYTES = 4 << 20, 64 << 20
+# The text of about thirty words. A packet with fewer values is mostly header.
+_TEXT_PER_PACKET = 200
 
 
 class Shards:
     """Documents dealt by `doc_id` into shards of about `shard_bytes`. All other columns travel in the struct `rest`.
 
+    By default shards have 4 MB, and from some 80 GB on grow with the root of the corpus, to 64 MB, to keep their
+    packets filled. Working on a shard takes some twenty times its size. Rows with the same id share a shard.
+
     However often one plan uses `grouped`, Spark shuffles the texts once and reuses that exchange.
     """
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
-        self.count = task_count(docs.sparkSession, text_bytes(docs), shard_bytes)
+    def __init__(self, docs: DataFrame, shard_bytes: int | None = None):
+        total = text_bytes(docs)
+        by_default = min(max(SHARD_BYTES, math.isqrt(total * _TEXT_PER_PACKET)), _MAX_SHARD_BYTES)
+        self.count = task_count(docs.sparkSession, total, shard_bytes or by_default)
         self._columns = docs.columns
         self._rows = docs.select(
             F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).alias("shard"),
@@ -91,6 +98,6 @@ def origins(received: pa.Table, name: str) -> np.ndarray:
     return np.repeat(received["origin"].to_numpy(), pc.list_value_length(received[name]).to_numpy())
 
 
-def unpacked(received: pa.Table, names: Sequence[str]) -> list[np.ndarray]:
+def unpacked(received: pa.Table, *names: str) -> list[np.ndarray]:
     """The `origins`, followed by the packets' named arrays laid end to end."""
     return [origins(received, names[0]), *(pc.list_flatten(received[name]).to_numpy() for name in names)]

@@ -29,7 +29,7 @@ from skytally.llm.arrays import (
     scrambled,
     sorted_distinct,
 )
-from skytally.llm.shards import SHARD_BYTES, Shards, bucket_of, packet_schema, packets, short_keys, unpacked
+from skytally.llm.shards import Shards, bucket_of, packet_schema, packets, short_keys, unpacked
 from skytally.llm.words import Words
 
 _PROBES = packet_schema(key="int") + ", are_anchors boolean"
@@ -40,7 +40,7 @@ _ADDED = "n_words bigint, n_removed bigint, repeats array<struct<start: bigint,
 _LAST = np.iinfo(np.int64).max
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, shard_bytes: int | None = None) -> DataFrame:
     """Cut out of `text` every word inside a run of `window` words that also starts earlier in the corpus.
 
     Words are separated by ASCII white space and compared exactly. Earlier means in a document with a smaller `doc_id`,
@@ -89,7 +89,7 @@ class _Steps:
 
     def extend(self, number: int, shard: pa.Table, hits: pa.Table) -> pa.Table:
         _, words, doc_ids = _in_corpus_order(shard)
-        buckets, keys = unpacked(hits, ["key"])
+        buckets, keys = unpacked(hits, "key")
         hit_keys = SortedHashes(sorted_distinct(_spread(buckets << 32 | keys.view(np.uint32))))
         blocks = words.gram_hashes(self.block)
         at = np.flatnonzero(hit_keys.find(_spread(short_keys(blocks, self.buckets))) >= 0)
@@ -127,7 +127,7 @@ class _Steps:
 
     def _repeated_windows(self, words: Words, doc_ids: np.ndarray, sources: pa.Table) -> tuple[np.ndarray, ...]:
         """The positions of the windows that occur earlier, with the document and position of their first occurrence."""
-        _, asked, source_ids, shifts = unpacked(sources, ["position", "doc_id", "shift"])
+        _, asked, source_ids, shifts = unpacked(sources, "position", "doc_id", "shift")
         fingerprints = words.gram_hashes(self.window)
         known, answer_of = np.unique(fingerprints[asked], return_index=True)
         found = SortedHashes(known).find(fingerprints)
@@ -140,8 +140,8 @@ class _Steps:
 
 def _match_anchors(bucket: tuple[pa.Scalar], probes: pa.Table) -> pa.Table:
     """Anchors are probes too, so an anchor that is found only once was found by itself."""
-    shards, keys = unpacked(probes, ["key"])
-    _, anchors = unpacked(probes.filter(probes["are_anchors"]), ["key"])
+    shards, keys = unpacked(probes, "key")
+    _, anchors = unpacked(probes.filter(probes["are_anchors"]), "key")
     found = SortedHashes(sorted_distinct(_spread(anchors))).find(_spread(keys))
     hits = np.flatnonzero(found >= 0)
     hits = hits[np.bincount(found[hits])[found[hits]] > 1]
@@ -150,7 +150,7 @@ def _match_anchors(bucket: tuple[pa.Scalar], probes: pa.Table) -> pa.Table:
 
 def _find_earliest(bucket: tuple[pa.Scalar], windows: pa.Table) -> pa.Table:
     """A shard sends each window once and no document spans shards, so the least id decides."""
-    shards, fingerprints, doc_ids, positions, recurs = unpacked(windows, ["fingerprint", "doc_id", "position", "recurs"])
+    shards, fingerprints, doc_ids, positions, recurs = unpacked(windows, "fingerprint", "doc_id", "position", "recurs")
     earliest, numbers = numbered(fingerprints)
     least_ids = np.full(len(earliest), _LAST)
     np.minimum.at(least_ids, numbers, doc_ids)

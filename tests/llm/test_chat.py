@@ -11,7 +11,7 @@ from skytally.llm.queries import formatting_audit
 from tests.helpers import by_key, plan_of, rows
 from tests.llm.corpora import with_clashing_columns
 
-HOSTILE = ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<", "|", "\\", "<\\|", "\n", "$1", "%+", " ", "😀", "assistant"]
+HOSTILE = ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<", "|", "\\", "<\\|", "\n", "$1", "%+", " ", "😀", "user"]
 
 
 def turns_of(spark, turns):
@@ -34,7 +34,10 @@ def test_hostile_texts_and_roles_come_back_exactly(spark):
     def text():
         return "".join(generator.choices(HOSTILE, k=generator.randrange(6)))
 
-    said = {number: [(generator.choice(["user", "assistant", text()]), text()) for _ in range(8)] for number in range(200)}
+    def turn():
+        return generator.choice(["user", "assistant", text()]), text()
+
+    said = {number: [turn() for _ in range(8)] for number in range(200)}
     turns = turns_of(spark, [(number, place, *turn) for number in said for place, turn in enumerate(said[number])])
     read_back = format_conversations(turns).select(
         "conv_id", parsed_turns(F.col("text")), text_under_loss(F.col("text"), F.col("loss_spans"))
@@ -45,7 +48,7 @@ def test_hostile_texts_and_roles_come_back_exactly(spark):
 
 
 def test_nulls_ties_repeats_and_an_endless_conversation(spark):
-    odd = [(0, "assistant", "b"), (0, "assistant", "b"), (0, "user", "a" * 300_000), (1, None, None), (None, "user", "z")]
+    odd = [*[(0, "assistant", "b")] * 2, (0, "user", "a" * 300_000), (1, None, None), (None, "user", "z")]
     endless = [(number, ["user", "assistant"][number % 2], str(number)) for number in range(5000)]
     turns = turns_of(spark, [(None, *turn) for turn in reversed(odd)] + [(2, *turn) for turn in endless])
     assert format_conversations(turns).where("conv_id = 2").count() == 5

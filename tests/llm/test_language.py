@@ -39,7 +39,8 @@ def textbook_probability(counts, gram):
         return textbook_probability(shorter, gram[1:])
     once, twice = (1 + list(counts.values()).count(times) for times in (1, 2))
     discount = once / (once + 2 * twice)
-    return (max(counts[gram] - discount, 0) + discount * len(alike) * textbook_probability(shorter, gram[1:])) / sum(alike)
+    backed_off = discount * len(alike) * textbook_probability(shorter, gram[1:])
+    return (max(counts[gram] - discount, 0) + backed_off) / sum(alike)
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +60,8 @@ def test_probabilities_follow_the_textbook_and_sum_to_one_even_when_pruned(spark
     text = speech("aa", 1, 80) + " 語"
     counts = Counter(text[start : start + 4] for start in range(len(text) - 3)) + Counter(["語aka"])
     grams = np.array(list(map(packed, counts)), np.uint64).view(np.int64)
-    table = spark.createDataFrame(pa.table({"lang": ["aa"] * len(counts), "gram": grams, "count": list(counts.values())}))
-    whole, pruned = (kneser_ney.estimate(table, bound)["aa"] for bound in (10_000, 60))
+    table = pa.table({"lang": ["aa"] * len(counts), "gram": grams, "count": list(counts.values())})
+    whole, pruned = (kneser_ney.estimate(spark.createDataFrame(table), bound)["aa"] for bound in (10_000, 60))
 
     asked = [*list(counts)[:30], "語aka", "zzzz", "zzka", "kaka"]
     found = np.exp(kneser_ney.log_probabilities(whole, np.array(list(map(packed, asked)), np.uint64)))
@@ -72,7 +73,8 @@ def test_probabilities_follow_the_textbook_and_sum_to_one_even_when_pruned(spark
 
 
 def test_held_out_texts_are_identified_and_an_unseen_language_is_rejected(spark, models):
-    found = rows(identify_languages(spoken(spark, SYLLABLES, range(1000, 1200)), models), "lang", "lang_pred", "score", "rejected")
+    identified = identify_languages(spoken(spark, SYLLABLES, range(1000, 1200)), models)
+    found = rows(identified, "lang", "lang_pred", "score", "rejected")
     known, unseen = found[:600], found[600:]
     assert np.mean([lang == predicted for lang, predicted, _, _ in known]) > 0.99
     assert np.mean([score for _, _, score, _ in known]) > 0.95

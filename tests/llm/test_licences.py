@@ -2,7 +2,6 @@
 
 import math
 
-import pyarrow as pa
 import pytest
 
 from skytally.llm.licence_templates import GRANTS, RIGHTS_RESERVED
@@ -12,8 +11,7 @@ from tests.llm.corpora import prose, with_clashing_columns
 
 
 def files_of(spark, files):
-    columns = {name: pa.array([file[place] for file in files], pa.string()) for place, name in enumerate(["path", "text"])}
-    return spark.createDataFrame(pa.table(columns))
+    return spark.createDataFrame(files, "path string, text string")
 
 
 def test_notices_headers_and_licence_texts_are_recognised(spark):

@@ -32,7 +32,7 @@ def grouped_plainly(texts, percent):
     return {number: (len(sets[number]), label, label == number) for number, label in enumerate(labels)}
 
 
-@pytest.mark.parametrize("index", [MultiIndex(24, 7), MultiIndex(5, 8, chunk_errors=2), MultiIndex(6, 3, chunk_errors=0)])
+@pytest.mark.parametrize("index", [MultiIndex(24, 7), MultiIndex(5, 8, 2), MultiIndex(6, 3, 0)])
 def test_signatures_within_the_radius_always_share_a_key(index):
     generator = np.random.default_rng(0)
     for _ in range(200):

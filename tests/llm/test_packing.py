@@ -62,7 +62,8 @@ def test_documents_can_be_restored_from_the_sequences(spark):
     docs = with_clashing_columns(documents(spark, texts), "length", "lot", "ids")
     pieces = pack_documents(docs, tokenizer_file(TOKENIZER_FILE), end_id=1, capacity=64, lot_bytes=15_000)
 
-    sequences = {number: np.frombuffer(ids, "<u4") for number, ids in rows(assemble_sequences(pieces), "sequence_id", "ids")}
+    assembled = rows(assemble_sequences(pieces), "sequence_id", "ids")
+    sequences = {number: np.frombuffer(ids, "<u4") for number, ids in assembled}
     restored = [[] for _ in texts]
     for doc_id, piece, start, length, _, sequence_id, offset in sorted(rows(pieces)):
         assert start == len(restored[doc_id]) == 64 * piece

@@ -18,6 +18,7 @@ def letters(seed, count):
     return [word.translate(str.maketrans("0123456789", "aeioutnsrl")) for word in prose(seed, count)]
 
 
+TEXTS = st.lists(st.sampled_from(["a ", "b ", "\n", "\r", " ", "é", "#|"])).map("".join)
 JUNK = {
     "too_short": " ".join(letters(1, 49)),
     "repeated_phrases": " ".join(letters(1, 30) * 2),
@@ -33,7 +34,7 @@ JUNK = {
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a ", "b ", "\n", "\r", " ", "é", "#|"])).map("".join), min_size=1))
+@given(st.lists(st.none() | TEXTS, min_size=1))
 def test_measures_match_plain_counting(texts):
     measures = Measures(pa.array(texts, pa.string()))
     for number, text in enumerate(texts):

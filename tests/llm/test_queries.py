@@ -17,15 +17,16 @@ def test_report_matches_its_sql(spark, data_root, name):
 
 def test_held_out_toxic_documents_are_found(spark, data_root):
     folder = str(data_root / "sf0.1")
-    scored = queries.toxicity_scores(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
-    flagged = dict(scored.groupBy("toxic").avg("predicted").collect())
+    scored = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
+    flagged = dict(scored.where("held_out").groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.85 and flagged[0] < 0.02
 
 
 def test_clean_documents_pass_the_quality_rules_and_junk_does_not(spark, data_root):
     folder = str(data_root / "sf0.1")
     judged = queries.quality_verdicts(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
-    kept = {row[:2]: row[2] for row in rows(judged.groupBy("base_failed", "quality").agg(F.avg(F.col("kept").cast("int"))))}
+    shares = judged.groupBy("base_failed", "quality").agg(F.avg(F.col("kept").cast("int")))
+    kept = {row[:2]: row[2] for row in rows(shares)}
     assert kept[True, 0] == kept[True, 1] == 0
     assert kept[False, 1] > 0.99 and kept[False, 0] < 0.1
 

@@ -12,7 +12,8 @@ from skytally.llm.blocks import text_blocks
 from skytally.llm.words import Words
 from tests.llm.corpora import folded, words_of
 
-TEXTS = st.lists(st.none() | st.text("aAb \n\t\x00é😀", max_size=30) | st.text("ab", min_size=45, max_size=52), max_size=8)
+LONG_WORDS = st.text("ab", min_size=45, max_size=52)
+TEXTS = st.lists(st.none() | st.text("aAb \n\t\x00é😀", max_size=30) | LONG_WORDS, max_size=8)
 HASHES = st.integers(0, 2**64 - 1) | st.sampled_from([0, 1, 2**64 - 1])
 
 
