@@ -5,16 +5,19 @@ the tables `documents`, `labels` and `benchmark`. All but the last return the co
 those are called, and an empty table gives an empty result. A null text stays null until it is packed as an empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.blocks import column
 from skytally.llm.decontamination import find_contamination
 from skytally.llm.near_duplicates import drop_near_duplicates
-from skytally.llm.packing import pack_documents
+from skytally.llm.packing import assemble_sequences, pack_documents
 from skytally.llm.queries import END_ID, TOKENIZER_FILE, read_table, tokenizer_file, toxicity_model
 from skytally.llm.substrings import remove_repeats
 from skytally.llm.toxicity import score_toxicity
+from skytally.session import build_session
 from skytally.sources.files import new_work_folder
 
 
@@ -64,6 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on a folder of tables, and write one row of token ids for each training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    assemble_sequences(run(spark, options.tables)).write.parquet(options.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put the other columns where none that an operator adds can replace them."""
     others = F.struct(*(column(name) for name in docs.columns if name != "text"))
@@ -79,3 +92,7 @@ def _unwrapped(rows: DataFrame, names: list[str], was_cut: Column) -> DataFrame:
 
 def _what_is_left(cleaned: DataFrame, names: list[str], words_cut: Column) -> DataFrame:
     return _unwrapped(cleaned.where((words_cut == 0) | (words_cut < F.col("n_words"))), names, words_cut > 0)
+
+
+if __name__ == "__main__":
+    main()
