@@ -26,6 +26,8 @@ Comparison = Callable[[Sequence[bytes]], Links]
 _PIVOTS = 16
 # How many of the usual blocks would fill one of the largest.
 _SMALL_BLOCKS = 16
+# More blocks of loose members would spread their work further, but each means one more copy of the group.
+_LOOSE_BLOCKS = 4
 # Each member counts as this many bytes more, which bounds the pairs in a block of small items.
 _MEMBER_BYTES = 2048
 _ROWS_PER_BATCH = 10_000
@@ -46,8 +48,15 @@ def spanning_links(members: DataFrame, items: DataFrame, compare: Comparison, bl
 
 
 def _in_blocks(members: DataFrame, block_bytes: float) -> DataFrame:
+    """Each member's `tile` and `role` in it. Of groups with the same members, one is enough."""
+    membership = F.array(*(F.sum(F.shiftright(F.xxhash64(F.lit(seed), "id"), 36)) for seed in range(4)))
     blocks = _blocks(F.col("bytes"), block_bytes)
-    sizes = members.groupBy("group").agg(blocks.alias("blocks"), F.count("*").alias("size"))
+    sizes = (
+        members.groupBy("group")
+        .agg(membership.alias("membership"), blocks.alias("blocks"), F.count("*").alias("size"))
+        .groupBy("membership", "blocks", "size")
+        .agg(F.min("group").alias("group"))
+    )
     is_split = F.col("blocks") > 1
     # The pivots are a random sample of no more than a block.
     one_in = F.greatest(F.ceil(F.col("size") / _PIVOTS), "blocks")
@@ -64,10 +73,8 @@ def _in_pairs_of_blocks(joined: DataFrame, block_bytes: int) -> DataFrame | None
         return None
     members = joined.groupBy("group", "id").agg(F.max("in_core").alias("in_core"), F.max("bytes").alias("bytes"))
     loose, core = (F.when(F.col("in_core") == inside, F.col("bytes")).otherwise(0) for inside in (False, True))
-    like_loose = F.greatest(F.least(F.sum(loose), F.lit(block_bytes)), F.lit(block_bytes / _SMALL_BLOCKS))
-    sizes = members.groupBy("group").agg(
-        _blocks(loose, block_bytes).alias("loose"), _blocks(core, like_loose).alias("core")
-    )
+    size = F.greatest(F.least(F.sum(loose) / _LOOSE_BLOCKS, F.lit(block_bytes)), F.lit(block_bytes / _SMALL_BLOCKS))
+    sizes = members.groupBy("group").agg(_blocks(loose, size).alias("loose"), _blocks(core, size).alias("core"))
     placed = salted_join(members, sizes.where(F.col("loose") > 0), "group", "id")
     own = F.when(F.col("in_core"), F.col("loose") + _dealt("core")).otherwise(_dealt("loose"))
     partners = F.when(F.col("in_core"), F.col("loose")).otherwise(F.col("loose") + F.col("core"))

@@ -141,7 +141,7 @@ def _signature_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Re
 
 
 def _shared_keys(signatures: DataFrame, index: MultiIndex) -> DataFrame:
-    """`group` and `id` for the index keys that several leaders stand for. Of keys with the same ids, one is enough."""
+    """`group` and `id` for the index keys that several leaders stand for."""
     buckets = task_count(signatures.sparkSession, signatures.count() * index.keys_per_signature, _KEYS_PER_BUCKET)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +164,4 @@ def _shared_keys(signatures: DataFrame, index: MultiIndex) -> DataFrame:
         return pa.table({"group": keys[shared], "id": ids[shared]})
 
     sent = signatures.mapInArrow(send, packet_schema(key="int", home="int", id="bigint", recurs="boolean"))
-    shared = checkpointed(sent.groupBy("target").applyInArrow(keep_shared, "group bigint, id bigint"))
-    digests = [F.sum(F.shiftright(F.xxhash64(F.lit(seed), "id"), 36)).alias(f"digest_{seed}") for seed in range(4)]
-    memberships = shared.groupBy("group").agg(*digests)
-    distinct = memberships.groupBy(memberships.columns[1:]).agg(F.min("group").alias("group")).select("group")
-    return checkpointed(salted_join(shared, distinct, "group", "id"))
+    return checkpointed(sent.groupBy("target").applyInArrow(keep_shared, "group bigint, id bigint"))
