@@ -51,7 +51,7 @@ def fit_subword_model(
 
     No piece is added or dropped. Each of the `passes` of expectation maximisation re-estimates the pieces'
     probabilities, with the file's own weighing as much as `prior_tokens` tokens. With no passes, or no texts, the
-    file's scores are used as they are. Only the driver needs the file.
+    file's scores are used as they are. The executors do not need the file.
     """
     counted = docs.select("text").mapInArrow(_count_words, "word binary, hash bigint, count bigint")
     word_counts = checkpointed(counted.groupBy("word", "hash").agg(F.sum("count").alias("count")))

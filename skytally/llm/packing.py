@@ -36,7 +36,7 @@ def pack_documents(
     Only a document longer than that is cut, into full pieces and a remainder. Each piece is a row: `doc_id`, `piece`
     (from 0), `start` (the document's ids before it), `length`, `ids` (little-endian 32-bit), `sequence_id` and `offset`
     (its place there, without gaps). Other columns are dropped. A null or empty text is the end id alone, and rows with
-    a null or repeated `doc_id` are packed like any other. Only the driver needs `tokenizer_file`.
+    a null or repeated `doc_id` are packed like any other. The executors do not need `tokenizer_file`.
     """
     lots = max(1, math.ceil(text_bytes(docs) / lot_bytes))
 
