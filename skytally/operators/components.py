@@ -8,19 +8,23 @@ share per pass, so even a very long chain takes a logarithmic number of passes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.frames import salted_join
+from skytally.operators.frames import broadcast_if_few, salted_join, task_count
 from skytally.sources.files import checkpointed
 
-_ORDERED_PASSES = 3
+_ORDERED_PASSES = 5
+_LINKS_PER_TASK, _BROADCAST_NODES = 500_000, 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For materialised, undirected links `(a, b)`, every linked `node` with its `component`: the least node in it."""
     links = links.where(F.col("a") != F.col("b"))
     passes = []
-    while not links.isEmpty():
-        passes.append(checkpointed(_merges(links, number=len(passes))))
-        links = checkpointed(_relink(links, passes[-1]))
+    while count := links.count():
+        # The graph shrinks quickly, so each pass gets only the tasks that its links need.
+        tasks = task_count(links.sparkSession, count, _LINKS_PER_TASK)
+        links = links.coalesce(tasks)
+        passes.append(checkpointed(_merges(links, number=len(passes)).coalesce(tasks)))
+        links = checkpointed(_relink(links, broadcast_if_few(passes[-1], _BROADCAST_NODES)).coalesce(tasks))
 
     ordered, hashed = passes[:_ORDERED_PASSES], passes[_ORDERED_PASSES:]
     if hashed:
