@@ -284,10 +284,14 @@ class KeyedTable:
         self.key = list(spec.key)
         self._changes = Table(spark, path, spec.with_columns(deleted="boolean")).create()
 
+    def last_load(self) -> int:
+        """The number of the latest change, or 0 before the first."""
+        return self._changes.last_load()
+
     def read(self, where: Column | Days | None = None) -> DataFrame:
         """The current rows. `where` may test only the key and the partition column."""
         changes = self._changes.read(where, with_load=True)
-        if self._changes.last_load() > 1:
+        if self.last_load() > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("load")))
             changes = changes.withColumn("age", age).where(F.col("age") == 1)
         return changes.where(~F.col("deleted")).drop("load", "age", "deleted")

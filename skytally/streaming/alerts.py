@@ -1,20 +1,20 @@
 """Results that a late reading can overturn: temperature alerts and unbroken sessions of reporting."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.times import DAY, before, from_micros, period_start
+from skytally.functions.times import DAY, micros, micros_between, period_start
 from skytally.operators.coverage import MAX_GAP, merge_sessions, session_pieces
 from skytally.operators.flatten import with_location
 from skytally.operators.sensors import JUMP_DEGREES
 from skytally.operators.sequences import with_neighbours
 from skytally.schemas import READINGS, TableSpec
 from skytally.sources.files import checkpointed
-from skytally.sources.parts import from_day_of, on_days_of
+from skytally.sources.parts import on_days_of
 from skytally.sources.store import Store
 from skytally.streaming.feed import Feed
 
@@ -36,6 +36,9 @@ SESSIONS = TableSpec(
     {"location_id": "bigint", "session_start": "timestamp", "session_end": "timestamp", "reading_count": "bigint"},
     key=("location_id", "session_end"),
 ).by_day_of("session_end")
+SESSION_DAYS = TableSpec(
+    "coverage_session_days", {"location_id": "bigint", "days": "array<timestamp>"}, key=("location_id",)
+)
 
 
 def start_temperature_alerts(feed: Feed, output: Store, threshold: Decimal = JUMP_DEGREES) -> StreamingQuery:
@@ -78,19 +81,28 @@ def temperature_alerts(output: Store, locations: DataFrame) -> DataFrame:
 def start_sessions(feed: Feed, output: Store, max_gap: timedelta = MAX_GAP) -> StreamingQuery:
     """Keep each location's stretches without a gap over `max_gap` current. A late reading may join two of them.
 
-    Sessions are filed under the day they end, so a batch reads only those that it could reach.
+    Sessions are filed under the day they end, and every location is remembered with its such days. However late it is,
+    a reading opens only those within `max_gap` of it and the next one. Both writes can be repeated safely.
     """
-    table = output.keyed_table(SESSIONS)
+    table, calendars = output.keyed_table(SESSIONS), output.keyed_table(SESSION_DAYS)
 
     def extend(readings: DataFrame, load: int) -> None:
-        oldest = _oldest_time(readings)
-        if oldest is None:
-            return
-        pieces = session_pieces(readings, max_gap)
-        in_reach = table.read(from_day_of(before(oldest, max_gap)))
-        stored = in_reach.join(pieces.select("location_id").distinct(), "location_id")
-        changed = _changed_sessions(stored, merge_sessions(pieces.unionByName(stored), max_gap))
-        table.upsert(changed, delete_if=F.col("session_start").isNull(), load=load)
+        filed_by = ["location_id", "day"]
+        pieces = checkpointed(_with_end_day(session_pieces(readings, max_gap)))
+        if calendars.last_load():
+            listed = calendars.read().select("location_id", F.explode("days").alias("day"))
+        else:
+            listed = _with_end_day(table.read()).select(filed_by)
+        known = checkpointed(listed.join(pieces.select("location_id").distinct(), "location_id"))
+        needed = checkpointed(_days_in_reach(pieces, _calendars(known), max_gap))
+        opened = _with_end_day(table.read(on_days_of(needed, "day")))
+        stored = checkpointed(opened.join(needed, filed_by, "left_semi"))
+
+        merged = checkpointed(merge_sessions(pieces.unionByName(stored), max_gap))
+        table.upsert(_changed_sessions(stored, merged), delete_if=F.col("session_start").isNull(), load=load)
+        days = known.join(needed, filed_by, "left_anti").unionByName(_with_end_day(merged).select(filed_by))
+        calendars.upsert(_calendars(days), load=load)
+        calendars.compact_after()
 
     return feed.start(READINGS, SESSIONS.name, output, extend)
 
@@ -101,9 +113,32 @@ def sessions(output: Store, locations: DataFrame) -> DataFrame:
     )
 
 
-def _oldest_time(readings: DataFrame) -> datetime | None:
-    oldest = readings.agg(F.unix_micros(F.min("reading_time"))).first()[0]
-    return None if oldest is None else from_micros(oldest)
+def _with_end_day(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("day", period_start("session_end", DAY))
+
+
+def _calendars(days: DataFrame) -> DataFrame:
+    return days.groupBy("location_id").agg(F.collect_set("day").alias("days"))
+
+
+def _days_in_reach(pieces: DataFrame, calendars: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Rows `(location_id, day)` under which every session that the pieces could join is filed.
+
+    Sessions do not overlap, so of those that end beyond a piece's reach, only the first can begin within it.
+    """
+
+    def is_beyond(day: Column) -> Column:
+        return micros_between("last", day) > micros(max_gap)
+
+    def is_near(day: Column) -> Column:
+        return ~is_beyond(day) & (micros_between(day, "first") < micros(DAY + max_gap))
+
+    extents = pieces.groupBy("location_id", "day").agg(
+        F.min("session_start").alias("first"), F.max("session_end").alias("last")
+    )
+    days = F.array_append(F.filter("days", is_near), F.array_min(F.filter("days", is_beyond)))
+    reached = extents.join(calendars, "location_id").select("location_id", F.explode(days).alias("day"))
+    return reached.dropna().distinct()
 
 
 def _changed_sessions(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -118,20 +118,26 @@ def test_a_late_reading_revises_or_withdraws_an_alert_across_silent_days(spark,
     assert alerts_after(300, None) == {at(100): (at(0), -6)}
 
 
-def test_one_late_reading_opens_only_its_own_day_and_the_next_with_readings(spark, store, output, monkeypatch):
-    daily = [(24 * day, 10) for day in range(10)]
-    store.table(READINGS).append(readings_of(spark, {1: daily[:2] + daily[5:], 2: daily}))
-    alerts.start_temperature_alerts(Feed(store), output).awaitTermination()
-
+def noting_opened_days(monkeypatch, spec) -> set[str]:
+    """A set that fills with the day folders that are read from now on in one table."""
     opened, read = set(), Table.read
 
     def noting_days(table, *arguments, **options):
         found = read(table, *arguments, **options)
-        if table.spec.name == alerts.READING_LINKS.name:
+        if table.spec.name == spec.name:
             opened.update(Path(file).parent.name for file in found.inputFiles())
         return found
 
     monkeypatch.setattr(Table, "read", noting_days)
+    return opened
+
+
+def test_one_late_reading_opens_only_its_own_day_and_the_next_with_readings(spark, store, output, monkeypatch):
+    daily = [(24 * day, 10) for day in range(10)]
+    store.table(READINGS).append(readings_of(spark, {1: daily[:2] + daily[5:], 2: daily}))
+    alerts.start_temperature_alerts(Feed(store), output).awaitTermination()
+
+    opened = noting_opened_days(monkeypatch, alerts.READING_LINKS)
     store.table(READINGS).append(readings_of(spark, {1: [(30, 20)]}))
     alerts.start_temperature_alerts(Feed(store), output).awaitTermination()
     assert opened == {"day=2026-01-06", "day=2026-01-10"}
@@ -149,6 +155,20 @@ def test_a_late_reading_joins_two_sessions_across_midnight(spark, store, output)
     ]
 
 
+def test_a_late_reading_opens_only_the_days_of_the_sessions_that_it_could_join(spark, store, output, monkeypatch):
+    """The reading falls between a session that ends the day before and one that ends three days later."""
+    hours = [0, 47, *range(50, 125), 200, 300]
+    store.table(READINGS).append(readings_of(spark, {1: zip(hours), 2: zip(range(0, 336, 24))}))
+    alerts.start_sessions(Feed(store), output).awaitTermination()
+
+    opened = noting_opened_days(monkeypatch, alerts.SESSIONS)
+    store.table(READINGS).append(readings_of(spark, {1: [(48.5,)]}))
+    alerts.start_sessions(Feed(store), output).awaitTermination()
+    assert opened == {"day=2026-01-06", "day=2026-01-10"}
+    current = alerts.sessions(output, locations_of(spark, "Aldmoor"))
+    assert by_key(current, "session_start", "reading_count") == {at(0): 1, at(47): 77, at(200): 1, at(300): 1}
+
+
 def test_a_running_sync_sees_locations_created_after_it_started(spark, store, output):
     store.table(LOCATIONS).create()
     running = loading.start_sync(Feed(store, every=timedelta(seconds=0.2)), output)
