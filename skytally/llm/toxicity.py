@@ -22,22 +22,34 @@ from skytally.sources.files import checkpointed
 # Besides single words, the features are word pairs at these distances: bigrams, and pairs with one or two skipped.
 _DISTANCES = (1, 2, 3)
 # Each word also counts cut to these many bytes, so that what is learnt of one form carries over to its inflections.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 6, 8, 10)
 # The bias is kept among the weights, under the least hash, so it always comes first.
 _BIAS = np.uint64(0)
 _STATE = "feature bigint, z double, n double"
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """The learner's settings. A coordinate learns at the rate `alpha / (beta + √n)`, where `n` sums its squared
     gradients. Its weight is zero until `z`, which sums its gradients, exceeds `l1`. The bias is not penalised.
+
+    A feature is admitted once, in some task, the toxic texts among those that have it are `admission` standard
+    deviations more or fewer than by chance. Otherwise a long text's many common words would outvote its few insults.
     """
 
     alpha: float = 2.0
     beta: float = 1.0
     l1: float = 3.0
     l2: float = 0.0
+    admission: float = 3.0
+
+    def admits(self, counts: np.ndarray) -> np.ndarray:
+        """Which coordinates are worth learning, given one row each of how many clean and toxic texts have them."""
+        having = counts.sum(axis=0)
+        toxic_share, share_having = counts[1, 0] / having[0], having / having[0]
+        variance = having * (1 - share_having) * toxic_share * (1 - toxic_share)
+        return (counts[1] - having * toxic_share) ** 2 > np.maximum(self.admission**2 * variance, _ROUNDING)
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights of some coordinates, of which the first is the bias."""
@@ -75,11 +87,11 @@ def fit_toxicity(
     """Learn from the texts of the documents that `labels` (`doc_id`, `label`) mark as 0 or 1.
 
     The tasks' states are mixed after each of the `passes`, in which every task goes `epochs` times over its examples.
-    Of more than `max_examples` labels, that many are drawn by the hash of their id. Labels without an id, a value or a
-    document are ignored, and equal examples count once. Should L1 leave more than `max_weights`, the strongest stay.
+    Of more than `max_examples` labels, that many are drawn by the hash of their id. Other values, and labels without a
+    document, are ignored, and equal examples count once. Should L1 leave more than `max_weights`, the strongest stay.
     Without examples, every text scores 0. The model does not depend on the order or partitioning of the rows.
     """
-    usable = labels.select("doc_id", F.col("label").cast("int")).dropna().distinct()
+    usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1)).dropna().distinct()
     drawn = usable.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
     examples = checkpointed(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id").distinct())
     tasks = math.ceil(text_bytes(examples) / task_bytes)
@@ -134,6 +146,13 @@ def _train(examples: pa.Table, state: tuple[np.ndarray, ...], learner: Ftrl, epo
 
     blocks = (_present(texts[block], table) for block in text_blocks(texts))
     rows = [row for present, offsets in blocks for row in np.split(present, offsets[1:-1])]
+    counts = np.zeros((2, len(features)))
+    for present, label in zip(rows, labels):
+        counts[label, present] += 1
+    admitted = learner.admits(counts)
+    admitted[table.find(state[0])] = True
+    rows = [present[admitted[present]] for present in rows]
+
     for _ in range(epochs):
         for present, label in zip(rows, labels):
             learner.learn(z, n, present, label)

@@ -49,6 +49,24 @@ def test_held_out_texts_are_told_apart_by_few_weights(spark, model):
     assert len(model.features) < 1000
 
 
+def test_a_feature_is_admitted_only_if_it_leans_to_one_label():
+    """Of 900 clean and 100 toxic texts: in all, in half of each, in two toxic ones, in two clean, in 200 clean."""
+    counts = np.array([[900.0, 450, 0, 2, 200], [100, 50, 2, 0, 0]])
+    assert Ftrl().admits(counts).tolist() == [False, False, True, False, True]
+    assert not Ftrl().admits(counts * [[1], [0]]).any()
+
+
+def test_few_long_examples_are_enough_to_find_a_lone_insult(spark):
+    def long_texts(numbers):
+        insults = [f" snarg{number % 3}" if number % 8 == 0 else "" for number in numbers]
+        texts = [" ".join(prose(number, 600, 2000)) + insult for number, insult in zip(numbers, insults)]
+        return documents(spark, texts, label=pa.array([int(bool(insult)) for insult in insults]))
+
+    taught = long_texts(range(160))
+    scored = rows(score_toxicity(long_texts(range(200, 400)), fit_toxicity(taught, taught)), "label", "predicted")
+    assert sum(label != predicted for label, predicted in scored) <= 4
+
+
 def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark, model):
     long_text = " ".join(f"v{number}" for number in range(100_000))
     texts = [*ODD_TEXTS, long_text, f"{long_text} snarg"]
@@ -68,5 +86,5 @@ def test_the_model_depends_on_neither_order_nor_repeated_rows_and_respects_its_b
 
 
 def test_without_usable_labels_nothing_is_toxic(spark):
-    docs = documents(spark, ["snarg", None], [1, None], label=pa.array([None, 1], pa.int32()))
-    assert values(score_toxicity(docs, fit_toxicity(docs, docs)), "score") == [0, 0]
+    docs = documents(spark, ["snarg", None, "snarg"], [1, None, 2], label=pa.array([None, 1, 7], pa.int32()))
+    assert values(score_toxicity(docs, fit_toxicity(docs, docs)), "score") == [0, 0, 0]
