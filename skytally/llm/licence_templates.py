@@ -74,9 +74,22 @@ GRANTS = {
     **{licence: _GNU_GRANT.format(name) for licence, name in _NAMES.items() if "GPL" in licence},
 }
 
+# How the full texts name themselves. These match more closely than the passages in which they mention other licences.
+_HEADINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
+
 TEMPLATES: list[tuple[str, str]] = [
     *((licence, notice.format(licence)) for licence in _NAMES for notice in _NOTICES),
     *((licence, notice.format(name)) for licence, name in _NAMES.items() for notice in _NOTICES),
     *GRANTS.items(),
+    *_HEADINGS.items(),
     (RIGHTS_RESERVED, "All rights reserved"),
 ]

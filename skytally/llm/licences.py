@@ -21,8 +21,12 @@ _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|less
 _CUE = r"(?i)licen[cs]|rights reserved|public domain|released under|is hereby granted|redistribution and use"
 _LEADING_COMMENTS = r"(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|(?:#|//|--|;)[^\n]*+))++"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
-# A licence file's title is in its first lines. The rest of a long licence would drown it, and may name others.
-_TITLE = r"\A\s*+[^\n]*+\n?[^\n]*+"
+# Lines without a word are blank, rules, or the empty lines of a comment.
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
+# Any line in which no word begins in lower case, with the next one, where a version may stand.
+_HEADING = r"(?dm)^(?!.*\b\p{Ll})(?=(.++\n?.*+))"
+# A number names no licence, or "1. Definitions" would be CC0 1.0. Words must give this much of a similarity.
+_WORD_SHARE = 1 / 3
 
 
 def scan_licences(
@@ -34,7 +38,10 @@ def scan_licences(
     any sentence in it matches a template, `inherited`, or `none`, where the other three are null. `licence_path` is the
     file that the licence was read from. `templates` are pairs of a licence and a wording.
 
-    The most similar licence wins, then the first by name; but any grant outranks a bare "all rights reserved". A
+    A licence file is compared as a whole, by each of its paragraphs and by each of its headings.
+
+    The most similar licence wins, then the first by name; but any grant outranks a bare "all rights reserved", and a
+    template yields to a longer one that contains it and fits another passage best, as two BSD clauses do to three. A
     licence file that matches nothing is `NOASSERTION`, and hides the licences further up. A null text is empty, a file
     without a path inherits nothing, and repeated rows stay repeated. Other columns pass through unless they clash.
     """
@@ -49,7 +56,8 @@ def scan_licences(
             _passages(F.coalesce("text", F.lit("")), is_licence_file).alias("passages"),
         ).withColumns({"wording": F.md5(F.to_json("passages")), "row": F.monotonically_increasing_id()})
     )
-    matches = _best_matches(scanned.select("wording", "passages").distinct(), templates, min_similarity)
+    wordings = scanned.select("wording", "passages").dropDuplicates(["wording"])
+    matches = _best_matches(wordings, templates, min_similarity)
     own = checkpointed(
         salted_join(scanned.drop("passages"), matches, "wording", "row", "left").withColumn(
             "licence", F.coalesce("licence", F.when(F.col("is_licence_file"), UNRECOGNISED))
@@ -72,7 +80,8 @@ def _passages(text: Column, is_licence_file: Column) -> Column:
     """The parts of a text that may state a licence."""
     parts = F.concat(F.array(F.regexp_extract(text, _LEADING_COMMENTS, 0)), F.split(text, _SENTENCE_BREAK))
     notices = F.array_distinct(F.filter(parts, lambda part: part.rlike(_CUE)))
-    whole = F.array(text, F.regexp_extract(text, _TITLE, 0))
+    paragraphs = F.split(text, _PARAGRAPH_BREAK)
+    whole = F.array_distinct(F.concat(F.array(text), paragraphs, F.regexp_extract_all(text, F.lit(_HEADING))))
     return F.when(is_licence_file, whole).when(text.rlike(_CUE), notices).otherwise(F.array())
 
 
@@ -108,18 +117,30 @@ def _best_matches(wordings: DataFrame, templates: Sequence[tuple[str, str]], min
     passages = wordings.select("wording", F.posexplode("passages").alias("passage", "text"))
     # Terms that no template has, such as names and years, weigh as little as those that all have.
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-    rank = F.struct(F.col("licence") == RIGHTS_RESERVED, -F.col("similarity"), "licence")
+    product, is_word = F.col("share") * F.col("weight"), F.col("term").rlike(r"^\D")
+    ranked = F.struct(F.col("licence") == RIGHTS_RESERVED, -F.col("similarity"), "licence", "similarity", "template")
+    texts = F.lit([text for _, text in templates])
+
+    def stands(match: Column) -> Column:
+        own, found = texts[match["template"]], F.transform("matches", lambda other: texts[other["template"]])
+        return ~F.exists(found, lambda text: text.contains(own) & (text != own))
+
     return (
         _term_frequencies(passages, "wording", "passage")
         .join(F.broadcast(_postings(wordings.sparkSession, templates)), "term", "left")
         .withColumn("share", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("wording", "passage"))))
-        .select("wording", "passage", "share", F.inline("postings"))
+        .select("wording", "passage", "term", "share", F.inline("postings"))
         .groupBy("wording", "passage", "template", "licence")
-        .agg(F.round(F.sum(F.col("share") * F.col("weight")), 9).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        .agg(F.round(F.sum(product), 9).alias("similarity"), F.sum(F.when(is_word, product)).alias("by_words"))
+        .where((F.col("similarity") >= min_similarity) & (F.col("by_words") >= _WORD_SHARE * F.col("similarity")))
+        .groupBy("wording", "passage")
+        .agg(F.min(ranked).alias("match"))
+        .groupBy("wording", "match.template")
+        .agg(F.min("match").alias("match"))
         .groupBy("wording")
-        .agg(F.min_by(F.struct("licence", "similarity"), rank).alias("best"))
-        .select("wording", "best.*")
+        .agg(F.collect_list("match").alias("matches"))
+        .select("wording", F.array_min(F.filter("matches", stands)).alias("best"))
+        .select("wording", "best.licence", "best.similarity")
     )
 
 

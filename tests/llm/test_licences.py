@@ -1,6 +1,7 @@
 """Licence scans on a made-up source tree."""
 
 import math
+from pathlib import Path
 
 import pytest
 
@@ -38,6 +39,20 @@ def test_notices_headers_and_licence_texts_are_recognised(spark):
     assert [found[str(number)] for number in range(len(expected))] == list(expected.values())
 
 
+def test_full_licence_texts_are_recognised_wherever_their_name_stands(spark):
+    """The texts are the published ones, most of which mention other licences. No template is the GFDL's."""
+    texts = {path.stem: path.read_text() for path in (Path(__file__).parent / "licence_texts").iterdir()}
+    preambles = ["", "Copyright Ann\n\n", "Copyright Ann. All rights reserved.\nCopyright Bo\nCopyright Cy\n"]
+    files = [
+        (f"{name}/{number}/COPYING", preamble + text)
+        for name, text in texts.items()
+        for number, preamble in enumerate(preambles)
+    ]
+    expected = {path: UNRECOGNISED if "GFDL" in path else path.split("/")[0] for path, _ in files}
+    expected["GFDL-1.3/2/COPYING"] = RIGHTS_RESERVED
+    assert len(files) == 21 and by_key(scan_licences(files_of(spark, files)), "path", "licence") == expected
+
+
 def test_the_nearest_licence_file_above_is_inherited(spark):
     tree = {
         "app/LICENSE": (f"Copyright Ann\n\n{GRANTS['MIT']}", "MIT", "file", "app/LICENSE"),
