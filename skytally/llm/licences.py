@@ -4,6 +4,7 @@ Licence files, headers and notices are compared with templates by the cosine of
 on terms. A file that names no licence itself inherits that of the nearest directory above it with a licence file.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,11 +19,14 @@ UNRECOGNISED = "NOASSERTION"
 
 _ADDED = ("licence", "similarity", "evidence", "licence_path")
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?$"
-_CUE = r"(?i)licen[cs]|rights reserved|public domain|released under|is hereby granted|redistribution and use"
+_CUE = r"(?i:licen[cs]|rights\W+reserved|public\W+domain|released\W+under|hereby\W+granted|redistribution\W+and\W+use)"
 _LEADING_COMMENTS = r"(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|(?:#|//|--|;)[^\n]*+))++"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
 # Lines without a word are blank, rules, or the empty lines of a comment.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
+_WRAPPED_SENTENCE_BREAK = _PARAGRAPH_BREAK + r"|(?<=[.!?])[^\p{L}\p{N}\s]{0,4}\s"
+# Code before a notice ends in no full stop, so a sentence is also read from its first and its last line with a cue.
+_FROM_CUE_LINE = [rf"(?dm)\A(?s:{skipped})^(.*?{_CUE}(?s:.*))" for skipped in (".*?", ".*")]
 # Any line in which no word begins in lower case, with the next one, where a version may stand.
 _HEADING = r"(?dm)^(?!.*\b\p{Ll})(?=(.++\n?.*+))"
 # A number names no licence, or "1. Definitions" would be CC0 1.0. Words must give this much of a similarity.
@@ -34,11 +38,13 @@ def scan_licences(
 ) -> DataFrame:
     """Replace the `text` of files that have a `path` by `licence`, `similarity`, `evidence` and `licence_path`.
 
-    `evidence` is `file` for a licence file (LICENSE, COPYING and the like), `header` if the file's leading comment or
-    any sentence in it matches a template, `inherited`, or `none`, where the other three are null. `licence_path` is the
-    file that the licence was read from. `templates` are pairs of a licence and a wording.
+    `evidence` is `file` for a licence file (LICENSE, COPYING and the like), `header` if a passage anywhere in the file
+    matches a template, `inherited`, or `none`, where the other three are null. `licence_path` is the file that the
+    licence was read from. `templates` are pairs of a licence and a wording.
 
-    A licence file is compared as a whole, by each of its paragraphs and by each of its headings.
+    Wherever a file speaks of licensing, the line, sentence, paragraph and leading comment there are compared, and so
+    are the runs of sentences from there on, however they are wrapped. A licence file is compared as a whole, by each of
+    its paragraphs, by each of its headings and by those runs.
 
     The most similar licence wins, then the first by name; but any grant outranks a bare "all rights reserved", and a
     template yields to a longer one that contains it and fits another passage best, as two BSD clauses do to three. A
@@ -47,13 +53,15 @@ def scan_licences(
     """
     others = [name for name in files.columns if name.lower() not in (*_ADDED, "text")]
     is_licence_file = F.coalesce(F.col("path").rlike(_LICENCE_FILE), F.lit(False))
+    # A notice may have sentences of its own, such as an address, between those of its template.
+    run_length = 2 * max(len(re.split(_SENTENCE_BREAK, text)) for _, text in templates)
     scanned = checkpointed(
         files.select(
             F.struct(*map(column, others)).alias("others"),
             "path",
             _directory(F.col("path")).alias("directory"),
             is_licence_file.alias("is_licence_file"),
-            _passages(F.coalesce("text", F.lit("")), is_licence_file).alias("passages"),
+            _passages(F.coalesce("text", F.lit("")), is_licence_file, run_length).alias("passages"),
         ).withColumns({"wording": F.md5(F.to_json("passages")), "row": F.monotonically_increasing_id()})
     )
     wordings = scanned.select("wording", "passages").dropDuplicates(["wording"])
@@ -76,15 +84,35 @@ def _directory(path: Column) -> Column:
     return F.filter(F.slice(names, 1, F.size(names) - 1), lambda name: ~name.isin("", "."))
 
 
-def _passages(text: Column, is_licence_file: Column) -> Column:
+def _passages(text: Column, is_licence_file: Column, run_length: int) -> Column:
     """The parts of a text that may state a licence."""
-    parts = F.concat(F.array(F.regexp_extract(text, _LEADING_COMMENTS, 0)), F.split(text, _SENTENCE_BREAK))
-    notices = F.array_distinct(F.filter(parts, lambda part: part.rlike(_CUE)))
-    paragraphs = F.split(text, _PARAGRAPH_BREAK)
-    whole = F.array_distinct(F.concat(F.array(text), paragraphs, F.regexp_extract_all(text, F.lit(_HEADING))))
+    paragraphs, runs = F.split(text, _PARAGRAPH_BREAK), _runs(text, run_length)
+    parts = F.concat(F.array(F.regexp_extract(text, _LEADING_COMMENTS, 0)), F.split(text, _SENTENCE_BREAK), paragraphs)
+    notices = F.array_union(F.filter(parts, lambda part: part.rlike(_CUE)), runs)
+    whole = F.array_union(F.concat(F.array(text), paragraphs, F.regexp_extract_all(text, F.lit(_HEADING))), runs)
     return F.when(is_licence_file, whole).when(text.rlike(_CUE), notices).otherwise(F.array())
 
 
+def _runs(text: Column, run_length: int) -> Column:
+    """The runs of up to `run_length` sentences whose first has a cue. They cross lines and paragraphs, as grants do."""
+
+    def runs_of(sentences: Column) -> Column:
+        def runs_from(sentence: Column, place: Column) -> Column:
+            def continued(opening: Column) -> Column:
+                lengths = F.lit(list(range(run_length)))
+                return F.transform(lengths, lambda more: F.concat_ws(" ", opening, F.slice(sentences, place + 2, more)))
+
+            openings = F.array(sentence, *(F.regexp_extract(sentence, pattern, 1) for pattern in _FROM_CUE_LINE))
+            runs = F.flatten(F.transform(F.array_distinct(openings), continued))
+            return F.when(sentence.rlike(_CUE), runs).otherwise(F.array())
+
+        return F.flatten(F.transform(sentences, runs_from))
+
+    worded = F.filter(F.split(text, _WRAPPED_SENTENCE_BREAK), lambda sentence: sentence.rlike(r"\p{L}"))
+    # As a lambda's argument, the text is split once instead of once for each run.
+    return F.transform(F.array(worded), runs_of)[0]
+
+
 def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:
     """The dampened frequency `tf` of each `term` in each `text`. Terms are words and version numbers."""
     spelt_alike = F.regexp_replace(F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens")), r"v(?=\d)|\.0\b", " ")

@@ -1,6 +1,7 @@
 """Licence scans on a made-up source tree."""
 
 import math
+import textwrap
 from pathlib import Path
 
 import pytest
@@ -39,6 +40,27 @@ def test_notices_headers_and_licence_texts_are_recognised(spark):
     assert [found[str(number)] for number in range(len(expected))] == list(expected.values())
 
 
+def test_wrapped_grants_are_recognised_wherever_they_stand(spark):
+    code = "\n".join(f"{name} = {name}_value()" for name in prose(2, 300))
+    layouts = {
+        "docstring": ('"""\n', "", '"""\n'),
+        "php": ("<?php\n/*\n * Copyright Ann\n * All rights reserved.\n *\n", " * ", "\n */\n"),
+        "package": ("package app;\n\n", "// ", "\n"),
+        "plain": ("Copyright Ann\nAll rights reserved.\n\n", "", "\n\n"),
+        "buried": (f"{code}\n", "# ", "\n"),
+    }
+    files = []
+    for licence in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
+        clauses = GRANTS[licence].replace(": ", ":\n").replace(". ", ".\n").split("\n")
+        for width, gap in ((24, "\n"), (72, "\n"), (76, "\n\n")):
+            lines = gap.join(textwrap.fill(clause, width) for clause in clauses).split("\n")
+            for name, (before, mark, after) in layouts.items():
+                header = "\n".join(mark + line for line in lines)
+                files.append((f"{licence}/{name}{width}", before + header + after + code))
+    found = by_key(scan_licences(files_of(spark, files)), "path", "licence", "evidence")
+    assert found == {path: (path.split("/")[0], "header") for path, _ in files}
+
+
 def test_full_licence_texts_are_recognised_wherever_their_name_stands(spark):
     """The texts are the published ones, most of which mention other licences. No template is the GFDL's."""
     texts = {path.stem: path.read_text() for path in (Path(__file__).parent / "licence_texts").iterdir()}
