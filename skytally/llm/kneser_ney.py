@@ -2,12 +2,21 @@
 
 A text is read as its lower-case letters, with one space for whatever lies between them. A *gram* packs up to four
 16-bit symbols into a number, the latest lowest, so its context and its shorter forms are a shift or a mask away.
+
+A log probability is stored as a sum of *terms*. Each known context adds the log of its back-off weight, and each known
+gram the log of the factor by which it is likelier than backing off makes it. So a model can be cut anywhere into parts
+whose scores add up to that of the whole.
 """
 
+import math
 import unicodedata
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -21,11 +30,41 @@ ORDER = 4
 _BITS, _SPACE = 16, ord(" ")
 _MASKS = [np.uint64((1 << _BITS * order) - 1) for order in range(ORDER + 1)]
 _SPACES = np.uint64(sum(_SPACE << _BITS * place for place in range(ORDER)))
+_UNIFORM = 1 / (1 << _BITS)
 
-# Sorted gram hashes with each one's discounted probability, then sorted context hashes with each one's back-off weight.
+# Sorted gram hashes with each one's term, then sorted context hashes with each one's term.
 Tables = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Models:
+    """The `terms` of all languages, which stay in Spark, and each one's number of grams. Iterating gives the names."""
+
+    terms: DataFrame
+    sizes: dict[str, int]
+    max_entries: int
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.sizes)
+
+    def parts(self) -> Iterator[dict[str, Tables]]:
+        """Fetch tables by language, at most `max_entries` grams at a time. Every term is in exactly one part.
+
+        The languages lie end to end, so only one that crosses a part's edge is split. There is always a first part.
+        """
+        starts = list(accumulate(self.sizes.values(), initial=0))
+        number = F.array_position(F.lit(list(self)).cast("array<string>"), F.col("lang")).cast("int")
+        start, end = (F.get(F.lit(starts), index) for index in (number - 1, number))
+        place = start + F.pmod(F.xxhash64("key"), end - start)
+        # The hash fills a range only roughly. Ranges leave room for that, and one that still overflows is cut again.
+        step = math.ceil(0.99 * self.max_entries)
+        for first in range(0, max(starts[-1], 1), step):
+            terms = self.terms.where(place.between(first, first + step - 1)).toArrow().to_pandas()
+            cuts = terms.groupby("is_context").cumcount().to_numpy() // self.max_entries
+            for cut in range(cuts.max(initial=0) + 1):
+                yield {lang: _tables(rows) for lang, rows in terms[cuts == cut].groupby("lang")}
+
+
 def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The gram that ends at each symbol of some valid UTF-8 texts, and the offset at which each text's begin."""
     laid_out = Words(texts)
@@ -48,11 +87,10 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets
 
 
-def estimate(counts: DataFrame, max_entries: int) -> dict[str, Tables]:
+def estimate(counts: DataFrame, max_entries: int) -> Models:
     """A model for each `lang` from rows with a distinct full-length `gram` and its `count`.
 
-    All counts, totals and discounts are computed in Spark. If there are more than `max_entries` grams of all orders,
-    the rarest are not stored and their probability goes to the shorter contexts, so the models still sum to one.
+    Everything is computed in Spark and every gram is kept. `max_entries` only sizes the parts that are fetched.
     """
     levels = [counts.select("lang", "gram", "count", F.lit(ORDER).alias("order"))]
     for order in reversed(range(1, ORDER)):
@@ -62,29 +100,35 @@ def estimate(counts: DataFrame, max_entries: int) -> dict[str, Tables]:
 
     once, twice = F.count_if(F.col("count") == 1) + 1, F.count_if(F.col("count") == 2) + 1
     discounts = grams.groupBy("lang", "order").agg((once / (once + 2 * twice)).alias("discount"))
+    context = F.shiftrightunsigned("gram", _BITS)
     # A context has at most one row for each symbol.
-    same_context = Window.partitionBy("lang", F.shiftrightunsigned("gram", _BITS))
-    totalled = grams.withColumn("total", F.sum("count").over(same_context))
-    stored = totalled.where(F.col("count") >= _least_count(grams, max_entries))
-    # Only the discounts of stored grams are fetched, so the bound holds however many languages are named.
-    used_discounts = discounts.join(stored.select("lang", "order").distinct(), ["lang", "order"])
-    entries = stored.toArrow().join(used_discounts.toArrow(), ["lang", "order"]).to_pandas()
-    entries["share"] = (entries["count"] - entries["discount"]) / entries["total"]
-    return {
-        lang: _tables(rows["gram"].to_numpy().view(np.uint64), rows["share"].to_numpy())
-        for lang, rows in entries.groupby("lang")
-    }
+    same_context = Window.partitionBy("lang", context)
+    total, followers = F.sum("count").over(same_context), F.count("*").over(same_context)
+    shares = checkpointed(
+        grams.join(F.broadcast(discounts), ["lang", "order"]).select(
+            "lang",
+            "order",
+            "gram",
+            ((F.col("count") - F.col("discount")) / total).alias("share"),
+            (F.col("discount") * followers / total).alias("back_off"),
+        )
+    )
+    # The empty context precedes every symbol, so its term also holds the probability that all backing off ends in.
+    back_off = F.col("back_off") * F.when(F.col("order") == 1, _UNIFORM).otherwise(1.0)
+    of_contexts = shares.groupBy("lang", context.alias("key")).agg(F.log(F.max(back_off)).alias("term"))
+    terms = checkpointed(_gram_terms(shares).unionByName(of_contexts.withColumn("is_context", F.lit(True))))
+    return Models(terms, dict(sorted(shares.groupBy("lang").count().collect())), max_entries)
 
 
 def log_probabilities(tables: Tables, grams: np.ndarray) -> np.ndarray:
-    """The natural logarithm of the probability of each gram's last symbol, given those before it."""
-    gram_hashes, shares, context_hashes, back_offs = tables
-    probabilities = np.full(len(grams), 1 / (1 << _BITS))
+    """What the tables add to the natural log of the probability of each gram's last symbol, given those before it."""
+    gram_hashes, gram_terms, context_hashes, context_terms = tables
+    sums = np.zeros(len(grams))
     for mask in _MASKS[1:]:
         shorter = grams & mask
-        probabilities *= _looked_up(context_hashes, back_offs, shorter >> _BITS, 1.0)
-        probabilities += _looked_up(gram_hashes, shares, shorter, 0.0)
-    return np.log(probabilities)
+        sums += _looked_up(context_hashes, context_terms, shorter >> _BITS)
+        sums += _looked_up(gram_hashes, gram_terms, shorter)
+    return sums
 
 
 def _symbol(character: str) -> int:
@@ -95,22 +139,37 @@ def _symbol(character: str) -> int:
     return code_point if code_point >> _BITS == 0 else 0xD800 + code_point % 0x800
 
 
-def _least_count(grams: DataFrame, max_entries: int) -> int:
-    """The least power of two such that at most `max_entries` grams are counted that often."""
-    sizes = dict(grams.groupBy(F.length(F.bin("count"))).count().collect())
-    fits = (bits for bits in range(64) if sum(rows for longer, rows in sizes.items() if longer > bits) <= max_entries)
-    return 1 << next(fits)
-
-
-def _tables(grams: np.ndarray, shares: np.ndarray) -> Tables:
-    order = np.argsort(scrambled(grams))
-    grams, shares = grams[order], shares[order]
-    context_hashes, contexts = np.unique(scrambled(grams >> _BITS), return_inverse=True)
-    return scrambled(grams), shares, context_hashes, 1 - np.bincount(contexts, shares)
-
-
-def _looked_up(hashes: np.ndarray, values: np.ndarray, keys: np.ndarray, default: float) -> np.ndarray:
+def _gram_terms(shares: DataFrame) -> DataFrame:
+    """Each gram's term, for which the probability of its `shorter` form is passed up order by order."""
+    backed_off = F.col("back_off") * F.col("shorter")
+    probability = F.col("share") + backed_off
+    levels = [shares.where(F.col("order") == 1).withColumn("shorter", F.lit(_UNIFORM))]
+    for order in range(1, ORDER):
+        known = levels[-1].select("lang", F.col("gram").alias("ending"), probability.alias("shorter"))
+        ending = F.col("gram").bitwiseAND(int(_MASKS[order]))
+        longer = shares.where(F.col("order") == order + 1).withColumn("ending", ending)
+        levels.append(longer.join(known, ["lang", "ending"]).drop("ending"))
+    return reduce(DataFrame.unionByName, levels).select(
+        "lang",
+        F.col("gram").alias("key"),
+        F.log1p(F.col("share") / backed_off).alias("term"),
+        F.lit(False).alias("is_context"),
+    )
+
+
+def _tables(terms: pd.DataFrame) -> Tables:
+    def by_hash(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        hashes = scrambled(rows["key"].to_numpy().view(np.uint64))
+        order = np.argsort(hashes)
+        return hashes[order], rows["term"].to_numpy()[order]
+
+    return *by_hash(terms[~terms["is_context"]]), *by_hash(terms[terms["is_context"]])
+
+
+def _looked_up(hashes: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    if not len(hashes):
+        return np.zeros(len(keys))
     firsts, numbers = numbered(keys)
     wanted = scrambled(keys[firsts])
     places = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-    return np.where(hashes[places] == wanted, values[places], default)[numbers]
+    return np.where(hashes[places] == wanted, values[places], 0.0)[numbers]

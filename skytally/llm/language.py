@@ -35,7 +35,7 @@ class LanguageModels:
     `max_excess` is rejected. `sharpness` turns differences in cross-entropy into odds.
     """
 
-    tables: dict[str, kneser_ney.Tables]
+    tables: kneser_ney.Models
     typical: dict[str, float]
     max_excess: float = math.inf
     sharpness: float = 1.0
@@ -45,7 +45,8 @@ def fit_languages(docs: DataFrame, false_rejections: float = 0.01, max_entries:
     """Learn from the `text` of every row whose `lang` is not null.
 
     Rejection is set to turn away the share `false_rejections` of texts in the known languages, and is off if there are
-    too few texts to measure that. The models, which are broadcast, have at most `max_entries` grams between them.
+    too few texts to measure that. The models keep every gram. They are broadcast in parts of at most `max_entries`
+    grams, with one pass over the texts for each.
     """
     held_back = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
     texts = docs.where(F.col("lang").isNotNull()).select(
@@ -96,25 +97,37 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({name: pa.repeat(value, len(firsts)) for name, value in kind.items()} | totals)
 
 
-def _with_cross_entropies(docs: DataFrame, tables: dict[str, kneser_ney.Tables]) -> DataFrame:
+def _with_cross_entropies(docs: DataFrame, tables: kneser_ney.Models) -> DataFrame:
     """Add the struct `_fit` with a text's `length` in symbols and its cross-entropy `by_language`."""
-    shared = docs.sparkSession.sparkContext.broadcast(list(tables.values()))
+    earlier = []
+    for part in tables.parts():
+        docs = _with_part_added(checkpointed(docs) if earlier else docs, [part.get(lang) for lang in tables], earlier)
+        earlier = [F.col("_fit.by_language")]
+    return docs
 
-    def measure(texts: pa.Array) -> Columns:
+
+def _with_part_added(docs: DataFrame, part: list[kneser_ney.Tables | None], earlier: list[Column]) -> DataFrame:
+    """Score the texts under one part of the models, and add that to the `earlier` cross-entropies, if there are any."""
+    shared = docs.sparkSession.sparkContext.broadcast(part)
+
+    def measure(texts: pa.Array, so_far: pa.ListArray | None = None) -> Columns:
         grams, offsets = kneser_ney.character_grams(texts)
         firsts, numbers = numbered(grams)
-        lengths, entropies = np.diff(offsets), np.empty((len(texts), len(shared.value)))
+        lengths, entropies = np.diff(offsets), np.zeros((len(texts), len(shared.value)))
+        if so_far is not None:
+            entropies += so_far.flatten().to_numpy().reshape(entropies.shape)
         for language, model in enumerate(shared.value):
-            log_likelihoods = row_sums(kneser_ney.log_probabilities(model, grams[firsts]).take(numbers), offsets)
-            entropies[:, language] = -log_likelihoods / np.maximum(lengths, 1)
+            if model is not None:
+                log_likelihoods = row_sums(kneser_ney.log_probabilities(model, grams[firsts]).take(numbers), offsets)
+                entropies[:, language] -= log_likelihoods / np.maximum(lengths, 1)
         by_language = as_lists(entropies.ravel(), np.arange(len(texts) + 1) * len(shared.value))
         return {"_fit": pa.StructArray.from_arrays([lengths, by_language], ["length", "by_language"])}
 
     schema = "_fit struct<length: bigint, by_language: array<double>>"
-    return annotated(docs, measure, schema, _BLOCK_BYTES, inputs=[F.make_valid_utf8("text")])
+    return annotated(docs, measure, schema, _BLOCK_BYTES, inputs=[F.make_valid_utf8("text"), *earlier])
 
 
-def _calibration(texts: DataFrame, tables: dict[str, kneser_ney.Tables], false_rejections: float) -> tuple:
+def _calibration(texts: DataFrame, tables: kneser_ney.Models, false_rejections: float) -> tuple:
     """`typical`, `max_excess` and `sharpness`, as far as the held-back texts allow."""
     fit, place = F.col("_fit"), F.array_position(F.lit(list(tables)).cast("array<string>"), F.col("lang"))
     measured = checkpointed(

@@ -56,20 +56,36 @@ def test_grams_are_those_of_the_lower_case_letters_of_each_text_alone():
         assert found.tolist() == [packed(plain[start : start + 4]) for start in range(len(plain) - 3)]
 
 
-def test_probabilities_follow_the_textbook_and_sum_to_one_even_when_pruned(spark):
+def test_probabilities_follow_the_textbook_and_sum_to_one_even_in_parts(spark):
     text = speech("aa", 1, 80) + " 語"
     counts = Counter(text[start : start + 4] for start in range(len(text) - 3)) + Counter(["語aka"])
     grams = np.array(list(map(packed, counts)), np.uint64).view(np.int64)
     table = pa.table({"lang": ["aa"] * len(counts), "gram": grams, "count": list(counts.values())})
-    whole, pruned = (kneser_ney.estimate(spark.createDataFrame(table), bound)["aa"] for bound in (10_000, 60))
+    estimated = (kneser_ney.estimate(spark.createDataFrame(table), bound) for bound in (10_000, 60))
+    whole, split = ([part["aa"] for part in models.parts()] for models in estimated)
+
+    def probabilities(parts, grams):
+        return np.exp(sum(kneser_ney.log_probabilities(part, grams) for part in parts))
 
     asked = [*list(counts)[:30], "語aka", "zzzz", "zzka", "kaka"]
-    found = np.exp(kneser_ney.log_probabilities(whole, np.array(list(map(packed, asked)), np.uint64)))
-    assert found == pytest.approx([textbook_probability(counts, gram) for gram in asked])
     every_symbol = np.uint64(packed(" ka") << 16) + np.arange(65536, dtype=np.uint64)
-    for model in (whole, pruned):
-        assert np.exp(kneser_ney.log_probabilities(model, every_symbol)).sum() == pytest.approx(1)
-    assert len(pruned[0]) <= 60 < len(whole[0])
+    for parts in (whole, split):
+        found = probabilities(parts, np.array(list(map(packed, asked)), np.uint64))
+        assert found == pytest.approx([textbook_probability(counts, gram) for gram in asked])
+        assert probabilities(parts, every_symbol).sum() == pytest.approx(1)
+    sizes = [len(part[0]) for part in split]
+    assert max(sizes) <= 60 < len(whole[0][0]) == sum(sizes)
+
+
+def test_a_tiny_language_beside_a_dominant_one_does_not_depend_on_the_size_of_the_parts(spark):
+    taught = spoken(spark, ["aa"], range(300)).union(spoken(spark, ["cc"], [1]))
+    asked = spoken(spark, ["aa", "cc"], range(1000, 1020))
+    whole, split = (
+        rows(identify_languages(asked, fit_languages(taught, max_entries=bound)), "lang", "lang_pred", "cross_entropy")
+        for bound in (10_000, 100)
+    )
+    assert [predicted for _, predicted, _ in split] == [lang for lang, _, _ in split]
+    assert [row[2] for row in split] == pytest.approx([row[2] for row in whole], rel=1e-12)
 
 
 def test_held_out_texts_are_identified_and_an_unseen_language_is_rejected(spark, models):
