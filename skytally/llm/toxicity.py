@@ -1,8 +1,9 @@
 """A toxicity classifier: logistic regression over hashed word n-grams and skip-grams, trained with FTRL-proximal
 (McMahan et al., "Ad click prediction: a view from the trenches", 2013).
 
-Each task runs the online learner over its own examples, and between passes their states are averaged (McDonald, Hall
-and Mann's iterative parameter mixing). The L1 penalty leaves few weights, so the model is small enough to broadcast.
+Features are counted and admitted once, over all examples. Each task then runs the online learner over its own, and
+between passes their changes are merged (after McDonald, Hall and Mann's iterative parameter mixing). The L1 penalty
+leaves few weights, so the model is small enough to broadcast.
 Features keep all 64 bits of their hash: in a smaller space, a long clean text would hit a toxic weight by chance.
 """
 
@@ -14,8 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import SortedHashes, offsets_of, paired, row_sums, rows_of, sorted_distinct
+from skytally.llm.arrays import (
+    SortedHashes,
+    as_lists,
+    numbered,
+    offsets_of,
+    paired,
+    row_sums,
+    rows_of,
+    run_offsets,
+    sorted_distinct,
+)
 from skytally.llm.blocks import Columns, annotated, text_blocks, text_bytes
+from skytally.llm.shards import bucket_of, packet_schema, packets, unpacked
 from skytally.llm.words import ALPHANUMERIC, Words, hash_slices
 from skytally.sources.files import checkpointed
 
@@ -25,7 +37,9 @@ _DISTANCES = (1, 2, 3)
 _STEM_BYTES = (4, 6, 8, 10)
 # The bias is kept among the weights, under the least hash, so it always comes first.
 _BIAS = np.uint64(0)
-_STATE = "feature bigint, z double, n double"
+_COUNTS = packet_schema(features="bigint", texts="int", repeated="boolean")
+_BUCKETS_PER_TASK = 4
+_CHANGES = "coordinate bigint, z double, n double, curvature double, weight double, absorbed double"
 _ROUNDING = 1e-9
 
 
@@ -34,7 +48,7 @@ class Ftrl:
     """The learner's settings. A coordinate learns at the rate `alpha / (beta + √n)`, where `n` sums its squared
     gradients. Its weight is zero until `z`, which sums its gradients, exceeds `l1`. The bias is not penalised.
 
-    A feature is admitted once, in some task, the toxic texts among those that have it are `admission` standard
+    A feature is admitted if, over all examples, the toxic texts among those that have it are `admission` standard
     deviations more or fewer than by chance. Otherwise a long text's many common words would outvote its few insults.
     """
 
@@ -55,15 +69,20 @@ class Ftrl:
         """The weights of some coordinates, of which the first is the bias."""
         shrunk = z - z.clip(-self.l1, self.l1)
         shrunk[0] = z[0]
-        return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
+        return -shrunk / self.inertia(n)
 
-    def learn(self, z: np.ndarray, n: np.ndarray, present: np.ndarray, label: int) -> None:
-        """Update the state with one example, whose `present` coordinates begin with the bias."""
+    def inertia(self, n: np.ndarray) -> np.ndarray:
+        """By how much `z` must change to move a weight by one."""
+        return (self.beta + np.sqrt(n)) / self.alpha + self.l2
+
+    def learn(self, z: np.ndarray, n: np.ndarray, present: np.ndarray, label: int) -> float:
+        """Update the state with one example, whose `present` coordinates begin with the bias. Returns its gradient."""
         old_z, old_n = z[present], n[present]
         weights = self.weights(old_z, old_n)
         gradient = _logistic(weights.sum()) - label
         n[present] = new_n = old_n + gradient**2
         z[present] = old_z + gradient - (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha * weights
+        return gradient
 
 
 @dataclass(frozen=True)
@@ -99,12 +118,14 @@ def fit_toxicity(
         return ToxicityModel(np.array([_BIAS]), np.array([-np.inf]))
     dealt = examples.withColumn("draw", F.xxhash64("text")).withColumn("task", F.pmod("draw", F.lit(tasks)))
 
-    state = np.array([_BIAS]), np.zeros(1), np.zeros(1)
+    features = _admitted_features(dealt, learner, _BUCKETS_PER_TASK * tasks)
+    encoded = checkpointed(_with_coordinates(dealt, features).drop("text"))
+    z, n = np.zeros((2, len(features)))
     for _ in range(passes):
-        state = _mixed_pass(dealt, state, learner, epochs, max_weights)
-    features, z, n = state
+        z, n = _mixed_pass(encoded, z, n, learner, epochs)
     weights = learner.weights(z, n)
-    used = (weights != 0) | (features == _BIAS)
+    strongest = 1 + np.argsort(-np.abs(z[1:]), kind="stable")[:max_weights]
+    used = np.append(0, np.sort(strongest[weights[strongest] != 0]))
     return ToxicityModel(features[used], weights[used])
 
 
@@ -124,41 +145,93 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     return annotated(docs, score, "score double, predicted int")
 
 
-def _mixed_pass(
-    dealt: DataFrame, state: tuple[np.ndarray, ...], learner: Ftrl, epochs: int, max_weights: int
-) -> tuple[np.ndarray, ...]:
-    """Let every task go on from the shared state (features, z, n), and average what they arrive at."""
-    shared = dealt.sparkSession.sparkContext.broadcast(state)
-    learnt = dealt.groupBy("task").applyInArrow(lambda rows: _train(rows, shared.value, learner, epochs), _STATE)
-    sums = learnt.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n"), F.count("*").alias("tasks"))
-    strongest = sums.orderBy(F.col("feature") != int(_BIAS), -F.abs("z"), "feature").limit(max_weights + 1).toArrow()
-    features, tasks = strongest["feature"].to_numpy().view(np.uint64), strongest["tasks"][0].as_py()
-    order = np.argsort(features)
-    return features[order], strongest["z"].to_numpy()[order] / tasks, strongest["n"].to_numpy()[order] / tasks
-
-
-def _train(examples: pa.Table, state: tuple[np.ndarray, ...], learner: Ftrl, epochs: int) -> pa.Table:
+def _admitted_features(dealt: DataFrame, learner: Ftrl, buckets: int) -> np.ndarray:
+    """The ascending hashes of the bias and of the features that recur and lean to one label among all examples."""
+    by_label = dict(dealt.groupBy("label").count().collect())
+
+    def count(examples: pa.Table) -> pa.Table:
+        labels, texts = examples["label"].to_numpy(), examples["text"].combine_chunks()
+        return pa.concat_tables(_counted(texts.filter(labels == label), label, buckets) for label in {*labels.tolist()})
+
+    def admit(received: pa.Table) -> pa.Table:
+        labels, features, texts, repeated = unpacked(received, "features", "texts", "repeated")
+        firsts, numbers = numbered(features)
+        counts = np.array([np.bincount(numbers, texts * (labels == label)) for label in (0, 1)])
+        # Most features occur once. Those cannot generalise, so they get no coordinate.
+        recurring = np.flatnonzero(np.bincount(numbers, 1 + repeated) > 1)
+        leaning = learner.admits(np.column_stack([[by_label.get(0, 0), by_label.get(1, 0)], counts[:, recurring]]))
+        return pa.table({"feature": features[firsts[recurring[leaning[1:]]]]})
+
+    counted = dealt.groupBy("task").applyInArrow(count, _COUNTS)
+    admitted = counted.groupBy("target").applyInArrow(admit, "feature bigint").toArrow()
+    return sorted_distinct(np.append(_BIAS, admitted["feature"].to_numpy().view(np.uint64)))
+
+
+def _counted(texts: pa.Array, label: int, buckets: int) -> pa.Table:
+    """Packets from that label, which say how many of the `texts` have each feature and whether it is `repeated`."""
+    found, again = [], []
+    for block in text_blocks(texts):
+        hashes, rows = _features(texts[block])
+        firsts, numbers = numbered(paired(hashes, rows.view(np.uint64)))
+        found.append(hashes[firsts])
+        again.append(sorted_distinct(found[-1][np.bincount(numbers) > 1]))
+    found = np.concatenate(found)
+    found.sort()
+    offsets = run_offsets(found)
+    features, having = found[offsets[:-1]], np.diff(offsets).astype(np.int32)
+    repeated = having > 1
+    repeated[np.searchsorted(features, np.concatenate(again))] = True
+    # Sent apart from the others, the counts of the many features that occur once compress to next to nothing.
+    values = {"features": features.view(np.int64), "texts": having, "repeated": repeated}
+    return pa.concat_tables(
+        packets(label, bucket_of(features[chosen], buckets), **{name: array[chosen] for name, array in values.items()})
+        for chosen in (~repeated, repeated)
+    )
+
+
+def _with_coordinates(examples: DataFrame, features: np.ndarray) -> DataFrame:
+    """Add `present`, the places among the `features` of those that a text has."""
+    shared = examples.sparkSession.sparkContext.broadcast(SortedHashes(features))
+
+    def encode(texts: pa.Array) -> Columns:
+        present, offsets = _present(texts, shared.value)
+        return {"present": as_lists(present.astype(np.int32), offsets)}
+
+    return annotated(examples, encode, "present array<int>")
+
+
+def _mixed_pass(encoded: DataFrame, z: np.ndarray, n: np.ndarray, learner: Ftrl, epochs: int) -> tuple[np.ndarray, ...]:
+    """Let every task go on from the shared `z` and `n`, and merge each coordinate over the tasks that have it.
+
+    The changes to a rare feature add up, as they would in one task. A common one is fitted by each task alone, so there
+    the sum would overshoot and the mean weight is right. For a quadratic loss, the joint optimum lies between the two,
+    the nearer to the mean the more the loss's curvature outweighs the learner's inertia.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast((z, n))
+    changes = encoded.groupBy("task").applyInArrow(lambda rows: _train(rows, *shared.value, learner, epochs), _CHANGES)
+    merged = changes.groupBy("coordinate").agg(*map(F.sum, ("z", "n", "curvature")), F.avg("weight"), F.avg("absorbed"))
+    changed, more_z, more_n, curvature, weight, absorbed = (column.to_numpy() for column in merged.toArrow().columns)
+    z, n = z.copy(), n.copy()
+    n[changed] += more_n
+    inertia = learner.inertia(n[changed])
+    summed, averaged = z[changed] + more_z, absorbed - weight * inertia
+    z[changed] = (inertia * summed + curvature * averaged) / (inertia + curvature)
+    return z, n
+
+
+def _train(examples: pa.Table, old_z: np.ndarray, old_n: np.ndarray, learner: Ftrl, epochs: int) -> pa.Table:
+    """The changes to every coordinate that the examples have, its new weight, and what L1 has `absorbed` of its `z`."""
     examples = examples.sort_by([("draw", "ascending"), ("label", "ascending")])
-    texts, labels = examples["text"].combine_chunks(), examples["label"].to_pylist()
-    features = sorted_distinct(np.append(state[0], _recurring_features(texts)))
-    table, (z, n) = SortedHashes(features), np.zeros((2, len(features)))
-    z[table.find(state[0])], n[table.find(state[0])] = state[1:]
-
-    blocks = (_present(texts[block], table) for block in text_blocks(texts))
-    rows = [row for present, offsets in blocks for row in np.split(present, offsets[1:-1])]
-    counts = np.zeros((2, len(features)))
-    for present, label in zip(rows, labels):
-        counts[label, present] += 1
-    admitted = learner.admits(counts)
-    admitted[table.find(state[0])] = True
-    rows = [present[admitted[present]] for present in rows]
-
+    rows = [present.values.to_numpy() for present in examples["present"]]
+    z, n, curvature = old_z.copy(), old_n.copy(), np.zeros(len(old_z))
     for _ in range(epochs):
-        for present, label in zip(rows, labels):
-            learner.learn(z, n, present, label)
-    # A coordinate this far below the penalty is as good as untouched, and is not worth shuffling.
-    sent = (np.abs(z) > learner.l1 / 2) | (features == _BIAS)
-    return pa.table({"feature": features[sent].view(np.int64), "z": z[sent], "n": n[sent]})
+        for present, label in zip(rows, examples["label"].to_pylist()):
+            error = abs(learner.learn(z, n, present, label))
+            curvature[present] += error * (1 - error)
+    seen, weights = sorted_distinct(np.concatenate(rows)).astype(np.int64), learner.weights(z, n)
+    absorbed = z + weights * learner.inertia(n)
+    changes = {"z": z - old_z, "n": n - old_n, "curvature": curvature, "weight": weights, "absorbed": absorbed}
+    return pa.table({"coordinate": seen} | {name: array[seen] for name, array in changes.items()})
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -175,13 +248,6 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _recurring_features(texts: pa.Array) -> np.ndarray:
-    """Most features occur once. Those cannot generalise, so they get no coordinate."""
-    hashes = np.concatenate([_features(texts[block])[0] for block in text_blocks(texts)])
-    hashes.sort()
-    return hashes[1:][hashes[1:] == hashes[:-1]]
-
-
 def _present(texts: pa.Array, table: SortedHashes) -> tuple[np.ndarray, np.ndarray]:
     """The ascending coordinates that each text has, beginning with the bias, and their offsets."""
     hashes, rows = _features(texts)

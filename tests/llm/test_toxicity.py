@@ -67,6 +67,17 @@ def test_few_long_examples_are_enough_to_find_a_lone_insult(spark):
     assert sum(label != predicted for label, predicted in scored) <= 4
 
 
+def test_a_rare_insult_is_learnt_however_many_tasks_share_its_examples(spark):
+    rare = [(" ".join([*prose(number, 30, 200), "zonk"]), 1) for number in range(5000, 5026)]
+    texts, labels = zip(*map(example, range(1500)), *rare[:6])
+    taught, asked = documents(spark, texts, label=pa.array(labels)), documents(spark, [text for text, _ in rare[6:]])
+    for task_bytes in (1 << 20, 24_000):
+        model = fit_toxicity(taught, taught, task_bytes=task_bytes)
+        assert values(score_toxicity(asked, model), "predicted") == [1] * 20
+        scored = rows(score_toxicity(labelled(spark, range(2000, 2500)), model), "label", "predicted")
+        assert sum(label != predicted for label, predicted in scored) <= 3
+
+
 def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark, model):
     long_text = " ".join(f"v{number}" for number in range(100_000))
     texts = [*ODD_TEXTS, long_text, f"{long_text} snarg"]
