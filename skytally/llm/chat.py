@@ -12,9 +12,11 @@ URL-encoded. Ordinary texts and roles are left as they are, and all can be resto
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.sources.files import checkpointed
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
@@ -28,7 +30,9 @@ def format_conversations(
 
     Adjacent turns of one role are merged into one message. `loss_spans` gives the `start` (from 0) and `length`, in
     code points, of each text spoken by one of the `loss_roles`. So that no task gathers an endless conversation, it is
-    formatted in parts of `turns_per_part` turn numbers, each complete in itself; most have only part 0.
+    formatted in parts of `turns_per_part` turn numbers; most have only part 0. A message may go on from one part into
+    the next, so that the parts' texts, joined in order, are the same however the conversation is cut. Spans count from
+    the start of their part. The numbers and roles are read at once to find such messages; texts are shuffled only once.
 
     A null text or role is empty. Turns without a number come last, in a part without a number. Ties are ordered by role
     and text, and a repeated row is a repeated turn. Rows without `conv_id` are one conversation. Other columns are
@@ -36,11 +40,13 @@ def format_conversations(
     """
     spoken = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     part = F.call_function("div", F.col("turn").cast("bigint"), F.lit(turns_per_part))
+    dealt = turns.select("conv_id", part.alias("part"), spoken.alias("spoken"))
     return (
-        turns.select("conv_id", part.alias("part"), spoken.alias("spoken"))
+        dealt.unionByName(checkpointed(_seams(dealt)), allowMissingColumns=True)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("spoken")).alias("turns"))
-        .withColumn("fragments", _fragments(_merged(F.col("turns")), loss_roles))
+        .agg(F.sort_array(F.collect_list("spoken")).alias("turns"), F.max("seams").alias("seams"))
+        .withColumn("messages", _merged(F.col("turns")))
+        .withColumn("fragments", _fragments(F.col("messages"), F.col("seams"), loss_roles))
         .select(
             "conv_id",
             "part",
@@ -51,7 +57,7 @@ def format_conversations(
 
 
 def parsed_turns(text: Column) -> Column:
-    """The `role` and `text` of every turn in a formatted text."""
+    """The `role` and `text` of every turn in a formatted conversation, whose parts have been joined."""
 
     def turns_of(message: Column) -> Column:
         header = F.substring_index(message, "\n", 1)
@@ -68,6 +74,21 @@ def text_under_loss(text: Column, loss_spans: Column) -> Column:
     return F.array_join(covered, "")
 
 
+def _seams(dealt: DataFrame) -> DataFrame:
+    """The parts whose first message is `resumed` from the part before, or whose last is `unfinished`."""
+    speaker = F.struct("spoken.turn", "spoken.role")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"))
+    resumed = F.lag("last_role").over(in_order) == F.col("first_role")
+    unfinished = F.lead("first_role").over(in_order) == F.col("last_role")
+    return (
+        dealt.groupBy("conv_id", "part")
+        .agg(F.collect_set(speaker).alias("speakers"))
+        .withColumns({"first_role": F.array_min("speakers")["role"], "last_role": F.array_max("speakers")["role"]})
+        .select("conv_id", "part", F.struct(resumed.alias("resumed"), unfinished.alias("unfinished")).alias("seams"))
+        .where(F.col("seams.resumed") | F.col("seams.unfinished"))
+    )
+
+
 def _merged(turns: Column) -> Column:
     def add(messages: Column, turn: Column) -> Column:
         last = F.try_element_at(messages, F.lit(-1))
@@ -79,18 +100,20 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
 
-def _fragments(messages: Column, loss_roles: Sequence[str]) -> Column:
+def _fragments(messages: Column, seams: Column, loss_roles: Sequence[str]) -> Column:
     """The formatted text as a list of strings, each marked with whether it is under the loss mask."""
 
     def fragment(text: Column, learnt: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(learnt).alias("learnt"))
 
-    def of_message(message: Column) -> Column:
+    def of_message(message: Column, place: Column) -> Column:
+        resumed, unfinished = seams["resumed"] & (place == 0), seams["unfinished"] & (place + 1 == F.size(messages))
+
         def of_turn(text: Column, number: Column) -> Column:
-            closing = F.when(number + 1 < F.size(message["texts"]), SEPARATOR).otherwise(END)
+            closing = F.when((number + 1 < F.size(message["texts"])) | unfinished, SEPARATOR).otherwise(END)
             return F.array(fragment(_escaped(text), message["role"].isin(list(loss_roles))), fragment(closing))
 
-        header = F.concat(F.lit(START), F.url_encode(message["role"]), F.lit("\n"))
+        header = F.when(resumed, "").otherwise(F.concat(F.lit(START), F.url_encode(message["role"]), F.lit("\n")))
         return F.concat(F.array(fragment(header)), F.flatten(F.transform(message["texts"], of_turn)))
 
     return F.flatten(F.transform(messages, of_message))

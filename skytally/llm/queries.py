@@ -118,24 +118,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatting_audit(turns: DataFrame) -> DataFrame:
     """Format conversations, and report per conversation what can be read back from the text and its loss mask."""
-    parts = format_conversations(turns).withColumn("turns", parsed_turns(F.col("text")))
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = F.struct(
-        F.isnull("part"),
-        "part",
-        F.array_join(lines, "").alias("said"),
-        text_under_loss(F.col("text"), F.col("loss_spans")).alias("learnt"),
-    )
-    conversations = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    masked = text_under_loss(F.col("text"), F.col("loss_spans"))
+    part = F.struct(F.isnull("part"), "part", "text", masked.alias("learnt"))
+    conversations = (
+        format_conversations(turns)
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length("text")).alias("formatted_chars"))
+        .withColumn("turns", parsed_turns(F.array_join("parts.text", "")))
     )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     learnt = F.array_join("parts.learnt", "")
     return conversations.select(
         "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.said", ""), 256).alias("turns_sha256"),
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length(learnt).cast("bigint").alias("loss_chars"),
         F.sha2(learnt, 256).alias("loss_sha256"),
         "formatted_chars",

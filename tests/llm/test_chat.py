@@ -28,6 +28,20 @@ def test_turns_are_sorted_merged_and_masked_without_python(spark):
     assert rows(formatted) == [(1, 0, text, spans)]
 
 
+def test_a_message_goes_on_across_parts(spark):
+    roles = {0: "user", 1023: "assistant", 1024: "assistant", 5000: "assistant", 9000: "user", None: "user"}
+    turns = turns_of(spark, [(key, turn, role, str(turn)) for key in (1, None) for turn, role in roles.items()])
+    text = (
+        "<|im_start|>user\n0<|im_end|>\n"
+        "<|im_start|>assistant\n1023<|im_sep|>1024<|im_sep|>5000<|im_end|>\n"
+        "<|im_start|>user\n9000<|im_sep|>None<|im_end|>\n"
+    )
+    parts = format_conversations(turns).orderBy("conv_id", F.asc_nulls_last("part")).collect()
+    assert len(parts) == 10 and "".join(part["text"] for part in parts) == text * 2
+    audit = by_key(formatting_audit(turns), "conv_id", "n_turns", "formatted_chars", "loss_sha256")
+    assert audit == dict.fromkeys((1, None), (6, len(text), hashlib.sha256(b"102310245000").hexdigest()))
+
+
 def test_hostile_texts_and_roles_come_back_exactly(spark):
     generator = random.Random(0)
 
