@@ -8,6 +8,7 @@ Features keep all 64 bits of their hash: in a smaller space, a long clean text w
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,6 +42,8 @@ _COUNTS = packet_schema(features="bigint", texts="int", repeated="boolean")
 _BUCKETS_PER_TASK = 4
 _CHANGES = "coordinate bigint, z double, n double, curvature double, weight double, absorbed double"
 _ROUNDING = 1e-9
+# The places that are tried on the way from the tasks' mean weights to the estimate of their joint optimum.
+_STEPS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
 @dataclass(frozen=True)
@@ -206,17 +209,38 @@ def _mixed_pass(encoded: DataFrame, z: np.ndarray, n: np.ndarray, learner: Ftrl,
     The changes to a rare feature add up, as they would in one task. A common one is fitted by each task alone, so there
     the sum would overshoot and the mean weight is right. For a quadratic loss, the joint optimum lies between the two,
     the nearer to the mean the more the loss's curvature outweighs the learner's inertia.
+
+    That estimate takes each coordinate alone. Where many features correct the same error it overshoots, further with
+    every pass, so the step towards it goes only as far as gives the least loss over all examples.
     """
     shared = encoded.sparkSession.sparkContext.broadcast((z, n))
     changes = encoded.groupBy("task").applyInArrow(lambda rows: _train(rows, *shared.value, learner, epochs), _CHANGES)
     merged = changes.groupBy("coordinate").agg(*map(F.sum, ("z", "n", "curvature")), F.avg("weight"), F.avg("absorbed"))
     changed, more_z, more_n, curvature, weight, absorbed = (column.to_numpy() for column in merged.toArrow().columns)
-    z, n = z.copy(), n.copy()
+    n = n.copy()
     n[changed] += more_n
     inertia = learner.inertia(n[changed])
     summed, averaged = z[changed] + more_z, absorbed - weight * inertia
-    z[changed] = (inertia * summed + curvature * averaged) / (inertia + curvature)
-    return z, n
+    states = np.tile(z, (len(_STEPS), 1))
+    states[:, changed] = averaged + np.outer(_STEPS, (summed - averaged) * inertia / (inertia + curvature))
+    losses = _losses(encoded, np.array([learner.weights(state, n) for state in states]))
+    return states[losses.round(6).argmin()], n
+
+
+def _losses(encoded: DataFrame, candidates: np.ndarray) -> np.ndarray:
+    """The logistic loss over all examples, for each row of weights."""
+    shared = encoded.sparkSession.sparkContext.broadcast(candidates)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            present, signs = batch["present"].flatten().to_numpy(), 1 - 2 * batch["label"].to_numpy()
+            offsets = offsets_of(batch["present"].value_lengths().to_numpy())
+            sums = [np.logaddexp(0, signs * row_sums(weights[present], offsets)).sum() for weights in shared.value]
+            yield pa.record_batch({"candidate": np.arange(len(sums)), "loss": sums})
+
+    partial = encoded.select("present", "label").mapInArrow(add_up, "candidate bigint, loss double")
+    totals = partial.groupBy("candidate").agg(F.sum("loss").alias("loss")).toArrow()
+    return totals.sort_by("candidate")["loss"].to_numpy()
 
 
 def _train(examples: pa.Table, old_z: np.ndarray, old_n: np.ndarray, learner: Ftrl, epochs: int) -> pa.Table:

@@ -78,6 +78,25 @@ def test_a_rare_insult_is_learnt_however_many_tasks_share_its_examples(spark):
         assert sum(label != predicted for label, predicted in scored) <= 3
 
 
+def test_many_tasks_do_not_overshoot_on_words_that_come_together(spark):
+    """The words of a made-up dialect all lean to the toxic label, yet only the insults tell which texts have it."""
+
+    def mixed(numbers):
+        texts, labels = [], []
+        for number in numbers:
+            generator, in_dialect = random.Random(number), number % 2 == 0
+            is_toxic = generator.random() < (0.4 if in_dialect else 0.05)
+            words = [f"{'d' if in_dialect else 'w'}{generator.randrange(400)}" for _ in range(20 + number % 7 * 30)]
+            texts.append(" ".join(words + [f"snarg{number % 5}"] * is_toxic))
+            labels.append(int(is_toxic))
+        return documents(spark, texts, label=pa.array(labels))
+
+    taught = mixed(range(3000))
+    model = fit_toxicity(taught, taught, task_bytes=100_000)
+    scored = rows(score_toxicity(mixed(range(4000, 4500)), model), "label", "predicted")
+    assert sum(label != predicted for label, predicted in scored) <= 10
+
+
 def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark, model):
     long_text = " ".join(f"v{number}" for number in range(100_000))
     texts = [*ODD_TEXTS, long_text, f"{long_text} snarg"]
