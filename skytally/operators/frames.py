@@ -6,6 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Adaptive execution sizes tasks by compressed bytes, of which sorts and windows need some thirty times as many.
+SORTED_ROWS_PER_TASK = 400_000
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through a generator, so that a later filter on them does not get its own copy of the work."""

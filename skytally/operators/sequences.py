@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skytally.functions.stats import in_sample
+from skytally.operators.frames import SORTED_ROWS_PER_TASK, task_count
 
 MIN_SLICE_ROWS = 10_000
 # With this many cuts for each `slice_rows` readings, one slice in ten million is longer than that.
@@ -20,12 +21,11 @@ _CUTS_PER_SLICE = 16
 def sliced(readings: DataFrame, slice_rows: float | None = None) -> DataFrame:
     """Add `_slice`, which numbers a location's slices in time, and `_is_cut`, which marks the last reading of each.
 
-    A slice holds at most about `slice_rows`, by default a shuffle partition's fair share of the table. So the cuts,
-    which are broadcast, are about 16 for each partition, whatever the table's size.
+    A slice holds at most about `slice_rows`, by default a task's fair share of the table. So the cuts, which are
+    broadcast, are about 16 for each task.
     """
     spark, time = readings.sparkSession, F.unix_micros("reading_time")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = _CUTS_PER_SLICE / (slice_rows or max(MIN_SLICE_ROWS, readings.count() / partitions))
+    share = _CUTS_PER_SLICE / (slice_rows or _tasks_and_share(readings)[1])
     drawn = readings.where(in_sample(F.struct("location_id", "reading_time"), share))
     cuts = drawn.groupBy("location_id").agg(F.sort_array(F.collect_list(time)).alias("_cuts")).toArrow()
 
@@ -49,10 +49,12 @@ def with_neighbours(
     """
     neighbours = {name: F.lag(source).over(_within_slice()) for name, source in previous.items()}
     neighbours |= {name: F.lead(source).over(_within_slice()) for name, source in (following or {}).items()}
+    tasks, share = _tasks_and_share(readings)
     rows = (
-        sliced(readings, slice_rows)
+        sliced(readings, slice_rows or share)
         .withColumn("_lent", F.explode(F.when(F.col("_is_cut"), F.lit([0, 1])).otherwise(F.lit([0]))))
         .withColumn("_slice", F.col("_slice") + F.col("_lent"))
+        .repartition(tasks, "location_id", "_slice")
         .withColumns(neighbours)
     )
     if not following:
@@ -66,8 +68,10 @@ def equal_runs(readings: DataFrame, measure: str, min_length: int, slice_rows: f
     """Longest stretches of at least `min_length` consecutive readings with the same non-null `measure`."""
     value, in_slice = F.col(measure), _within_slice()
     at_end = F.lag("reading_time").over(in_slice).isNull() | F.lead("reading_time").over(in_slice).isNull()
+    tasks, share = _tasks_and_share(readings)
     pieces = (
-        sliced(readings.select("location_id", "reading_time", measure), slice_rows)
+        sliced(readings.select("location_id", "reading_time", measure), slice_rows or share)
+        .repartition(tasks, "location_id", "_slice")
         .withColumns({"goes_on": value == F.lag(value).over(in_slice), "at_end": at_end})
         .withColumn("piece", stretch_number("goes_on", in_slice))
         .groupBy("location_id", "_slice", "piece", measure)
@@ -104,5 +108,12 @@ def stretch_number(goes_on: str, order: WindowSpec) -> Column:
     return F.count_if(starts).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
+def _tasks_and_share(readings: DataFrame) -> tuple[int, float]:
+    """How many tasks sort the readings, and how long a slice may be. More rows get more tasks, not larger ones."""
+    size = readings.count()
+    tasks = task_count(readings.sparkSession, size, SORTED_ROWS_PER_TASK)
+    return tasks, max(MIN_SLICE_ROWS, size / tasks)
+
+
 def _within_slice() -> WindowSpec:
     return Window.partitionBy("location_id", "_slice").orderBy("reading_time")

@@ -1,6 +1,7 @@
 """The skew-proof ways of choosing, numbering and ordering rows give what the plain, single-task ways give."""
 
 import random
+import re
 from itertools import groupby
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skytally.operators import keys, sequences
-from tests.helpers import assert_same_rows, by_key, readings_of, rows, session_settings, values
+from tests.helpers import assert_same_rows, by_key, plan_of, readings_of, rows, session_settings, values
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -76,3 +77,11 @@ def test_runs_are_joined_across_slices(uneven, slice_rows, min_length):
 def test_a_hot_location_is_spread_over_slices_even_if_all_its_readings_fall_in_one_minute(spark):
     burst = spark.range(60_000).select(F.lit(1).alias("location_id"), F.timestamp_millis("id").alias("reading_time"))
     assert max(values(sequences.sliced(burst, slice_rows=1000).groupBy("_slice").count(), "count")) <= 1000
+
+
+def test_more_readings_are_sorted_by_more_tasks(spark):
+    columns = {"location_id": F.col("id") % 1000, "reading_time": F.timestamp_seconds("id"), "value": F.col("id") % 7}
+    tasks = spark.sparkContext.defaultParallelism + 13
+    many = spark.range(400_000 * tasks).withColumns(columns)
+    for result in sequences.equal_runs(many, "value", 6), sequences.with_neighbours(many, {"before": "value"}):
+        assert re.search(rf"hashpartitioning\(location_id#\d+L, _slice#\d+, {tasks}\)", plan_of(result))
