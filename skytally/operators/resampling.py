@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.times import HOUR, micros, period_number
-from skytally.schemas import MEASURES
+from skytally.operators.frames import SORTED_ROWS_PER_TASK, task_count
+from skytally.schemas import MEASURES, STORED_MEASURES
 
 MAX_BRIDGED_GAP = timedelta(hours=3)
+_STEPS_PER_UNIT = {"decimal(4,1)": 10, "int": 1}
 
 
 def hourly_grid(readings: DataFrame, max_gap: timedelta = MAX_BRIDGED_GAP) -> DataFrame:
@@ -17,17 +19,20 @@ def hourly_grid(readings: DataFrame, max_gap: timedelta = MAX_BRIDGED_GAP) -> Da
 
     A measure is read off the straight line between the nearest readings that have it. It is null if those lie more
     than `max_gap` apart, so delayed and dropped runs are bridged and outages are not. Only the first and last value
-    of each clock hour can matter, so a window sees one row per hour however densely a location reports.
+    of each clock hour can matter, so a window sees one row per hour however densely a location reports. The measures
+    must have their stored types.
     """
-    time, grid = F.unix_micros("reading_time"), F.col("hour") * micros(HOUR)
-    ends = {}
+    into_hour, grid = F.pmod(F.unix_micros("reading_time"), F.lit(micros(HOUR))), F.col("hour") * micros(HOUR)
+    ends, points = [], {}
     for measure in MEASURES:
-        measured = F.when(F.col(measure).isNotNull(), time)
-        for end, pick, pick_by in (("first", F.min, F.min_by), ("last", F.max, F.max_by)):
-            point = F.struct(pick(measured).alias("time"), pick_by(measure, measured).cast("double").alias("value"))
-            ends[f"{end}_{measure}"] = F.when(pick(measured).isNotNull(), point)
-    observed = readings.groupBy("location_id", period_number("reading_time", HOUR).alias("observed")).agg(
-        F.min(time).alias("earliest"), *(point.alias(name) for name, point in ends.items())
+        for name, pick in ((f"first_{measure}", F.min), (f"last_{measure}", F.max)):
+            ends.append(pick(_packed(into_hour, measure)).alias(name))
+            points[name] = _unpacked(F.col(name), F.col("observed") * micros(HOUR), measure)
+    observed = (
+        readings.groupBy("location_id", period_number("reading_time", HOUR).alias("observed"))
+        .agg(F.min(into_hour).alias("earliest"), *ends)
+        .repartition(task_count(readings.sparkSession, readings.count(), SORTED_ROWS_PER_TASK), "location_id")
+        .withColumns(points)
     )
 
     # Every observed hour also stands for the silent ones since the observed hour before it.
@@ -46,7 +51,22 @@ def hourly_grid(readings: DataFrame, max_gap: timedelta = MAX_BRIDGED_GAP) -> Da
 
     return (
         observed.withColumns({"previous": F.lag("observed").over(in_order), **around})
-        .where(F.col("previous").isNotNull() | (F.col("earliest") == F.col("observed") * micros(HOUR)))
+        .where(F.col("previous").isNotNull() | (F.col("earliest") == 0))
         .withColumn("hour", F.explode(F.sequence(F.coalesce(F.col("previous") + 1, "observed"), "observed")))
         .select("location_id", F.timestamp_micros(grid).alias("grid_time"), *map(interpolated, MEASURES))
     )
+
+
+def _packed(into_hour: Column, measure: str) -> Column:
+    """The microseconds into the hour and the exact value as one number that sorts by time; null without a value.
+
+    Both fit 32 bits. Most hours have a single reading, so a task holds about as many groups as it reads rows.
+    """
+    steps = (F.col(measure) * _STEPS_PER_UNIT[STORED_MEASURES[measure]]).cast("bigint")
+    return F.shiftleft(into_hour - 2**31, 32).bitwiseOR(steps + 2**31)
+
+
+def _unpacked(packed: Column, hour_start: Column, measure: str) -> Column:
+    time = hour_start + F.shiftright(packed, 32) + 2**31
+    value = (packed.bitwiseAND(2**32 - 1) - 2**31) / _STEPS_PER_UNIT[STORED_MEASURES[measure]]
+    return F.when(packed.isNotNull(), F.struct(time.alias("time"), value.alias("value")))

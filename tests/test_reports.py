@@ -1,17 +1,19 @@
 """The edge cases and the row order of the temperature, sensor and coverage reports."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.jobs import rollup
 from skytally.operators import coverage, sensors, trends
 from skytally.operators.locations import catalog_status
 from skytally.operators.resampling import hourly_grid
 from skytally.plans import dashboard, monitoring, reports, warehouse
-from skytally.schemas import POLL_POINTS, READINGS
-from tests.helpers import at, by_key, database_over, frame, locations_of, readings_of, rows
+from skytally.schemas import POLL_POINTS, READINGS, STORED_MEASURES
+from tests.helpers import at, by_key, database_over, frame, locations_of, plan_of, readings_of, rows
 
 
 @pytest.fixture(scope="module")
@@ -167,3 +169,17 @@ def test_the_hourly_grid_bridges_three_hours_and_not_a_moment_more(spark):
         at(3): (7, None),
         **dict.fromkeys([at(4), at(5), at(6)], (None, None)),
     }
+
+
+def test_the_hourly_grid_keeps_seven_numbers_an_hour_and_gives_more_readings_more_tasks(spark):
+    columns = {"location_id": F.col("id") % 1000, "reading_time": F.timestamp_seconds("id")}
+    measures = {name: (F.col("id") % 50).cast(kind) for name, kind in STORED_MEASURES.items()}
+    tasks = spark.sparkContext.defaultParallelism + 13
+    plan = plan_of(hourly_grid(spark.range(400_000 * tasks).withColumns(columns | measures)))
+    assert re.search(rf"hashpartitioning\(location_id#\d+L, {tasks}\)", plan) and plan.count("partial_") <= 7
+
+
+def test_the_hourly_grid_is_exact_for_extreme_values_at_both_ends_of_an_hour(spark):
+    series = [(0, -999.9, -(2**31)), (1 - 1 / 3.6e9, 999.9, 2**31 - 1), (2, 999.9, 2**31 - 1)]
+    grid = by_key(hourly_grid(readings_of(spark, {1: series})), "grid_time", "temperature_c", "humidity_percent")
+    assert grid == {at(0): (-999.9, -(2**31)), at(1): (999.9, 2**31 - 1), at(2): (999.9, 2**31 - 1)}
