@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from skytally.functions.wording import Describer, banded_sentence
 from skytally.jobs.index import CENTROIDS, VectorIndex
 from skytally.operators.embeddings import described, distinct_sentences, is_complete, pending, with_vectors
-from skytally.operators.keys import in_range_of
+from skytally.operators.keys import having_ids, in_range_of
 from skytally.schemas import EMBEDDINGS, EMBEDDING_COLUMNS, EMBEDDING_DIMENSION, READINGS, TableSpec
 from skytally.sources.encoders import Encoder, ModelMismatch
-from skytally.sources.files import checkpointed
+from skytally.sources.files import checkpointed, landed
 from skytally.sources.store import Store
 
 DESCRIPTIONS = TableSpec(
@@ -48,18 +48,19 @@ def embed_pending(
     index = VectorIndex.open(store) if store.table(CENTROIDS).exists() else None
 
     waiting = pending(readings, table.create().read(F.col("has_vector") & nearby).select("id"))
-    texts = checkpointed(described(waiting, describer).select("id", "weather_description").dropna())
-    rows, model = with_vectors(texts, encoder, dimension), _model_of(encoder)
-    bare = checkpointed(table.read(~F.col("has_vector")).drop("embedding"))
-    if bare.join(texts, "id", "left_semi").isEmpty():
-        table.append(rows, properties=model)
-    else:
-        rows = rows.unionByName(bare.join(texts, "id", "left_anti"), allowMissingColumns=True)
-        table.append(rows, replacing=["false"], properties=model)
+    with landed(described(waiting, describer).select("id", "weather_description").dropna()) as texts:
+        rows, model, count = with_vectors(texts, encoder, dimension), _model_of(encoder), texts.count()
+        bare = checkpointed(table.read(~F.col("has_vector")).drop("embedding"))
+        filled = checkpointed(having_ids(texts.select("id"), bare))
+        if filled.isEmpty():
+            table.append(rows, properties=model)
+        else:
+            rows = rows.unionByName(bare.join(filled, "id", "left_anti"), allowMissingColumns=True)
+            table.append(rows, replacing=["false"], properties=model)
 
     if index:
         index.append(stored_vectors(store), nearby)
-    return texts.count()
+    return count
 
 
 def embed_again(store: Store, encoder: Encoder, dimension: int = EMBEDDING_DIMENSION) -> int:

@@ -60,14 +60,18 @@ def distinct_sentences(rows: DataFrame, encoder: Encoder, dimension: int = EMBED
 def with_vectors(texts: DataFrame, encoder: Encoder, dimension: int = EMBEDDING_DIMENSION) -> DataFrame:
     """Give materialised rows `(id, weather_description)` the vector of their text, or null for a null text.
 
-    A vector makes a row a hundred times wider, so rows are spread over tasks while they are still narrow.
+    A vector makes a row a hundred times wider, so rows are spread over tasks while they are still narrow. Each task
+    gets a range of ids, by which readers can skip its file, and equal texts side by side, so their vectors compress.
     """
     sentences = checkpointed(distinct_sentences(texts, encoder, dimension))
     distinct, rows = sentences.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
     tasks, vectors = task_count(texts.sparkSession, rows, _VECTORS_PER_TASK), sentences.drop("rows")
     if distinct > _BROADCAST_VECTORS:
         return salted_join(texts, vectors.hint("merge"), "weather_description", "id", "left", tasks)
-    return texts.repartition(tasks, "id").join(F.broadcast(vectors), "weather_description", "left")
+    arranged = texts.repartitionByRange(tasks, "id").sortWithinPartitions("weather_description", "id")
+    # The optimiser drops a sort below a join, unless something depends on the order.
+    numbered = arranged.where(F.monotonically_increasing_id() >= 0)
+    return numbered.join(F.broadcast(vectors), "weather_description", "left")
 
 
 def attach(readings: DataFrame, embeddings: DataFrame, dimension: int = EMBEDDING_DIMENSION) -> DataFrame:

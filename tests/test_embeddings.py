@@ -2,9 +2,11 @@
 
 import itertools
 import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +156,11 @@ def test_the_pretrained_model_is_loaded_only_on_demand(monkeypatch):
     stand_in = SimpleNamespace(SentenceTransformer=lambda name: SimpleNamespace(encode=lambda texts: (name, texts)))
     monkeypatch.setitem(sys.modules, "sentence_transformers", stand_in)
     assert SentenceTransformerEncoder().load()(["warm"]) == ("all-MiniLM-L6-v2", ["warm"])
+
+
+def test_equal_vectors_are_written_side_by_side_so_that_they_compress(spark, store):
+    readings = readings_of(spark, {1: [(hour, hour % 2 * 30, 50, 10) for hour in range(2000)]})
+    embed.embed_pending(store, readings, ENCODER)
+    files = Path(store.table(EMBEDDINGS).path).rglob("*.parquet")
+    written = [pq.ParquetFile(file).read()["weather_description"].to_pylist() for file in files]
+    assert sum(map(len, written)) == 2000 and all(texts == sorted(texts) for texts in written)
