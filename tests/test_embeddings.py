@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skytally.jobs import embed
@@ -164,3 +165,15 @@ def test_equal_vectors_are_written_side_by_side_so_that_they_compress(spark, sto
     files = Path(store.table(EMBEDDINGS).path).rglob("*.parquet")
     written = [pq.ParquetFile(file).read()["weather_description"].to_pylist() for file in files]
     assert sum(map(len, written)) == 2000 and all(texts == sorted(texts) for texts in written)
+
+
+def test_vectors_are_not_sorted_on_their_way_into_the_table(spark, store, monkeypatch):
+    setting, write, writers = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def noting_the_writers(writer, path):
+        writers.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_writers)
+    assert store.table(EMBEDDINGS).append(frame(spark, EMBEDDINGS, [dict(id=1, embedding=ZEROS), dict(id=2)])) == 2
+    assert min(writers) > 2 and spark.conf.get(setting) == "0"
