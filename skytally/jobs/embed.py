@@ -59,7 +59,8 @@ def embed_pending(
             table.append(rows, replacing=["false"], properties=model)
 
     if index:
-        index.append(stored_vectors(store), nearby)
+        encoded_load = table.last_load() if count else None
+        index.append(table.read(F.col("has_vector"), with_load=True), nearby, encoded_load)
     return count
 
 
@@ -69,7 +70,7 @@ def embed_again(store: Store, encoder: Encoder, dimension: int = EMBEDDING_DIMEN
     model = _model_of(encoder) | {"generation": uuid.uuid4().hex}
     count = store.table(EMBEDDINGS).replace(with_vectors(texts, encoder, dimension), model)
     if store.table(CENTROIDS).exists():
-        VectorIndex.build(store, stored_vectors(store), store.table(CENTROIDS).properties()["lists"])
+        VectorIndex.build(store, stored_vectors(store), store.table(CENTROIDS).properties()["lists"], by_text=True)
     return count
 
 

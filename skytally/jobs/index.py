@@ -1,19 +1,25 @@
-"""A stored inverted-file index: vectors in one folder per cosine list, so that a search reads only a few."""
+"""A stored inverted-file index: vectors in one folder per cosine list, so that a search reads only a few.
+
+Every reading has an entry, but of the entries that one load adds with equal vectors, only the lowest id carries the
+vector. The others find it by their `key`. So a vector is assigned, shuffled and written once, however many share it.
+"""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators import neighbours
 from skytally.operators.cosine_lists import CosineLists, train_lists
-from skytally.operators.keys import having_ids
+from skytally.operators.frames import SORTED_ROWS_PER_TASK, as_lookup, broadcast_if_few, salted_join, task_count
+from skytally.operators.keys import having_ids, in_range_of
 from skytally.operators.recall import recall_by_probes
 from skytally.operators.search import LIMIT, usable
 from skytally.schemas import EMBEDDINGS, TableSpec, ddl
 from skytally.sources.encoders import ModelMismatch
-from skytally.sources.files import checkpointed
+from skytally.sources.files import checkpointed, landed
 from skytally.sources.store import Store
 from skytally.sources.tables import Table
 
@@ -22,9 +28,14 @@ LISTS = TableSpec(
     "index_lists",
     {**EMBEDDINGS.columns, "key": "string", "distance": "double", "list_id": "int"},
     partitioned_by="list_id",
-    sorted_by=("key", "id"),
+    gathered=False,
 )
 
+# About 30 MB of vectors.
+_BROADCAST_VECTORS = 20_000
+_BROADCAST_IDS = 2_000_000
+_IDS_IN_A_FILTER = 256
+
 
 class VectorIndex:
     """The index in a store. `lists` is None if it was built from no usable vector."""
@@ -42,35 +53,50 @@ class VectorIndex:
         return cls(store, lists)
 
     @classmethod
-    def build(cls, store: Store, embeddings: DataFrame, lists: int = 100) -> "VectorIndex":
-        """Learn the lists and file every usable vector. Readers switch over only when the centroids are written."""
-        vectors = usable(embeddings)
-        distinct = vectors.groupBy("key").agg(F.first("embedding").alias("embedding"), F.count("*").alias("weight"))
-        index = cls(store, train_lists(checkpointed(distinct), lists))
-        index._table().replace(index._assigned(vectors))
+    def build(cls, store: Store, embeddings: DataFrame, lists: int = 100, by_text: bool = False) -> "VectorIndex":
+        """Learn the lists and file every usable vector. Readers switch over only when the centroids are written.
+
+        `by_text` says that all vectors were encoded from their texts in one go, so only one per text has to be read.
+        """
+        with _taken_apart(embeddings, by_text) as (entries, vectors):
+            index = cls(store, train_lists(vectors, lists))
+            index._table().replace(index._filed(entries, vectors))
         centroids = index.lists.to_frame() if index.lists else store.spark.createDataFrame([], ddl(CENTROIDS.columns))
         store.table(CENTROIDS).replace(centroids, {"generation": _generation(store), "lists": lists})
         return index
 
-    def append(self, embeddings: DataFrame, id_range: Column | None = None) -> int:
+    def append(self, embeddings: DataFrame, id_range: Column | None = None, encoded_load: int | None = None) -> int:
         """File the usable vectors that the index lacks under the existing centroids, and return how many.
 
-        With an `id_range`, only the files of both tables that reach into it are read.
+        With an `id_range`, only the files of both tables that reach into it are read. For rows that have their `load`,
+        `encoded_load` may name one whose vectors were encoded from their texts in one go.
         """
         table, embeddings = self._table(), embeddings if id_range is None else embeddings.where(id_range)
-        missing = checkpointed(embeddings.select("id").join(table.read(id_range), "id", "left_anti"))
-        return table.append(self._assigned(usable(having_ids(embeddings, missing))))
+        is_encoded = F.lit(False) if encoded_load is None else F.col("load") == encoded_load
+        lacking = embeddings.select("id", is_encoded.alias("is_encoded")).join(table.read(id_range), "id", "left_anti")
+        with landed(lacking.groupBy("id").agg(F.bool_and("is_encoded").alias("is_encoded"))) as missing:
+            if missing.isEmpty():
+                return 0
+            by_text = missing.where(~F.col("is_encoded")).isEmpty()
+            nearby = embeddings.where(in_range_of(missing, "id") & (is_encoded if by_text else F.lit(True)))
+            with _taken_apart(nearby, by_text, missing.select("id")) as (entries, vectors):
+                return table.append(self._filed(entries, vectors))
+
+    def entries(self, where: Column | None = None) -> DataFrame:
+        """The filed readings without their vectors. `appended` marks those added since the lists were trained."""
+        return self._table().read_marking_appended("appended", where).drop("embedding")
 
     def vectors(self, where: Column | None = None) -> DataFrame:
-        """The filed vectors. `appended` marks those added since the lists were trained."""
-        return self._table().read_marking_appended("appended", where)
+        """The `entries`, each with its vector."""
+        return self._with_embedding(self.entries(where)).select(*LISTS.columns, "appended")
 
     def with_centroids(self) -> DataFrame:
         return self.vectors().join(F.broadcast(self.store.read(CENTROIDS)), "list_id", "left")
 
     def near(self, vector: Sequence[float], probes: int) -> DataFrame:
         """The vectors in the `probes` lists nearest to one vector."""
-        return self.vectors(F.col("list_id").isin(self.lists.nearest_to(vector)[:probes]) if self.lists else None)
+        probed = F.col("list_id").isin(self.lists.nearest_to(vector)[:probes]) if self.lists else None
+        return self._with_embedding(self.entries(probed), probed)
 
     def search(self, wanted: DataFrame, queries: DataFrame, probes: int = 10, limit: int = LIMIT) -> DataFrame:
         """For rows `(anchor_id, key, ...)` and their `(key, embedding)`, the nearest others in the nearest lists.
@@ -78,7 +104,7 @@ class VectorIndex:
         Only the folders of those lists are read. Probing all lists gives the exact result.
         """
         if self.lists is None:
-            return neighbours.rank_neighbours(wanted, self.vectors().limit(0), limit)
+            return neighbours.rank_neighbours(wanted, self.entries().limit(0), limit)
         visited = [row[0] for row in queries.select(F.explode(self.lists.nearest(probes))).distinct().collect()]
         listed = self._listed(limit, F.col("list_id").isin(visited))
         return neighbours.rank_neighbours(wanted, neighbours.probed_matches(queries, listed, probes, limit + 1), limit)
@@ -86,15 +112,27 @@ class VectorIndex:
     def recall(self, queries: DataFrame, probe_counts: Sequence[int], limit: int = LIMIT) -> DataFrame:
         """Recall and share of vectors read for each number of probes, over filed `(key, embedding, anchors)`."""
         listed = self._listed(limit) if self.lists else None
-        return recall_by_probes(queries, listed, self.vectors(), probe_counts, limit)
+        return recall_by_probes(queries, listed, self.entries(), probe_counts, limit)
 
     def _listed(self, limit: int, where: Column | None = None) -> neighbours.ListedMembers:
-        filed = self.vectors(where).select("id", "key", "embedding", "list_id", "distance")
-        return neighbours.ListedMembers.of(self.lists, neighbours.distinct_members(filed, limit + 1))
+        members = neighbours.distinct_members(self.entries(where).select("id", "key", "list_id", "distance"), limit + 1)
+        return neighbours.ListedMembers.of(self.lists, self._with_embedding(members, where))
+
+    def _with_embedding(self, rows: DataFrame, in_lists: Column | None = None) -> DataFrame:
+        carried = self._table().read(in_lists).select("key", "embedding").where(F.isnotnull("embedding"))
+        return rows.join(as_lookup(carried.dropDuplicates(["key"])).hint("merge"), "key", "left")
+
+    def _filed(self, entries: DataFrame, vectors: DataFrame) -> DataFrame:
+        """The rows to store, list by list, in tasks of bounded size."""
+        rows = _with_shared(entries, checkpointed(self._assigned(vectors)), "key")
+        rows = rows.withColumn("embedding", F.when(F.col("id") == F.col("carrier"), F.col("embedding")))
+        tasks = task_count(self.store.spark, vectors.agg(F.sum("weight")).first()[0] or 0, SORTED_ROWS_PER_TASK)
+        order = "list_id", "key", "id"
+        return rows.select(*LISTS.columns).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
     def _assigned(self, vectors: DataFrame) -> DataFrame:
         if self.lists is None:
-            return vectors.withColumns({"list_id": F.lit(None), "distance": F.lit(None)})
+            return vectors.withColumns({"list_id": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
         return self.lists.assign(vectors)
 
     def _table(self) -> Table:
@@ -103,6 +141,47 @@ class VectorIndex:
         return self.store.table(LISTS.named(f"{LISTS.name}_{digest}"))
 
 
+@contextmanager
+def _taken_apart(
+    embeddings: DataFrame, by_text: bool, ids: DataFrame | None = None
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The usable rows, or those with the given `ids`, as narrow entries and their distinct vectors.
+
+    Entries are `(id, weather_description, key)`, and vectors `(key, embedding, weight, carrier)`, where `weight` counts
+    the entries and `carrier` is their lowest id.
+    """
+    same = "weather_description" if by_text else "key"
+    embeddings = embeddings.select(*EMBEDDINGS.columns)
+    narrow = (embeddings if by_text else usable(embeddings)).drop("embedding")
+    if ids is not None:
+        # A semi-join would be moved below the hashing, and so shuffle the vectors.
+        narrow = narrow.join(broadcast_if_few(ids, _BROADCAST_IDS), "id")
+    with nullcontext(narrow) if by_text and ids is None else landed(narrow) as entries:
+        groups = checkpointed(entries.groupBy(same).agg(F.min("id").alias("id"), F.count("*").alias("weight")))
+        examples = usable(_looked_up(embeddings, groups)).join(groups.hint("merge"), ["id", same])
+        examples = checkpointed(examples.dropDuplicates([same]))
+        vectors = examples.select("key", "embedding", "weight", F.col("id").alias("carrier"))
+        if by_text:
+            entries = _with_shared(entries, examples.select(same, "key"), same)
+            merged = vectors.groupBy("key").agg(F.first("embedding"), F.sum("weight"), F.min("carrier"))
+            vectors = checkpointed(merged.toDF(*vectors.columns))
+        yield entries, vectors
+
+
+def _looked_up(embeddings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with the wanted ids. A few reach the scan one by one, so that it skips the files between them."""
+    ids = [row.id for row in wanted.select("id").dropna().take(_IDS_IN_A_FILTER + 1)]
+    if len(ids) > _IDS_IN_A_FILTER:
+        return having_ids(embeddings, wanted)
+    return embeddings.where(" OR ".join(f"id = {number}" for number in ids) or "false")
+
+
+def _with_shared(entries: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    if lookup.count() > _BROADCAST_VECTORS:
+        return salted_join(entries, lookup.hint("merge"), key, "id")
+    return entries.join(F.broadcast(lookup), key)
+
+
 def _generation(store: Store) -> str | None:
     """What tells the store's vectors from those before they were last all embedded again."""
     return store.table(EMBEDDINGS).properties().get("generation")

@@ -169,5 +169,5 @@ def approx_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def _index_with_anchors(store: Store) -> tuple[VectorIndex, DataFrame, DataFrame]:
     stored = stored_vectors(store)
     index = VectorIndex.build(empty_store(store.spark), stored)
-    anchors = checkpointed(search.anchors(index.vectors(), store.read(READINGS)))
+    anchors = checkpointed(search.anchors(index.entries(), store.read(READINGS)))
     return index, anchors, search.queries_of(anchors, stored)

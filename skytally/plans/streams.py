@@ -50,9 +50,9 @@ def embed_and_index(
     """Index the readings before `cut`, let the embedding stream add the later ones, and return the index's entries."""
     source, store = Store(spark, data_dir), empty_store(spark)
     embed_pending(store, source.read(READINGS, F.col("reading_time") < instant(cut)), encoder)
-    index = VectorIndex.build(store, stored_vectors(store))
+    index = VectorIndex.build(store, stored_vectors(store), by_text=True)
     loading.start_embedding(Feed(source), store, encoder).awaitTermination()
-    return index.vectors().select("id", "weather_description", "list_id", F.col("appended").alias("is_new"))
+    return index.entries().select("id", "weather_description", "list_id", F.col("appended").alias("is_new"))
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

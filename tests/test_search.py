@@ -287,3 +287,13 @@ def test_the_neighbour_graph_keeps_its_recall_whatever_the_shape_of_the_data(spa
     links = rows(search.neighbour_graph(embeddings_of(spark, vectors), block_rows=200))
     assert len(links) == 5 * len(vectors)
     assert AllPairs(vectors).recall(links, list(vectors)) >= 0.9
+
+
+def test_an_index_stores_a_shared_vector_once_a_load_and_gives_it_to_every_entry(spark, store):
+    vectors = {number: [1.0, float(number % 3)] for number in range(90)}
+    index = VectorIndex.build(store, embeddings_of(spark, vectors).where("id < 60"))
+    assert index.append(embeddings_of(spark, vectors)) == 30
+    (stored,) = (table for name, table in store.read_all().items() if name.startswith("index_lists"))
+    assert stored.where(F.isnotnull("embedding")).count() == 6
+    assert by_key(index.vectors(), "id", "embedding") == vectors
+    assert by_key(index.near(vectors[1], 1), "id", "embedding") == dict.fromkeys(range(1, 90, 3), vectors[1])
