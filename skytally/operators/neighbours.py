@@ -185,17 +185,28 @@ def _scan(visits: DataFrame, listed: ListedMembers, count: int) -> DataFrame:
 
 
 def _best_members(queries: pa.Table, members: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
-    """Each query's `count` best members by distance, then lowest id. Its nearest ids all belong to those."""
+    """Each query's `count` best members by distance, then lowest id. Its nearest ids all belong to those.
+
+    Members beyond a query's `bound`, if it has one, are left out, since enough nearer ones are known to exist.
+    """
     if not len(members):
         return
     members = members.take(pc.sort_indices(pc.list_element(members["ids"], 0)))
     directions, keep = unit_matrix(members["embedding"]), min(count, len(members))
     for batch in queries.to_batches(_ROWS_PER_PRODUCT) if len(queries) else ():
-        distances = rounded_distance(unit_matrix(batch["embedding"]) @ directions.T)
+        cosines, bounds = unit_matrix(batch["embedding"]) @ directions.T, np.full(len(batch), np.nan)
+        if "bound" in batch.column_names:
+            bounds = batch["bound"].to_numpy(zero_copy_only=False)
+        hopeful = np.flatnonzero(~(rounded_distance(cosines.max(axis=1)) > bounds))
+        distances = rounded_distance(cosines[hopeful])
         steps = np.rint(np.nan_to_num(distances, nan=3.0) * 10**DISTANCE_PLACES)
         best = np.argpartition(steps * len(members) + np.arange(len(members)), keep - 1, axis=1)[:, :keep].ravel()
-        asker = np.repeat(np.arange(len(batch)), keep)
-        found = [members["ids"].take(best).combine_chunks(), pa.array(distances[asker, best], from_pandas=True)]
+        asker, distances = np.repeat(hopeful, keep), distances[np.repeat(np.arange(len(hopeful)), keep), best]
+        near = ~(distances > bounds[asker])
+        if not near.any():
+            continue
+        asker, best, distances = asker[near], best[near], distances[near]
+        found = [members["ids"].take(best).combine_chunks(), pa.array(distances, from_pandas=True)]
         yield pa.record_batch([*batch.select(["key", "rank"]).take(asker).columns, *found], _best_members_schema())
 
 

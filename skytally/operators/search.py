@@ -154,7 +154,11 @@ def search_phrases(
         vectors = keyed(worded.select("id", meanings.reading_vector().alias("embedding")))
         members = neighbours.distinct_members(vectors, limit)
 
-    matches = neighbours.exact_matches(checkpointed(queries), checkpointed(members), limit)
+    # Phrases that differ only in words without a meaning have the same vector, which is searched for once.
+    meant = checkpointed(keyed(queries.withColumnRenamed("key", "phrase")))
+    distinct = checkpointed(meant.select("key", "embedding").dropDuplicates(["key"]))
+    matches = neighbours.exact_matches(distinct, checkpointed(members), limit)
+    asked = asked.drop("key").join(as_lookup(meant.select("phrase", "key")), "phrase")
     ranked = checkpointed(neighbours.rank_neighbours(asked, matches, limit))
     found = with_details(ranked.join(as_lookup(having_ids(texts, ranked)), "id"), readings, locations)
     shown = ["position", "id", "location_name", "reading_time", *MEASURES, "weather_description", "distance"]

@@ -297,3 +297,20 @@ def test_an_index_stores_a_shared_vector_once_a_load_and_gives_it_to_every_entry
     assert stored.where(F.isnotnull("embedding")).count() == 6
     assert by_key(index.vectors(), "id", "embedding") == vectors
     assert by_key(index.near(vectors[1], 1), "id", "embedding") == dict.fromkeys(range(1, 90, 3), vectors[1])
+
+
+def test_phrases_of_one_meaning_are_searched_for_once(spark, monkeypatch):
+    readings = readings_of(spark, {1: [(24 * day, 40 if day % 2 else -20, 50, 10) for day in range(40)]}, first_id=0)
+    texts = frame(spark, EMBEDDINGS, (dict(id=n, weather_description="hot" if n % 2 else "icy") for n in range(40)))
+    typed = ["icy", "so icy", "ICY, please", "icy"]
+    phrases = frame(spark, SEARCH_PHRASES, (dict(phrase_id=n, phrase=phrase) for n, phrase in enumerate(typed)))
+    exact_matches, searched = neighbours.exact_matches, []
+
+    def counting(queries, *others):
+        searched.append(queries.count())
+        return exact_matches(queries, *others)
+
+    monkeypatch.setattr(neighbours, "exact_matches", counting)
+    found = search.search_phrases(phrases, texts, readings, locations_of(spark, "Aldmoor"))
+    assert sorted(rows(found, "phrase_id", "id")) == [(n, number) for n in range(4) for number in range(0, 10, 2)]
+    assert searched == [1]
