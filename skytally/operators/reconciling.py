@@ -2,14 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.times import instant
+from skytally.operators.frames import SORTED_ROWS_PER_TASK, task_count
 from skytally.operators.keys import first_per_key
 from skytally.schemas import MEASURES, WAREHOUSE
 
 WAREHOUSE_KEY = ["location_name", "reading_time"]
+_FOUND = ["finding", "warehouse_rows"]
 _FIRST_WRITE_ORDER = ["fetched_at", "country", "latitude", "longitude", *MEASURES]
 
 
@@ -47,11 +49,61 @@ def disagreements(store_rows: DataFrame, warehouse: DataFrame, mark: datetime |
     )
 
 
+def merged_rows(store_rows: DataFrame, warehouse: DataFrame, size: int) -> DataFrame:
+    """The rows with a name and time that a merge leaves, of `size` on both sides together, which are shuffled once.
+
+    Each has its key's `finding` and `warehouse_rows` as in `disagreements`, and `is_first` marks one row of each key.
+    """
+    stored, loaded = store_rows.withColumn("is_stored", F.lit(True)), warehouse.withColumn("is_stored", F.lit(False))
+    both = stored.unionByName(loaded, allowMissingColumns=True).where(has_key())
+    same_key = Window.partitionBy(*WAREHOUSE_KEY).orderBy("is_stored")
+    whole_key = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = {
+        "place": F.row_number().over(same_key),
+        "warehouse_rows": F.count_if(~F.col("is_stored")).over(whole_key),
+        "in_store": F.max("is_stored").over(whole_key),
+        "differs": F.min("checksum").over(whole_key) != F.max("checksum").over(whole_key),
+    }
+    finding = (
+        F.when(F.col("warehouse_rows") == 0, "pending")
+        .when(~F.col("in_store"), "extra")
+        .when(F.col("differs"), "differs")
+        .when(F.col("warehouse_rows") > 1, "repeated")
+    )
+    is_first = F.col("place") == F.when(F.col("is_stored"), F.col("warehouse_rows") + 1).otherwise(1)
+    return (
+        _in_key_ranges(both, size)
+        .withColumn("checksum", _checksum())
+        .withColumns(compared)
+        .withColumn("finding", finding)
+        .where(F.col("is_stored") == is_due())
+        .select(*warehouse.columns, "finding", "warehouse_rows", is_first.alias("is_first"))
+    )
+
+
+def is_due() -> Column:
+    """Whether a key's `finding` calls for the store's row to be written."""
+    return F.coalesce(F.col("finding") != "extra", F.lit(False))
+
+
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add its key's `finding` and `warehouse_rows` to each row with a name and time, or nulls if there are none."""
+    both = rows.unionByName(findings.where(has_key()), allowMissingColumns=True)
+    found = {name: F.first(name, True).over(Window.partitionBy(*WAREHOUSE_KEY)) for name in _FOUND}
+    arranged = _in_key_ranges(both, both.count()).withColumn("is_row", F.isnull("finding"))
+    return arranged.withColumns(found).where("is_row").drop("is_row")
+
+
 def first_writes(warehouse: DataFrame) -> DataFrame:
     """The earliest fetched row of each name and time. The other columns break ties, so input order never matters."""
     return first_per_key(warehouse.where(has_key()), WAREHOUSE_KEY, _FIRST_WRITE_ORDER)
 
 
+def _in_key_ranges(rows: DataFrame, size: int) -> DataFrame:
+    """Unlike a hash, ranges keep a location's rows together, so that its name and place compress in the shuffle."""
+    return rows.repartitionByRange(task_count(rows.sparkSession, size, SORTED_ROWS_PER_TASK), *WAREHOUSE_KEY)
+
+
 def _checksum() -> Column:
     values = [name for name in WAREHOUSE.columns if name not in WAREHOUSE_KEY]
     # The hash skips nulls, so it has to be told where they are.

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.jobs import correct, sync
-from skytally.operators import warehouse_reports
+from skytally.operators import reconciling, warehouse_reports
 from skytally.plans import warehouse as plans
 from skytally.schemas import LOCATIONS, READINGS, STAGED_READINGS, WAREHOUSE
 from skytally.settings import MissingSetting
@@ -211,3 +211,15 @@ def test_an_empty_name_counts_as_a_location(spark):
     table = frame(spark, WAREHOUSE, [loaded(""), loaded(" "), loaded(" ")])
     counts = rows(warehouse_reports.approx_reporting_locations(table), "reading_count", "approx_locations")
     assert set(counts) == {(3, 2)}
+
+
+def test_a_merge_settles_every_key_in_one_shuffle(spark):
+    stored = frame(spark, WAREHOUSE, [loaded(hours=hour, temperature=1) for hour in range(4)])
+    held = [(0, 1), (1, 1), (1, 1), (2, 1), (2, 9), (4, 7), (4, 7)]
+    earlier = frame(spark, WAREHOUSE, [loaded(hours=hour, temperature=value) for hour, value in held])
+    merged = reconciling.merged_rows(stored, earlier, size=11)
+    assert plan_of(merged).count("Exchange") == 1
+    expected = [(at(0), 1, None, 1), (at(1), 1, "repeated", 2), (at(2), 1, "differs", 2), (at(3), 1, "pending", 0)]
+    found = rows(merged, "reading_time", "temperature_c", "finding", "warehouse_rows")
+    assert_same_rows(found, expected + [(at(4), 7, "extra", 2)] * 2)
+    assert merged.where("is_first").count() == 5
